@@ -22,8 +22,12 @@ def location_variables(locations: DataFrame) -> DataFrame:
 
 
 def configured_only(rows: DataFrame, locations: DataFrame) -> DataFrame:
-    """The rows whose `location_id` is configured, compared exactly."""
-    return rows.join(location_ids(locations), "location_id", "left_semi").select(*rows.columns)
+    """The rows whose `location_id` is configured, compared exactly.
+
+    Ids are unique, so an inner join does it. A semi-join would be pushed below whatever has reduced
+    `rows`, and would then shuffle the unreduced table by location.
+    """
+    return rows.join(location_ids(locations), "location_id").select(*rows.columns)
 
 
 def with_zone(rows: DataFrame, locations: DataFrame) -> DataFrame:

@@ -20,6 +20,15 @@ def time_span(rows: DataFrame, time: str) -> tuple[datetime, datetime] | None:
     return None if first is None else (datetime.fromtimestamp(first, UTC), datetime.fromtimestamp(last, UTC))
 
 
+def by_slice(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`rows` partitioned by `keys` and `_slice`.
+
+    A window would do this by itself, except where the rows are already partitioned by the keys alone,
+    as after a join. Spark would keep that partitioning, and with it all slices of a key in one task.
+    """
+    return rows.repartition(*keys, "_slice")
+
+
 def with_trailing(
     rows: DataFrame,
     keys: Sequence[str],
@@ -36,7 +45,7 @@ def with_trailing(
     """
     inside = Window.partitionBy(*keys, "_slice").orderBy(time)
     across = Window.partitionBy(*keys).orderBy(time)
-    marked = rows.withColumn("_slice", slot(time, slice_seconds)).withColumns(
+    marked = by_slice(rows.withColumn("_slice", slot(time, slice_seconds)), keys).withColumns(
         {"_opens": F.row_number().over(inside) <= reach, "_closes": F.lead(time, reach).over(inside).isNull()}
     )
     settled = marked.withColumns(dict(columns(inside))).where("NOT _opens")
@@ -64,7 +73,8 @@ def with_position(
     )
     place = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
     return (
-        sliced.join(offsets, [*keys, "_slice"])
+        by_slice(sliced, keys)
+        .join(offsets, [*keys, "_slice"])
         .withColumn("position", F.col("_offset") + place)
         .drop("_slice", "_offset")
     )
@@ -106,7 +116,7 @@ def with_neighbours(
 
     passed = Window.partitionBy(*keys, "_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        timeline.unionByName(carried, allowMissingColumns=True)
+        by_slice(timeline.unionByName(carried, allowMissingColumns=True), keys)
         .withColumn("before", F.max("before").over(passed.orderBy(F.asc_nulls_first("_at"), "_is_probe")))
         .withColumn("after", F.min("after").over(passed.orderBy(F.desc_nulls_first("_at"), "_is_probe")))
         .where("_is_probe")

@@ -17,10 +17,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # skewed, because splitting the busy location would cost one more (already pre-aggregated) shuffle.
 SPLIT_SKEWED_JOINS_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+# Spark 4.1 can plan as if a union kept its inputs' partitioning, drop the shuffle after it, and then
+# run the union without that partitioning. A window above it then sees each key in pieces.
+UNION_PARTITIONING_SETTING = "spark.sql.unionOutputPartitioning"
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     SPLIT_SKEWED_JOINS_SETTING: "true",
+    UNION_PARTITIONING_SETTING: "false",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Seen event ids are kept for good, so streaming state must be able to outgrow the heap.
@@ -42,8 +47,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Have a session built elsewhere split skewed joins too, unless its owner has decided otherwise."""
+def prepare_session(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the two planner settings that the jobs rely on."""
+    spark.conf.set(UNION_PARTITIONING_SETTING, "false")
     if spark.conf.get(SPLIT_SKEWED_JOINS_SETTING, None) is None:
         spark.conf.set(SPLIT_SKEWED_JOINS_SETTING, "true")
 

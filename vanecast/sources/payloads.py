@@ -19,6 +19,7 @@ FORECAST = "forecast"
 ARCHIVE = "archive"
 MODEL = "model"
 CURRENT = "current"
+KINDS = (RECENT, FORECAST, ARCHIVE, MODEL, CURRENT)
 
 # The list that holds each measure in an hourly answer.
 HOURLY_LISTS = {

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from vanecast import schemas
-from vanecast.runtime import scratch_folder, split_skewed_joins
+from vanecast.runtime import prepare_session, scratch_folder
 from vanecast.sources.folders import Folder
 from vanecast.sources.raw_store import RawStore
 from vanecast.sources.tables import KeyedTable, LogTable, TableSpec
@@ -23,7 +23,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, path: str, seed_path: str | None = None):
-        split_skewed_joins(spark)
+        prepare_session(spark)
         self.spark = spark
         self.folder = Folder(spark, path)
         self._seeds = Folder(spark, seed_path) if seed_path else None
