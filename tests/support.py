@@ -117,8 +117,8 @@ def rows_of(result: DataFrame | pa.Table | list[dict]) -> list[dict]:
 
 
 def values_of(result: DataFrame, *columns: str) -> list:
-    """The sorted values of one column, or sorted tuples of several. Nulls come first."""
-    rows = [tuple(row.values()) for row in rows_of(result.select(*columns))]
+    """The sorted values of one column or SQL expression, or sorted tuples of several. Nulls come first."""
+    rows = [tuple(row.values()) for row in rows_of(result.selectExpr(*columns))]
     rows.sort(key=lambda row: [(value is not None, value) for value in row])
     return [row[0] for row in rows] if len(columns) == 1 else rows
 

@@ -59,8 +59,8 @@ def fit_ridge(
     fits = _fit(uses, [*keys, "is_refit"], len(inputs))
 
     final = F.when(F.col("is_refit") == refit, F.struct("alpha", "weights", "fill_values", "intercept"))
-    models = fits.groupBy(*keys).agg(F.max("holdout_mae").alias("holdout_mae"), F.max(final).alias("model"))
-    return sizes.join(models.select(*keys, "holdout_mae", "model.*"), list(keys), "left")
+    models = fits.groupBy(*keys).agg(F.max("holdout_mae").alias("holdout_mae"), F.max(final).alias("_fit"))
+    return sizes.join(models.select(*keys, "holdout_mae", "_fit.*"), list(keys), "left")
 
 
 def position_block() -> Column:
