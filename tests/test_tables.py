@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, message, reading, values_of
 from vanecast.schemas import ARRIVAL_ORDER, MODEL_CHAMPIONS, OBSERVATIONS, TOPIC_MESSAGES
+from vanecast.warehouse import Warehouse
 
 DAY_1, DAY_2, DAY_3 = at(-48), at(-24), at(0)
 
@@ -104,6 +105,11 @@ def test_rows_without_their_key_are_refused(spark, table):
         table.upsert(frame(spark, OBSERVATIONS, [reading(DAY_1)]).drop("source"))
 
 
+def test_a_seed_folder_without_tables_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        Warehouse.copy_of(spark, str(tmp_path / "mistyped"))
+
+
 def test_a_table_without_a_time_axis(spark, warehouse_with):
     def pick(variable: str, version: str) -> dict:
         return {"location_id": "a", "variable": variable, "model_version": version}

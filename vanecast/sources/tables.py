@@ -131,7 +131,7 @@ class Table:
 
     def _scan(self, commits: Mapping[date, Sequence[int]]) -> DataFrame:
         paths = [self._partition_path(number, day) for day, numbers in commits.items() for number in numbers]
-        if not (self._seed and self._seed.exists()):
+        if self._seed is None:
             return self._load(paths)
         seed = self._load([self._seed.path])
         return self._visible_seed(seed, commits.keys()).unionByName(self._load(paths)) if paths else seed
@@ -182,7 +182,7 @@ class LogTable(Table):
         """The table as a stream: everything stored so far, then each commit as it appears."""
         reader = self._spark.readStream.schema(self.spec.schema)
         written = reader.parquet(f"{self.folder.path}/[0-9]*/{_DAY_PREFIX}*/*.parquet")
-        if not (self._seed and self._seed.exists()):
+        if self._seed is None:
             return written
         # The file source wants a folder or a pattern, and a seed may be a single file.
         parent, _, name = self._seed.path.rpartition("/")

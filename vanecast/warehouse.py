@@ -14,6 +14,8 @@ from vanecast.sources.raw_store import RawStore
 from vanecast.sources.tables import KeyedTable, LogTable, TableSpec
 from vanecast.sources.topics import FolderTopic
 
+_SEED_SUFFIX = ".parquet"
+
 
 class Warehouse:
     """The tables that the jobs read and write.
@@ -26,7 +28,7 @@ class Warehouse:
         prepare_session(spark)
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._seeds = Folder(spark, seed_path) if seed_path else None
+        self._seeds = _find_seeds(Folder(spark, seed_path)) if seed_path else {}
 
         self.locations = self._keyed(schemas.LOCATIONS)
         self.alert_rules = self._keyed(schemas.ALERT_RULES)
@@ -88,10 +90,15 @@ class Warehouse:
         return self.spark.read.schema(report.schema).parquet(path)
 
     def _keyed(self, spec: TableSpec) -> KeyedTable:
-        return KeyedTable(spec, self.folder / spec.name, self._seed(spec))
+        return KeyedTable(spec, self.folder / spec.name, self._seeds.get(spec.name))
 
     def _log(self, spec: TableSpec) -> LogTable:
-        return LogTable(spec, self.folder / spec.name, self._seed(spec))
+        return LogTable(spec, self.folder / spec.name, self._seeds.get(spec.name))
+
 
-    def _seed(self, spec: TableSpec) -> Folder | None:
-        return self._seeds / f"{spec.name}.parquet" if self._seeds else None
+def _find_seeds(folder: Folder) -> dict[str, Folder]:
+    """The seeds in `folder` by table name. Finding none means a wrong path, not a set of empty tables."""
+    names = [name for name in folder.names() if name.endswith(_SEED_SUFFIX)]
+    if not names:
+        raise FileNotFoundError(f"there is no <table>{_SEED_SUFFIX} in {folder.path}")
+    return {name.removesuffix(_SEED_SUFFIX): folder / name for name in names}
