@@ -160,6 +160,9 @@ class _Maker(random.Random):
         return self.choice([None, "", "7", text[:-1], text + "}", text * 2, f"[{text}]"] + [text] * 60)
 
     def payloads(self):
+        for number, wind in [(1000, 0), (1001, -0.1)]:
+            limits = {"time": [at(-2), at(-1)], "temperature_2m": [-80, 60], "windspeed_10m": [wind]}
+            yield payload(number, {"hourly": limits}, fetched_at=at(-6))
         for number in self.sample(range(1000), 220):
             kind = self.choice(["recent", "recent", "forecast", "archive", "model", "model", "current"])
             source = self.choice(["gfs", "aifs"]) if kind == "model" else kind
@@ -183,7 +186,8 @@ class _Maker(random.Random):
 
         seconds = int(at(-self.randrange(3)).timestamp()) + self.choice([0, 0, 1, 1800, 0.5])
         answer = {"dt": seconds, "main": fields("temp", "humidity", "pressure"), "wind": fields("speed", "deg")}
-        return answer | ({"clouds": fields("all"), "rain": fields("1h", "3h")} if self.chance(0.7) else {})
+        optional = {"clouds": fields("all"), "rain": fields("1h", "3h")}
+        return answer | self.choice([optional] * 4 + [{}, {"clouds": 5, "rain": None}, {"rain": '{"1h": 2}'}])
 
     def messages(self):
         for number in self.sample(range(1000), 300):

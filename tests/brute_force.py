@@ -1,6 +1,7 @@
 """Slow and obvious versions of the model fits, on one machine, to compare the distributed ones with."""
 
 from collections import defaultdict
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -81,9 +82,9 @@ def samples_by_model(
     return {key: Samples.of(rows, inputs, label) for key, rows in groups.items() if len(rows) >= at_least}
 
 
-def cooled_down(times: list[float], cooldown: float) -> list[float]:
-    fired: list[float] = []
+def cooled_down(times: list[int], cooldown: int, already_fired: Sequence[int] = ()) -> list[int]:
+    fired: list[int] = []
     for time in sorted(times):
-        if not fired or time - fired[-1] >= cooldown:
+        if not any(time - cooldown < other <= time for other in [*already_fired, *fired]):
             fired.append(time)
     return fired

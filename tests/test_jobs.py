@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from tests.support import NOW, assert_same_rows, at, frame, payload, reading, rows_of, site, sql_result, values_of
-from vanecast.jobs import forecasting, ingest, messages, runbook, training
+from vanecast.jobs import features, forecasting, ingest, messages, runbook, training
 from vanecast.operators.features import all_features
 from vanecast.operators.observations import primary
 from vanecast.plans import alerts, drills_sql, forecasting_sql, ingest_sql
@@ -59,8 +59,8 @@ def test_the_ingest_cycle_fills_every_layer(spark, tables, awkward_tables):
     assert_same_rows(tables.predictions.added_after(0), sql_result(awkward_tables, ingest_sql.BASELINE_NOWCAST))
 
     configured = {row["location_id"] for row in report}
-    features = [row for row in rows_of(current_features(spark, tables)) if row["location_id"] in configured]
-    assert_same_rows(tables.features.read(), features)
+    current = [row for row in rows_of(current_features(spark, tables)) if row["location_id"] in configured]
+    assert_same_rows(tables.features.read(), current)
     assert set(values_of(tables.raw_payloads.read(), "kind")) == {"recent", "current"}
     assert tables.quarantined_payloads.read().count() == sum(row["n_rejected"] for row in report) > 0
 
@@ -87,7 +87,7 @@ def test_a_payload_that_turns_up_late_reopens_its_cycle(spark, warehouse_with):
 
 
 def test_repaired_features_equal_a_full_rebuild(tables):
-    ingest.rebuild_features(tables)
+    features.rebuild_features(tables)
     ingest.repair_features(tables)
     rebuilt = all_features(primary(tables.observations.read())).select(*FEATURES.columns)
     assert_same_rows(tables.features.read(), rebuilt)

@@ -35,15 +35,16 @@ GROUPS = {
 }
 
 
-def fit(spark, block_rows: int, **options) -> dict[str, dict]:
+def fit(spark, cut: list[str], labels: dict | None = None, **options) -> list[dict]:
+    """Fit all groups, those named in `cut` in blocks of seven samples and the others whole."""
     samples = spark.createDataFrame([row for rows in GROUPS.values() for row in rows], SCHEMA)
-    fits = fit_ridge(samples, ["model"], INPUTS, "label", F.floor(F.col("position") / block_rows), **options)
-    return {row["model"]: row for row in rows_of(fits)}
+    block = F.when(F.col("model").isin(cut), F.floor(F.col("position") / 7))
+    return rows_of(fit_ridge(samples, ["model"], INPUTS, labels or {"y": F.col("label")}, block, **options))
 
 
-@pytest.fixture(scope="module", params=[7, 1000], ids=["many blocks", "one block"])
+@pytest.fixture(scope="module", params=[list(GROUPS), ["noisy"], []], ids=["all cut", "one cut", "none cut"])
 def fits(spark, request):
-    return fit(spark, request.param, totals={"label_sum": F.col("label")})
+    return {row["model"]: row for row in fit(spark, request.param, totals={"label_sum": F.col("label")})}
 
 
 @pytest.mark.parametrize("model", ["clean", "noisy", "hopeless", "flat"])
@@ -85,4 +86,17 @@ def test_an_empty_side_of_the_split_gives_a_model_without_a_score(fits, model):
 
 def test_without_refit_the_holdout_stays_out_of_the_model(spark):
     training_only = Samples.of(GROUPS["noisy"][:48], INPUTS, "label").full_fit()
-    assert fit(spark, 10, refit=False)["noisy"]["weights"] == pytest.approx(training_only.weights, abs=1e-7)
+    (noisy,) = (row for row in fit(spark, ["noisy"], refit=False) if row["model"] == "noisy")
+    assert noisy["weights"] == pytest.approx(training_only.weights, abs=1e-7)
+
+
+@pytest.mark.parametrize("cut", [["clean"], []])
+def test_each_label_is_fitted_on_the_samples_that_have_it(spark, cut):
+    label, position = F.col("label"), F.col("position")
+    labels = {"all": label, "late": F.when(position >= 20, label), "none": F.when(position < 0, label)}
+    models = {row["label"]: row for row in fit(spark, cut, labels) if row["model"] == "clean"}
+    assert models.keys() == {"all", "late"}
+    for name, rows in {"all": GROUPS["clean"], "late": GROUPS["clean"][20:]}.items():
+        samples = Samples.of(rows, INPUTS, "label")
+        assert models[name]["weights"] == pytest.approx(samples.full_fit().weights, abs=1e-7)
+        assert models[name]["label_mae"] == pytest.approx(np.abs(samples.labels[~samples.is_train]).mean())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import cooled_down
 from tests.support import assert_same_rows, values_of
-from vanecast.operators.cooldown import firing_times
+from vanecast.operators.cooldown import firing_events
 from vanecast.operators.keyed import near_minimum, with_busy_flag, with_tie_rank
 from vanecast.operators.series import with_island, with_neighbours, with_position, with_trailing
 
@@ -81,14 +81,36 @@ def test_a_series_is_split_even_if_it_comes_partitioned_by_its_key(spark):
 def test_cooldown(spark, fold_limit):
     series = make_series(5)
     series["dense"] += series["dense"][:50]
-    fired = firing_times(as_frame(spark, series), ["key"], "time", 30, fold_limit)
+    fired = firing_events(as_frame(spark, series), ["key"], "time", 30, fold_limit=fold_limit)
     assert values_of(fired, "key", "unix_seconds(time)") == sorted(
         (key, second) for key, seconds in series.items() for second in cooled_down(seconds, 30)
     )
 
 
+@pytest.mark.parametrize("fold_limit", [10_000, 35], ids=["folded", "long series chased"])
+def test_cooldown_after_earlier_firings(spark, fold_limit):
+    series = make_series(6)
+    earlier = {"dense": [-10, 100, 100, 131, series["dense"][0]], "sparse": series["sparse"][:3], "idle": [1]}
+    fired = firing_events(as_frame(spark, series), ["key"], "time", 30, as_frame(spark, earlier), fold_limit)
+    assert values_of(fired, "key", "second") == sorted(
+        (key, second) for key in series for second in cooled_down(series[key], 30, earlier.get(key, []))
+    )
+
+
+@pytest.mark.parametrize("fold_limit", [10_000, 1], ids=["folded", "chased"])
+def test_of_simultaneous_events_the_least_fires(spark, fold_limit):
+    events = as_frame(spark, {"k": [0, 40]}).withColumn("number", F.explode(F.lit([3, 1, 2])))
+    fired = firing_events(events, ["key"], "time", 30, fold_limit=fold_limit)
+    assert values_of(fired, "second", "number") == [(0, 1), (40, 1)]
+
+
+def test_a_cooldown_must_be_positive(spark):
+    with pytest.raises(ValueError, match="positive"):
+        firing_events(as_frame(spark, {"k": [0]}), ["key"], "time", 0)
+
+
 def test_cooldown_fires_exactly_on_time_and_ignores_suppressed_instants(spark):
-    fired = firing_times(as_frame(spark, {"k": [0, 29, 30, 59, 61, 90, 91]}), ["key"], "time", 30)
+    fired = firing_events(as_frame(spark, {"k": [0, 29, 30, 59, 61, 90, 91]}), ["key"], "time", 30)
     assert values_of(fired, "unix_seconds(time)") == [0, 30, 61, 91]
 
 

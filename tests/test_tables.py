@@ -1,11 +1,13 @@
 """Upserts and appends on Parquet: keys, repeats, failures and what a write leaves alone."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, message, reading, values_of
+from vanecast.runtime import concurrently
 from vanecast.schemas import ARRIVAL_ORDER, MODEL_CHAMPIONS, OBSERVATIONS, TOPIC_MESSAGES
 from vanecast.warehouse import Warehouse
 
@@ -70,17 +72,26 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert content(table) == [*before, (DAY_3, "a", None)]
 
 
-def test_a_write_based_on_an_outdated_version_is_refused(spark, table):
-    table.upsert(frame(spark, OBSERVATIONS, [reading(DAY_1, temperature_c=5.0)]))
-    with pytest.raises(FileExistsError):
-        table.replace_days([DAY_1.date()], frame(spark, OBSERVATIONS, []), based_on=0)
-    assert content(table)[0] == (DAY_1, "a", 5.0)
+def test_writers_that_race_for_one_day_lose_no_row(spark, table):
+    rows = [frame(spark, OBSERVATIONS, [reading(DAY_1, place)]) for place in "xyz"]
+    concurrently(spark, *(partial(table.upsert, row) for row in rows))
+    assert table.version == 3
+    assert values_of(table.read_days([DAY_1.date()]), "location_id") == ["a", "x", "y", "z"]
+
+
+def test_writers_that_race_to_append_one_key_store_it_once(spark, log):
+    row = frame(spark, TOPIC_MESSAGES, [message(2, DAY_2, "x")])
+    appended = concurrently(spark, *[partial(log.append, row, [DAY_2.date()])] * 3)
+    assert sorted(rows.count() for rows in appended) == [0, 0, 1]
+    assert values_of(log.read(), "body") == ["seeded", "x"]
 
 
 def test_a_day_can_be_emptied(spark, table):
     table.replace_days([DAY_2.date()], frame(spark, OBSERVATIONS, []), label="cleanup")
     assert content(table) == [(DAY_1, "a", 1.0)]
-    assert table.last_write_was("cleanup") and not table.last_write_was("other")
+    assert table.last_label() == "cleanup"
+    table.upsert(frame(spark, OBSERVATIONS, [reading(DAY_3)]))
+    assert table.last_label() is None
 
 
 def test_replace_drops_days_that_the_new_rows_lack(spark, table):

@@ -10,7 +10,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanecast.jobs import forecasting, ingest, intake, messages, runbook, training
+from vanecast.jobs import features, forecasting, ingest, intake, messages, runbook, training
 from vanecast.operators.alerts import COOLDOWN_SECONDS
 from vanecast.operators.champions import SCORING_WINDOW_HOURS
 from vanecast.plans.catalog import all_plans
@@ -119,7 +119,7 @@ def _add_batch_commands(add: AddCommand) -> None:
     for name, job in SCHEDULED_JOBS.items():
         add(name, job, lambda tables, options, job=job: job(tables, options.now))
     add("catch-up", ingest.catch_up, lambda tables, _: ingest.catch_up(tables))
-    add("rebuild-features", ingest.rebuild_features, lambda tables, _: ingest.rebuild_features(tables))
+    add("rebuild-features", features.rebuild_features, lambda tables, _: features.rebuild_features(tables))
 
     command = add("backfill-observations", ingest.backfill, _backfill_observations)
     command.add_argument("--start", type=date.fromisoformat)

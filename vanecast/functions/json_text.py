@@ -38,6 +38,12 @@ def is_object(text: Column) -> Column:
     return parse_object(text, "").isNotNull()
 
 
+def optional_object(variant: Column, fields: str) -> Column:
+    """`parse_object` for a value that need not be an object; any other value reads as an empty one."""
+    text = F.to_json(variant)
+    return parse_object(F.when(text.startswith("{"), text).otherwise("{}"), fields)
+
+
 def string_value(variant: Column) -> Column:
     """The text of a JSON string; null for other values, which a string field would accept as text."""
     return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))

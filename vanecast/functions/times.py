@@ -4,6 +4,9 @@ Spark's own `hour`, `to_date` and `date_format` follow the session time zone. Th
 arithmetic instead, so a job gives the same result on a cluster in any zone.
 """
 
+from collections.abc import Collection
+from datetime import UTC, date, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,6 +59,15 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(slot(time, DAY).cast("int"))
 
 
+def on_days(time: str, days: Collection[date]) -> Column:
+    """Whether `time` falls on one of the UTC `days`. Includes a plain range that Parquet can skip by."""
+    if not days:
+        return F.lit(False)
+    start = datetime.combine(min(days), datetime.min.time(), UTC)
+    end = datetime.combine(max(days), datetime.max.time(), UTC)
+    return F.col(time).between(start, end) & utc_date(time).isin(*days)
+
+
 def utc_hour(time: Column | str) -> Column:
     """The UTC hour of `time`, 0 to 23."""
     return F.pmod(slot(time, HOUR), F.lit(24)).cast("int")

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanecast.functions.times import HOUR, slot, utc_date
+from vanecast.jobs.features import refresh_features
 from vanecast.jobs.intake import fetched_payloads, land_payloads, read_payloads
-from vanecast.operators.features import affected_features, all_features, newest_features
+from vanecast.operators.features import affected_features
 from vanecast.operators.locations import location_ids
 from vanecast.operators.observations import primary, upsert_outcomes
 from vanecast.runtime import concurrently, materialize
@@ -104,7 +105,7 @@ def catch_up(warehouse: Warehouse, on_observations: Callable[[datetime], None] |
         store_observations(warehouse, polls)
         if on_observations:
             on_observations(start_of(number))
-        refresh_features(warehouse, polls)
+        refresh_features(warehouse, polls.select("location_id").distinct())
         (record / entry(number)).create()
         logger.info("finished the ingest cycle of %s", start_of(number))
     return [start_of(number) for number in pending]
@@ -136,12 +137,6 @@ def issue_baseline(warehouse: Warehouse, since: datetime | None = None) -> DataF
     return warehouse.predictions.append(baseline_predictions(parsed))
 
 
-def rebuild_features(warehouse: Warehouse) -> DataFrame:
-    """Recompute the features table from all primary observations, and return it."""
-    warehouse.features.replace(all_features(primary(warehouse.observations.read())))
-    return warehouse.features.read()
-
-
 def repair_features(warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
     """Upsert the recent polls and exactly the feature rows that they change. Returns those feature rows.
 
@@ -167,13 +162,5 @@ def store_observations(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
     return rows
 
 
-def refresh_features(warehouse: Warehouse, sites: DataFrame) -> DataFrame:
-    """Upsert and return the current feature row of every `location_id` in `sites`."""
-    history = primary(warehouse.observations.read()).join(sites, "location_id", "left_semi")
-    features = materialize(newest_features(history))
-    warehouse.features.upsert(features)
-    return features
-
-
 def _rows_per_location(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("location_id").agg(F.count("*").alias(name))

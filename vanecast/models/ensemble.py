@@ -13,6 +13,7 @@ from vanecast.models.holdout import MIN_HOLDOUT_SAMPLES, MODEL_KEY, held_out, sp
 from vanecast.models.ridge import fit_ridge, position_block
 from vanecast.operators.forecasts import member_value, members_side_by_side, observed, with_truth
 from vanecast.operators.reshape import by_variable
+from vanecast.runtime import materialize
 
 INPUTS = store.INPUT_NAMES[store.ENSEMBLE]
 MIN_SAMPLES = 100
@@ -27,9 +28,12 @@ def stacked_forecasts(predictions: DataFrame, observations: DataFrame) -> DataFr
 
 
 def training_samples(predictions: DataFrame, observations: DataFrame) -> DataFrame:
-    """`stacked_forecasts` with all `INPUTS`, split by time within each location and variable."""
-    split = split_by_time(stacked_forecasts(predictions, observations), MODEL_KEY, ["valid_time"], WEEK)
-    return split.withColumns(hour_cycle("valid_time"))
+    """`stacked_forecasts` with all `INPUTS`, split by time within each location and variable.
+
+    The split reads its input twice, so the prediction log is reduced once beforehand.
+    """
+    stacked = materialize(stacked_forecasts(predictions, observations))
+    return split_by_time(stacked, MODEL_KEY, ["valid_time"], WEEK).withColumns(hour_cycle("valid_time"))
 
 
 def best_members(samples: DataFrame) -> DataFrame:
@@ -47,7 +51,8 @@ def fit_blends(samples: DataFrame) -> DataFrame:
     A blend needs enough samples and has to beat the best member on the holdout; `skip_reason` says
     which of these it failed.
     """
-    fits = fit_ridge(samples, MODEL_KEY, INPUTS, "observed", position_block(), _member_totals())
+    labels = {"observed": F.col("observed")}
+    fits = fit_ridge(samples, MODEL_KEY, INPUTS, labels, position_block(), _member_totals())
     reason = F.when(F.col("n_samples") < MIN_SAMPLES, "too_few_samples").when(
         ~clearly_lower(F.col("holdout_mae"), F.col("benchmark_mae")), "loses_to_best_member"
     )

@@ -20,9 +20,9 @@ MODEL_KEY = ("location_id", "variable")
 def split_by_time(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_seconds: int = DAY
 ) -> DataFrame:
-    """Add `position` and `is_train`: the oldest rows of each key train, the newest are held out."""
+    """`with_position`, and `is_train`: the oldest rows of each key train, the newest are held out."""
     is_train = F.col("position") * 100 <= F.col("total") * TRAIN_PERCENT
-    return with_position(rows, keys, order, slice_seconds).withColumn("is_train", is_train).drop("total")
+    return with_position(rows, keys, order, slice_seconds).withColumn("is_train", is_train)
 
 
 def held_out(value: Column) -> Column:

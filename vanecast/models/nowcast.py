@@ -3,6 +3,9 @@
 A model predicts the change from the current value, so a model that learned nothing is persistence.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,47 +27,53 @@ _WINDOWS = ("lag_1", "lag_4", "roll_3", "roll_12")
 INPUTS = ("value", *(f"{window}_minus_value" for window in _WINDOWS), "humidity_pct", "pressure_hpa")
 
 
+def model_inputs(features: DataFrame, keep: Sequence[str], **more: PerVariable) -> DataFrame:
+    """The `INPUTS` of each variable, from feature rows that also hold the variables' current values."""
+    distances = {f"{window}_minus_value": partial(_distance, window) for window in _WINDOWS}
+    return by_variable(features, [*keep, "humidity_pct", "pressure_hpa"], value=F.col, **distances, **more)
+
+
 def training_samples(observations: DataFrame) -> DataFrame:
-    """One sample per feature row, variable and horizon: the `INPUTS` and the `change` that followed.
+    """One sample per feature row and variable: the `INPUTS`, and the `changes` that followed by horizon.
 
-    All locations share one cut in time. A sample that starts before the cut and ends after it is not
-    used, so no training label comes from the held-out period.
+    All locations share one cut in time. A change that starts before the cut and ends after it is null,
+    so no training label comes from the held-out period.
     """
     readings = primary(observations)
     cut, n_blocks = _cut_and_blocks(readings)
+    start = add_seconds("time", -F.col("horizon") * HOUR)
+
+    def later_values(variable: str) -> Column:
+        at_each = (F.max(F.when(F.col("horizon") == hours, F.col(variable))) for hours in HORIZONS)
+        return F.array(*at_each).alias(f"later_{variable}")
+
+    def changes(variable: str) -> Column:
+        return F.array(*(F.col(f"later_{variable}")[index] - F.col(variable) for index in range(len(HORIZONS))))
 
     outcomes = (
-        readings.withColumn("horizon_hours", F.explode(F.lit(list(HORIZONS))))
-        .groupBy("location_id", add_seconds("time", -F.col("horizon_hours") * HOUR).alias("time"))
-        .agg(F.collect_list(F.struct("horizon_hours", "time", *VARIABLES)).alias("outcomes"))
+        readings.withColumn("horizon", F.explode(F.lit(list(HORIZONS))))
+        .where((F.col("time") < cut) | (start >= cut))
+        .groupBy("location_id", start.alias("time"))
+        .agg(*map(later_values, VARIABLES))
     )
-    # Shuffled into blocks while there is still one row per hour, not yet eighteen.
     origins = (
         all_features(readings, keep=VARIABLES)
         .join(outcomes, ["location_id", "time"])
         .withColumn("block", F.pmod(F.xxhash64("location_id", "time"), F.lit(n_blocks)))
+        .withColumn("is_train", F.col("time") < cut)
         .repartition("block")
-        .withColumn("later", F.explode("outcomes"))
-        .withColumn("is_train", F.col("later.time") < cut)
-        .where(F.col("is_train") | (F.col("time") >= cut))
-    )
-    samples = by_variable(
-        origins,
-        ["later.horizon_hours", "block", "is_train", "humidity_pct", "pressure_hpa"],
-        change=lambda variable: F.col("later")[variable] - F.col(variable),
-        **_variable_inputs(),
     )
-    return samples.where(F.col("change").isNotNull())
+    return model_inputs(origins, ["block", "is_train"], changes=changes)
 
 
 def fit_nowcasts(samples: DataFrame) -> DataFrame:
     """One pooled ridge model per variable and horizon, scored on the holdout against persistence."""
-    totals = {"persistence_error": held_out(F.abs("change"))}
-    fits = fit_ridge(samples, MODEL_KEY, INPUTS, "change", F.col("block"), totals, refit=False)
+    changes = {hours: F.col("changes")[index] for index, hours in enumerate(HORIZONS)}
+    names = {"label": "horizon_hours", "holdout_mae": "mae_model", "label_mae": "mae_persistence"}
     return (
-        fits.where((F.col("n_train") > 0) & (F.col("n_holdout") > 0))
-        .withColumnRenamed("holdout_mae", "mae_model")
-        .withColumn("mae_persistence", F.col("persistence_error") / F.col("n_holdout"))
+        fit_ridge(samples, ["variable"], INPUTS, changes, F.col("block"), refit=False)
+        .withColumnsRenamed(names)
+        .where(F.col("mae_model").isNotNull())
         .withColumn("input_names", F.lit(list(INPUTS)))
     )
 
@@ -76,12 +85,6 @@ def _cut_and_blocks(readings: DataFrame) -> tuple[Column, int]:
     return F.timestamp_micros(F.lit(cut).cast("bigint")), (n_readings or 0) // BLOCK_ROWS + 1
 
 
-def _variable_inputs() -> dict[str, PerVariable]:
-    def distance(window: str) -> PerVariable:
-        def of(variable: str) -> Column:
-            name = f"{variable}_{window}"
-            return F.col(name) - F.col(variable) if name in FEATURE_COLUMNS else F.lit(None).cast("double")
-
-        return of
-
-    return {"value": F.col, **{f"{window}_minus_value": distance(window) for window in _WINDOWS}}
+def _distance(window: str, variable: str) -> Column:
+    name = f"{variable}_{window}"
+    return F.col(name) - F.col(variable) if name in FEATURE_COLUMNS else F.lit(None).cast("double")

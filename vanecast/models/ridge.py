@@ -1,24 +1,25 @@
 """Many ridge regressions at once, each of any size.
 
-Samples are packed into blocks of bounded size. Three aggregations over the blocks then give each
-model's column means, its scatter matrix, and its validation errors. No model's samples ever meet in
-one task, so the same code fits a million small per-location models or a few pooled ones.
+Samples are packed into blocks of bounded size. A key that fits into one block, as most locations do,
+is fitted where that block lies. The blocks of a larger key stay spread over the cluster, and only
+their sums are brought together. So the same code fits a million small models or a few pooled ones.
 
 A fit fills missing inputs with their mean, standardises them, leaves the intercept unpenalised and
 takes the penalty with the least leave-one-out error.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
-from vanecast.functions.numeric import TIE_TOLERANCE
 from vanecast.models import ridge_math
-from vanecast.models.ridge_math import ALPHAS
-from vanecast.runtime import materialize
+from vanecast.models.ridge_math import Layout
+from vanecast.runtime import broadcast_if_small, materialize
 
 # Tasks receive the numeric helpers by value, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(ridge_math)
@@ -30,110 +31,68 @@ def fit_ridge(
     samples: DataFrame,
     keys: Sequence[str],
     inputs: Sequence[str],
-    label: str,
+    labels: Mapping[str | int, Column],
     block: Column,
     totals: Mapping[str, Column] | None = None,
     refit: bool = True,
 ) -> DataFrame:
-    """One linear model per key, validated on the samples whose `is_train` is false.
+    """One linear model per key and label, validated on the samples whose `is_train` is false.
 
-    `block` must cut each key's samples into pieces of a few thousand rows at most. `totals` are extra
-    expressions to sum per key in the same pass, such as the errors of a benchmark.
+    The `labels` share the `inputs`, and a sample counts for those labels that are not null on it.
+    `block` cuts a key's samples into pieces of a few thousand rows; it is null for a key that needs no
+    cutting. `totals` are extra expressions to sum per key, such as the errors of a benchmark.
 
-    Returns the keys, `n_samples`, `n_train`, `n_holdout`, the `totals`, and `holdout_mae` of a fit on
-    the training samples (null if either part is empty). `alpha`, `weights`, `fill_values` and
-    `intercept`, in original units, are refitted on all samples unless `refit` is false.
+    Returns the keys, the `totals`, the name of the `label`, `n_samples`, `n_train` and `n_holdout`.
+    `holdout_mae` is the error of a fit on the training samples and `label_mae` that of predicting
+    zero; both are null if either part is empty. `alpha`, `weights`, `fill_values` and `intercept`, in
+    original units, are refitted on all samples unless `refit` is false.
     """
-    totals = dict(totals or {})
-    blocks = materialize(_pack(samples, keys, [*inputs, label], block, totals))
-    sizes = blocks.groupBy(*keys).agg(
-        F.sum("n").alias("n_samples"),
-        F.sum(F.when(F.col("is_train"), F.col("n")).otherwise(0)).alias("n_train"),
-        F.sum(F.when(F.col("is_train"), 0).otherwise(F.col("n"))).alias("n_holdout"),
-        *(F.sum(name).alias(name) for name in totals),
+    layout, totals = Layout(len(inputs), len(labels), refit), totals or {}
+    columns = [*map(F.col, inputs), *labels.values(), F.col("is_train")]
+    blocks = materialize(
+        samples.groupBy(*keys, block.alias("_block")).agg(
+            F.flatten(F.collect_list(F.array(*(value.cast("double") for value in columns)))).alias("samples"),
+            *(F.sum(value).alias(name) for name, value in totals.items()),
+        )
     )
+    schema = _with_array(blocks.select(*keys, *totals), "models", from_arrow_type(ridge_math.MODEL_TYPE))
+    whole, cut = blocks.where("_block IS NULL").drop("_block"), blocks.where("_block IS NOT NULL")
 
-    # Each block takes part in the validation fit, as training or holdout data, and in the refit.
-    uses = blocks.withColumn("is_refit", F.explode(F.lit([False, True] if refit else [False])))
-    uses = uses.withColumn("is_fitted", F.col("is_train") | F.col("is_refit"))
-    fits = _fit(uses, [*keys, "is_refit"], len(inputs))
+    fits = whole.mapInArrow(partial(ridge_math.fit_whole_blocks, layout), schema)
+    if not cut.isEmpty():
+        summed = _sum_passes(cut, list(keys), list(totals), layout)
+        fits = fits.unionByName(summed.mapInArrow(partial(ridge_math.fit_from_sums, layout), schema))
 
-    final = F.when(F.col("is_refit") == refit, F.struct("alpha", "weights", "fill_values", "intercept"))
-    models = fits.groupBy(*keys).agg(F.max("holdout_mae").alias("holdout_mae"), F.max(final).alias("_fit"))
-    return sizes.join(models.select(*keys, "holdout_mae", "_fit.*"), list(keys), "left")
+    named = F.inline(F.arrays_zip(F.lit(list(labels)), "models")).alias("label", "_fit")
+    models = fits.select(*keys, *totals, named).select(*keys, *totals, "label", "_fit.*")
+    return models.withColumn("n_samples", F.col("n_train") + F.col("n_holdout")).where("n_samples > 0")
 
 
 def position_block() -> Column:
-    """The `block` for samples that are numbered within their key by a `position` column."""
-    return F.floor(F.col("position") / BLOCK_ROWS)
-
-
-def _pack(
-    samples: DataFrame, keys: Sequence[str], columns: Sequence[str], block: Column, totals: Mapping[str, Column]
-) -> DataFrame:
-    values = [F.col(name).cast("double") for name in columns]
-    return samples.groupBy(*keys, "is_train", block.alias("block")).agg(
-        F.count("*").alias("n"),
-        F.flatten(F.collect_list(F.array(*values))).alias("samples"),
-        F.array(*map(F.sum, values)).alias("sums"),
-        F.array(*map(F.count, values)).alias("counts"),
-        *(F.sum(value).alias(name) for name, value in totals.items()),
-    )
-
-
-def _fit(uses: DataFrame, fit_key: list[str], n_inputs: int) -> DataFrame:
-    width = n_inputs + 1
-    fitted = uses.where("is_fitted")
-    means = fitted.groupBy(*fit_key).agg(
-        _each("coalesce(try_divide(sum(sums[{i}]), sum(counts[{i}])), 0D)", width).alias("means")
-    )
-
-    centred = fitted.select(*fit_key, "n", "samples").join(means, fit_key)
-    moments = (
-        centred.mapInArrow(ridge_math.block_scatter, _result_schema(centred.drop("samples"), "scatter"))
-        .groupBy(*fit_key)
-        .agg(
-            F.sum("n").alias("n_fit"),
-            F.first("means").alias("means"),
-            _each("sum(scatter[{i}])", width * width).alias("scatter"),
-        )
-    )
-
-    solvable = uses.select(*fit_key, "is_fitted", "n", "samples").join(moments, fit_key)
-    schema = _result_schema(solvable.drop("samples", "scatter"), "weights", "losses")
-    scored = (
-        solvable.mapInArrow(ridge_math.block_losses, schema)
-        .groupBy(*fit_key)
-        .agg(
-            F.first("means").alias("means"),
-            F.first("weights").alias("candidates"),
-            _each("sum(IF(is_fitted, losses[{i}], NULL))", len(ALPHAS)).alias("left_out"),
-            _each("sum(IF(is_fitted, NULL, losses[{i}])) / sum(IF(is_fitted, NULL, n))", len(ALPHAS)).alias("maes"),
+    """The `block` for samples that carry their `position` among the `total` of their key."""
+    return F.when(F.col("total") > BLOCK_ROWS, F.floor(F.col("position") / BLOCK_ROWS))
+
+
+def _sum_passes(blocks: DataFrame, keys: list[str], totals: list[str], layout: Layout) -> DataFrame:
+    """Per key, the `totals` and the `sums` of every pass over its blocks."""
+    none_yet = F.array().cast("array<array<double>>").alias("sums")
+    summed = materialize(blocks.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in totals), none_yet))
+    schema = _with_array(blocks.select(*keys), "addends", DoubleType())
+    for _ in ridge_math.PASSES:
+        added = (
+            blocks.select(*keys, "samples")
+            .join(broadcast_if_small(summed.select(*keys, "sums")), keys)
+            .mapInArrow(partial(ridge_math.run_next_pass, layout), schema)
+            .select(*keys, F.posexplode("addends").alias("_index", "_addend"))
+            .groupBy(*keys, "_index")
+            .agg(F.sum("_addend").alias("_sum"))
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list(F.struct("_index", "_sum")))["_sum"].alias("_added"))
         )
-    )
-    return _with_best_penalty(scored, fit_key, n_inputs)
-
-
-def _with_best_penalty(scored: DataFrame, fit_key: list[str], n_inputs: int) -> DataFrame:
-    """The smallest penalty among those whose leave-one-out errors tie for the least."""
-    good_enough = F.greatest(F.array_min("left_out") * (1 + TIE_TOLERANCE), F.lit(TIE_TOLERANCE))
-    best = F.array_position(F.transform("left_out", lambda loss: loss <= good_enough), True).cast("int") - 1
-    chosen = scored.withColumn("best", best).select(
-        *fit_key,
-        F.get("maes", "best").alias("holdout_mae"),
-        F.get(F.lit(list(ALPHAS)), "best").alias("alpha"),
-        F.slice("candidates", F.col("best") * n_inputs + 1, n_inputs).alias("weights"),
-        F.slice("means", 1, n_inputs).alias("fill_values"),
-        F.col("means")[n_inputs].alias("label_mean"),
-    )
-    at_means = sum(F.col("weights")[index] * F.col("fill_values")[index] for index in range(n_inputs))
-    return chosen.withColumn("intercept", F.col("label_mean") - at_means)
-
-
-def _each(template: str, length: int) -> Column:
-    """An array of the SQL expression `template` for every index `{i}` below `length`."""
-    return F.expr(f"array({', '.join(template.format(i=index) for index in range(length))})")
+        extended = summed.join(added, keys).withColumn("sums", F.array_append("sums", F.col("_added")))
+        summed = materialize(extended.drop("_added"))
+    return summed
 
 
-def _result_schema(kept: DataFrame, *lists: str) -> StructType:
-    return StructType([*kept.schema, *(StructField(name, ArrayType(DoubleType())) for name in lists)])
+def _with_array(kept: DataFrame, name: str, element: DataType) -> StructType:
+    return StructType([*kept.schema, StructField(name, ArrayType(element))])

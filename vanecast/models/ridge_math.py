@@ -1,10 +1,12 @@
-"""The linear algebra of ridge regression on one bounded block of samples.
+"""The linear algebra of ridge regression on one bounded block of samples. Runs inside tasks.
 
-A block is a matrix with one row per sample and the label in its last column; NaN marks a missing
-input. These functions run inside tasks, and everything they return can be added up across blocks.
+A block has one row per sample: the inputs, the labels, and 1 for a training sample or 0 for a held-out
+one. NaN marks a missing value. A fit takes three passes over a key's blocks. Each pass gives numbers
+that add up across blocks, and needs only the sums of the passes before it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,65 +14,176 @@ import pyarrow as pa
 # The penalties that leave-one-out validation chooses among.
 ALPHAS = (0.1, 1.0, 10.0, 100.0, 1000.0)
 
+# Leave-one-out errors this close, relatively or to zero, tie; the smaller penalty is then taken.
+LOSS_TOLERANCE = 1e-9
+
 # An input that deviates less than this is a constant, and gets no weight.
 MIN_DEVIATION = 1e-9
 
+MODEL_TYPE = pa.struct(
+    {
+        "n_train": pa.int64(),
+        "n_holdout": pa.int64(),
+        "holdout_mae": pa.float64(),
+        "label_mae": pa.float64(),
+        "alpha": pa.float64(),
+        "weights": pa.list_(pa.float64()),
+        "fill_values": pa.list_(pa.float64()),
+        "intercept": pa.float64(),
+    }
+)
 
-def block_scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each block's `samples` and `means` by `scatter`, the products of its centred columns."""
-    for batch in batches:
-        blocks = map(_centred, _lists(batch["samples"]), _lists(batch["means"]))
-        scatters = [(block.T @ block).ravel() for block in blocks]
-        yield batch.drop_columns(["samples"]).append_column("scatter", _list_column(scatters))
+
+class Layout(NamedTuple):
+    """The columns of a block, and whether each label is fitted again on all samples after validation."""
+
+    n_inputs: int
+    n_labels: int
+    refit: bool
+
+
+class _Samples(NamedTuple):
+    """One fit's share of a block, with the label in the last column."""
+
+    fitted: np.ndarray
+    held_out: np.ndarray
+
+
+def _column_sums(samples: _Samples) -> np.ndarray:
+    """First pass: the sum and the number of each column's values."""
+    return np.concatenate([np.nansum(samples.fitted, axis=0), np.sum(~np.isnan(samples.fitted), axis=0)])
+
+
+def _scatter(samples: _Samples, column_sums: np.ndarray) -> np.ndarray:
+    """Second pass: the products of the centred columns. Centring first keeps large inputs precise."""
+    centred = _centred(samples.fitted, column_sums)
+    return (centred.T @ centred).ravel()
 
 
-def block_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Solve each block's model for every penalty, and give the `weights` and the block's `losses`.
+def _losses(samples: _Samples, column_sums: np.ndarray, scatter: np.ndarray) -> np.ndarray:
+    """Third pass: per penalty the squared leave-one-out errors and the absolute holdout errors.
 
-    The loss is the summed squared leave-one-out error on a block that the model was fitted on, and
-    the summed absolute error on one that was held out.
+    The holdout's absolute labels and its size follow them.
     """
+    weights, axes, shrinkage = _solve(column_sums, scatter)
+    fitted, held_out = (_centred(part, column_sums) for part in samples)
+    errors = fitted[:, -1:] - fitted[:, :-1] @ weights
+    # Leaving a sample out divides its error by one minus its leverage, so nothing is refitted.
+    leverage = 1.0 / max(column_sums[-1], 1) + np.square(fitted[:, :-1] @ axes) @ shrinkage
+    left_out = _ratio(errors, 1.0 - leverage, leverage < 1.0)
+    misses = np.abs(held_out[:, -1:] - held_out[:, :-1] @ weights)
+    holdout = [np.abs(samples.held_out[:, -1]).sum(), len(held_out)]
+    return np.concatenate([np.square(left_out).sum(axis=0), misses.sum(axis=0), holdout])
+
+
+PASSES = (_column_sums, _scatter, _losses)
+
+
+def run_next_pass(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each block's `samples`, and the `sums` of the passes so far, by the next pass's `addends`."""
+    for batch in batches:
+        blocks = zip(_arrays(batch["samples"]), batch["sums"])
+        addends = [_next_pass(_fits(layout, block), _arrays(sums.values)) for block, sums in blocks]
+        column = pa.array(addends, pa.list_(pa.float64()))
+        yield batch.drop_columns(["samples", "sums"]).append_column("addends", column)
+
+
+def fit_from_sums(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each key's `sums` of all passes by its `models`, one per label."""
+    for batch in batches:
+        models = [_models(layout, _arrays(sums.values)) for sums in batch["sums"]]
+        yield batch.drop_columns(["sums"]).append_column("models", pa.array(models, pa.list_(MODEL_TYPE)))
+
+
+def fit_whole_blocks(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the `samples` of keys that have a single block by their `models`, all passes in one go."""
+
+    def fit(block: np.ndarray) -> list[dict]:
+        fits, sums = _fits(layout, block), []
+        for _ in PASSES:
+            sums.append(_next_pass(fits, sums))
+        return _models(layout, sums)
+
     for batch in batches:
-        blocks = map(_centred, _lists(batch["samples"]), _lists(batch["means"]))
-        fits = zip(blocks, _lists(batch["scatter"]), batch["n_fit"].to_pylist(), batch["is_fitted"].to_pylist())
-        weights, losses = zip(*(_solve_and_score(*fit) for fit in fits))
-        kept = batch.drop_columns(["samples", "scatter"])
-        yield kept.append_column("weights", _list_column(weights)).append_column("losses", _list_column(losses))
-
-
-def _solve_and_score(
-    block: np.ndarray, scatter: np.ndarray, n_fit: int, is_fitted: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """One eigendecomposition of the standardised scatter serves all penalties and the leverages."""
-    scatter = scatter.reshape(block.shape[1], -1)
-    deviations = np.sqrt(np.diag(scatter)[:-1] / n_fit)
-    scale = np.divide(1.0, deviations, out=np.zeros_like(deviations), where=deviations >= MIN_DEVIATION)
+        models = pa.array(map(fit, _arrays(batch["samples"])), pa.list_(MODEL_TYPE))
+        yield batch.drop_columns(["samples"]).append_column("models", models)
+
+
+def _fits(layout: Layout, block: np.ndarray) -> list[_Samples]:
+    """For each label in turn, the samples of its validation fit and then those of its refit."""
+    block = block.reshape(-1, layout.n_inputs + layout.n_labels + 1)
+    fits = []
+    for label in range(layout.n_inputs, layout.n_inputs + layout.n_labels):
+        labelled = block[~np.isnan(block[:, label])]
+        rows, is_train = labelled[:, [*range(layout.n_inputs), label]], labelled[:, -1] == 1
+        fits.append(_Samples(rows[is_train], rows[~is_train]))
+        if layout.refit:
+            fits.append(_Samples(rows, rows[:0]))
+    return fits
+
+
+def _next_pass(fits: Sequence[_Samples], sums: Sequence[np.ndarray]) -> np.ndarray:
+    per_fit = (numbers.reshape(len(fits), -1) for numbers in sums)
+    return np.concatenate(list(map(PASSES[len(sums)], fits, *per_fit)))
+
+
+def _models(layout: Layout, sums: Sequence[np.ndarray]) -> list[dict]:
+    """Per label, the scores of its validation fit and the coefficients of its last fit."""
+    by_label = (numbers.reshape(layout.n_labels, 1 + layout.refit, -1) for numbers in sums)
+    return [
+        _scores(column_sums[0], losses[0]) | _coefficients(column_sums[-1], scatter[-1], losses[-1])
+        for column_sums, scatter, losses in zip(*by_label)
+    ]
+
+
+def _scores(column_sums: np.ndarray, losses: np.ndarray) -> dict:
+    sizes = {"n_train": int(column_sums[-1]), "n_holdout": int(losses[-1])}
+    if not all(sizes.values()):
+        return sizes
+    maes = losses[len(ALPHAS) : -1] / sizes["n_holdout"]
+    return sizes | {"holdout_mae": maes[_best_penalty(losses)], "label_mae": maes[-1]}
+
+
+def _coefficients(column_sums: np.ndarray, scatter: np.ndarray, losses: np.ndarray) -> dict:
+    best, means = _best_penalty(losses), _means(column_sums)
+    weights = _solve(column_sums, scatter)[0][:, best]
+    intercept = means[-1] - means[:-1] @ weights
+    return {"alpha": ALPHAS[best], "weights": weights, "fill_values": means[:-1], "intercept": intercept}
+
+
+def _best_penalty(losses: np.ndarray) -> int:
+    left_out = losses[: len(ALPHAS)]
+    return int(np.argmax(left_out <= max(left_out.min() * (1 + LOSS_TOLERANCE), LOSS_TOLERANCE)))
+
+
+def _solve(column_sums: np.ndarray, scatter: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The weights, in original units, of every penalty from one eigendecomposition.
+
+    Also returns the principal axes and how much each penalty shrinks them, which give the leverages.
+    """
+    scatter = scatter.reshape(len(column_sums) // 2, -1)
+    deviations = np.sqrt(np.diag(scatter)[:-1] / max(column_sums[-1], 1))
+    scale = _ratio(np.ones_like(deviations), deviations, deviations >= MIN_DEVIATION)
     spectrum, axes = np.linalg.eigh(scatter[:-1, :-1] * np.outer(scale, scale))
     axes = scale[:, None] * axes
     shrinkage = 1.0 / np.add.outer(np.maximum(spectrum, 0.0), ALPHAS)
-    weights = axes @ (shrinkage * (axes.T @ scatter[:-1, -1:]))
+    return axes @ (shrinkage * (axes.T @ scatter[:-1, -1:])), axes, shrinkage
 
-    inputs, label = block[:, :-1], block[:, -1:]
-    errors = label - inputs @ weights
-    if not is_fitted:
-        return weights.T.ravel(), np.abs(errors).sum(axis=0)
-    # Leaving a sample out divides its error by one minus its leverage, so nothing is refitted.
-    leverage = 1.0 / n_fit + np.square(inputs @ axes) @ shrinkage
-    left_out = np.divide(errors, 1.0 - leverage, out=np.zeros_like(errors), where=leverage < 1.0)
-    return weights.T.ravel(), np.square(left_out).sum(axis=0)
+
+def _means(column_sums: np.ndarray) -> np.ndarray:
+    sums, counts = column_sums.reshape(2, -1)
+    return _ratio(sums, counts, counts > 0)
 
 
-def _centred(samples: np.ndarray, means: np.ndarray) -> np.ndarray:
+def _centred(rows: np.ndarray, column_sums: np.ndarray) -> np.ndarray:
     """Filling a missing input with its mean makes it zero after centring."""
-    block = samples.reshape(-1, len(means)) - means
-    block[np.isnan(block)] = 0.0
-    return block
+    return np.where(np.isnan(rows), 0.0, rows - _means(column_sums))
 
 
-def _lists(column: pa.ListArray) -> list[np.ndarray]:
-    values, bounds = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
-    return [values[start:end] for start, end in zip(bounds, bounds[1:])]
+def _ratio(numerator: np.ndarray, denominator: np.ndarray, is_defined: np.ndarray) -> np.ndarray:
+    return np.divide(numerator, denominator, out=np.zeros_like(numerator), where=is_defined)
 
 
-def _list_column(rows) -> pa.ListArray:
-    return pa.array(rows, pa.list_(pa.float64()))
+def _arrays(lists: pa.ListArray) -> list[np.ndarray]:
+    values, bounds = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+    return [values[start:end] for start, end in zip(bounds, bounds[1:])]

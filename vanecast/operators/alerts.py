@@ -10,7 +10,7 @@ from vanecast.domain import MEASURES
 from vanecast.functions.identifiers import stable_id
 from vanecast.functions.limits import breaches, is_upper_limit
 from vanecast.functions.times import MINUTE, add_seconds, slot
-from vanecast.operators.cooldown import firing_times
+from vanecast.operators.cooldown import firing_events, has_cooled_down
 from vanecast.operators.keyed import first_per_key
 from vanecast.operators.series import with_island, with_neighbours
 from vanecast.operators.serving import champion_values
@@ -62,17 +62,17 @@ def with_cooldown_state(
     earlier = alerts.select(*ALERT_KEY, "triggered_at")
     joined = with_neighbours(breached, earlier, ALERT_KEY, "arrived_at", "triggered_at", slice_seconds=MINUTE)
     last_alert_at = F.col("before.triggered_at")
-    suppressed = F.coalesce(last_alert_at > add_seconds("arrived_at", -cooldown_seconds), F.lit(False))
+    suppressed = ~has_cooled_down(F.col("arrived_at"), last_alert_at, cooldown_seconds)
     return joined.select(*breached.columns, last_alert_at.alias("last_alert_at"), suppressed.alias("suppressed"))
 
 
-def fire_alerts(breached: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS) -> DataFrame:
-    """The alerts that `event_breaches` raise among themselves, in arrival order, as alert rows."""
-    moment = [*ALERT_KEY, "arrived_at"]
-    firing = firing_times(breached, ALERT_KEY, "arrived_at", cooldown_seconds)
-    fired = first_per_key(breached.join(firing, moment, "left_semi"), moment, ["message_id"])
-    alert_id = stable_id(F.col("location_id"), F.col("rule_id"), F.unix_micros("arrived_at"))
-    return fired.withColumns({"id": alert_id, "triggered_at": F.col("arrived_at")}).select(*ALERTS.columns)
+def fire_alerts(breached: DataFrame, alerts: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS) -> DataFrame:
+    """The new alerts that `event_breaches` raise in arrival order, given the `alerts` fired before."""
+    details = [name for name in ALERTS.columns if name != "id"]
+    events = breached.withColumnRenamed("arrived_at", "triggered_at").select("message_id", *details)
+    fired = firing_events(events, ALERT_KEY, "triggered_at", cooldown_seconds, already_fired=alerts)
+    alert_id = stable_id(F.col("location_id"), F.col("rule_id"), F.unix_micros("triggered_at"))
+    return fired.select(alert_id.alias("id"), *details)
 
 
 def cooldown_backtest(observations: DataFrame, rules: DataFrame, cooldowns: Sequence[int]) -> DataFrame:
@@ -81,7 +81,7 @@ def cooldown_backtest(observations: DataFrame, rules: DataFrame, cooldowns: Sequ
     breached = materialize(reading_breaches(observations, rules).select(*ALERT_KEY, "time"))
     trials = breached.withColumn("cooldown_seconds", F.explode(F.lit(list(cooldowns))))
     fired = (
-        firing_times(trials, trial, "time", F.col("cooldown_seconds"))
+        firing_events(trials, trial, "time", F.col("cooldown_seconds"))
         .groupBy(*trial)
         .agg(
             F.count("*").alias("n_fired"),

@@ -1,7 +1,7 @@
-"""Thinning out a series of instants so that those kept are at least a cooldown apart.
+"""Thinning out a series of events so that those kept are at least a cooldown apart.
 
-The first instant fires, and after it the first one that is a full cooldown after the last that
-*fired*. Each decision depends on the one before, so no window function expresses this.
+The first event fires, and after it the first one that is a full cooldown after the last that *fired*.
+Each decision depends on the one before, so no window function expresses this.
 """
 
 from collections.abc import Sequence
@@ -10,59 +10,90 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanecast.functions.times import MINUTE, add_seconds
+from vanecast.operators.keyed import first_per_key
 from vanecast.operators.series import with_neighbours
-from vanecast.runtime import materialize
+from vanecast.runtime import broadcast_if_small, materialize
 
 # Series up to this length are folded as one array; it covers a year of hourly breaches.
 FOLD_LIMIT = 10_000
 
 
-def firing_times(
-    rows: DataFrame,
+def has_cooled_down(time: Column, last_fired: Column, cooldown_seconds: Column | int) -> Column:
+    """Whether a full cooldown lies between `last_fired`, if there is one, and `time`."""
+    return last_fired.isNull() | (time >= add_seconds(last_fired, cooldown_seconds))
+
+
+def firing_events(
+    events: DataFrame,
     keys: Sequence[str],
     time: str,
     cooldown_seconds: Column | int,
+    already_fired: DataFrame | None = None,
     fold_limit: int = FOLD_LIMIT,
 ) -> DataFrame:
-    """The `keys` and `time` of the instants that fire.
+    """The rows of `events` that fire. Of several at one instant, the least by its other columns does.
 
-    `cooldown_seconds` is a positive number, or an expression of the keys. Short series are folded in
-    one step. Longer ones take a few distributed joins instead, with the same result.
+    `cooldown_seconds` is a positive number, or an expression of the keys. `already_fired` holds the
+    `keys` and `time` of firings that happened regardless; each of them starts a cooldown too.
+
+    Short series are folded in one step. Longer ones take a few distributed joins, with the same result.
     """
-    instants = rows.select(*keys, time)
-    long_series = instants.groupBy(*keys).count().where(F.col("count") > fold_limit)
+    if isinstance(cooldown_seconds, int) and cooldown_seconds <= 0:
+        raise ValueError(f"a cooldown must be positive, not {cooldown_seconds}")
+    keys = list(keys)
+    event = F.struct(*(name for name in events.columns if name not in keys)).alias("_event")
+    timeline = events.select(*keys, F.col(time).alias("_at"), event)
+    if already_fired is not None:
+        earlier = already_fired.select(*keys, F.col(time).alias("_at"))
+        timeline = timeline.unionByName(earlier, allowMissingColumns=True)
+
+    long_series = timeline.groupBy(*keys).count().where(F.col("count") > fold_limit)
     if long_series.isEmpty():
-        return _fold(instants, keys, time, cooldown_seconds)
-    long_series = materialize(long_series)
-    short = instants.join(long_series, list(keys), "left_anti")
-    long = materialize(instants.join(long_series, list(keys), "left_semi").distinct())
-    return _fold(short, keys, time, cooldown_seconds).unionByName(_chase(long, keys, time, cooldown_seconds))
+        fired = _fold(timeline, keys, cooldown_seconds)
+    else:
+        long_series = broadcast_if_small(materialize(long_series))
+        short, long = (timeline.join(long_series, keys, how) for how in ("left_anti", "left_semi"))
+        fired = _fold(short, keys, cooldown_seconds).unionByName(_chase(long, keys, cooldown_seconds))
+    return fired.select(*keys, "_event.*").select(*events.columns)
+
+
+def _fold(timeline: DataFrame, keys: list[str], cooldown_seconds: Column | int) -> DataFrame:
+    """Walk each series in order. Earlier firings have no event, so they sort first at their instant."""
+
+    def admit(fired: Column, entry: Column) -> Column:
+        is_due = has_cooled_down(entry["_at"], F.element_at(fired, -1)["_at"], cooldown_seconds)
+        return F.when(is_due | entry["_event"].isNull(), F.concat(fired, F.array(entry))).otherwise(fired)
 
+    series = timeline.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_at", "_event"))).alias("_all"))
+    fired = F.aggregate("_all", F.slice("_all", 1, 1), admit)
+    return series.select(*keys, F.inline(fired)).where("_event IS NOT NULL")
 
-def _fold(instants: DataFrame, keys: Sequence[str], time: str, cooldown_seconds: Column | int) -> DataFrame:
-    def admit(fired: Column, instant: Column) -> Column:
-        is_due = instant >= add_seconds(F.element_at(fired, -1), cooldown_seconds)
-        return F.when(is_due, F.concat(fired, F.array(instant))).otherwise(fired)
 
-    series = instants.groupBy(*keys).agg(F.sort_array(F.collect_set(time)).alias("_instants"))
-    fired = F.aggregate("_instants", F.slice("_instants", 1, 1), admit)
-    return series.select(*keys, F.explode(fired).alias(time))
+def _chase(timeline: DataFrame, keys: list[str], cooldown_seconds: Column | int) -> DataFrame:
+    """Drop the events that earlier firings silence, and follow the chain of firings through the rest."""
+    moment = [*keys, "_at"]
+    events = first_per_key(timeline.where("_event IS NOT NULL"), moment, ["_event"])
+    earlier = timeline.where("_event IS NULL").select(*moment)
+    judged = with_neighbours(events, earlier, keys, "_at", "_at", MINUTE)
+    is_due = has_cooled_down(F.col("_at"), F.col("before._at"), cooldown_seconds)
+    candidates = materialize(judged.where(is_due).select(*moment, "_event"))
+    return candidates.join(_chain(candidates.select(*moment), keys, cooldown_seconds), moment, "left_semi")
 
 
-def _chase(instants: DataFrame, keys: Sequence[str], time: str, cooldown_seconds: Column | int) -> DataFrame:
+def _chain(instants: DataFrame, keys: list[str], cooldown_seconds: Column | int) -> DataFrame:
     """Pointer doubling: link each instant to the one that would fire next, then follow the links.
 
     Every pass doubles both the known part of the chain and the length of a link, so a chain of n
     firings takes log2(n) passes, each of them joins on (key, instant).
     """
-    due = instants.withColumn("_due", add_seconds(time, cooldown_seconds))
-    successors = with_neighbours(due, instants, keys, "_due", time, slice_seconds=MINUTE)
-    links = materialize(successors.select(*keys, time, F.col("after")[time].alias("_next")).dropna())
-    fired = instants.groupBy(*keys).agg(F.min(time).alias(time))
+    due = instants.withColumn("_due", add_seconds("_at", cooldown_seconds))
+    successors = with_neighbours(due, instants, keys, "_due", "_at", MINUTE).where("after IS NOT NULL")
+    links = materialize(successors.select(*keys, "_at", F.col("after._at").alias("_next")))
+    fired = instants.groupBy(*keys).agg(F.min("_at").alias("_at"))
     while not links.isEmpty():
-        reached = fired.join(links, [*keys, time]).select(*keys, F.col("_next").alias(time))
+        reached = fired.join(links, [*keys, "_at"]).select(*keys, F.col("_next").alias("_at"))
         fired = materialize(fired.unionByName(reached))
-        onward = links.select(*keys, F.col(time).alias("_next"), F.col("_next").alias("_beyond"))
-        doubled = links.join(onward, [*keys, "_next"]).select(*keys, time, F.col("_beyond").alias("_next"))
+        onward = links.select(*keys, F.col("_at").alias("_next"), F.col("_next").alias("_beyond"))
+        doubled = links.join(onward, [*keys, "_next"]).select(*keys, "_at", F.col("_beyond").alias("_next"))
         links = materialize(doubled)
     return fired

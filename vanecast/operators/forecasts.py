@@ -33,8 +33,14 @@ def latest_forecasts_with_counts(predictions: DataFrame) -> DataFrame:
 
 
 def served_rows(predictions: DataFrame) -> DataFrame:
-    """Each version's current forecast: its newest row at every horizon, however old."""
-    return first_per_key(predictions, ["location_id", "model_version", "horizon_hours"], [F.desc("created_at")])
+    """Each version's current forecast: its newest row at every horizon, however old.
+
+    The table's key rules out ties, so each column can be picked by itself. That makes this a hash
+    aggregation, which unlike a window never sorts the log.
+    """
+    key = ("location_id", "model_version", "horizon_hours")
+    newest = (F.max_by(name, "created_at").alias(name) for name in predictions.columns if name not in key)
+    return predictions.groupBy(*key).agg(*newest).select(*predictions.columns)
 
 
 def newest_runs(nwp_forecasts: DataFrame) -> DataFrame:

@@ -96,12 +96,12 @@ def with_neighbours(
     """
     point = F.struct(point_time, *(name for name in points.columns if name not in (*keys, point_time)))
     timeline = (
-        probes.withColumns({"_at": F.col(probe_time), "_is_probe": F.lit(True)})
+        probes.withColumns({"_moment": F.col(probe_time), "_is_probe": F.lit(True)})
         .unionByName(
-            points.select(*keys, F.col(point_time).alias("_at"), point.alias("before"), point.alias("after")),
+            points.select(*keys, F.col(point_time).alias("_moment"), point.alias("before"), point.alias("after")),
             allowMissingColumns=True,
         )
-        .withColumn("_slice", slot("_at", slice_seconds))
+        .withColumn("_slice", slot("_moment", slice_seconds))
     )
 
     # One more row per slice brings in the nearest points of the other slices. It has no time, so it
@@ -117,10 +117,10 @@ def with_neighbours(
     passed = Window.partitionBy(*keys, "_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         by_slice(timeline.unionByName(carried, allowMissingColumns=True), keys)
-        .withColumn("before", F.max("before").over(passed.orderBy(F.asc_nulls_first("_at"), "_is_probe")))
-        .withColumn("after", F.min("after").over(passed.orderBy(F.desc_nulls_first("_at"), "_is_probe")))
+        .withColumn("before", F.max("before").over(passed.orderBy(F.asc_nulls_first("_moment"), "_is_probe")))
+        .withColumn("after", F.min("after").over(passed.orderBy(F.desc_nulls_first("_moment"), "_is_probe")))
         .where("_is_probe")
-        .drop("_at", "_slice", "_is_probe")
+        .drop("_moment", "_slice", "_is_probe")
     )
 
 

@@ -41,7 +41,8 @@ _LINE = ("location_id", "variable", "model_version")
 
 def newest_per_horizon(predictions: DataFrame, observations: DataFrame) -> DataFrame:
     """Each location's newest prediction per horizon from any version, and the time of its features."""
-    newest = first_per_key(predictions, ["location_id", "horizon_hours"], [F.desc("created_at"), "model_version"])
+    newest_first = [F.desc("created_at"), "model_version"]
+    newest = first_per_key(served_rows(predictions), ["location_id", "horizon_hours"], newest_first)
     features = newest_feature_times(primary(observations)).withColumnRenamed("time", "features_as_of")
     return newest.join(features, "location_id", "left").select(*predictions.columns, "features_as_of")
 
@@ -84,9 +85,9 @@ def best_available(champions: DataFrame, predictions: DataFrame) -> DataFrame:
 def raw_beside_corrected(predictions: DataFrame) -> DataFrame:
     """The served raw and corrected grid forecasts by horizon, and where the correction changes a value."""
     sides = {"raw": RAW_VERSION, "corrected": CORRECTED_VERSION}
-    row = F.struct("created_at", "valid_time", F.struct(*VARIABLES).alias("forecast"))
+    row = F.struct("valid_time", F.struct(*VARIABLES).alias("forecast"))
     paired = (
-        predictions.where(F.col("model_version").isin(*sides.values()))
+        served_rows(predictions.where(F.col("model_version").isin(*sides.values())))
         .groupBy("location_id", "horizon_hours")
         .agg(*(F.max(F.when(F.col("model_version") == name, row)).alias(side) for side, name in sides.items()))
     )

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vanecast.jobs import ingest
+from vanecast.jobs.features import rebuild_features
 from vanecast.operators import features, locations, observations, quality
 from vanecast.plans.base import PANEL_RANGE, SNAPSHOT_TIME, Data, open_tables
 from vanecast.schemas import FEATURES
@@ -39,7 +39,7 @@ def location_directory(spark: SparkSession, data: Data) -> DataFrame:
 
 def feature_history(spark: SparkSession, data: Data) -> DataFrame:
     """Rebuild the features table for every stored hour, and show it."""
-    return ingest.rebuild_features(open_tables(spark, data))
+    return rebuild_features(open_tables(spark, data))
 
 
 def current_features(spark: SparkSession, data: Data) -> DataFrame:

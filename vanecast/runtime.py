@@ -13,19 +13,25 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Most joins here feed an aggregation by location. Without this setting Spark leaves such a join
-# skewed, because splitting the busy location would cost one more (already pre-aggregated) shuffle.
-SPLIT_SKEWED_JOINS_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 # Spark 4.1 can plan as if a union kept its inputs' partitioning, drop the shuffle after it, and then
 # run the union without that partitioning. A window above it then sees each key in pieces.
-UNION_PARTITIONING_SETTING = "spark.sql.unionOutputPartitioning"
+REQUIRED_SETTINGS = {"spark.sql.unionOutputPartitioning": "false"}
+
+# Given to every session whose owner has not chosen a value.
+PLANNER_DEFAULTS = {
+    # Most joins here feed an aggregation by location. By default Spark leaves such a join skewed,
+    # because splitting the busy location costs one more, already pre-aggregated, shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Forecasts compress to about three bytes a row, so the default smallest split of 4 MB would give
+    # one core more than a million rows while the others idle.
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    SPLIT_SKEWED_JOINS_SETTING: "true",
-    UNION_PARTITIONING_SETTING: "false",
+    # A cycle or a micro-batch runs more distinct stages than the default 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Seen event ids are kept for good, so streaming state must be able to outgrow the heap.
@@ -44,14 +50,16 @@ BROADCAST_ROW_LIMIT = 10_000
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("vanecast").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    prepare_session(spark)
+    return spark
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Give a session that was built elsewhere the two planner settings that the jobs rely on."""
-    spark.conf.set(UNION_PARTITIONING_SETTING, "false")
-    if spark.conf.get(SPLIT_SKEWED_JOINS_SETTING, None) is None:
-        spark.conf.set(SPLIT_SKEWED_JOINS_SETTING, "true")
+    """Give a session, wherever it was built, the planner settings that the jobs rely on."""
+    unset = {name: value for name, value in PLANNER_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    for name, value in (unset | REQUIRED_SETTINGS).items():
+        spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -123,6 +123,9 @@ OBSERVATIONS = TableSpec(
     sort_by=("source", "location_id", "time"),
 )
 
+# The newest rows of every series, so that refreshing features does not read the whole history.
+OBSERVATION_TAILS = TableSpec("observation_tails", OBSERVATIONS.columns, OBSERVATIONS.key)
+
 # The window features of each variable, as (kind, number of rows).
 WINDOW_FEATURES = {
     TEMPERATURE: (("lag", 1), ("lag", 4), ("roll", 3), ("roll", 12), ("diff", 1)),

@@ -32,12 +32,11 @@ class Folder:
         """Make the folder and its parents."""
         self._file_system.mkdirs(self._hadoop_path)
 
-    def publish_as(self, target: Folder) -> None:
-        """Rename the folder in one step, so that readers see all of it or nothing."""
+    def rename_to(self, target: Folder) -> bool:
+        """Rename the folder in one step, so that readers see all of it or nothing. False if `target` is taken."""
         renamed = not target.exists() and self._file_system.rename(self._hadoop_path, target._hadoop_path)
         # If the target appeared in the meantime, Hadoop moves the folder into it and reports success.
-        if not renamed or (target / self._hadoop_path.getName()).exists():
-            raise FileExistsError(f"could not publish {target.path}: another writer may have got there first")
+        return renamed and not (target / self._hadoop_path.getName()).exists()
 
     @cached_property
     def _hadoop_path(self):

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanecast.domain import BACKUP, BASELINE_VERSION, MEASURES, PRIMARY
-from vanecast.functions.json_text import parse_object
+from vanecast.functions.json_text import optional_object, parse_object
 from vanecast.functions.times import HOUR, parse_time_text, seconds_between
 from vanecast.functions.units import hourly_rain
 from vanecast.operators.keyed import first_per_key
@@ -37,10 +37,14 @@ CURRENT_SCHEMA = """
     dt: double,
     main: struct<temp: double, humidity: double, pressure: double>,
     wind: struct<speed: double, deg: double>,
-    clouds: struct<all: double>,
-    rain: struct<`1h`: double, `3h`: double>
+    clouds: variant,
+    rain: variant
 """
 
+# The optional sections of a current answer. One that is not an object counts as absent.
+CLOUDS_SCHEMA = "all: double"
+RAIN_SCHEMA = "`1h`: double, `3h`: double"
+
 # Epoch seconds of the years 1 through 9999.
 _EPOCH_SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)
 
@@ -133,7 +137,9 @@ def _hourly_entries(hourly: Column) -> Column:
 
 
 def _current_entries(answer: Column) -> Column:
-    seconds, main, wind, rain = answer["dt"], answer["main"], answer["wind"], answer["rain"]
+    seconds, main, wind = answer["dt"], answer["main"], answer["wind"]
+    clouds = optional_object(answer["clouds"], CLOUDS_SCHEMA)
+    rain = optional_object(answer["rain"], RAIN_SCHEMA)
     is_instant = seconds.between(*_EPOCH_SECONDS_RANGE) & (seconds == F.rint(seconds))
     entry = F.struct(
         F.timestamp_seconds(seconds.cast("bigint")).alias("time"),
@@ -143,6 +149,7 @@ def _current_entries(answer: Column) -> Column:
         wind["deg"].alias("wind_direction_deg"),
         main["humidity"].alias("humidity_pct"),
         main["pressure"].alias("pressure_hpa"),
-        answer["clouds"]["all"].alias("cloud_cover_pct"),
+        clouds["all"].alias("cloud_cover_pct"),
     )
-    return F.when(is_instant & main.isNotNull() & wind.isNotNull(), F.array(entry))
+    has_sections = main.isNotNull() & wind.isNotNull() & clouds.isNotNull() & rain.isNotNull()
+    return F.when(is_instant & has_sections, F.array(entry))

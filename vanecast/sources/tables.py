@@ -13,14 +13,15 @@ existing Parquet data that is read where it lies and never written.
 """
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanecast.functions.times import utc_date
+from vanecast.functions.times import on_days, utc_date
 from vanecast.operators.keyed import first_per_key
 from vanecast.runtime import cached
 from vanecast.sources.folders import Folder
@@ -31,6 +32,9 @@ _LABEL_PREFIX = "_label-"
 # The one partition of a table that has no time axis.
 _TIMELESS = date(1970, 1, 1)
 
+# How often a write starts over when other writers keep committing first.
+_COMMIT_ATTEMPTS = 5
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -56,15 +60,15 @@ class TableSpec:
         return rows.selectExpr(*(f"CAST({values[n]} AS {kind}) AS {n}" for n, kind in self.columns.items()))
 
 
-class Table:
-    """Reading and committing, as both kinds of table do it. A table has one writer at a time."""
+class Table(ABC):
+    """Reading and committing, as both kinds of table do it."""
 
     def __init__(self, spec: TableSpec, folder: Folder, seed: Folder | None = None):
         self.spec = spec
         self.folder = folder
         self._seed = seed
         self._spark = folder.spark
-        self._known_commits: dict[int, list[date]] = {}
+        self._days_of_commit: dict[int, list[date]] = {}
 
     @property
     def version(self) -> int:
@@ -75,7 +79,7 @@ class Table:
         """The table, or its rows from `since` through `until`. Other days are not even listed."""
         first = since.astimezone(UTC).date() if since else date.min
         last = until.astimezone(UTC).date() if until else date.max
-        rows = self._scan({day: found for day, found in self._live_commits().items() if first <= day <= last})
+        rows = self._scan(lambda day: first <= day <= last)
         if since:
             rows = rows.where(F.col(self.spec.time) >= since)
         if until:
@@ -84,15 +88,11 @@ class Table:
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of the given UTC days."""
-        rows = self._scan({day: found for day, found in self._live_commits().items() if day in days})
-        if self.spec.time and days:
-            # The plain range is what Parquet can use to skip parts of an unpartitioned seed.
-            start, end = datetime.combine(min(days), time.min, UTC), datetime.combine(max(days), time.max, UTC)
-            rows = rows.where(F.col(self.spec.time).between(start, end))
-        return rows.where(self._day.isin(*days))
+        is_wanted = on_days(self.spec.time, days) if self.spec.time else F.lit(_TIMELESS in days)
+        return self._scan(lambda day: day in days).where(is_wanted)
 
     def count_by_day(self, rows: DataFrame) -> dict[date, int]:
-        """How many of `rows` fall into each of the table's partitions."""
+        """How many of `rows` fall into each of the table's partitions. One row per day is collected."""
         return dict(rows.groupBy(self._day).count().collect())
 
     def days_written_after(self, version: int) -> set[date]:
@@ -103,53 +103,71 @@ class Table:
     def _day(self) -> Column:
         return utc_date(self.spec.time) if self.spec.time else F.lit(_TIMELESS)
 
-    def _live_commits(self) -> dict[date, list[int]]:
-        """Per day, the commits that hold its rows."""
-        live: dict[date, list[int]] = {}
-        for number, days in self._commits().items():
-            for day in days:
-                live.setdefault(day, []).append(number)
-        return live
+    def _commit_folder(self, number: int) -> Folder:
+        return self.folder / f"{number:010d}"
 
-    def _visible_seed(self, seed: DataFrame, written_days: Collection[date]) -> DataFrame:
-        return seed
+    def _entries(self, number: int, prefix: str) -> list[str]:
+        names = self._commit_folder(number).names()
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def _commits(self) -> dict[int, list[date]]:
+        """The days of every commit, oldest commit first. Commits never change, so each is listed once."""
         numbers = [int(name) for name in self.folder.names() if name.isdigit()]
-        for number in set(numbers) - self._known_commits.keys():
-            self._known_commits[number] = _days_in(self._commit_folder(number))
-        return {number: self._known_commits[number] for number in numbers}
+        for number in set(numbers).difference(self._days_of_commit):
+            self._days_of_commit[number] = list(map(date.fromisoformat, self._entries(number, _DAY_PREFIX)))
+        return {number: self._days_of_commit[number] for number in numbers}
 
-    def _commit_folder(self, number: int) -> Folder:
-        return self.folder / f"{number:010d}"
+    def _partitions(self, after: int = 0) -> dict[date, list[str]]:
+        """Per day, the paths that the commits newer than `after` wrote for it, oldest first."""
+        paths: dict[date, list[str]] = {}
+        for number, days in self._commits().items():
+            for day in days if number > after else ():
+                paths.setdefault(day, []).append(self._partition_path(number, day))
+        return paths
 
     def _partition_path(self, number: int, day: date) -> str:
         return (self._commit_folder(number) / f"{_DAY_PREFIX}{day}").path
 
     def _load(self, paths: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(self.spec.schema).parquet(*paths)
+        rows = self._spark.read.schema(self.spec.schema).parquet(*paths)
+        # Saying that there are no rows lets the optimiser drop the joins against them.
+        return rows if paths else rows.where(F.lit(False))
 
-    def _scan(self, commits: Mapping[date, Sequence[int]]) -> DataFrame:
-        paths = [self._partition_path(number, day) for day, numbers in commits.items() for number in numbers]
+    @abstractmethod
+    def _scan(self, is_wanted: Callable[[date], bool]) -> DataFrame:
+        """The written rows of the wanted days, and all rows of the seed that still count."""
+
+    def _with_seed(self, paths: Sequence[str], still_counts: Column) -> DataFrame:
         if self._seed is None:
             return self._load(paths)
         seed = self._load([self._seed.path])
-        return self._visible_seed(seed, commits.keys()).unionByName(self._load(paths)) if paths else seed
-
-    def _commit(self, rows: DataFrame, number: int, markers: Collection[str] = ()) -> None:
-        """Write commit `number`, with an entry for each of `markers` even where no row makes one."""
-        staging = self.folder / f"staging-{uuid.uuid4().hex}"
-        (
-            self.spec.conform(rows)
-            .withColumn("day", self._day)
-            .hint("rebalance", "day")
-            .sortWithinPartitions("day", *self.spec.sort_by)
-            .write.partitionBy("day")
-            .parquet(staging.path)
-        )
-        for name in set(markers).difference(staging.names()):
-            (staging / name).create()
-        staging.publish_as(self._commit_folder(number))
+        return seed.where(still_counts).unionByName(self._load(paths)) if paths else seed
+
+    def _commit(self, make_rows: Callable[[], DataFrame], n_days: int, markers: Collection[str] = ()) -> int:
+        """Write the next commit and return its number. It has all `markers`, even those without rows.
+
+        Only one writer can rename its folder to a given number. One that loses starts over, and calls
+        `make_rows` again so that it builds on what the winner wrote.
+        """
+        # Spark splits large days by size. The buckets also keep all cores writing when few days are small.
+        n_buckets = max(self._spark.sparkContext.defaultParallelism // n_days, 1) if n_days else 1
+        bucket = F.pmod(F.xxhash64(self.spec.key[0]), F.lit(n_buckets))
+        for _ in range(_COMMIT_ATTEMPTS):
+            number, staging = self.version + 1, self.folder / f"staging-{uuid.uuid4().hex}"
+            (
+                self.spec.conform(make_rows())
+                .withColumns({"day": self._day, "_bucket": bucket})
+                .hint("rebalance", "day", "_bucket")
+                .drop("_bucket")
+                .sortWithinPartitions("day", *self.spec.sort_by)
+                .write.partitionBy("day")
+                .parquet(staging.path)
+            )
+            for name in set(markers).difference(staging.names()):
+                (staging / name).create()
+            if staging.rename_to(self._commit_folder(number)):
+                return number
+        raise OSError(f"could not commit to {self.folder.path} in {_COMMIT_ATTEMPTS} attempts")
 
 
 class LogTable(Table):
@@ -164,20 +182,18 @@ class LogTable(Table):
             with cached(self.spec.conform(rows)) as batch:
                 return self.append(batch, self.count_by_day(batch))
         if not days:
-            return self.read_days(days)
-        number = self.version + 1
-        self._commit(self.unseen(rows, days), number)
+            return self._load([])
+        number = self._commit(lambda: self.unseen(rows, days), len(days))
         return self._load([self._partition_path(number, day) for day in self._commits()[number]])
 
-    def added_after(self, version: int) -> DataFrame:
-        """The rows of the commits newer than `version`."""
-        newer = {number: days for number, days in self._commits().items() if number > version}
-        return self._load([self._partition_path(number, day) for number, days in newer.items() for day in days])
-
     def unseen(self, rows: DataFrame, days: Collection[date]) -> DataFrame:
         """Those of `rows`, all from `days`, whose key is not stored."""
         return rows.join(self.read_days(days), list(self.spec.key), "left_anti")
 
+    def added_after(self, version: int) -> DataFrame:
+        """The rows of the commits newer than `version`."""
+        return self._load([path for paths in self._partitions(version).values() for path in paths])
+
     def stream(self) -> DataFrame:
         """The table as a stream: everything stored so far, then each commit as it appears."""
         reader = self._spark.readStream.schema(self.spec.schema)
@@ -188,6 +204,10 @@ class LogTable(Table):
         parent, _, name = self._seed.path.rpartition("/")
         return reader.parquet(f"{parent}/{{{name}}}").unionByName(written)
 
+    def _scan(self, is_wanted: Callable[[date], bool]) -> DataFrame:
+        wanted = [path for day, paths in self._partitions().items() if is_wanted(day) for path in paths]
+        return self._with_seed(wanted, F.lit(True))
+
 
 class KeyedTable(Table):
     """A table with one row per key, where the newest commit of a day holds all rows of that day."""
@@ -198,50 +218,41 @@ class KeyedTable(Table):
         `rows` must be unique by key, unless `newest_by` names version columns. Then the greatest
         version of each key survives, whether submitted or stored, so writes may come in any order.
         """
-        key = list(self.spec.key)
         with cached(self.spec.conform(rows)) as batch:
-            submitted = self.count_by_day(batch)
-            version, stored = self.version, self.read_days(submitted)
-            if newest_by:
-                merged = first_per_key(stored.unionByName(batch), key, [F.desc(name) for name in newest_by])
-            else:
-                merged = stored.join(batch, key, "left_anti").unionByName(batch)
-            self.replace_days(submitted, merged, based_on=version)
-        return submitted
-
-    def replace_days(
-        self, days: Collection[date], rows: DataFrame, label: str | None = None, based_on: int | None = None
-    ) -> None:
-        """Make `rows` the whole content of `days`, and of any other day that they fall on.
+            if days := self.count_by_day(batch):
+                self._replace(days, lambda: self._merged(self.read_days(days), batch, newest_by))
+        return days
 
-        The write fails if the table has moved on from the version that `rows` are `based_on`.
-        """
-        if days:
-            markers = [f"{_DAY_PREFIX}{day}" for day in days] + ([_LABEL_PREFIX + label] if label else [])
-            self._commit(rows, (self.version if based_on is None else based_on) + 1, markers)
+    def replace_days(self, days: Collection[date], rows: DataFrame, label: str | None = None) -> None:
+        """Make `rows` the whole content of `days`, and of any other day that they fall on."""
+        self._replace(days, lambda: rows, label)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole content of the table."""
-        version = self.version
-        days = self.count_by_day(self.read()) if self.spec.time else [_TIMELESS]
-        self._commit(rows, version + 1, [f"{_DAY_PREFIX}{day}" for day in days])
+        self.replace_days(self.count_by_day(self.read()) if self.spec.time else [_TIMELESS], rows, label)
 
-    def last_write_was(self, label: str) -> bool:
-        """Whether the newest commit carries `label`; lets a retried, additive update be skipped."""
-        return (self._commit_folder(self.version) / (_LABEL_PREFIX + label)).exists()
+    def last_label(self) -> str | None:
+        """The label of the newest commit. It appeared together with the rows, so it can record progress."""
+        return next(iter(self._entries(self.version, _LABEL_PREFIX)), None)
 
     def superseded_paths(self) -> list[str]:
         """Partitions that newer commits have replaced, for a retention job to expire."""
-        history = super()._live_commits()
-        return [self._partition_path(number, day) for day, found in history.items() for number in found[:-1]]
-
-    def _live_commits(self) -> dict[date, list[int]]:
-        return {day: numbers[-1:] for day, numbers in super()._live_commits().items()}
-
-    def _visible_seed(self, seed: DataFrame, written_days: Collection[date]) -> DataFrame:
-        return seed.where(~self._day.isin(*written_days))
+        return [path for paths in self._partitions().values() for path in paths[:-1]]
 
+    def _merged(self, stored: DataFrame, batch: DataFrame, newest_by: Sequence[str]) -> DataFrame:
+        key = list(self.spec.key)
+        untouched = stored.join(batch, key, "left_anti")
+        if not newest_by:
+            return untouched.unionByName(batch)
+        rivals = stored.join(batch, key, "left_semi").unionByName(batch)
+        return untouched.unionByName(first_per_key(rivals, key, [F.desc(name) for name in newest_by]))
+
+    def _replace(
+        self, days: Collection[date], make_rows: Callable[[], DataFrame], label: str | None = None
+    ) -> None:
+        markers = [f"{_DAY_PREFIX}{day}" for day in days] + ([_LABEL_PREFIX + label] if label else [])
+        self._commit(make_rows, len(days), markers)
 
-def _days_in(commit: Folder) -> list[date]:
-    names = [name for name in commit.names() if name.startswith(_DAY_PREFIX)]
-    return [date.fromisoformat(name.removeprefix(_DAY_PREFIX)) for name in names]
+    def _scan(self, is_wanted: Callable[[date], bool]) -> DataFrame:
+        newest = {day: paths[-1] for day, paths in self._partitions().items() if is_wanted(day)}
+        return self._with_seed(list(newest.values()), ~self._day.isin(*newest))

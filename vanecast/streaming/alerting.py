@@ -43,11 +43,7 @@ class Alerter(StreamingJob):
     def _fire(self, breached: DataFrame, first: datetime, last: datetime) -> int:
         table = self.warehouse.alerts
         recent = table.read(first - timedelta(seconds=self.cooldown_seconds), last)
-        judged = alerts.with_cooldown_state(breached, recent, self.cooldown_seconds)
-        with (
-            cached(judged.where("NOT suppressed")) as candidates,
-            cached(alerts.fire_alerts(candidates, self.cooldown_seconds)) as fired,
-        ):
+        with cached(alerts.fire_alerts(breached, recent, self.cooldown_seconds)) as fired:
             per_day = table.count_by_day(fired)
             # The topic comes first: once the alerts are stored, they silence a replay of this batch.
             self.topic.publish(encode_alerts(fired), per_day)
@@ -69,7 +65,7 @@ class EpisodeTracker(StreamingJob):
         # Merging adds counts, so a batch that is handed over twice has to be recognised.
         label = f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
         per_day = self.warehouse.alerts.count_by_day(batch)
-        if per_day and not table.last_write_was(label):
+        if per_day and table.last_label() != label:
             reachable = table.read(since=datetime.combine(min(per_day) - timedelta(days=1), time.min, UTC))
             table.replace_days(per_day | table.count_by_day(reachable), alerts.episodes(batch, reachable), label)
         return {"alerts": sum(per_day.values())}

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanecast.functions.times import utc_date
+from vanecast.jobs.features import observation_tails
 from vanecast.jobs.messages import record_messages
-from vanecast.operators.features import HISTORY_ROWS, newest_features
-from vanecast.operators.observations import SERIES, newest_rows, primary
-from vanecast.runtime import cached, materialize
+from vanecast.operators.features import newest_features
+from vanecast.operators.observations import SERIES, primary
+from vanecast.runtime import cached, concurrently
 from vanecast.schemas import ARRIVAL_ORDER
 from vanecast.sources.events import ACCEPTED, check_messages, event_observations
 from vanecast.streaming.base import StreamingJob
@@ -24,8 +24,11 @@ class ObservationConsumer(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> dict[str, int]:
         with cached(check_messages(batch, self.warehouse.locations.read())) as checked:
-            counts = record_messages(self.warehouse, checked)
-            self.store(event_observations(checked.where(F.col("status") == ACCEPTED)))
+            counts, _ = concurrently(
+                self.warehouse.spark,
+                lambda: record_messages(self.warehouse, checked),
+                lambda: self.store(event_observations(checked.where(F.col("status") == ACCEPTED))),
+            )
         return counts
 
     def store(self, observations: DataFrame) -> None:
@@ -41,29 +44,13 @@ class FeatureConsumer(ObservationConsumer):
 
     name = "feature_consumer"
 
-    _tails: DataFrame | None = None
-    _tails_version = 0
-
     def store(self, observations: DataFrame) -> None:
         super().store(observations)
-        touched = self._newest_rows().join(observations, list(SERIES), "left_semi")
-        with cached(newest_features(touched)) as features:
-            self.warehouse.live_features.upsert(features)
-            self.warehouse.features.upsert(primary(features))
-
-    def _newest_rows(self) -> DataFrame:
-        """The last rows of every series, which is all that a newest feature row depends on.
-
-        The whole history is read once after a start. From then on a batch reads only the days that
-        were rewritten since the last one, by this job or by any other.
-        """
-        table = self.warehouse.observations
-        version = table.version
-        if self._tails is None:
-            rows = table.read()
-        else:
-            days = table.days_written_after(self._tails_version)
-            unchanged = self._tails.where(~utc_date("time").isin(*days))
-            rows = table.read_days(days).unionByName(unchanged, allowMissingColumns=True)
-        self._tails, self._tails_version = materialize(newest_rows(rows, HISTORY_ROWS)), version
-        return self._tails
+        touched = observations.select(*SERIES).distinct()
+        history = observation_tails(self.warehouse).join(touched, list(SERIES), "left_semi")
+        with cached(newest_features(history)) as features:
+            concurrently(
+                self.warehouse.spark,
+                lambda: self.warehouse.live_features.upsert(features),
+                lambda: self.warehouse.features.upsert(primary(features)),
+            )

@@ -31,8 +31,10 @@ def deliveries(table: Table, count: int = DELIVERIES) -> Iterator[DataFrame]:
     arrived.create()
     stream = spark.readStream.schema(table.spec.schema).parquet((arrived / "*").path)
     for number in range(count):
-        if (waiting / f"stretch={number}").exists():
-            (waiting / f"stretch={number}").publish_as(arrived / str(number))
+        due = waiting / f"stretch={number}"
+        if due.exists():
+            if not due.rename_to(arrived / str(number)):
+                raise OSError(f"could not deliver {due.path}")
             yield stream
 
 

@@ -1,15 +1,17 @@
 """A live leaderboard: stored forecasts scored against observations as these stream in."""
 
-from datetime import UTC, datetime, time
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanecast.functions.times import DAY, floor_time
-from vanecast.operators.forecasts import error
+from vanecast.functions.times import DAY, floor_time, on_days
+from vanecast.operators.forecasts import error, latest_forecasts, with_truth
 from vanecast.operators.observations import primary
 from vanecast.operators.reshape import aggregate_by_variable
-from vanecast.operators.verification import pair_count, scored_pairs
+from vanecast.operators.verification import pair_count
+from vanecast.runtime import cached
 from vanecast.schemas import ARRIVAL_ORDER, LIVE_SCORES
 from vanecast.sources.events import accepted_events, event_observations
 from vanecast.streaming.base import StreamingJob
@@ -18,39 +20,45 @@ from vanecast.streaming.base import StreamingJob
 class ForecastScorer(StreamingJob):
     """Keeps `live_scores` up to date from the primary observations on the topic.
 
-    Errors are kept as sums per day. A batch scores again the days that it touches, which takes back
-    whatever a revised hour had contributed and leaves the rest of the history unread.
+    Errors are kept as sums per location and day. A batch scores again those that it touches, which
+    takes back whatever a revised hour had contributed.
     """
 
     name = "forecast_scorer"
 
     def process(self, batch: DataFrame, batch_id: int) -> dict[str, int]:
-        warehouse = self.warehouse
-        readings = primary(event_observations(accepted_events(batch, warehouse.locations.read())))
-        per_day = warehouse.live_truth.upsert(readings, newest_by=ARRIVAL_ORDER)
-        if per_day:
-            start, end = datetime.combine(min(per_day), time.min, UTC), datetime.combine(max(per_day), time.max, UTC)
-            forecasts = warehouse.predictions.read().where(F.col("valid_time").between(start, end))
-            pairs = scored_pairs(forecasts, warehouse.live_truth.read_days(per_day))
-            warehouse.daily_errors.replace_days(per_day, _daily_errors(pairs))
-            warehouse.live_scores.replace(_scores(warehouse.daily_errors.read()))
+        tables = self.warehouse
+        with cached(primary(event_observations(accepted_events(batch, tables.locations.read())))) as readings:
+            per_day = tables.live_truth.upsert(readings, newest_by=ARRIVAL_ORDER)
+            if per_day:
+                tables.daily_errors.upsert(self._daily_errors(readings, per_day))
+                tables.live_scores.replace(_scores(tables.daily_errors.read()))
         return {"observations": sum(per_day.values())}
 
-
-def _daily_errors(pairs: DataFrame) -> DataFrame:
-    sums = aggregate_by_variable(
-        pairs.withColumn("day_start", floor_time("valid_time", DAY)),
-        ["day_start", "location_id", "model_version"],
-        n=pair_count,
-        error_sum=lambda variable: F.sum(error(variable)),
-        absolute_error_sum=lambda variable: F.sum(F.abs(error(variable))),
-    )
-    return sums.where(F.col("n") > 0)
+    def _daily_errors(self, readings: DataFrame, days: Collection[date]) -> DataFrame:
+        """Sums over no pairs are kept, to overwrite those of hours that were revised to null."""
+        day = {"day_start": floor_time("time", DAY)}
+        stored = self.warehouse.live_truth.read_days(days).withColumns(day)
+        truth = stored.join(readings.withColumns(day), ["location_id", "day_start"], "left_semi")
+        # Few of these days' forecasts are for the streamed hours, so the join comes before the reduction.
+        forecasts = self.warehouse.predictions.read().where(on_days("valid_time", days))
+        pairs = latest_forecasts(with_truth(forecasts, truth))
+        return aggregate_by_variable(
+            pairs.withColumn("day_start", floor_time("valid_time", DAY)),
+            ["day_start", "location_id", "model_version"],
+            n=pair_count,
+            error_sum=lambda variable: F.sum(error(variable)),
+            absolute_error_sum=lambda variable: F.sum(F.abs(error(variable))),
+        )
 
 
 def _scores(daily_errors: DataFrame) -> DataFrame:
-    return daily_errors.groupBy(*LIVE_SCORES.key).agg(
-        F.sum("n").alias("n"),
-        (F.sum("absolute_error_sum") / F.sum("n")).alias("mae"),
-        (F.sum("error_sum") / F.sum("n")).alias("bias"),
+    return (
+        daily_errors.where(F.col("n") > 0)
+        .groupBy(*LIVE_SCORES.key)
+        .agg(
+            F.sum("n").alias("n"),
+            (F.sum("absolute_error_sum") / F.sum("n")).alias("mae"),
+            (F.sum("error_sum") / F.sum("n")).alias("bias"),
+        )
     )

@@ -45,6 +45,7 @@ class Warehouse:
         self.quarantined_messages = self._log(schemas.QUARANTINED_MESSAGES)
 
         self.observations = self._keyed(schemas.OBSERVATIONS)
+        self.observation_tails = self._keyed(schemas.OBSERVATION_TAILS)
         self.features = self._keyed(schemas.FEATURES)
         self.nwp_forecasts = self._keyed(schemas.NWP_FORECASTS)
         self.predictions = self._log(schemas.PREDICTIONS)
