@@ -71,7 +71,7 @@ def test_a_message_gets_the_first_status_that_applies(spark):
         (event_body(event_id=""), "accepted"),
     ]
     messages = frame(spark, TOPIC_MESSAGES, [message(number, at(0), body) for number, (body, _) in enumerate(cases)])
-    checked = events.check_messages(messages, frame(spark, LOCATIONS, [site("a")]))
+    checked = events.check_messages(events.decode_events(messages), frame(spark, LOCATIONS, [site("a")]))
     assert [status for _, status in values_of(checked, "message_id", "status")] == [status for _, status in cases]
 
 

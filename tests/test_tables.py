@@ -111,6 +111,13 @@ def test_an_empty_upsert_commits_nothing(spark, table):
     assert table.version == 0
 
 
+def test_a_row_outside_the_days_given_fails_the_write_and_loses_nothing(spark, table):
+    before = content(table)
+    with pytest.raises(Exception, match="outside the days given"):
+        table.upsert_days([DAY_1.date()], frame(spark, OBSERVATIONS, [reading(DAY_1), reading(DAY_2)]))
+    assert content(table) == before
+
+
 def test_rows_without_their_key_are_refused(spark, table):
     with pytest.raises(ValueError, match="source"):
         table.upsert(frame(spark, OBSERVATIONS, [reading(DAY_1)]).drop("source"))
@@ -140,6 +147,12 @@ def test_append_skips_stored_keys_and_returns_the_new_rows(spark, log):
     assert values_of(log.added_after(0), "body") == ["x", "y"]
 
 
+def test_a_row_that_is_repeated_in_one_batch_can_be_appended_once(spark, log):
+    rows = [message(1, DAY_1, "changed"), message(2, DAY_3, "x"), message(2, DAY_3, "x")]
+    log.append_once(frame(spark, TOPIC_MESSAGES, rows), [DAY_1.date(), DAY_3.date()])
+    assert values_of(log.read(), "body") == ["seeded", "x"]
+
+
 def test_a_log_streams_its_seed_and_then_each_commit_once(spark, log, tmp_path):
     def drain() -> list[str]:
         bodies = []

@@ -39,7 +39,9 @@ SCHEDULED_JOBS = {
     "grid-cycle": forecasting.run_grid_cycle,
     "fetch-and-correct": forecasting.fetch_and_correct,
     "correct": forecasting.issue_corrections,
+    "correct-with-trees": forecasting.issue_tree_corrections,
     "blend": forecasting.issue_ensemble,
+    "nowcast": forecasting.issue_nowcasts,
     "train-corrections": training.train_corrections,
     "train-trees": training.train_pooled_trees,
     "train-blends": training.train_ensembles,

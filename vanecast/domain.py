@@ -24,6 +24,8 @@ AIFS_VERSION = "aifs_raw"
 ICON_VERSION = "icon_raw"
 BASELINE_VERSION = "primary_baseline_v0"
 ENSEMBLE_VERSION = "ensemble"
+TREES_VERSION = "gfs_trees"
+NOWCAST_VERSION = "nowcast"
 
 # The versions that the ensemble blends, in the order of a stored blend's weights.
 MEMBERS = (CORRECTED_VERSION, RAW_VERSION, AIFS_VERSION, ICON_VERSION, BASELINE_VERSION)

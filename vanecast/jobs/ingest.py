@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from itertools import dropwhile
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vanecast.functions.times import HOUR, slot, utc_date
 from vanecast.jobs.features import refresh_features
-from vanecast.jobs.intake import fetched_payloads, land_payloads, read_payloads
+from vanecast.jobs.intake import Load, days_fetched, fetched_payloads, land_payloads, read_payloads, store_entries
 from vanecast.operators.features import affected_features
 from vanecast.operators.locations import location_ids
 from vanecast.operators.observations import primary, upsert_outcomes
@@ -35,14 +34,6 @@ CYCLE_SECONDS = 6 * HOUR
 BACKFILL_DAYS = 60
 
 
-@dataclass(frozen=True)
-class Backfill:
-    """The rows that a backfill wrote, and how many it had been given, repeats included."""
-
-    rows: DataFrame
-    n_submitted: int
-
-
 def run_cycle(warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
     """One ingest cycle for all locations: land the polls, upsert observations and features, add the baseline.
 
@@ -60,7 +51,7 @@ def run_cycle(warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
     features, baseline = concurrently(
         warehouse.spark,
         observations_then_features,
-        lambda: warehouse.predictions.append(baseline_predictions(parsed.where(~is_poll))),
+        lambda: _append_baseline(warehouse, parsed.where(~is_poll)),
     )
     intake = parsed.groupBy("location_id").agg(
         F.sum(F.when(is_poll, F.array_size("entries"))).alias("n_submitted"),
@@ -115,26 +106,24 @@ def upsert_polls(warehouse: Warehouse, kinds: tuple[str, ...] = (RECENT, CURRENT
     """Merge the fetched polls into the observations. Returns each submitted key with its `outcome`."""
     before = warehouse.observations.read()
     submitted = store_observations(warehouse, read_payloads(warehouse, fetched_payloads(warehouse, kinds)))
-    return upsert_outcomes(submitted, before)
+    return upsert_outcomes(submitted, before).select(*OBSERVATIONS.key, "outcome")
 
 
-def backfill(warehouse: Warehouse, end: date, start: date | None = None, days: int = BACKFILL_DAYS) -> Backfill:
+def backfill(warehouse: Warehouse, end: date, start: date | None = None, days: int = BACKFILL_DAYS) -> Load:
     """Load archived hours from `start`, by default `days` before `end`, through `end`."""
     start = start or end - timedelta(days=days)
     if start > end:
         raise ValueError(f"the backfill would start on {start}, after its end on {end}")
     parsed = read_payloads(warehouse, land_payloads(warehouse, fetched_payloads(warehouse, [ARCHIVE])))
     entries = observation_rows(parsed).where(utc_date("time").between(start, end))
-    rows = last_fetched(entries, OBSERVATIONS)
-    n_submitted, _ = concurrently(warehouse.spark, entries.count, lambda: warehouse.observations.upsert(rows))
-    logger.info("submitted %d archived observations from %s through %s", n_submitted, start, end)
-    return Backfill(rows, n_submitted)
+    loaded = store_entries(warehouse.observations, entries)
+    logger.info("submitted %d archived observations from %s through %s", loaded.n_submitted, start, end)
+    return loaded
 
 
 def issue_baseline(warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
     """Append the baseline nowcasts of the fetched forecasts, and return those that were new."""
-    parsed = read_payloads(warehouse, fetched_payloads(warehouse, [FORECAST], since))
-    return warehouse.predictions.append(baseline_predictions(parsed))
+    return _append_baseline(warehouse, read_payloads(warehouse, fetched_payloads(warehouse, [FORECAST], since)))
 
 
 def repair_features(warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
@@ -143,23 +132,24 @@ def repair_features(warehouse: Warehouse, since: datetime | None = None) -> Data
     The features are written first. Had the observations been, a restart would see no change in them
     and leave the features stale.
     """
-    key = list(OBSERVATIONS.key)
-    parsed = read_payloads(warehouse, fetched_payloads(warehouse, [RECENT], since))
-    polled = materialize(OBSERVATIONS.conform(last_fetched(observation_rows(parsed), OBSERVATIONS)))
-    stored = primary(warehouse.observations.read())
-    changed = upsert_outcomes(polled, stored).where(F.col("outcome") != "same")
-    merged = stored.join(polled, key, "left_anti").unionByName(polled)
-    repaired = materialize(affected_features(merged, materialize(changed)))
-    warehouse.features.upsert(repaired)
-    warehouse.observations.upsert(polled)
+    table = warehouse.observations
+    entries = observation_rows(read_payloads(warehouse, fetched_payloads(warehouse, [RECENT], since)))
+    days = table.count_by_day(entries)
+    polled = upsert_outcomes(OBSERVATIONS.conform(last_fetched(entries, OBSERVATIONS)), table.read_days(days))
+    changes = materialize(polled.where(F.col("outcome") != "same").drop("outcome"))
+    repaired = materialize(affected_features(primary(table.read()), changes))
+    warehouse.features.upsert_days(warehouse.features.count_by_day(repaired), repaired)
+    table.upsert_days(days, changes)
     return repaired
 
 
 def store_observations(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
-    """Upsert the entries of parsed polls, the last fetched winning. Returns the winning rows."""
-    rows = last_fetched(observation_rows(parsed), OBSERVATIONS)
-    warehouse.observations.upsert(rows)
-    return rows
+    """Upsert the entries of parsed polls. Returns the winning rows."""
+    return store_entries(warehouse.observations, observation_rows(parsed)).rows
+
+
+def _append_baseline(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
+    return warehouse.predictions.append(baseline_predictions(parsed), days_fetched(warehouse, parsed))
 
 
 def _rows_per_location(rows: DataFrame, name: str) -> DataFrame:

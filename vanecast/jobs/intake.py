@@ -1,19 +1,29 @@
 """The first step of every load: landing what was fetched, reading it, and setting aside what is bad."""
 
 from collections.abc import Collection
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanecast.operators.locations import configured_only
 from vanecast.runtime import materialize
-from vanecast.sources.payloads import FORECAST, is_readable, parse_payloads
+from vanecast.sources.payloads import FORECAST, is_readable, last_fetched, parse_payloads
+from vanecast.sources.tables import KeyedTable
 from vanecast.warehouse import Warehouse
 
 UNREADABLE = "unreadable"
 
 
+@dataclass(frozen=True)
+class Load:
+    """The rows that a load wrote, and how many it had been given, repeats included."""
+
+    rows: DataFrame
+    n_submitted: int
+
+
 def fetched_payloads(warehouse: Warehouse, kinds: Collection[str], since: datetime | None = None) -> DataFrame:
     """The payloads of `kinds` that were fetched for configured locations, from `since` on if given."""
     payloads = warehouse.api_payloads.read(since).where(F.col("kind").isin(*kinds))
@@ -38,5 +48,27 @@ def land_everything(warehouse: Warehouse, since: datetime | None = None) -> None
 def read_payloads(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     """Parse `payloads` once and quarantine the unreadable ones, which stay in the result without entries."""
     parsed = materialize(parse_payloads(payloads))
-    warehouse.quarantined_payloads.append(parsed.where(~is_readable()).withColumn("reason", F.lit(UNREADABLE)))
+    quarantine(warehouse, parsed.where(~is_readable()).withColumn("reason", F.lit(UNREADABLE)))
     return parsed
+
+
+def quarantine(warehouse: Warehouse, refused: DataFrame) -> int:
+    """Set aside payloads with their body and the `reason`. Returns how many there were."""
+    per_day = warehouse.quarantined_payloads.count_by_day(refused)
+    warehouse.quarantined_payloads.append(refused, per_day)
+    return sum(per_day.values())
+
+
+def days_fetched(warehouse: Warehouse, rows: DataFrame) -> set[date]:
+    """The days of the rows' `fetched_at`, which are also the days of the predictions that they give."""
+    return set(warehouse.api_payloads.count_by_day(rows))
+
+
+def store_entries(table: KeyedTable, entries: DataFrame) -> Load:
+    """Upsert entries of `read_payloads`, the last fetched winning.
+
+    The days are counted on the saved parse, so the winners go straight into the write without a cache.
+    """
+    per_day, winners = table.count_by_day(entries), last_fetched(entries, table.spec)
+    table.upsert_days(per_day, winners)
+    return Load(winners, sum(per_day.values()))

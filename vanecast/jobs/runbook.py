@@ -13,16 +13,19 @@ from vanecast.warehouse import Warehouse
 def bootstrap(warehouse: Warehouse, now: datetime) -> DataFrame:
     """Load history, run one of each cycle, and return the best available forecast."""
     today = now.astimezone(UTC).date()
-    concurrently(
-        warehouse.spark,
-        lambda: ingest.backfill(warehouse, today),
-        lambda: forecasting.backfill_grid(warehouse, today),
-    )
-    ingest.run_cycle(warehouse)
-    # The grid run is stored now but issued only after retraining. Predictions are never rewritten,
-    # so issuing it twice at one instant would leave the older corrections in force.
-    forecasting.store_newest_grid_run(warehouse, now)
-    forecasting.run_point_model_cycle(warehouse)
+
+    def load_observations() -> None:
+        ingest.backfill(warehouse, today)
+        ingest.run_cycle(warehouse)
+
+    def load_forecasts() -> None:
+        forecasting.backfill_grid(warehouse, today)
+        # The grid run is stored now but issued only after retraining. Predictions are never rewritten,
+        # so issuing it twice at one instant would leave the older corrections in force.
+        forecasting.store_newest_grid_run(warehouse, now)
+        forecasting.run_point_model_cycle(warehouse)
+
+    concurrently(warehouse.spark, load_observations, load_forecasts)
     training.run_correction_cycle(warehouse, now)
     training.run_ensemble_cycle(warehouse, now)
     return best_available(warehouse.model_champions.read(), warehouse.predictions.read())

@@ -4,19 +4,23 @@ A model predicts the change from the current value, so a model that learned noth
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanecast.domain import VARIABLES
+from vanecast.domain import NOWCAST_VERSION, VARIABLES
+from vanecast.functions.numeric import physically_bounded
 from vanecast.functions.times import HOUR, WEEK, add_seconds
 from vanecast.models.holdout import held_out, split_by_time
 from vanecast.models.ridge import BLOCK_ROWS, fit_ridge
-from vanecast.operators.features import all_features
+from vanecast.models.store import model_output
+from vanecast.operators.features import all_features, newest_features
 from vanecast.operators.observations import primary
 from vanecast.operators.reshape import PerVariable, by_variable
-from vanecast.schemas import FEATURE_COLUMNS
+from vanecast.runtime import broadcast_if_small
+from vanecast.schemas import FEATURE_COLUMNS, PREDICTIONS
 
 HORIZONS = (1, 2, 3, 4, 5, 6)
 MODEL_KEY = ("variable", "horizon_hours")
@@ -78,6 +82,29 @@ def fit_nowcasts(samples: DataFrame) -> DataFrame:
     )
 
 
+def predict(observations: DataFrame, models: DataFrame, now: datetime) -> DataFrame:
+    """Predictions from each location's newest feature row, for those horizons that lie after `now`.
+
+    A variable without a current value or without a model is null, and an hour without any is left out.
+    """
+    inputs = model_inputs(newest_features(primary(observations), keep=VARIABLES), ["location_id", "time"])
+    linear = models.select(*MODEL_KEY, F.struct("weights", "fill_values", "intercept").alias("model"))
+    expected = F.col("value") + model_output(F.col("model"), [F.col(name) for name in INPUTS])
+
+    def nowcast(variable: str) -> Column:
+        return F.max(F.when(F.col("variable") == variable, physically_bounded(variable, expected))).alias(variable)
+
+    return (
+        inputs.join(broadcast_if_small(linear), "variable")
+        .withColumn("valid_time", add_seconds("time", F.col("horizon_hours") * HOUR))
+        .where((F.col("valid_time") > now) & F.col("value").isNotNull())
+        .groupBy("location_id", "valid_time", "horizon_hours")
+        .agg(*map(nowcast, VARIABLES))
+        .withColumns({"created_at": F.lit(now), "model_version": F.lit(NOWCAST_VERSION)})
+        .select(*PREDICTIONS.columns)
+    )
+
+
 def _cut_and_blocks(readings: DataFrame) -> tuple[Column, int]:
     """The first held-out time among the distinct times, and the blocks needed for this many readings."""
     times = split_by_time(readings.groupBy("source", "time").count(), ["source"], ["time"], WEEK)

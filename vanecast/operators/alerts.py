@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from vanecast.domain import MEASURES
 from vanecast.functions.identifiers import stable_id
 from vanecast.functions.limits import breaches, is_upper_limit
-from vanecast.functions.times import MINUTE, add_seconds, slot
+from vanecast.functions.times import MINUTE, slot
 from vanecast.operators.cooldown import firing_events, has_cooled_down
-from vanecast.operators.keyed import first_per_key
 from vanecast.operators.series import with_island, with_neighbours
 from vanecast.operators.serving import champion_values
 from vanecast.runtime import broadcast_if_small, materialize
 from vanecast.schemas import ALERTS
-from vanecast.sources.events import newest_observation
+from vanecast.sources.events import with_newest_observation
 
 COOLDOWN_SECONDS = 1800
 EPISODE_GAP_SECONDS = 2 * COOLDOWN_SECONDS
@@ -38,14 +37,18 @@ def is_breach(value: str = "value") -> Column:
 
 
 def reading_breaches(readings: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per reading and rule that it breaches; the measures give way to `metric` and `value`."""
+    """One row per reading and rule that it breaches; the measures give way to `metric` and `value`.
+
+    Most readings are unremarkable, so only values beyond some threshold are joined to the rules.
+    """
     kept = [name for name in readings.columns if name not in MEASURES]
-    return with_rules(readings.unpivot(kept, list(MEASURES), "metric", "value"), rules).where(is_breach())
+    suspects = readings.withColumns(_suspect_values(rules)).unpivot(kept, list(MEASURES), "metric", "value")
+    return with_rules(suspects.where(F.col("value").isNotNull()), rules).where(is_breach())
 
 
 def event_breaches(events: DataFrame, rules: DataFrame) -> DataFrame:
     """The rules that each event's newest observation breaches, once per message."""
-    newest = events.withColumn("newest", newest_observation(F.col("observations"))).select(
+    newest = with_newest_observation(events).select(
         "message_id",
         "location_id",
         "arrived_at",
@@ -140,3 +143,16 @@ def episodes(
         )
         .drop("island")
     )
+
+
+def _suspect_values(rules: DataFrame) -> dict[str, Column]:
+    """Each measure, null where it is clear of all its thresholds. One row per measure is collected."""
+    is_upper, threshold = is_upper_limit(F.col("operator")), F.col("threshold")
+    mildest = F.struct(F.max(F.when(~is_upper, threshold)), F.min(F.when(is_upper, threshold)))
+    limits = dict(rules.where(F.col("metric").isin(*MEASURES)).groupBy("metric").agg(mildest).collect())
+
+    def suspect(measure: str) -> Column:
+        value, (lower, upper) = F.col(measure), limits.get(measure, (None, None))
+        return F.when((value <= lower) | (value >= upper), value)
+
+    return {measure: suspect(measure) for measure in MEASURES}

@@ -79,8 +79,12 @@ def backtest(
     )
 
     last_day_recent = F.floor(days_from_start(add_seconds("created_at", COVERAGE_WINDOW_HOURS * HOUR)))
-    full_range = for_decisions(known.where(F.col("horizon_hours") >= MIN_HORIZON_HOURS), last_day_recent)
-    eligible = full_range.select("decided_at", "location_id", "model_version").distinct()
+    full_range = (
+        known.where(F.col("horizon_hours") >= MIN_HORIZON_HOURS)
+        .select("location_id", "model_version", "first_day", last_day_recent.alias("last_day"))
+        .distinct()
+    )
+    eligible = for_decisions(full_range, F.col("last_day"))
 
     scored_hours = F.col("valid_time").between(
         first_decision - timedelta(hours=SCORING_WINDOW_HOURS), last_decision + timedelta(days=1)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanecast.functions.times import MINUTE, add_seconds
+from vanecast.functions.times import MINUTE, add_seconds, seconds_between
 from vanecast.operators.keyed import first_per_key
 from vanecast.operators.series import with_neighbours
 from vanecast.runtime import broadcast_if_small, materialize
@@ -83,17 +83,25 @@ def _chase(timeline: DataFrame, keys: list[str], cooldown_seconds: Column | int)
 def _chain(instants: DataFrame, keys: list[str], cooldown_seconds: Column | int) -> DataFrame:
     """Pointer doubling: link each instant to the one that would fire next, then follow the links.
 
-    Every pass doubles both the known part of the chain and the length of a link, so a chain of n
-    firings takes log2(n) passes, each of them joins on (key, instant).
+    Every pass doubles both the known part of the chain and the length of a link. A chain has at most one
+    link per cooldown that its series spans, so n of these take log2(n) passes of joins on (key, instant).
     """
+    spans = instants.groupBy(*keys).agg(F.min("_at").alias("_at"), F.max("_at").alias("_last"))
+    (most_links,) = spans.agg(F.max(F.floor(seconds_between("_at", "_last") / cooldown_seconds))).first()
+    fired, links = spans.drop("_last"), None
+    for _ in range((most_links or 0).bit_length()):
+        links = materialize(_links(instants, keys, cooldown_seconds) if links is None else _doubled(links, keys))
+        reached = F.explode(F.array_compact(F.array("_at", "_next"))).alias("_at")
+        fired = fired.join(links, [*keys, "_at"], "left").select(*keys, reached)
+    return fired
+
+
+def _links(instants: DataFrame, keys: list[str], cooldown_seconds: Column | int) -> DataFrame:
     due = instants.withColumn("_due", add_seconds("_at", cooldown_seconds))
     successors = with_neighbours(due, instants, keys, "_due", "_at", MINUTE).where("after IS NOT NULL")
-    links = materialize(successors.select(*keys, "_at", F.col("after._at").alias("_next")))
-    fired = instants.groupBy(*keys).agg(F.min("_at").alias("_at"))
-    while not links.isEmpty():
-        reached = fired.join(links, [*keys, "_at"]).select(*keys, F.col("_next").alias("_at"))
-        fired = materialize(fired.unionByName(reached))
-        onward = links.select(*keys, F.col("_at").alias("_next"), F.col("_next").alias("_beyond"))
-        doubled = links.join(onward, [*keys, "_next"]).select(*keys, "_at", F.col("_beyond").alias("_next"))
-        links = materialize(doubled)
-    return fired
+    return successors.select(*keys, "_at", F.col("after._at").alias("_next"))
+
+
+def _doubled(links: DataFrame, keys: list[str]) -> DataFrame:
+    onward = links.select(*keys, F.col("_at").alias("_next"), F.col("_next").alias("_beyond"))
+    return links.join(onward, [*keys, "_next"]).select(*keys, "_at", F.col("_beyond").alias("_next"))

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from vanecast.operators.keyed import top_per_key
 from vanecast.operators.observations import SERIES, newest_rows
 from vanecast.operators.series import with_trailing
 from vanecast.schemas import FEATURE_COLUMNS, OBSERVATIONS, WINDOW_FEATURES
@@ -24,29 +25,34 @@ def all_features(observations: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     return _feature_rows(featured, *keep)
 
 
-def newest_features(observations: DataFrame) -> DataFrame:
-    """The feature row of each series' newest observation. Only its last rows are shuffled."""
+def newest_features(observations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """`all_features` of each series' newest observation. Only its last rows are shuffled."""
     in_order = Window.partitionBy(*SERIES).orderBy("time")
     featured = newest_rows(observations, HISTORY_ROWS).withColumns(
         {**_window_features(in_order), "_is_newest": F.lead("time").over(in_order).isNull()}
     )
-    return _feature_rows(featured.where("_is_newest"))
+    return _feature_rows(featured.where("_is_newest"), *keep)
 
 
-def affected_features(observations: DataFrame, changed_keys: DataFrame) -> DataFrame:
-    """The feature rows that depend on a changed observation; `directly_changed` marks its own."""
+def affected_features(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The feature rows that upserting `changes` into `stored` alters; `directly_changed` marks their own.
+
+    Of the history before a series' first change, only the rows that its windows reach are shuffled.
+    """
 
     def columns(in_order: WindowSpec) -> dict[str, Column]:
         inputs = in_order.rowsBetween(1 - HISTORY_ROWS, Window.currentRow)
         return {**_window_features(in_order), "_is_affected": F.max("directly_changed").over(inputs)}
 
-    key = list(OBSERVATIONS.key)
-    flagged = (
-        observations.join(changed_keys.select(*SERIES).distinct(), list(SERIES), "left_semi")
-        .join(changed_keys.select(*key, F.lit(True).alias("directly_changed")), key, "left")
-        .fillna({"directly_changed": False})
+    series = stored.join(changes.groupBy(*SERIES).agg(F.min("time").alias("_first_change")), list(SERIES))
+    lead_in = top_per_key(series.where("time < _first_change"), SERIES, [F.desc("time")], HISTORY_ROWS - 1, "_age")
+    unrevised = series.where("time > _first_change").join(changes, list(OBSERVATIONS.key), "left_anti")
+    merged = (
+        unrevised.unionByName(lead_in.drop("_age"))
+        .select(*changes.columns, F.lit(False).alias("directly_changed"))
+        .unionByName(changes.withColumn("directly_changed", F.lit(True)))
     )
-    featured = with_trailing(flagged, SERIES, "time", HISTORY_ROWS - 1, columns)
+    featured = with_trailing(merged, SERIES, "time", HISTORY_ROWS - 1, columns)
     return _feature_rows(featured.where("_is_affected"), "directly_changed")
 
 

@@ -1,6 +1,7 @@
 """Reducing the append-only forecast tables to the rows that count, and pairing them with the truth."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,23 +14,34 @@ from vanecast.operators.reshape import PerVariable
 # One model's word on one hour at one place.
 FORECAST_HOUR = ("location_id", "model_version", "valid_time")
 
+# An issue time in microseconds and a horizon fit into one 64-bit number within these ranges.
+_PACKABLE_ISSUE_TIMES = (datetime(1900, 1, 1, tzinfo=UTC), datetime(2100, 1, 1, tzinfo=UTC))
+_PACKABLE_HORIZONS = range(-1024, 1024)
 
-def latest_forecasts(predictions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Each version's latest word on every hour: the newest row, and of those the shortest horizon.
 
-    Scoring and blending start from this, so that a model which is run more often does not count more.
+def recency(predictions: DataFrame) -> Column:
+    """An order of `predictions` that grows with the issue time, and within one issue as the horizon shrinks.
+
+    As a single number it lets Spark reduce the log in a hash table, at half the cost of the sort that a
+    struct forces. A job that Parquet answers from its statistics checks whether every row fits.
     """
-    return first_per_key(predictions, [*FORECAST_HOUR, *per], [F.desc("created_at"), "horizon_hours"])
+    horizon = F.col("horizon_hours")
+    fits = horizon.between(_PACKABLE_HORIZONS[0], _PACKABLE_HORIZONS[-1])
+    if predictions.where(~fits | ~F.col("created_at").between(*_PACKABLE_ISSUE_TIMES)).count():
+        return F.struct("created_at", -horizon.cast("bigint"))
+    return F.unix_micros("created_at") * len(_PACKABLE_HORIZONS) - horizon
 
 
-def latest_forecasts_with_counts(predictions: DataFrame) -> DataFrame:
-    """`latest_forecasts`, with `n_issued` counting the forecasts that each row stands for."""
-    rest = [name for name in predictions.columns if name not in FORECAST_HOUR]
-    recency = F.struct("created_at", -F.col("horizon_hours"))
-    reduced = predictions.groupBy(*FORECAST_HOUR).agg(
-        F.max_by(F.struct(*rest), recency).alias("_latest"), F.count("*").alias("n_issued")
-    )
-    return reduced.select("*", "_latest.*").select(*predictions.columns, "n_issued")
+def latest_forecasts(predictions: DataFrame, per: Sequence[str] = (), order: Column | None = None) -> DataFrame:
+    """Each version's latest word on every hour, with `n_issued` counting the forecasts that it stands for.
+
+    Scoring and blending start from this, so that a model which is run more often does not count more.
+    A caller that has already joined the log to something passes the log's own `recency` as `order`.
+    """
+    key = [*FORECAST_HOUR, *per]
+    ranked = predictions.withColumn("_recency", recency(predictions) if order is None else order)
+    latest = (F.max_by(name, "_recency").alias(name) for name in predictions.columns if name not in key)
+    return ranked.groupBy(*key).agg(*latest, F.count("*").alias("n_issued")).select(*predictions.columns, "n_issued")
 
 
 def served_rows(predictions: DataFrame) -> DataFrame:
@@ -54,18 +66,23 @@ def grid_model_rows(nwp_forecasts: DataFrame) -> DataFrame:
     return nwp_forecasts.where(F.col("model") == GRID_MODEL)
 
 
-def members_side_by_side(predictions: DataFrame) -> DataFrame:
+def members_side_by_side(predictions: DataFrame, members: Sequence[str] = MEMBERS) -> DataFrame:
     """One row per location and hour, with each member's latest forecast as a struct named after it.
 
     `horizon_hours` is that of the alphabetically first member with a row.
     """
-    forecast = F.struct("created_at", (-F.col("horizon_hours")).alias("nearness"), *VARIABLES)
+
+    def latest(member: str) -> Column:
+        return F.struct(*(F.max_by(name, member).alias(name) for name in ("horizon_hours", *VARIABLES))).alias(member)
+
+    version, order = F.col("model_version"), recency(predictions)
     wide = (
-        predictions.where(F.col("model_version").isin(*MEMBERS))
+        predictions.where(version.isin(*members))
+        .withColumns({member: F.when(version == member, order) for member in members})
         .groupBy("location_id", "valid_time")
-        .agg(*(F.max(F.when(F.col("model_version") == member, forecast)).alias(member) for member in MEMBERS))
+        .agg(*map(latest, members))
     )
-    return wide.withColumn("horizon_hours", -F.coalesce(*(f"{member}.nearness" for member in sorted(MEMBERS))))
+    return wide.withColumn("horizon_hours", F.coalesce(*(f"{member}.horizon_hours" for member in sorted(members))))
 
 
 def member_value(member: str) -> PerVariable:

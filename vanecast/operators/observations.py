@@ -54,7 +54,7 @@ def daily_summary(observations: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def upsert_outcomes(submitted: DataFrame, stored: DataFrame) -> DataFrame:
-    """The key of each submitted row, with `outcome` 'inserted', 'updated' or 'same' against `stored`."""
+    """Each submitted row, with `outcome` 'inserted', 'updated' or 'same' against `stored`."""
     key = list(OBSERVATIONS.key)
     before = stored.select(*key, F.struct(*MEASURES).alias("_before"))
     outcome = (
@@ -62,4 +62,4 @@ def upsert_outcomes(submitted: DataFrame, stored: DataFrame) -> DataFrame:
         .when(F.col("_before") == F.struct(*MEASURES), "same")
         .otherwise("updated")
     )
-    return submitted.join(before, key, "left").select(*key, outcome.alias("outcome"))
+    return submitted.join(before, key, "left").select(*submitted.columns, outcome.alias("outcome"))

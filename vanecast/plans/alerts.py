@@ -12,7 +12,7 @@ from vanecast.operators.monitoring import ALERT_LIST_LENGTH
 from vanecast.operators.observations import primary
 from vanecast.plans.base import PANEL_RANGE, SNAPSHOT_TIME, Data, open_tables
 from vanecast.runtime import materialize
-from vanecast.sources.events import ALERT_FIELDS, accepted_events, decode_alerts
+from vanecast.sources.events import ALERT_FIELDS, accepted_events, decode_alerts, decode_events
 
 # Half an hour, three hours, half a day and a day, in seconds.
 TRIAL_COOLDOWNS = (1800, 10_800, 43_200, 86_400)
@@ -40,7 +40,7 @@ def rule_matches(spark: SparkSession, data: Data) -> DataFrame:
 def cooldown_check(spark: SparkSession, data: Data) -> DataFrame:
     """The breaches in the topic's backlog, and which of them an already stored alert would silence."""
     tables = open_tables(spark, data)
-    events = accepted_events(tables.topic_messages.read(), tables.locations.read())
+    events = accepted_events(decode_events(tables.topic_messages.read()), tables.locations.read())
     breached = alerts.event_breaches(events, tables.alert_rules.read()).select(
         "message_id", "rule_id", "location_id", "arrived_at", "observation_time", "value"
     )

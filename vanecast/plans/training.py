@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanecast.domain import CORRECTED_VERSION, RAW_VERSION
-from vanecast.jobs import runbook, training
+from vanecast.jobs import forecasting, runbook, training
 from vanecast.models import correction, ensemble, nowcast, readiness, store
 from vanecast.models.holdout import MODEL_KEY
 from vanecast.operators.locations import location_variables
@@ -72,6 +72,13 @@ def pooled_correction_trees(spark: SparkSession, data: Data, now: datetime = SNA
     return training.train_pooled_trees(open_tables(spark, data), now).drop("model_path", "updated_at")
 
 
+def tree_correction_cycle(spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Train the pooled trees, then show the predictions that the saved trees issue from the newest grid runs."""
+    tables = open_tables(spark, data)
+    training.train_pooled_trees(tables, now)
+    return forecasting.issue_tree_corrections(tables, now)
+
+
 def ensemble_train(spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Train the blends, and show each against its best member and whether it was deployed."""
     fits = training.train_ensembles(open_tables(spark, data), now).withColumnsRenamed(_BLEND_SCORES)
@@ -93,6 +100,13 @@ def nowcast_train(spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME
     return models.select(*nowcast.MODEL_KEY, "n_train", "n_holdout", "mae_persistence", "mae_model")
 
 
+def nowcast_cycle(spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Train the nowcasts, then show the predictions that the saved models issue for the coming hours."""
+    tables = open_tables(spark, data)
+    training.train_nowcasts(tables, now)
+    return forecasting.issue_nowcasts(tables, now)
+
+
 def correction_retrain_cycle(spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Retrain the corrections, and show the newest grid runs before and after the models now in force."""
     tables = open_tables(spark, data)

@@ -16,7 +16,7 @@ SELECTION_TIME = time(6, 20, tzinfo=UTC)
 
 def latest_forecast_per_hour(spark: SparkSession, data: Data) -> DataFrame:
     """The prediction log reduced to each model's latest word on every hour."""
-    return forecasts.latest_forecasts_with_counts(open_tables(spark, data).predictions.read())
+    return forecasts.latest_forecasts(open_tables(spark, data).predictions.read())
 
 
 def model_leaderboard(

@@ -85,18 +85,17 @@ def decode_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def accepted_events(messages: DataFrame, locations: DataFrame) -> DataFrame:
-    """The valid events of configured locations, once per delivery. Works on streams."""
-    valid = decode_events(messages).where(F.col("fault").isNull()).drop("fault", "message_key", "body")
+def accepted_events(decoded: DataFrame, locations: DataFrame) -> DataFrame:
+    """Of `decode_events`, the valid events of configured locations, once per delivery. Works on streams."""
+    valid = decoded.where(F.col("fault").isNull()).drop("fault", "message_key", "body")
     return configured_only(valid, locations)
 
 
-def check_messages(messages: DataFrame, locations: DataFrame) -> DataFrame:
-    """One row per message with `n_deliveries` and its `status`. Only refused ones keep their body."""
+def check_messages(decoded: DataFrame, locations: DataFrame) -> DataFrame:
+    """`decode_events` as one row per message, with `n_deliveries` and `status`. Only refused ones keep a body."""
     known = location_ids(locations).withColumn("_verdict", F.lit(ACCEPTED))
     checked = (
-        decode_events(messages)
-        .join(known, "location_id", "left")
+        decoded.join(known, "location_id", "left")
         .withColumn("status", F.coalesce("fault", "_verdict", F.lit(UNKNOWN_LOCATION)))
         .withColumn("body", F.when(F.col("status") != ACCEPTED, F.col("body")))
         .drop("fault", "_verdict")
@@ -122,6 +121,11 @@ def newest_observation(observations: Column) -> Column:
     return F.get(observations, F.array_position(times, F.array_max(times)).cast("int") - 1)
 
 
+def with_newest_observation(events: DataFrame) -> DataFrame:
+    """`events` with their list of observations cut down to the struct `newest`."""
+    return events.withColumn("newest", newest_observation(F.col("observations"))).drop("observations")
+
+
 def encode_alerts(alerts: DataFrame) -> DataFrame:
     """One message per alert, keyed by location."""
     return alerts.withColumnRenamed("id", "alert_id").select(

@@ -42,7 +42,7 @@ class RawStore:
         extension = F.coalesce("ext", F.lit(DEFAULT_BINARY_EXTENSION)) if is_binary else F.lit(JSON_EXTENSION)
         objects = fetched.withColumn("object_key", object_key(extension))
         days = self.table.count_by_day(objects)
-        self.table.append(first_per_key(objects, key, [F.desc("fetched_at")]), days)
+        self.table.append_once(objects, days)
         return self.table.read_days(days).join(objects, key, "left_semi").select(*fetched.columns)
 
     def read(

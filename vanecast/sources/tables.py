@@ -35,6 +35,9 @@ _TIMELESS = date(1970, 1, 1)
 # How often a write starts over when other writers keep committing first.
 _COMMIT_ATTEMPTS = 5
 
+# Hashing fills tasks unevenly unless each gets several buckets.
+_BUCKETS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -68,12 +71,12 @@ class Table(ABC):
         self.folder = folder
         self._seed = seed
         self._spark = folder.spark
-        self._days_of_commit: dict[int, list[date]] = {}
+        self._known_commits: dict[int, list[date]] = {}
 
     @property
     def version(self) -> int:
         """The number of the newest commit; 0 before the first."""
-        return max(self._commits(), default=0)
+        return len(self._commits())
 
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """The table, or its rows from `since` through `until`. Other days are not even listed."""
@@ -91,6 +94,10 @@ class Table(ABC):
         is_wanted = on_days(self.spec.time, days) if self.spec.time else F.lit(_TIMELESS in days)
         return self._scan(lambda day: day in days).where(is_wanted)
 
+    def empty(self) -> DataFrame:
+        """The table's columns without any row."""
+        return self._load([])
+
     def count_by_day(self, rows: DataFrame) -> dict[date, int]:
         """How many of `rows` fall into each of the table's partitions. One row per day is collected."""
         return dict(rows.groupBy(self._day).count().collect())
@@ -111,11 +118,15 @@ class Table(ABC):
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def _commits(self) -> dict[int, list[date]]:
-        """The days of every commit, oldest commit first. Commits never change, so each is listed once."""
-        numbers = [int(name) for name in self.folder.names() if name.isdigit()]
-        for number in set(numbers).difference(self._days_of_commit):
-            self._days_of_commit[number] = list(map(date.fromisoformat, self._entries(number, _DAY_PREFIX)))
-        return {number: self._days_of_commit[number] for number in numbers}
+        """The days of every commit, oldest commit first.
+
+        Commits are numbered without gaps and never change, so only the next number has to be looked for.
+        """
+        commits = dict(self._known_commits)
+        while self._commit_folder(number := len(commits) + 1).exists():
+            commits[number] = list(map(date.fromisoformat, self._entries(number, _DAY_PREFIX)))
+        self._known_commits = commits
+        return commits
 
     def _partitions(self, after: int = 0) -> dict[date, list[str]]:
         """Per day, the paths that the commits newer than `after` wrote for it, oldest first."""
@@ -143,26 +154,32 @@ class Table(ABC):
         seed = self._load([self._seed.path])
         return seed.where(still_counts).unionByName(self._load(paths)) if paths else seed
 
-    def _commit(self, make_rows: Callable[[], DataFrame], n_days: int, markers: Collection[str] = ()) -> int:
+    def _placed(self, rows: DataFrame, n_buckets: int) -> DataFrame:
+        """`rows` with the `day` and the `_bucket` that they are shuffled by. Buckets are even in size."""
+        bucket = F.pmod(F.xxhash64(*self.spec.key), F.lit(max(n_buckets, 1)))
+        return rows.withColumns({"day": self._day, "_bucket": bucket})
+
+    def _balanced(self, rows: DataFrame, n_days: int) -> DataFrame:
+        """`rows` ready to be written. Spark splits large days by size; buckets share out a few small ones."""
+        n_buckets = self._spark.sparkContext.defaultParallelism // n_days if n_days else 1
+        return self._placed(self.spec.conform(rows), n_buckets).hint("rebalance", "day", "_bucket")
+
+    def _one_per_key(self, rows: DataFrame, n_days: int, order: Sequence[Column]) -> DataFrame:
+        """Each key's first row in `order`, ready to be written. One shuffle and one sort serve both ends."""
+        n_buckets = _BUCKETS_PER_TASK * int(self._spark.conf.get("spark.sql.shuffle.partitions")) // n_days
+        key = list(dict.fromkeys(["day", *self.spec.sort_by, *self.spec.key, "_bucket"]))
+        return first_per_key(self._placed(rows, n_buckets).repartition("day", "_bucket"), key, order)
+
+    def _commit(self, make_rows: Callable[[], DataFrame], markers: Collection[str] = ()) -> int:
         """Write the next commit and return its number. It has all `markers`, even those without rows.
 
         Only one writer can rename its folder to a given number. One that loses starts over, and calls
         `make_rows` again so that it builds on what the winner wrote.
         """
-        # Spark splits large days by size. The buckets also keep all cores writing when few days are small.
-        n_buckets = max(self._spark.sparkContext.defaultParallelism // n_days, 1) if n_days else 1
-        bucket = F.pmod(F.xxhash64(self.spec.key[0]), F.lit(n_buckets))
         for _ in range(_COMMIT_ATTEMPTS):
             number, staging = self.version + 1, self.folder / f"staging-{uuid.uuid4().hex}"
-            (
-                self.spec.conform(make_rows())
-                .withColumns({"day": self._day, "_bucket": bucket})
-                .hint("rebalance", "day", "_bucket")
-                .drop("_bucket")
-                .sortWithinPartitions("day", *self.spec.sort_by)
-                .write.partitionBy("day")
-                .parquet(staging.path)
-            )
+            in_order = make_rows().sortWithinPartitions("day", *self.spec.sort_by)
+            in_order.select(*self.spec.columns, "day").write.partitionBy("day").parquet(staging.path)
             for name in set(markers).difference(staging.names()):
                 (staging / name).create()
             if staging.rename_to(self._commit_folder(number)):
@@ -182,10 +199,16 @@ class LogTable(Table):
             with cached(self.spec.conform(rows)) as batch:
                 return self.append(batch, self.count_by_day(batch))
         if not days:
-            return self._load([])
-        number = self._commit(lambda: self.unseen(rows, days), len(days))
+            return self.empty()
+        number = self._commit(lambda: self._balanced(self.unseen(rows, days), len(days)))
         return self._load([self._partition_path(number, day) for day in self._commits()[number]])
 
+    def append_once(self, rows: DataFrame, days: Collection[date]) -> None:
+        """`append` for `rows`, all from `days`, among which a row may be repeated."""
+        batch, newest_first = self.spec.conform(rows), [F.desc(self.spec.time)]
+        if days:
+            self._commit(lambda: self._one_per_key(self.unseen(batch, days), len(days), newest_first))
+
     def unseen(self, rows: DataFrame, days: Collection[date]) -> DataFrame:
         """Those of `rows`, all from `days`, whose key is not stored."""
         return rows.join(self.read_days(days), list(self.spec.key), "left_anti")
@@ -213,19 +236,37 @@ class KeyedTable(Table):
     """A table with one row per key, where the newest commit of a day holds all rows of that day."""
 
     def upsert(self, rows: DataFrame, newest_by: Sequence[str] = ()) -> dict[date, int]:
-        """Insert `rows` or replace the stored rows of their keys. Returns the rows submitted per day.
+        """Insert `rows` or replace the stored rows of their keys.
 
         `rows` must be unique by key, unless `newest_by` names version columns. Then the greatest
         version of each key survives, whether submitted or stored, so writes may come in any order.
+        Returns the rows submitted per day; a table without a time axis has no days to count.
         """
-        with cached(self.spec.conform(rows)) as batch:
-            if days := self.count_by_day(batch):
-                self._replace(days, lambda: self._merged(self.read_days(days), batch, newest_by))
-        return days
+        if not self.spec.time:
+            self.upsert_days([_TIMELESS], rows, newest_by)
+            return {}
+        with cached(rows) as batch:
+            per_day = self.count_by_day(batch)
+            self.upsert_days(per_day, batch, newest_by)
+        return per_day
+
+    def upsert_days(self, days: Collection[date], rows: DataFrame, newest_by: Sequence[str] = ()) -> None:
+        """`upsert` for a caller that knows all the `days` that its rows fall on. Saves a pass over them."""
+        # A row of another day would be written as the whole content of that day.
+        refusal = F.raise_error(f"a row for {self.spec.name} lies outside the days given")
+        batch = self.spec.conform(rows).withColumn("_is_new", F.when(self._day.isin(*days), True).otherwise(refusal))
+
+        def merged() -> DataFrame:
+            rivals = self.read_days(days).withColumn("_is_new", F.lit(False)).unionByName(batch)
+            return self._one_per_key(rivals, len(days), [F.desc(name) for name in (*newest_by, "_is_new")])
+
+        if days:
+            self._commit(merged)
 
     def replace_days(self, days: Collection[date], rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole content of `days`, and of any other day that they fall on."""
-        self._replace(days, lambda: rows, label)
+        markers = [f"{_DAY_PREFIX}{day}" for day in days] + ([_LABEL_PREFIX + label] if label else [])
+        self._commit(lambda: self._balanced(rows, len(days)), markers)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole content of the table."""
@@ -239,20 +280,6 @@ class KeyedTable(Table):
         """Partitions that newer commits have replaced, for a retention job to expire."""
         return [path for paths in self._partitions().values() for path in paths[:-1]]
 
-    def _merged(self, stored: DataFrame, batch: DataFrame, newest_by: Sequence[str]) -> DataFrame:
-        key = list(self.spec.key)
-        untouched = stored.join(batch, key, "left_anti")
-        if not newest_by:
-            return untouched.unionByName(batch)
-        rivals = stored.join(batch, key, "left_semi").unionByName(batch)
-        return untouched.unionByName(first_per_key(rivals, key, [F.desc(name) for name in newest_by]))
-
-    def _replace(
-        self, days: Collection[date], make_rows: Callable[[], DataFrame], label: str | None = None
-    ) -> None:
-        markers = [f"{_DAY_PREFIX}{day}" for day in days] + ([_LABEL_PREFIX + label] if label else [])
-        self._commit(make_rows, len(days), markers)
-
     def _scan(self, is_wanted: Callable[[date], bool]) -> DataFrame:
         newest = {day: paths[-1] for day, paths in self._partitions().items() if is_wanted(day)}
         return self._with_seed(list(newest.values()), ~self._day.isin(*newest))

@@ -10,11 +10,11 @@ from vanecast.operators.series import time_span
 from vanecast.runtime import cached
 from vanecast.sources.events import accepted_events, encode_alerts
 from vanecast.sources.topics import Topic
-from vanecast.streaming.base import BatchReport, StreamingJob
+from vanecast.streaming.base import BatchReport, EventConsumer, StreamingJob
 from vanecast.warehouse import Warehouse
 
 
-class Alerter(StreamingJob):
+class Alerter(EventConsumer):
     """Tests each event's newest observation against the rules, and fires once per cooldown at most.
 
     The alerts table is the cooldown state, so the state survives restarts and takes in alerts that

@@ -8,6 +8,7 @@ from typing import ClassVar, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from vanecast.sources.events import decode_events
 from vanecast.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -64,3 +65,10 @@ class StreamingJob(ABC):
         logger.info("%s batch %d: %s", *report)
         if self.on_batch:
             self.on_batch(report)
+
+
+class EventConsumer(StreamingJob):
+    """A job that reads the observation topic. Its batches hold the messages as `decode_events` gives them."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return decode_events(stream)

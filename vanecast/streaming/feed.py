@@ -7,7 +7,7 @@ from vanecast.domain import TEMPERATURE, WIND_SPEED
 from vanecast.functions.times import HOUR, floor_time, seconds_between
 from vanecast.runtime import cached
 from vanecast.schemas import ARRIVAL_ORDER, EVENT_HEADER_COLUMNS
-from vanecast.sources.events import accepted_events, newest_observation
+from vanecast.sources.events import accepted_events, decode_events, with_newest_observation
 from vanecast.streaming.base import StreamingJob
 
 # An event should be on the topic within this long of its poll.
@@ -44,7 +44,8 @@ class EventDeduplicator(StreamingJob):
     output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_copies(accepted_events(stream, self.warehouse.locations.read()).select(*EVENT_HEADER_COLUMNS))
+        events = accepted_events(decode_events(stream), self.warehouse.locations.read())
+        return first_copies(events.select(*EVENT_HEADER_COLUMNS))
 
     def process(self, batch: DataFrame, batch_id: int) -> dict[str, int]:
         table = self.warehouse.unique_events
@@ -65,9 +66,8 @@ class HourlyRollup(StreamingJob):
     output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        events = accepted_events(stream, self.warehouse.locations.read())
-        newest = events.withColumn("newest", newest_observation(F.col("observations")))
-        return first_copies(newest.select(*EVENT_HEADER_COLUMNS, f"newest.{TEMPERATURE}", f"newest.{WIND_SPEED}"))
+        events = with_newest_observation(accepted_events(decode_events(stream), self.warehouse.locations.read()))
+        return first_copies(events.select(*EVENT_HEADER_COLUMNS, f"newest.{TEMPERATURE}", f"newest.{WIND_SPEED}"))
 
     def process(self, batch: DataFrame, batch_id: int) -> dict[str, int]:
         table = self.warehouse.counted_events
@@ -77,5 +77,5 @@ class HourlyRollup(StreamingJob):
             table.append(batch, per_day)
             stored = table.read_days(per_day).withColumns(hour)
             touched = stored.join(batch.withColumns(hour), ["location_id", "window_start"], "left_semi")
-            self.warehouse.hourly_rollup.upsert(hourly_totals(touched))
+            self.warehouse.hourly_rollup.upsert_days(per_day, hourly_totals(touched))
         return {"events": sum(per_day.values())}

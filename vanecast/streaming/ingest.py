@@ -10,10 +10,10 @@ from vanecast.operators.observations import SERIES, primary
 from vanecast.runtime import cached, concurrently
 from vanecast.schemas import ARRIVAL_ORDER
 from vanecast.sources.events import ACCEPTED, check_messages, event_observations
-from vanecast.streaming.base import StreamingJob
+from vanecast.streaming.base import EventConsumer
 
 
-class ObservationConsumer(StreamingJob):
+class ObservationConsumer(EventConsumer):
     """Validates events, quarantines the bad ones and upserts the observations of the others.
 
     Each stored row remembers its message, and the later arrival wins in whichever batch it comes. So

@@ -39,6 +39,12 @@ def deliveries(table: Table, count: int = DELIVERIES) -> Iterator[DataFrame]:
 
 
 def replay(table: Table, job: StreamingJob, count: int = DELIVERIES) -> None:
-    """Run `job` over all of `table`, resuming it from its checkpoint for each delivery."""
-    for stream in deliveries(table, count):
-        job.run(stream)
+    """Run `job` over all of `table` as one streaming query, with a micro-batch for each delivery."""
+    query = None
+    try:
+        for stream in deliveries(table, count):
+            query = query or job.start(stream, every_seconds=0)
+            query.processAllAvailable()
+    finally:
+        if query:
+            query.stop()

@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanecast.functions.times import DAY, floor_time, on_days
-from vanecast.operators.forecasts import error, latest_forecasts, with_truth
+from vanecast.operators.forecasts import error, latest_forecasts, recency, with_truth
 from vanecast.operators.observations import primary
 from vanecast.operators.reshape import aggregate_by_variable
 from vanecast.operators.verification import pair_count
 from vanecast.runtime import cached
 from vanecast.schemas import ARRIVAL_ORDER, LIVE_SCORES
 from vanecast.sources.events import accepted_events, event_observations
-from vanecast.streaming.base import StreamingJob
+from vanecast.streaming.base import EventConsumer
 
 
-class ForecastScorer(StreamingJob):
+class ForecastScorer(EventConsumer):
     """Keeps `live_scores` up to date from the primary observations on the topic.
 
     Errors are kept as sums per location and day. A batch scores again those that it touches, which
@@ -31,7 +31,7 @@ class ForecastScorer(StreamingJob):
         with cached(primary(event_observations(accepted_events(batch, tables.locations.read())))) as readings:
             per_day = tables.live_truth.upsert(readings, newest_by=ARRIVAL_ORDER)
             if per_day:
-                tables.daily_errors.upsert(self._daily_errors(readings, per_day))
+                tables.daily_errors.upsert_days(per_day, self._daily_errors(readings, per_day))
                 tables.live_scores.replace(_scores(tables.daily_errors.read()))
         return {"observations": sum(per_day.values())}
 
@@ -42,7 +42,7 @@ class ForecastScorer(StreamingJob):
         truth = stored.join(readings.withColumns(day), ["location_id", "day_start"], "left_semi")
         # Few of these days' forecasts are for the streamed hours, so the join comes before the reduction.
         forecasts = self.warehouse.predictions.read().where(on_days("valid_time", days))
-        pairs = latest_forecasts(with_truth(forecasts, truth))
+        pairs = latest_forecasts(with_truth(forecasts, truth), order=recency(forecasts))
         return aggregate_by_variable(
             pairs.withColumn("day_start", floor_time("valid_time", DAY)),
             ["day_start", "location_id", "model_version"],
