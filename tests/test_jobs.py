@@ -13,8 +13,6 @@ from vanecast.plans import alerts, drills_sql, forecasting_sql, ingest_sql
 from vanecast.plans.drills import PlannedStop, StopOnce
 from vanecast.plans.observations import current_features
 from vanecast.schemas import API_PAYLOADS, FEATURES, OBSERVATION_COLUMNS
-from vanecast.sources.raw_store import RawStore
-from vanecast.sources.tables import Table
 from vanecast.warehouse import Warehouse
 
 TODAY = NOW.date()
@@ -37,8 +35,7 @@ def tables(spark, awkward_tables) -> Warehouse:
 
 
 def written_tables(warehouse: Warehouse) -> dict[str, list[dict]]:
-    found = (item.table if isinstance(item, RawStore) else item for item in vars(warehouse).values())
-    return {table.spec.name: rows_of(table.read()) for table in found if isinstance(table, Table) and table.version}
+    return {name: rows_of(table.read()) for name, table in warehouse.tables.items() if table.version}
 
 
 @pytest.mark.parametrize("job", REPEATABLE_JOBS.values(), ids=REPEATABLE_JOBS)

@@ -10,9 +10,15 @@ from tests.brute_force import cooled_down
 from tests.support import assert_same_rows, values_of
 from vanecast.operators.cooldown import firing_events
 from vanecast.operators.keyed import near_minimum, with_busy_flag, with_tie_rank
-from vanecast.operators.series import with_island, with_neighbours, with_position, with_trailing
+from vanecast.operators.series import with_island, with_neighbours, with_position, with_slice, with_trailing
 
-SLICES = [1, 50, 10**6]
+
+@pytest.fixture(params=[(1, 10_000), (50, 10_000), (10**6, 10_000), (600, 35)], ids=str)
+def slice_seconds(request, monkeypatch) -> int:
+    """A slice length. With the last one, dense stretches also count as crowded and are cut further."""
+    seconds, crowded_rows = request.param
+    monkeypatch.setattr("vanecast.operators.series.CROWDED_ROWS", crowded_rows)
+    return seconds
 
 
 def make_series(seed: int) -> dict[str, list[int]]:
@@ -31,7 +37,6 @@ def as_frame(spark, series: dict[str, list[int]]):
     return spark.createDataFrame(rows, "key string, second long").withColumn("time", F.timestamp_seconds("second"))
 
 
-@pytest.mark.parametrize("slice_seconds", SLICES)
 def test_trailing_windows(spark, slice_seconds):
     def columns(order):
         return {"lagged": F.lag("second", 4).over(order), "summed": F.sum("second").over(order.rowsBetween(-4, 0))}
@@ -41,7 +46,6 @@ def test_trailing_windows(spark, slice_seconds):
     assert_same_rows(with_trailing(rows, ["key"], "time", 4, columns, slice_seconds), plain)
 
 
-@pytest.mark.parametrize("slice_seconds", SLICES)
 def test_positions(spark, slice_seconds):
     series = make_series(2)
     numbered = with_position(as_frame(spark, series), ["key"], ["time"], slice_seconds)
@@ -52,7 +56,6 @@ def test_positions(spark, slice_seconds):
     )
 
 
-@pytest.mark.parametrize("slice_seconds", SLICES)
 def test_neighbours(spark, slice_seconds):
     probes, points = make_series(3), make_series(4)
     probes["dense"] += probes["dense"][:5]
@@ -69,6 +72,12 @@ def test_neighbours(spark, slice_seconds):
     )
 
 
+def test_a_crowded_period_is_cut_into_even_slices_and_a_quiet_one_is_not(spark):
+    rows = as_frame(spark, {"crowded": list(range(12_800)), "quiet": list(range(0, 12_800, 100))})
+    sizes = with_slice(rows, ["key"], "time", 12_800).groupBy("key", "_slice").count()
+    assert values_of(sizes, "key", "count") == [("crowded", 640)] * 20 + [("quiet", 128)]
+
+
 def test_a_series_is_split_even_if_it_comes_partitioned_by_its_key(spark):
     rows = as_frame(spark, make_series(1)).repartition("key")
     numbered = with_position(rows, ["key"], ["time"], 50)
@@ -115,15 +124,18 @@ def test_cooldown_fires_exactly_on_time_and_ignores_suppressed_instants(spark):
 
 
 def test_islands_join_spans_at_the_gap_and_through_a_long_span(spark):
-    spans = spark.createDataFrame([("k", 0, 100), ("k", 10, 20), ("k", 110, 110), ("k", 121, 130)], "key string, a long, b long")
+    rows = [("k", 0, 100), ("k", 10, 20), ("k", 110, 110), ("k", 121, 130)]
+    spans = spark.createDataFrame(rows, "key string, a long, b long")
     timed = spans.withColumns({"start": F.timestamp_seconds("a"), "end": F.timestamp_seconds("b")})
-    assert values_of(with_island(timed, ["key"], "start", "end", 10), "a", "island") == [(0, 0), (10, 0), (110, 0), (121, 1)]
+    islands = with_island(timed, ["key"], "start", "end", 10)
+    assert values_of(islands, "a", "island") == [(0, 0), (10, 0), (110, 0), (121, 1)]
 
 
 @pytest.fixture
 def scores(spark):
     rows = [("k", "a", 1.0 + 5e-10), ("k", "b", 1.0), ("k", "c", 1.0 + 1e-8), ("k", "d", None), ("k", "e", None)]
-    return spark.createDataFrame([*rows, ("none", "f", None), ("none", "g", None)], "key string, name string, mae double")
+    rows += [("none", "f", None), ("none", "g", None)]
+    return spark.createDataFrame(rows, "key string, name string, mae double")
 
 
 def test_near_equal_scores_tie_for_the_minimum(scores):

@@ -133,7 +133,9 @@ def test_a_tree_of_object_files_is_read_by_its_names(spark, tmp_path):
     (folder / "20241026T120001Z.grib2").write_bytes(b"\x00\xff")
     (folder / "notes.txt").write_text("not an object")
     answers = object_tree.read_payload_files(spark, str(tmp_path), "gfs", "model")
-    assert values_of(answers, "source", "location_id", "fetched_at", "body") == [("gfs", "Ä b%20", at(0), '{"note": "ü"}')]
+    assert values_of(answers, "source", "location_id", "fetched_at", "body") == [
+        ("gfs", "Ä b%20", at(0), '{"note": "ü"}')
+    ]
     downloads = object_tree.read_binary_files(spark, str(tmp_path), "gfs")
     assert values_of(downloads, "fetched_at", "ext", "content") == [(at(0, 1), "grib2", b"\x00\xff")]
 

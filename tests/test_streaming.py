@@ -6,9 +6,19 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, at, event_body, message, reading, rows_of, rule, site, sql_result, values_of
-from tests.support import frame
-from vanecast.domain import MEASURES
+from tests.support import (
+    assert_same_rows,
+    at,
+    event_body,
+    frame,
+    message,
+    reading,
+    rows_of,
+    rule,
+    site,
+    sql_result,
+    values_of,
+)
 from vanecast.plans import streams, streams_sql
 from vanecast.plans.base_sql import IS_CONFIGURED, PAYLOADS
 from vanecast.plans.drills import StopOnce, run_through_stop
@@ -115,7 +125,8 @@ def test_a_failure_between_the_alert_topic_and_the_table_loses_and_repeats_nothi
 
 def test_a_late_alert_joins_two_episodes_across_midnight(spark, warehouse_with):
     tables = warehouse_with()
-    for hours, expected in [([-13, -11], [(at(-13), at(-13), 1), (at(-11), at(-11), 1)]), ([-12], [(at(-13), at(-11), 3)])]:
+    apart, joined = [(at(-13), at(-13), 1), (at(-11), at(-11), 1)], [(at(-13), at(-11), 3)]
+    for hours, expected in [([-13, -11], apart), ([-12], joined)]:
         rows = [{"id": str(hour), "triggered_at": at(hour), "location_id": "a", "rule_id": "r"} for hour in hours]
         tables.alerts.append(frame(spark, ALERTS, rows))
         EpisodeTracker(tables).run(tables.alerts.stream())
@@ -141,7 +152,7 @@ def test_each_valid_poll_is_published_as_an_event_that_holds_it_exactly(spark, r
 
     for row in published:
         poll, event = polls[row["payload_id"]], json.loads(row["body"])
-        entries = [{name: entry[name] for name in ("time", "location_id", "source", *MEASURES)} for entry in poll["entries"]]
+        entries = [{name: entry[name] for name in OBSERVATION_COLUMNS} for entry in poll["entries"]]
         assert [{**item, "time": datetime.fromisoformat(item["time"])} for item in event["observations"]] == entries
         assert event["raw_payload"] == json.loads(poll["body"])
         assert row["message_key"] == event["location_id"] == poll["location_id"]

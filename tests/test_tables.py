@@ -16,7 +16,11 @@ DAY_1, DAY_2, DAY_3 = at(-48), at(-24), at(0)
 
 @pytest.fixture
 def table(warehouse_with):
-    seed = [reading(DAY_1, temperature_c=1.0), reading(DAY_2, temperature_c=2.0), reading(DAY_2, "b", temperature_c=3.0)]
+    seed = [
+        reading(DAY_1, temperature_c=1.0),
+        reading(DAY_2, temperature_c=2.0),
+        reading(DAY_2, "b", temperature_c=3.0),
+    ]
     return warehouse_with(observations=seed).observations
 
 

@@ -88,6 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_setup_commands(add)
     _add_batch_commands(add)
     _add_streaming_commands(add)
+    add("sql", Warehouse.sql, lambda tables, options: tables.sql(options.statement)).add_argument("statement")
     command = add("show", _show, _show)
     command.add_argument("plan", choices=sorted(all_plans()), metavar="plan", help="one of: %(choices)s")
     command.add_argument("--location", help="only the rows of this location")

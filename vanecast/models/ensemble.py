@@ -30,7 +30,7 @@ def stacked_forecasts(predictions: DataFrame, observations: DataFrame) -> DataFr
 def training_samples(predictions: DataFrame, observations: DataFrame) -> DataFrame:
     """`stacked_forecasts` with all `INPUTS`, split by time within each location and variable.
 
-    The split reads its input twice, so the prediction log is reduced once beforehand.
+    The split reads its input more than once, so the prediction log is reduced once beforehand.
     """
     stacked = materialize(stacked_forecasts(predictions, observations))
     return split_by_time(stacked, MODEL_KEY, ["valid_time"], WEEK).withColumns(hour_cycle("valid_time"))

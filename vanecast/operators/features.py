@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vanecast.operators.keyed import top_per_key
 from vanecast.operators.observations import SERIES, newest_rows
 from vanecast.operators.series import with_trailing
+from vanecast.runtime import materialize
 from vanecast.schemas import FEATURE_COLUMNS, OBSERVATIONS, WINDOW_FEATURES
 
 # The number of rows, the current one included, that a feature row depends on.
@@ -52,7 +53,7 @@ def affected_features(stored: DataFrame, changes: DataFrame) -> DataFrame:
         .select(*changes.columns, F.lit(False).alias("directly_changed"))
         .unionByName(changes.withColumn("directly_changed", F.lit(True)))
     )
-    featured = with_trailing(merged, SERIES, "time", HISTORY_ROWS - 1, columns)
+    featured = with_trailing(materialize(merged), SERIES, "time", HISTORY_ROWS - 1, columns)
     return _feature_rows(featured.where("_is_affected"), "directly_changed")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanecast.domain import GRID_MODEL, MEMBERS, VARIABLES
-from vanecast.operators.keyed import first_per_key
 from vanecast.operators.observations import primary
 from vanecast.operators.reshape import PerVariable
 
@@ -47,7 +46,7 @@ def latest_forecasts(predictions: DataFrame, per: Sequence[str] = (), order: Col
 def served_rows(predictions: DataFrame) -> DataFrame:
     """Each version's current forecast: its newest row at every horizon, however old.
 
-    The table's key rules out ties, so each column can be picked by itself. That makes this a hash
+    All columns are picked by the same order, and so from the same row. That makes this a hash
     aggregation, which unlike a window never sorts the log.
     """
     key = ("location_id", "model_version", "horizon_hours")

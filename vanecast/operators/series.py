@@ -2,7 +2,8 @@
 
 A window partitioned by location alone would sort all rows of a busy location in a single task. Each
 operator here cuts a series into time slices, works inside the slices in parallel, and passes only a
-few rows per slice between them. Results are exact and do not depend on the slice length.
+few rows per slice between them. Where a series is dense, its slices are shorter. Results are exact and
+do not depend on where the cuts fall.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,7 +12,14 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from vanecast.functions.times import DAY, WEEK, add_seconds, slot
+from vanecast.functions.times import DAY, MICROS_PER_SECOND, WEEK, add_seconds
+from vanecast.operators.keyed import with_crowd_size
+
+# A period in which one series has this many rows is cut into several slices.
+CROWDED_ROWS = 10_000
+
+# About how many rows a slice passes to the other slices of its series.
+_EDGE_ROWS = 32
 
 
 def time_span(rows: DataFrame, time: str) -> tuple[datetime, datetime] | None:
@@ -20,6 +28,19 @@ def time_span(rows: DataFrame, time: str) -> tuple[datetime, datetime] | None:
     return None if first is None else (datetime.fromtimestamp(first, UTC), datetime.fromtimestamp(last, UTC))
 
 
+def with_slice(rows: DataFrame, keys: Sequence[str], time: str, slice_seconds: int) -> DataFrame:
+    """Add `_slice`, the microsecond at which a row's slice starts. A slice is a period, or part of a crowded one.
+
+    The number of parts grows with the square root of the crowd. That keeps both a slice and the edges of
+    all slices, which meet in one task, to a few million rows even for a crowd of a trillion.
+    """
+    instant, period = F.unix_micros(time), F.lit(slice_seconds * MICROS_PER_SECOND)
+    elapsed = F.pmod(instant, period)
+    periods = with_crowd_size(rows.withColumn("_slice", instant - elapsed), [*keys, "_slice"], CROWDED_ROWS)
+    part = F.coalesce(F.ceil(period / F.sqrt(F.col("crowd_size") / _EDGE_ROWS)), period)
+    return periods.withColumn("_slice", instant - elapsed % part).drop("crowd_size")
+
+
 def by_slice(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`rows` partitioned by `keys` and `_slice`.
 
@@ -45,7 +66,7 @@ def with_trailing(
     """
     inside = Window.partitionBy(*keys, "_slice").orderBy(time)
     across = Window.partitionBy(*keys).orderBy(time)
-    marked = by_slice(rows.withColumn("_slice", slot(time, slice_seconds)), keys).withColumns(
+    marked = by_slice(with_slice(rows, keys, time, slice_seconds), keys).withColumns(
         {"_opens": F.row_number().over(inside) <= reach, "_closes": F.lead(time, reach).over(inside).isNull()}
     )
     settled = marked.withColumns(dict(columns(inside))).where("NOT _opens")
@@ -61,7 +82,7 @@ def with_position(
     `order` starts with the time column. A position is the place inside the slice plus the sizes of
     the earlier slices.
     """
-    sliced = rows.withColumn("_slice", slot(order[0], slice_seconds))
+    sliced = with_slice(rows, keys, order[0], slice_seconds)
     series = Window.partitionBy(*keys).orderBy("_slice")
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sizes = sliced.groupBy(*keys, "_slice").count()
@@ -95,14 +116,11 @@ def with_neighbours(
     `points`. A direction that the caller does not use is optimised away.
     """
     point = F.struct(point_time, *(name for name in points.columns if name not in (*keys, point_time)))
-    timeline = (
-        probes.withColumns({"_moment": F.col(probe_time), "_is_probe": F.lit(True)})
-        .unionByName(
-            points.select(*keys, F.col(point_time).alias("_moment"), point.alias("before"), point.alias("after")),
-            allowMissingColumns=True,
-        )
-        .withColumn("_slice", slot("_moment", slice_seconds))
+    both = probes.withColumns({"_moment": F.col(probe_time), "_is_probe": F.lit(True)}).unionByName(
+        points.select(*keys, F.col(point_time).alias("_moment"), point.alias("before"), point.alias("after")),
+        allowMissingColumns=True,
     )
+    timeline = with_slice(both, keys, "_moment", slice_seconds)
 
     # One more row per slice brings in the nearest points of the other slices. It has no time, so it
     # sorts first in both directions.

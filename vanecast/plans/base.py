@@ -22,9 +22,10 @@ def open_tables(spark: SparkSession, data: Data) -> Warehouse:
     return data if isinstance(data, Warehouse) else Warehouse.copy_of(spark, str(data))
 
 
-def predictions_for_last(tables: Warehouse, hours: int, now: datetime) -> DataFrame:
-    """The predictions of the `hours` before `now` and of any later time, whenever they were issued."""
-    return tables.predictions.read().where(F.col("valid_time") >= now - timedelta(hours=hours))
+def scoring_window(tables: Warehouse, hours: int, now: datetime) -> tuple[DataFrame, DataFrame]:
+    """The predictions, whenever issued, and the observations of the `hours` before `now` and of any later time."""
+    start = now - timedelta(hours=hours)
+    return tables.predictions.read().where(F.col("valid_time") >= start), tables.observations.read(since=start)
 
 
 def with_flag(rows: DataFrame, name: str, matching: DataFrame, key: tuple[str, ...]) -> DataFrame:

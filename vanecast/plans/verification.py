@@ -8,7 +8,7 @@ from vanecast.jobs.training import select_champions
 from vanecast.operators import champions, forecasts, verification
 from vanecast.operators.champions import SCORING_WINDOW_HOURS
 from vanecast.operators.verification import LEADERBOARD_WINDOW_HOURS
-from vanecast.plans.base import SNAPSHOT_TIME, Data, open_tables, predictions_for_last
+from vanecast.plans.base import SNAPSHOT_TIME, Data, open_tables, scoring_window
 
 # When the daily champion selection runs.
 SELECTION_TIME = time(6, 20, tzinfo=UTC)
@@ -23,8 +23,7 @@ def model_leaderboard(
     spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME, hours: int = LEADERBOARD_WINDOW_HOURS
 ) -> DataFrame:
     """Every model's errors at every location over the last `hours`, each hour counted once."""
-    tables = open_tables(spark, data)
-    return verification.leaderboard(predictions_for_last(tables, hours, now), tables.observations.read())
+    return verification.leaderboard(*scoring_window(open_tables(spark, data), hours, now))
 
 
 def leaderboard_report(
@@ -38,13 +37,13 @@ def variable_ranking(
     spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME, hours: int = SCORING_WINDOW_HOURS
 ) -> DataFrame:
     """The models of each location in order of accuracy, separately for every variable."""
-    tables = open_tables(spark, data)
-    return verification.ranking_by_variable(predictions_for_last(tables, hours, now), tables.observations.read())
+    return verification.ranking_by_variable(*scoring_window(open_tables(spark, data), hours, now))
 
 
 def horizon_coverage(spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """How far ahead each model currently forecasts, and so whether it may become champion."""
-    return champions.coverage(open_tables(spark, data).predictions.read(), now)
+    recent = open_tables(spark, data).predictions.read(since=now - timedelta(hours=champions.COVERAGE_WINDOW_HOURS))
+    return champions.coverage(recent, now)
 
 
 def champion_selection(

@@ -22,6 +22,8 @@ PLANNER_DEFAULTS = {
     # Most joins here feed an aggregation by location. By default Spark leaves such a join skewed,
     # because splitting the busy location costs one more, already pre-aggregated, shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # When the truth is measured to fit, partition by partition, the log is joined to it without a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Forecasts compress to about three bytes a row, so the default smallest split of 4 MB would give
     # one core more than a million rows while the others idle.
     "spark.sql.files.openCostInBytes": "512k",
@@ -38,6 +40,7 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Adaptive execution describes the whole plan again after every stage, for a page that nobody sees.

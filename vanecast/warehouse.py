@@ -11,7 +11,7 @@ from vanecast import schemas
 from vanecast.runtime import prepare_session, scratch_folder
 from vanecast.sources.folders import Folder
 from vanecast.sources.raw_store import RawStore
-from vanecast.sources.tables import KeyedTable, LogTable, TableSpec
+from vanecast.sources.tables import KeyedTable, LogTable, Table, TableSpec
 from vanecast.sources.topics import FolderTopic
 
 _SEED_SUFFIX = ".parquet"
@@ -29,6 +29,7 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._seeds = _find_seeds(Folder(spark, seed_path)) if seed_path else {}
+        self.tables: dict[str, Table] = {}
 
         self.locations = self._keyed(schemas.LOCATIONS)
         self.alert_rules = self._keyed(schemas.ALERT_RULES)
@@ -76,6 +77,11 @@ class Warehouse:
         """A private, writable copy of the tables in `seed_path`. Making it copies no data."""
         return cls(spark, scratch_folder(spark), seed_path)
 
+    def sql(self, statement: str) -> DataFrame:
+        """The result of Spark SQL that names tables in braces, as in `SELECT count(*) FROM {predictions}`."""
+        named = {name: table.read() for name, table in self.tables.items() if f"{{{name}}}" in statement}
+        return self.spark.sql(statement, **named)
+
     def progress_folder(self, job: str) -> Folder:
         """Where `job` records how far it has come."""
         return self.folder / "progress" / job
@@ -91,10 +97,12 @@ class Warehouse:
         return self.spark.read.schema(report.schema).parquet(path)
 
     def _keyed(self, spec: TableSpec) -> KeyedTable:
-        return KeyedTable(spec, self.folder / spec.name, self._seeds.get(spec.name))
+        table = self.tables[spec.name] = KeyedTable(spec, self.folder / spec.name, self._seeds.get(spec.name))
+        return table
 
     def _log(self, spec: TableSpec) -> LogTable:
-        return LogTable(spec, self.folder / spec.name, self._seeds.get(spec.name))
+        table = self.tables[spec.name] = LogTable(spec, self.folder / spec.name, self._seeds.get(spec.name))
+        return table
 
 
 def _find_seeds(folder: Folder) -> dict[str, Folder]:
