@@ -1,5 +1,6 @@
 """Predictions that the saved nowcast models and the saved trees issue."""
 
+from datetime import timedelta
 from statistics import mean
 
 from pyspark.sql import functions as F
@@ -78,6 +79,16 @@ def test_nowcasts_issued_in_the_held_out_period_beat_persistence(spark, sample_t
     assert mae("temperature_c") < 0.9 * mae("unchanged")
 
 
+def test_the_nowcast_cycle_predicts_from_the_newest_polls(spark, small_tables):
+    tables = Warehouse.copy_of(spark, small_tables)
+    issued = rows_of(nowcast_cycle(spark, tables))
+    newest = dict(values_of(current_conditions(tables.observations.read()), "location_id", "time"))
+    assert issued
+    for row in issued:
+        assert row["valid_time"] == newest[row["location_id"]] + timedelta(hours=row["horizon_hours"]) > NOW
+    assert_same_rows(tables.predictions.added_after(0), issued)
+
+
 def test_trees_correct_exactly_the_variables_that_passed_their_gate(spark, sample_tables):
     tables = Warehouse.copy_of(spark, sample_tables)
     issued = tree_correction_cycle(spark, tables)

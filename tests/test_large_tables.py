@@ -1,13 +1,19 @@
 """The plans as they run on large tables: nothing is small enough to broadcast, and every key is busy."""
 
 import importlib
+import re
 from functools import partial
 
 import pytest
 
-from tests.support import assert_same_rows, sql_result
+from tests.support import NOW, assert_same_rows, sql_result
+from vanecast.models import correction, ensemble
 from vanecast.operators import cooldown, diagnostics
 from vanecast.plans.catalog import all_plans
+from vanecast.warehouse import Warehouse
+
+# The JVM only interprets a method with more bytes of code than this.
+LONGEST_COMPILED_METHOD = 8000
 
 PLANS_THAT_SPLIT_KEYS = (
     "feature_history",
@@ -40,7 +46,7 @@ def physical_plan(spark, small_tables, capsys):
 
 @pytest.mark.parametrize("name", PLANS_THAT_SPLIT_KEYS)
 def test_splitting_busy_keys_changes_no_result(spark, awkward_tables, monkeypatch, name):
-    monkeypatch.setattr("vanecast.operators.series.CROWDED_ROWS", 2)
+    monkeypatch.setattr("vanecast.operators.series.BUSY_ROWS", 2)
     monkeypatch.setattr("vanecast.operators.series._EDGE_ROWS", 1)
     monkeypatch.setattr("vanecast.operators.alerts.firing_events", partial(cooldown.firing_events, fold_limit=3))
     monkeypatch.setattr(diagnostics, "revision_sizes", partial(diagnostics.revision_sizes, busy_rows=1))
@@ -62,3 +68,15 @@ def test_the_leaderboard_filters_and_prunes_in_the_scans(physical_plan):
     for condition in ("GreaterThanOrEqual(valid_time", "GreaterThanOrEqual(time", "EqualTo(source,primary)"):
         assert condition in pushed
     assert "humidity_pct" not in plan
+
+
+@pytest.mark.parametrize(("model", "forecasts"), [(correction, "nwp_forecasts"), (ensemble, "predictions")])
+def test_the_code_generated_for_predicting_is_short_enough_to_be_compiled(
+    spark, small_tables, capsys, model, forecasts
+):
+    warehouse = Warehouse.copy_of(spark, small_tables)
+    predictions = model.predict(warehouse.tables[forecasts].read(), warehouse.model_artifacts.read(), NOW)
+    assert predictions.collect()
+    predictions.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD

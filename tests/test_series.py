@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from tests.brute_force import cooled_down
 from tests.support import assert_same_rows, values_of
 from vanecast.operators.cooldown import firing_events
-from vanecast.operators.keyed import near_minimum, with_busy_flag, with_tie_rank
+from vanecast.operators.keyed import near_minimum, with_tie_rank
 from vanecast.operators.series import with_island, with_neighbours, with_position, with_slice, with_trailing
 
 
-@pytest.fixture(params=[(1, 10_000), (50, 10_000), (10**6, 10_000), (600, 35)], ids=str)
+@pytest.fixture(params=[(1, 1), (50, 1), (10**6, 1), (50, 35), (50, 10_000)], ids=str)
 def slice_seconds(request, monkeypatch) -> int:
-    """A slice length. With the last one, dense stretches also count as crowded and are cut further."""
-    seconds, crowded_rows = request.param
-    monkeypatch.setattr("vanecast.operators.series.CROWDED_ROWS", crowded_rows)
+    """A slice length, with all, some or none of the series counting as busy."""
+    seconds, busy_rows = request.param
+    monkeypatch.setattr("vanecast.operators.series.BUSY_ROWS", busy_rows)
     return seconds
 
 
@@ -72,10 +72,10 @@ def test_neighbours(spark, slice_seconds):
     )
 
 
-def test_a_crowded_period_is_cut_into_even_slices_and_a_quiet_one_is_not(spark):
-    rows = as_frame(spark, {"crowded": list(range(12_800)), "quiet": list(range(0, 12_800, 100))})
-    sizes = with_slice(rows, ["key"], "time", 12_800).groupBy("key", "_slice").count()
-    assert values_of(sizes, "key", "count") == [("crowded", 640)] * 20 + [("quiet", 128)]
+def test_a_dense_series_is_cut_into_even_slices_shorter_than_asked(spark):
+    rows = as_frame(spark, {"dense": list(range(12_800)), "quiet": list(range(0, 12_800, 100))})
+    sizes = with_slice(rows, ["key"], "time", 10**6).groupBy("key", "_slice").count()
+    assert values_of(sizes, "key", "count") == [("dense", 640)] * 20 + [("quiet", 128)]
 
 
 def test_a_series_is_split_even_if_it_comes_partitioned_by_its_key(spark):
@@ -147,8 +147,8 @@ def test_near_equal_scores_share_a_rank_and_nulls_come_last(scores):
     assert ranks == {"a": 0, "b": 0, "c": 1, "d": 2, "e": 2, "f": 0, "g": 0}
 
 
-def test_only_busy_keys_are_flagged_and_no_row_is_lost(spark):
+def test_only_busy_keys_are_sliced_and_no_row_is_lost(spark):
     rows = as_frame(spark, make_series(1))
-    flagged = with_busy_flag(rows, "key", min_rows=40)
-    assert values_of(flagged.where("is_busy").select("key").distinct(), "key") == ["dense", "early"]
-    assert_same_rows(flagged.drop("is_busy"), rows)
+    sliced = with_slice(rows, ["key"], "time", 50, busy_rows=40)
+    assert values_of(sliced.where("_slice IS NOT NULL").select("key").distinct(), "key") == ["dense", "early"]
+    assert_same_rows(sliced.drop("_slice"), rows)

@@ -61,15 +61,18 @@ def fit_blends(samples: DataFrame) -> DataFrame:
 
 def predict(predictions: DataFrame, artifacts: DataFrame, now: datetime) -> DataFrame:
     """The blended forecast of every hour after `now` for which a usable blend has a member's value."""
-    hours = members_side_by_side(predictions.where(F.col("valid_time") > now))
+    coming = members_side_by_side(predictions.where(F.col("valid_time") > now))
+    hours = coming.join(store.models_by_location(artifacts, store.ENSEMBLE), "location_id")
     time_inputs = [F.col("horizon_hours"), *hour_cycle("valid_time").values()]
+    members = {variable: [member_value(member)(variable) for member in MEMBERS] for variable in VARIABLES}
+    for variable in VARIABLES:
+        hours = store.with_output(hours, variable, F.col("models")[variable], [*members[variable], *time_inputs])
 
     def blended(variable: str) -> Column:
-        members = [member_value(member)(variable) for member in MEMBERS]
-        output = store.model_output(F.col("models")[variable], [*members, *time_inputs])
-        return F.when(F.coalesce(*members).isNotNull(), physically_bounded(variable, output)).alias(variable)
+        has_member = F.coalesce(*members[variable]).isNotNull()
+        return F.when(has_member, physically_bounded(variable, F.col(variable))).alias(variable)
 
-    blends = hours.join(store.models_by_location(artifacts, store.ENSEMBLE), "location_id").select(
+    blends = hours.select(
         F.lit(now).alias("created_at"),
         "valid_time",
         "location_id",

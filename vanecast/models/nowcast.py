@@ -15,7 +15,7 @@ from vanecast.functions.numeric import physically_bounded
 from vanecast.functions.times import HOUR, WEEK, add_seconds
 from vanecast.models.holdout import held_out, split_by_time
 from vanecast.models.ridge import BLOCK_ROWS, fit_ridge
-from vanecast.models.store import model_output
+from vanecast.models.store import with_output
 from vanecast.operators.features import all_features, newest_features
 from vanecast.operators.observations import primary
 from vanecast.operators.reshape import PerVariable, by_variable
@@ -89,14 +89,14 @@ def predict(observations: DataFrame, models: DataFrame, now: datetime) -> DataFr
     """
     inputs = model_inputs(newest_features(primary(observations), keep=VARIABLES), ["location_id", "time"])
     linear = models.select(*MODEL_KEY, F.struct("weights", "fill_values", "intercept").alias("model"))
-    expected = F.col("value") + model_output(F.col("model"), [F.col(name) for name in INPUTS])
+    changes = with_output(inputs.join(broadcast_if_small(linear), "variable"), "change", F.col("model"), INPUTS)
 
     def nowcast(variable: str) -> Column:
-        return F.max(F.when(F.col("variable") == variable, physically_bounded(variable, expected))).alias(variable)
+        expected = physically_bounded(variable, F.col("value") + F.col("change"))
+        return F.max(F.when(F.col("variable") == variable, expected)).alias(variable)
 
     return (
-        inputs.join(broadcast_if_small(linear), "variable")
-        .withColumn("valid_time", add_seconds("time", F.col("horizon_hours") * HOUR))
+        changes.withColumn("valid_time", add_seconds("time", F.col("horizon_hours") * HOUR))
         .where((F.col("valid_time") > now) & F.col("value").isNotNull())
         .groupBy("location_id", "valid_time", "horizon_hours")
         .agg(*map(nowcast, VARIABLES))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vanecast.domain import MEMBERS, VARIABLES
 from vanecast.models.holdout import MODEL_KEY
 from vanecast.operators.locations import location_variables
+from vanecast.operators.reshape import with_column_once
 
 CORRECTION = "gfs_correction"
 ENSEMBLE = "ensemble"
@@ -56,11 +57,15 @@ def models_by_location(artifacts: DataFrame, kind: str) -> DataFrame:
     return usable_models(artifacts, kind).groupBy("location_id").agg(F.struct(*fields).alias("models"))
 
 
-def model_output(model: Column, inputs: Sequence[Column]) -> Column:
-    """The intercept plus the weighted inputs, a missing one taking its fill value; null without a model."""
+def with_output(rows: DataFrame, name: str, model: Column, inputs: Sequence[Column | str]) -> DataFrame:
+    """Add the intercept plus the weighted inputs, a missing one taking its fill value; null without a model.
+
+    The sum is computed in a step of its own. Copied into every expression that uses it, it makes the
+    generated method too long for the JVM to compile.
+    """
     weights, fills = model["weights"], model["fill_values"]
     terms = (weights[index] * F.coalesce(value, fills[index]) for index, value in enumerate(inputs))
-    return sum(terms, model["intercept"])
+    return with_column_once(rows, name, sum(terms, model["intercept"]))
 
 
 def with_model_used(rows: DataFrame, fits: DataFrame, artifacts: DataFrame, kind: str) -> DataFrame:

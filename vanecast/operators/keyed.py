@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanecast.functions.numeric import clearly_lower
-from vanecast.runtime import BROADCAST_ROW_LIMIT
 
 
 def top_per_key(
@@ -49,20 +48,3 @@ def with_tie_rank(scores: DataFrame, keys: Sequence[str], column: str, name: str
         .withColumn(name, F.count_if(steps_up).over(ordered))
         .drop("_previous")
     )
-
-
-def with_crowd_size(rows: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
-    """Add `crowd_size`: the rows of a key that has at least `min_rows`, else null. Only such keys need splitting.
-
-    The broadcast holds the busiest keys only. One that misses the list has less than a
-    `BROADCAST_ROW_LIMIT`-th of the rows and is simply processed in one piece.
-    """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("crowd_size")).where(F.col("crowd_size") >= min_rows)
-    busiest = sizes.orderBy(F.desc("crowd_size"), *keys).limit(BROADCAST_ROW_LIMIT)
-    return rows.join(F.broadcast(busiest), list(keys), "left").select(*rows.columns, "crowd_size")
-
-
-def with_busy_flag(rows: DataFrame, key: str, min_rows: int) -> DataFrame:
-    """Add `is_busy`, true where `with_crowd_size` finds a crowd."""
-    sized = with_crowd_size(rows, [key], min_rows)
-    return sized.withColumn("is_busy", F.col("crowd_size").isNotNull()).drop("crowd_size")

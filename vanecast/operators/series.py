@@ -1,9 +1,9 @@
-"""Ordered operations on time series that never bring a whole series into one task.
+"""Ordered operations on time series that never bring a busy series into one task.
 
 A window partitioned by location alone would sort all rows of a busy location in a single task. Each
-operator here cuts a series into time slices, works inside the slices in parallel, and passes only a
-few rows per slice between them. Where a series is dense, its slices are shorter. Results are exact and
-do not depend on where the cuts fall.
+operator here cuts such a series into time slices, works inside the slices in parallel, and passes only
+a few rows per slice between them. Results are exact and do not depend on where the cuts fall. When no
+series is busy, adaptive execution drops the steps between slices, and a plain window is left.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vanecast.functions.times import DAY, MICROS_PER_SECOND, WEEK, add_seconds
-from vanecast.operators.keyed import with_crowd_size
+from vanecast.runtime import BROADCAST_ROW_LIMIT
 
-# A period in which one series has this many rows is cut into several slices.
-CROWDED_ROWS = 10_000
+# A series with this many rows is cut into slices.
+BUSY_ROWS = 10_000
 
 # About how many rows a slice passes to the other slices of its series.
 _EDGE_ROWS = 32
@@ -28,17 +28,26 @@ def time_span(rows: DataFrame, time: str) -> tuple[datetime, datetime] | None:
     return None if first is None else (datetime.fromtimestamp(first, UTC), datetime.fromtimestamp(last, UTC))
 
 
-def with_slice(rows: DataFrame, keys: Sequence[str], time: str, slice_seconds: int) -> DataFrame:
-    """Add `_slice`, the microsecond at which a row's slice starts. A slice is a period, or part of a crowded one.
+def with_slice(
+    rows: DataFrame, keys: Sequence[str], time: str, slice_seconds: int, busy_rows: int | None = None
+) -> DataFrame:
+    """Add `_slice`, which numbers the time slices of a busy series in order and is null in any other series.
 
-    The number of parts grows with the square root of the crowd. That keeps both a slice and the edges of
-    all slices, which meet in one task, to a few million rows even for a crowd of a trillion.
+    Slices last `slice_seconds` at most. A dense series gets shorter ones, as many as makes a slice about
+    as large as the edges of all slices together. Only the busiest series are broadcast; one that misses
+    that list has less than a `BROADCAST_ROW_LIMIT`-th of the rows and stays in one piece.
     """
-    instant, period = F.unix_micros(time), F.lit(slice_seconds * MICROS_PER_SECOND)
-    elapsed = F.pmod(instant, period)
-    periods = with_crowd_size(rows.withColumn("_slice", instant - elapsed), [*keys, "_slice"], CROWDED_ROWS)
-    part = F.coalesce(F.ceil(period / F.sqrt(F.col("crowd_size") / _EDGE_ROWS)), period)
-    return periods.withColumn("_slice", instant - elapsed % part).drop("crowd_size")
+    instant, size = F.unix_micros(time), F.count("*")
+    even_length = F.ceil((F.max(instant) - F.min(instant) + 1) / F.sqrt(size / _EDGE_ROWS))
+    busiest = (
+        rows.groupBy(*keys)
+        .agg(size.alias("_size"), F.least(even_length, F.lit(slice_seconds * MICROS_PER_SECOND)).alias("_length"))
+        .where(F.col("_size") >= (busy_rows or BUSY_ROWS))
+        .orderBy(F.desc("_size"), *keys)
+        .limit(BROADCAST_ROW_LIMIT)
+    )
+    measured = rows.join(F.broadcast(busiest), list(keys), "left")
+    return measured.select(*rows.columns, F.floor(instant / F.col("_length")).alias("_slice"))
 
 
 def by_slice(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,12 +75,12 @@ def with_trailing(
     """
     inside = Window.partitionBy(*keys, "_slice").orderBy(time)
     across = Window.partitionBy(*keys).orderBy(time)
-    marked = by_slice(with_slice(rows, keys, time, slice_seconds), keys).withColumns(
-        {"_opens": F.row_number().over(inside) <= reach, "_closes": F.lead(time, reach).over(inside).isNull()}
-    )
-    settled = marked.withColumns(dict(columns(inside))).where("NOT _opens")
-    openings = marked.where("_opens OR _closes").withColumns(dict(columns(across))).where("_opens")
-    return settled.unionByName(openings).drop("_slice", "_opens", "_closes")
+    sliced = by_slice(with_slice(rows, keys, time, slice_seconds), keys)
+    opens, closes = F.row_number().over(inside) <= reach, F.lead(time, reach).over(inside).isNull()
+    settled = sliced.withColumns({**columns(inside), "_opens": opens}).where("_slice IS NULL OR NOT _opens")
+    edges = _busy(sliced).withColumns({"_opens": opens, "_closes": closes}).where("_opens OR _closes")
+    openings = edges.withColumns(dict(columns(across))).where("_opens").drop("_closes")
+    return settled.unionByName(openings).drop("_slice", "_opens")
 
 
 def with_position(
@@ -84,21 +93,18 @@ def with_position(
     """
     sliced = with_slice(rows, keys, order[0], slice_seconds)
     series = Window.partitionBy(*keys).orderBy("_slice")
-    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sizes = sliced.groupBy(*keys, "_slice").count()
+    sizes = _busy(sliced).groupBy(*keys, "_slice").count()
     offsets = sizes.select(
         *keys,
         "_slice",
         (F.sum("count").over(series) - F.col("count")).alias("_offset"),
-        F.sum("count").over(whole).alias("total"),
-    )
-    place = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
-    return (
-        by_slice(sliced, keys)
-        .join(offsets, [*keys, "_slice"])
-        .withColumn("position", F.col("_offset") + place)
-        .drop("_slice", "_offset")
+        F.sum("count").over(_whole(series)).alias("_total"),
     )
+    inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    position = F.zeroifnull("_offset") + F.row_number().over(inside)
+    total = F.coalesce("_total", F.count("*").over(_whole(inside)))
+    numbered = by_slice(sliced, keys).join(offsets, [*keys, "_slice"], "left")
+    return numbered.select(*rows.columns, position.alias("position"), total.alias("total"))
 
 
 def with_neighbours(
@@ -126,7 +132,8 @@ def with_neighbours(
     # sorts first in both directions.
     other_slices = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        timeline.groupBy(*keys, "_slice")
+        _busy(timeline)
+        .groupBy(*keys, "_slice")
         .agg(F.max("before").alias("before"), F.min("after").alias("after"))
         .withColumn("before", F.max("before").over(other_slices.orderBy("_slice")))
         .withColumn("after", F.min("after").over(other_slices.orderBy(F.desc("_slice"))))
@@ -154,3 +161,11 @@ def with_island(spans: DataFrame, keys: Sequence[str], start: str, end: str, gap
         .withColumn("island", F.count_if("_detached").over(ordered))
         .drop("_detached")
     )
+
+
+def _busy(sliced: DataFrame) -> DataFrame:
+    return sliced.where(F.col("_slice").isNotNull())
+
+
+def _whole(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

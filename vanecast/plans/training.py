@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanecast.domain import CORRECTED_VERSION, RAW_VERSION
-from vanecast.jobs import forecasting, runbook, training
+from vanecast.jobs import forecasting, ingest, runbook, training
 from vanecast.models import correction, ensemble, nowcast, readiness, store
 from vanecast.models.holdout import MODEL_KEY
 from vanecast.operators.locations import location_variables
@@ -101,8 +101,9 @@ def nowcast_train(spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME
 
 
 def nowcast_cycle(spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Train the nowcasts, then show the predictions that the saved models issue for the coming hours."""
+    """Take in the newest polls, train the nowcasts, and show what the saved models issue for the coming hours."""
     tables = open_tables(spark, data)
+    ingest.upsert_polls(tables)
     training.train_nowcasts(tables, now)
     return forecasting.issue_nowcasts(tables, now)
 

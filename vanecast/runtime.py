@@ -27,6 +27,8 @@ PLANNER_DEFAULTS = {
     # Forecasts compress to about three bytes a row, so the default smallest split of 4 MB would give
     # one core more than a million rows while the others idle.
     "spark.sql.files.openCostInBytes": "512k",
+    # For the same reason, going by file size alone would broadcast tables of several million rows.
+    "spark.sql.sources.fileCompressionFactor": "4",
 }
 
 SESSION_SETTINGS = {
