@@ -63,6 +63,7 @@ def test_rain(evaluate, one, three, hourly):
         ("2024-10-06T02:15", utc(2024, 10, 6, 2, 15), utc(2024, 10, 6, 2, 15)),
         ("2024-10-06T02:15:07.1234567Z", utc(2024, 10, 6, 2, 15, 7, 123456), utc(2024, 10, 6, 2, 15, 7, 123456)),
         ("2024-02-29T00:00+05:45", utc(2024, 2, 28, 18, 15), utc(2024, 2, 29)),
+        ("1969-12-31T23:59:59.5+23:59", utc(1969, 12, 31, 0, 0, 59, 500000), utc(1969, 12, 31, 23, 59, 59, 500000)),
         ("2024-02-29T23:00:00.5-03:30", utc(2024, 3, 1, 2, 30, 0, 500000), utc(2024, 2, 29, 23, 0, 0, 500000)),
     ],
 )

@@ -23,6 +23,7 @@ PLANS_THAT_SPLIT_KEYS = (
     "correction_training_set",
     "forecast_revisions",
     "stream_alerts_cooldown",
+    "stream_dedup_events",
 )
 REPORT_MODULES = ("serving", "verification", "diagnostics", "observations")
 REPORTS = [name for name, plan in all_plans().items() if plan.__module__.endswith(REPORT_MODULES)]
@@ -48,6 +49,7 @@ def physical_plan(spark, small_tables, capsys):
 def test_splitting_busy_keys_changes_no_result(spark, awkward_tables, monkeypatch, name):
     monkeypatch.setattr("vanecast.operators.series.BUSY_ROWS", 2)
     monkeypatch.setattr("vanecast.operators.series._EDGE_ROWS", 1)
+    monkeypatch.setattr("vanecast.operators.locations.BROADCAST_ID_LIMIT", 1)
     monkeypatch.setattr("vanecast.operators.alerts.firing_events", partial(cooldown.firing_events, fold_limit=3))
     monkeypatch.setattr(diagnostics, "revision_sizes", partial(diagnostics.revision_sizes, busy_rows=1))
     plan = all_plans()[name]

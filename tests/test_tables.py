@@ -151,9 +151,10 @@ def test_append_skips_stored_keys_and_returns_the_new_rows(spark, log):
     assert values_of(log.added_after(0), "body") == ["x", "y"]
 
 
-def test_a_row_that_is_repeated_in_one_batch_can_be_appended_once(spark, log):
-    rows = [message(1, DAY_1, "changed"), message(2, DAY_3, "x"), message(2, DAY_3, "x")]
-    log.append_once(frame(spark, TOPIC_MESSAGES, rows), [DAY_1.date(), DAY_3.date()])
+@pytest.mark.parametrize("copies", [2, 1000])
+def test_a_row_that_is_repeated_in_one_batch_can_be_appended_once(spark, log, copies):
+    rows = [message(1, DAY_1, "changed")] + [message(2, DAY_3, "x")] * copies
+    assert log.append_once(frame(spark, TOPIC_MESSAGES, rows)) == {DAY_1.date(), DAY_3.date()}
     assert values_of(log.read(), "body") == ["seeded", "x"]
 
 

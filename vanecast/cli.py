@@ -224,8 +224,13 @@ def _show(tables: Warehouse, options: Namespace) -> DataFrame:
     given = {name: value for name in ("hours", "limit") if (value := getattr(options, name)) is not None}
     if unusable := given.keys() - accepted.keys():
         raise SystemExit(f"{options.plan} takes no --{unusable.pop()}")
-    result = plan(tables.spark, tables, **given, **({"now": options.now} if "now" in accepted else {}))
-    return result if options.location is None else result.where(F.col("location_id") == options.location)
+    context = {"now": options.now, "location_id": options.location}
+    result = plan(tables.spark, tables, **given, **{name: context[name] for name in context.keys() & accepted.keys()})
+    if options.location is None:
+        return result
+    if "location_id" not in result.columns:
+        raise SystemExit(f"the rows of {options.plan} do not belong to locations")
+    return result.where(F.col("location_id") == options.location)
 
 
 def open_topic(tables: Warehouse, address: str | None, default: Topic) -> Topic:

@@ -16,15 +16,16 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 MICROS_PER_SECOND = 1_000_000
 
-# ISO 8601 to the minute, with optional seconds, fraction and zone.
-_TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
+# ISO 8601 to the minute, with optional seconds, fraction and zone. The first group is the clock reading.
+_TIME_TEXT = r"^(?!0000)(\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
+_EPOCH_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MINUTE_TEXT_LENGTH = len("YYYY-MM-DDTHH:MM")
 
 # IANA names that Spark accepts although java.time.ZoneId does not list them.
 _SHORT_ZONE_NAMES = ("EST", "HST", "MST")
 
 
-def slot(time: Column | str, seconds: int) -> Column:
+def slot(time: Column | str, seconds: Column | int) -> Column:
     """The number of the `seconds`-long period that holds `time`, counted from the epoch."""
     return F.floor(F.unix_seconds(time) / seconds)
 
@@ -59,13 +60,17 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(slot(time, DAY).cast("int"))
 
 
+def midnight(day: date) -> datetime:
+    """The instant at which a UTC day starts."""
+    return datetime.combine(day, datetime.min.time(), UTC)
+
+
 def on_days(time: str, days: Collection[date]) -> Column:
     """Whether `time` falls on one of the UTC `days`. Includes a plain range that Parquet can skip by."""
     if not days:
         return F.lit(False)
-    start = datetime.combine(min(days), datetime.min.time(), UTC)
     end = datetime.combine(max(days), datetime.max.time(), UTC)
-    return F.col(time).between(start, end) & utc_date(time).isin(*days)
+    return F.col(time).between(midnight(min(days)), end) & utc_date(time).isin(*days)
 
 
 def utc_hour(time: Column | str) -> Column:
@@ -75,8 +80,7 @@ def utc_hour(time: Column | str) -> Column:
 
 def utc_text(time: Column | str) -> Column:
     """`time` as 'YYYY-MM-DD HH:MM:SS' in UTC, cut to whole seconds."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("SECOND", F.unix_seconds(time), epoch).cast("string")
+    return F.timestamp_add("SECOND", F.unix_seconds(time), F.expr(_EPOCH_CLOCK)).cast("string")
 
 
 def hour_cycle(time: Column | str) -> dict[str, Column]:
@@ -91,13 +95,14 @@ def parse_time_text(text: Column, *, apply_offset: bool) -> Column:
     A text without a zone is UTC. With `apply_offset` false an offset is dropped, and the clock
     reading is taken as UTC as well.
     """
-    minute = F.substring(text, 1, _MINUTE_TEXT_LENGTH)
-    rest = F.substr(text, F.lit(_MINUTE_TEXT_LENGTH + 1))
-    seconds = F.when(rest.startswith(":"), F.regexp_extract(rest, r"^:[\d.]+", 0)).otherwise(":00")
-    has_offset = rest.contains("+") | rest.contains("-")
-    zone = F.when(has_offset, F.right(rest, F.lit(len("+HH:MM")))).otherwise("Z")
-    complete = F.concat(minute, seconds, zone if apply_offset else F.lit("Z"))
-    return F.when(text.rlike(_TIME_TEXT), complete.try_cast("timestamp"))
+    clock = F.regexp_extract(text, _TIME_TEXT, 1).try_cast("timestamp_ntz")
+    as_utc = F.timestamp_seconds((clock - F.expr(_EPOCH_CLOCK)).cast("decimal(18,6)"))
+    if not apply_offset:
+        return as_utc
+    sign = F.substring(text, -len("+HH:MM"), 1)
+    hours, minutes = (F.substring(text, -len(ending), 2).try_cast("int") for ending in ("HH:MM", "MM"))
+    offset = hours * HOUR + minutes * MINUTE
+    return add_seconds(as_utc, F.when(sign == "+", -offset).when(sign == "-", offset).otherwise(0))
 
 
 def known_zone(zone: Column) -> Column:

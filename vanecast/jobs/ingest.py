@@ -8,7 +8,7 @@ from itertools import dropwhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanecast.functions.times import HOUR, slot, utc_date
+from vanecast.functions.times import HOUR, midnight, slot, utc_date
 from vanecast.jobs.features import refresh_features
 from vanecast.jobs.intake import Load, days_fetched, fetched_payloads, land_payloads, read_payloads, store_entries
 from vanecast.operators.features import affected_features
@@ -137,7 +137,8 @@ def repair_features(warehouse: Warehouse, since: datetime | None = None) -> Data
     days = table.count_by_day(entries)
     polled = upsert_outcomes(OBSERVATIONS.conform(last_fetched(entries, OBSERVATIONS)), table.read_days(days))
     changes = materialize(polled.where(F.col("outcome") != "same").drop("outcome"))
-    repaired = materialize(affected_features(primary(table.read()), changes))
+    first_polled = midnight(min(days, default=date.max))
+    repaired = materialize(affected_features(primary(table.read()), changes, first_polled))
     warehouse.features.upsert_days(warehouse.features.count_by_day(repaired), repaired)
     table.upsert_days(days, changes)
     return repaired

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanecast.functions.times import MINUTE, add_seconds, seconds_between
+from vanecast.functions.times import MINUTE, add_seconds, seconds_between, slot
 from vanecast.operators.keyed import first_per_key
 from vanecast.operators.series import with_neighbours
 from vanecast.runtime import broadcast_if_small, materialize
@@ -72,14 +72,37 @@ def _fold(timeline: DataFrame, keys: list[str], cooldown_seconds: Column | int)
 def _chase(timeline: DataFrame, keys: list[str], cooldown_seconds: Column | int) -> DataFrame:
     """Drop the events that earlier firings silence, and follow the chain of firings through the rest."""
     moment = [*keys, "_at"]
-    events = first_per_key(timeline.where("_event IS NOT NULL"), moment, ["_event"])
-    earlier = timeline.where("_event IS NULL").select(*moment)
-    judged = with_neighbours(events, earlier, keys, "_at", "_at", MINUTE)
-    is_due = has_cooled_down(F.col("_at"), F.col("before._at"), cooldown_seconds)
-    candidates = materialize(judged.where(is_due).select(*moment, "_event"))
+    candidates = materialize(first_per_key(_not_silenced(timeline, keys, cooldown_seconds), moment, ["_event"]))
     return candidates.join(_chain(candidates.select(*moment), keys, cooldown_seconds), moment, "left_semi")
 
 
+def _not_silenced(timeline: DataFrame, keys: list[str], cooldown_seconds: Column | int) -> DataFrame:
+    """The events that are clear of all earlier firings.
+
+    Cut time into cooldown-long periods. The first firing of a period silences the rest of it, and the last
+    one reaches furthest into the next. So two instants per period are all that the events are joined to.
+    """
+    period = [*keys, "_period"]
+    placed = timeline.withColumn("_period", slot("_at", cooldown_seconds))
+    limits = (
+        placed.where("_event IS NULL")
+        .withColumn("_ahead", F.explode(F.lit([0, 1])))
+        .withColumn("_period", F.col("_period") + F.col("_ahead"))
+        .groupBy(*period)
+        .agg(
+            F.min(F.when(F.col("_ahead") == 0, F.col("_at"))).alias("_first_within"),
+            F.max(F.when(F.col("_ahead") == 1, F.col("_at"))).alias("_last_before"),
+        )
+    )
+    return (
+        placed.where("_event IS NOT NULL")
+        .join(limits, period, "left")
+        .where("_first_within IS NULL OR _at < _first_within")
+        .where(has_cooled_down(F.col("_at"), F.col("_last_before"), cooldown_seconds))
+        .select(*timeline.columns)
+    )
+
+
 def _chain(instants: DataFrame, keys: list[str], cooldown_seconds: Column | int) -> DataFrame:
     """Pointer doubling: link each instant to the one that would fire next, then follow the links.
 

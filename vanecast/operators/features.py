@@ -4,6 +4,7 @@ Windows count rows, not hours, so gaps are not filled. A series' first row has n
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -35,19 +36,19 @@ def newest_features(observations: DataFrame, keep: Sequence[str] = ()) -> DataFr
     return _feature_rows(featured.where("_is_newest"), *keep)
 
 
-def affected_features(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def affected_features(stored: DataFrame, changes: DataFrame, since: datetime) -> DataFrame:
     """The feature rows that upserting `changes` into `stored` alters; `directly_changed` marks their own.
 
-    Of the history before a series' first change, only the rows that its windows reach are shuffled.
+    No change may be older than `since`. Of the history before it, only the rows in reach are shuffled.
     """
 
     def columns(in_order: WindowSpec) -> dict[str, Column]:
         inputs = in_order.rowsBetween(1 - HISTORY_ROWS, Window.currentRow)
         return {**_window_features(in_order), "_is_affected": F.max("directly_changed").over(inputs)}
 
-    series = stored.join(changes.groupBy(*SERIES).agg(F.min("time").alias("_first_change")), list(SERIES))
-    lead_in = top_per_key(series.where("time < _first_change"), SERIES, [F.desc("time")], HISTORY_ROWS - 1, "_age")
-    unrevised = series.where("time > _first_change").join(changes, list(OBSERVATIONS.key), "left_anti")
+    is_older = F.col("time") < since
+    lead_in = top_per_key(stored.where(is_older), SERIES, [F.desc("time")], HISTORY_ROWS - 1, "_age")
+    unrevised = stored.where(~is_older).join(changes, list(OBSERVATIONS.key), "left_anti")
     merged = (
         unrevised.unionByName(lead_in.drop("_age"))
         .select(*changes.columns, F.lit(False).alias("directly_changed"))

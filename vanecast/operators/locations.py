@@ -1,7 +1,7 @@
 """Joins against the configured locations.
 
-The list of locations grows with the data, so it carries no broadcast hint: Spark broadcasts it while
-its measured size allows, and otherwise shuffles and splits skewed partitions.
+The list of locations grows with the data, so batch joins carry no broadcast hint: Spark broadcasts it
+while its measured size allows, and otherwise shuffles and splits skewed partitions.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 from vanecast.functions.times import known_zone
 from vanecast.operators.reshape import by_variable
+from vanecast.runtime import is_small
+
+BROADCAST_ID_LIMIT = 500_000
+
+# Over how many tasks a streaming join spreads the rows of one location.
+_SALTS = 32
 
 
 def location_ids(locations: DataFrame) -> DataFrame:
@@ -30,6 +36,19 @@ def configured_only(rows: DataFrame, locations: DataFrame) -> DataFrame:
     return rows.join(location_ids(locations), "location_id").select(*rows.columns)
 
 
+def configured_on_stream(rows: DataFrame, locations: DataFrame, row_id: str) -> DataFrame:
+    """`configured_only` for a streaming plan with state, in which Spark does not split skewed partitions.
+
+    The ids are broadcast if they are few enough. Otherwise each location is salted by the rows' `row_id`.
+    """
+    ids = location_ids(locations)
+    if is_small(ids, BROADCAST_ID_LIMIT):
+        return rows.join(F.broadcast(ids), "location_id").select(*rows.columns)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(_SALTS)))
+    every_salt = ids.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
+    return salted.join(every_salt.hint("merge"), ["location_id", "_salt"]).select(*rows.columns)
+
+
 def with_zone(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """The rows of configured locations with their time `zone`; UTC where it is missing or unknown."""
     zones = locations.select(F.col("id").alias("location_id"), known_zone(F.col("timezone")).alias("zone"))

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vanecast.jobs.messages import export_alerts
 from vanecast.operators import alerts, monitoring
@@ -18,9 +19,14 @@ from vanecast.sources.events import ALERT_FIELDS, accepted_events, decode_alerts
 TRIAL_COOLDOWNS = (1800, 10_800, 43_200, 86_400)
 
 
-def recent_alerts(spark: SparkSession, data: Data, limit: int = ALERT_LIST_LENGTH) -> DataFrame:
-    """The newest alerts across all locations."""
-    return monitoring.newest_alerts(open_tables(spark, data).alerts.read(), limit)
+def recent_alerts(
+    spark: SparkSession, data: Data, limit: int = ALERT_LIST_LENGTH, location_id: str | None = None
+) -> DataFrame:
+    """The newest alerts across all locations, or of one."""
+    stored = open_tables(spark, data).alerts.read()
+    if location_id is not None:
+        stored = stored.where(F.col("location_id") == location_id)
+    return monitoring.newest_alerts(stored, limit)
 
 
 def location_alert_panel(

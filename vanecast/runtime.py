@@ -22,8 +22,6 @@ PLANNER_DEFAULTS = {
     # Most joins here feed an aggregation by location. By default Spark leaves such a join skewed,
     # because splitting the busy location costs one more, already pre-aggregated, shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # When the truth is measured to fit, partition by partition, the log is joined to it without a sort.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Forecasts compress to about three bytes a row, so the default smallest split of 4 MB would give
     # one core more than a million rows while the others idle.
     "spark.sql.files.openCostInBytes": "512k",
@@ -120,9 +118,14 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores)
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def is_small(frame: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether `frame` has `max_rows` at most. Runs a Spark job, which stops at the first row too many."""
+    return frame.offset(max_rows).isEmpty()
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark `frame` for broadcast after counting it. A larger one is left to a shuffle join."""
-    return F.broadcast(frame) if frame.offset(max_rows).isEmpty() else frame
+    return F.broadcast(frame) if is_small(frame) else frame
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

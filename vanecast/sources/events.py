@@ -85,10 +85,14 @@ def decode_events(messages: DataFrame) -> DataFrame:
     )
 
 
+def valid_events(decoded: DataFrame) -> DataFrame:
+    """The events of `decode_events` that have no fault, once per delivery."""
+    return decoded.where(F.col("fault").isNull()).drop("fault", "message_key", "body")
+
+
 def accepted_events(decoded: DataFrame, locations: DataFrame) -> DataFrame:
-    """Of `decode_events`, the valid events of configured locations, once per delivery. Works on streams."""
-    valid = decoded.where(F.col("fault").isNull()).drop("fault", "message_key", "body")
-    return configured_only(valid, locations)
+    """The `valid_events` of configured locations."""
+    return configured_only(valid_events(decoded), locations)
 
 
 def check_messages(decoded: DataFrame, locations: DataFrame) -> DataFrame:

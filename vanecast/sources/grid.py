@@ -112,8 +112,8 @@ def nearest_cells(locations: DataFrame, step: float = GRID_STEP_DEGREES) -> Data
 def extract_points(cells: DataFrame, locations: DataFrame, max_horizon: int = MAX_HORIZON_HOURS) -> DataFrame:
     """The forecast of each run and horizon at each location, in station units.
 
-    Snapping locations to the grid turns the nearest-cell search into an equi-join. A field that comes
-    in several layers is read from the lowest, even if it is masked there.
+    Snapping locations to the grid turns the nearest-cell search into an equi-join, which comes first because
+    most of a grid is nobody's cell. A field in several layers is read from the lowest, even if masked there.
     """
 
     def lowest_layer(field: str) -> Column:
@@ -121,10 +121,11 @@ def extract_points(cells: DataFrame, locations: DataFrame, max_horizon: int = MA
 
     fields = (
         cells.where(F.col("horizon_hours").between(1, max_horizon))
-        .groupBy("lat", "lon", "run_time", "horizon_hours")
+        .join(nearest_cells(locations), ["lat", "lon"])
+        .groupBy("location_id", "run_time", "horizon_hours")
         .agg(*map(lowest_layer, GRID_FIELDS))
     )
-    return fields.join(nearest_cells(locations), ["lat", "lon"]).select(
+    return fields.select(
         "run_time",
         add_seconds("run_time", F.col("horizon_hours") * HOUR).alias("valid_time"),
         "location_id",

@@ -41,9 +41,8 @@ class RawStore:
         is_binary = "ext" in fetched.columns
         extension = F.coalesce("ext", F.lit(DEFAULT_BINARY_EXTENSION)) if is_binary else F.lit(JSON_EXTENSION)
         objects = fetched.withColumn("object_key", object_key(extension))
-        days = self.table.count_by_day(objects)
-        self.table.append_once(objects, days)
-        return self.table.read_days(days).join(objects, key, "left_semi").select(*fetched.columns)
+        stored = self.table.read_days(self.table.append_once(objects))
+        return stored.join(objects.select(key).distinct(), key, "left_semi").select(*fetched.columns)
 
     def read(
         self, source: str | None = None, location_id: str | None = None, day: date | None = None

@@ -38,6 +38,9 @@ _COMMIT_ATTEMPTS = 5
 # Hashing fills tasks unevenly unless each gets several buckets.
 _BUCKETS_PER_TASK = 4
 
+# More copies of one row than this are not sent to a single task.
+_MANY_COPIES = 100
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -203,11 +206,19 @@ class LogTable(Table):
         number = self._commit(lambda: self._balanced(self.unseen(rows, days), len(days)))
         return self._load([self._partition_path(number, day) for day in self._commits()[number]])
 
-    def append_once(self, rows: DataFrame, days: Collection[date]) -> None:
-        """`append` for `rows`, all from `days`, among which a row may be repeated."""
+    def append_once(self, rows: DataFrame) -> set[date]:
+        """`append` for `rows` among which a row may be repeated. Returns the days that they fall on.
+
+        Copies are dropped in the write's own shuffle, unless one row has so many that they need a step before it.
+        """
         batch, newest_first = self.spec.conform(rows), [F.desc(self.spec.time)]
-        if days:
+        copies = batch.groupBy(self._day.alias("day"), *self.spec.key).count()
+        most_copies = dict(copies.groupBy("day").max("count").collect())
+        if any(count > _MANY_COPIES for count in most_copies.values()):
+            batch = first_per_key(batch, self.spec.key, newest_first)
+        if days := set(most_copies):
             self._commit(lambda: self._one_per_key(self.unseen(batch, days), len(days), newest_first))
+        return days
 
     def unseen(self, rows: DataFrame, days: Collection[date]) -> DataFrame:
         """Those of `rows`, all from `days`, whose key is not stored."""

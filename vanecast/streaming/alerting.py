@@ -1,10 +1,11 @@
 """Raising alerts from the observation topic, and folding alerts into episodes."""
 
 from collections.abc import Callable
-from datetime import UTC, datetime, time, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from vanecast.functions.times import midnight
 from vanecast.operators import alerts
 from vanecast.operators.series import time_span
 from vanecast.runtime import cached
@@ -66,6 +67,6 @@ class EpisodeTracker(StreamingJob):
         label = f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
         per_day = self.warehouse.alerts.count_by_day(batch)
         if per_day and table.last_label() != label:
-            reachable = table.read(since=datetime.combine(min(per_day) - timedelta(days=1), time.min, UTC))
+            reachable = table.read(since=midnight(min(per_day) - timedelta(days=1)))
             table.replace_days(per_day | table.count_by_day(reachable), alerts.episodes(batch, reachable), label)
         return {"alerts": sum(per_day.values())}

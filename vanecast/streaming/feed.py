@@ -5,23 +5,25 @@ from pyspark.sql import functions as F
 
 from vanecast.domain import TEMPERATURE, WIND_SPEED
 from vanecast.functions.times import HOUR, floor_time, seconds_between
+from vanecast.operators.locations import configured_on_stream
 from vanecast.runtime import cached
 from vanecast.schemas import ARRIVAL_ORDER, EVENT_HEADER_COLUMNS
-from vanecast.sources.events import accepted_events, decode_events, with_newest_observation
+from vanecast.sources.events import decode_events, valid_events, with_newest_observation
 from vanecast.streaming.base import StreamingJob
 
 # An event should be on the topic within this long of its poll.
 DELAY_TARGET_SECONDS = 900
 
 
-def first_copies(events: DataFrame) -> DataFrame:
-    """The first arrival of every `event_id`. On a stream, Spark's state store remembers the ids.
+def first_copies(events: DataFrame, locations: DataFrame) -> DataFrame:
+    """The first arrival of every `event_id` at a configured location. Spark's state store remembers the ids.
 
     `dropDuplicates` would keep an arbitrary copy within a batch. There is no watermark, because a copy
     has to be recognised however late it comes. In update mode a later copy emits the first one again.
     """
     rest = [name for name in events.columns if name not in ("event_id", *ARRIVAL_ORDER)]
-    firsts = events.groupBy("event_id").agg(F.min(F.struct(*ARRIVAL_ORDER, *rest)).alias("first"))
+    accepted = configured_on_stream(events, locations, "message_id")
+    firsts = accepted.groupBy("event_id").agg(F.min(F.struct(*ARRIVAL_ORDER, *rest)).alias("first"))
     return firsts.select("event_id", "first.*")
 
 
@@ -44,8 +46,8 @@ class EventDeduplicator(StreamingJob):
     output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        events = accepted_events(decode_events(stream), self.warehouse.locations.read())
-        return first_copies(events.select(*EVENT_HEADER_COLUMNS))
+        headers = valid_events(decode_events(stream)).select(*EVENT_HEADER_COLUMNS)
+        return first_copies(headers, self.warehouse.locations.read())
 
     def process(self, batch: DataFrame, batch_id: int) -> dict[str, int]:
         table = self.warehouse.unique_events
@@ -66,8 +68,9 @@ class HourlyRollup(StreamingJob):
     output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        events = with_newest_observation(accepted_events(decode_events(stream), self.warehouse.locations.read()))
-        return first_copies(events.select(*EVENT_HEADER_COLUMNS, f"newest.{TEMPERATURE}", f"newest.{WIND_SPEED}"))
+        events = with_newest_observation(valid_events(decode_events(stream)))
+        readings = events.select(*EVENT_HEADER_COLUMNS, f"newest.{TEMPERATURE}", f"newest.{WIND_SPEED}")
+        return first_copies(readings, self.warehouse.locations.read())
 
     def process(self, batch: DataFrame, batch_id: int) -> dict[str, int]:
         table = self.warehouse.counted_events
@@ -75,7 +78,7 @@ class HourlyRollup(StreamingJob):
         with cached(batch):
             per_day = table.count_by_day(batch)
             table.append(batch, per_day)
-            stored = table.read_days(per_day).withColumns(hour)
-            touched = stored.join(batch.withColumns(hour), ["location_id", "window_start"], "left_semi")
+            hours = batch.withColumns(hour).select("location_id", "window_start").distinct()
+            touched = table.read_days(per_day).withColumns(hour).join(hours, hours.columns, "left_semi")
             self.warehouse.hourly_rollup.upsert_days(per_day, hourly_totals(touched))
         return {"events": sum(per_day.values())}

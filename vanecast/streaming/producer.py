@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanecast.functions.limits import any_impossible
-from vanecast.jobs.intake import UNREADABLE, land_payloads
+from vanecast.jobs.intake import UNREADABLE, land_payloads, quarantine
 from vanecast.operators.locations import configured_only
 from vanecast.runtime import cached, concurrently
 from vanecast.sources.events import OUT_OF_RANGE, encode_events
@@ -33,16 +33,18 @@ class EventProducer(StreamingJob):
         self.topic = topic or warehouse.observation_topic
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return configured_only(stream.where(F.col("kind") == RECENT), self.warehouse.locations.read())
+        return stream.where(F.col("kind") == RECENT)
 
     def process(self, batch: DataFrame, batch_id: int) -> dict[str, int]:
-        parsed = parse_payloads(land_payloads(self.warehouse, batch), keep_bodies=True)
+        fetched = configured_only(batch, self.warehouse.locations.read())
+        parsed = parse_payloads(land_payloads(self.warehouse, fetched), keep_bodies=True)
         reason = F.when(~is_readable(), UNREADABLE).when(any_impossible("entries"), OUT_OF_RANGE)
         with cached(parsed.withColumn("reason", reason)) as polls:
-            n_polls, n_refused = polls.agg(F.count("*"), F.count("reason")).first()
-            concurrently(
+            valid = polls.where(F.col("reason").isNull())
+            per_day = self.warehouse.api_payloads.count_by_day(valid)
+            _, n_refused = concurrently(
                 self.warehouse.spark,
-                lambda: self.topic.publish(encode_events(polls.where(F.col("reason").isNull()))),
-                lambda: self.warehouse.quarantined_payloads.append(polls.where(F.col("reason").isNotNull())),
+                lambda: self.topic.publish(encode_events(valid), per_day),
+                lambda: quarantine(self.warehouse, polls.where(F.col("reason").isNotNull())),
             )
-        return {"events": n_polls - n_refused, "refused": n_refused}
+        return {"events": sum(per_day.values()), "refused": n_refused}
