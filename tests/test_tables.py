@@ -1,5 +1,6 @@
 """Upserts and appends on Parquet: keys, repeats, failures and what a write leaves alone."""
 
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -51,6 +52,18 @@ def test_upsert_writes_only_the_days_that_it_touches(spark, table):
     assert table.superseded_paths() == [f"{root}/0000000001/day=2024-10-26"]
 
 
+def test_a_table_stays_whole_after_a_superseded_commit_has_expired(spark, tmp_path):
+    def upsert(location_id: str):
+        table = Warehouse(spark, str(tmp_path)).observations
+        table.upsert(frame(spark, OBSERVATIONS, [reading(DAY_1, location_id)]))
+        return table
+
+    upsert("a")
+    (expired,) = upsert("b").superseded_paths()
+    shutil.rmtree(Path(expired).parent)
+    assert values_of(upsert("c").read(), "location_id") == ["a", "b", "c"]
+
+
 def test_a_frame_keeps_showing_the_table_as_it_was_read(spark, table):
     table.upsert(frame(spark, OBSERVATIONS, [reading(DAY_1, temperature_c=5.0)]))
     earlier = table.read()

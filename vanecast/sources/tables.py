@@ -79,7 +79,7 @@ class Table(ABC):
     @property
     def version(self) -> int:
         """The number of the newest commit; 0 before the first."""
-        return len(self._commits())
+        return max(self._commits(), default=0)
 
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """The table, or its rows from `since` through `until`. Other days are not even listed."""
@@ -123,14 +123,19 @@ class Table(ABC):
     def _commits(self) -> dict[int, list[date]]:
         """The days of every commit, oldest commit first.
 
-        Commits are numbered without gaps and never change, so only the next number has to be looked for.
+        Commits never change and each takes the next number, so after one listing only that is looked for.
         """
-        commits = dict(self._known_commits)
-        while self._commit_folder(number := len(commits) + 1).exists():
-            commits[number] = list(map(date.fromisoformat, self._entries(number, _DAY_PREFIX)))
+        commits = dict(self._known_commits) or {
+            number: self._days_of(number) for number in map(int, filter(str.isdigit, self.folder.names()))
+        }
+        while self._commit_folder(number := max(commits, default=0) + 1).exists():
+            commits[number] = self._days_of(number)
         self._known_commits = commits
         return commits
 
+    def _days_of(self, number: int) -> list[date]:
+        return list(map(date.fromisoformat, self._entries(number, _DAY_PREFIX)))
+
     def _partitions(self, after: int = 0) -> dict[date, list[str]]:
         """Per day, the paths that the commits newer than `after` wrote for it, oldest first."""
         paths: dict[date, list[str]] = {}
