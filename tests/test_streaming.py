@@ -75,11 +75,20 @@ def test_the_consumer_quarantines_with_bodies_and_reports_each_batch(spark, awkw
     statuses = f"FROM ({streams_sql.EVENT_VALIDATION}) JOIN (SELECT DISTINCT * FROM topic_messages) USING (message_id)"
     refused = sql_result(awkward_tables, f"SELECT message_id, status, body {statuses} WHERE status <> 'accepted'")
     assert_same_rows(tables.quarantined_messages.read().select("message_id", "status", "body"), refused)
-    sizes = values_of(tables.accepted_events.read(), "size(observations)")
+    accepted = sql_result(awkward_tables, f"SELECT message_id, n_observations {statuses} WHERE status = 'accepted'")
+    assert_same_rows(tables.consumed_events.read().select("message_id", "n_observations"), accepted)
+    sizes = accepted["n_observations"].to_pylist()
     totals = {name: sum(report.counts[name] for report in reports) for name in reports[0].counts}
     assert totals == {"events": len(sizes), "observations": sum(sizes), "refused": refused.num_rows}
 
 
+def test_validating_a_backlog_keeps_the_accepted_events_with_their_observations(spark, awkward_tables):
+    tables = Warehouse.copy_of(spark, awkward_tables)
+    accepted = streams.event_validation(spark, tables).where("status = 'accepted'")
+    kept = values_of(tables.accepted_events.read(), "message_id", "size(observations)")
+    assert kept and kept == values_of(accepted, "message_id", "n_observations")
+
+
 def test_the_later_arrival_wins_even_if_it_is_read_first(spark, warehouse_with):
     tables = warehouse_with(locations=[site("a")])
     for row in (frost_message(2, 60, -2.0), frost_message(1, 0, -1.0)):
@@ -173,7 +182,7 @@ def test_a_producer_that_lost_its_checkpoint_publishes_nothing_twice(spark, awkw
     assert rows_of(tables.observation_topic.read()) == published
 
     ObservationConsumer(tables).run(tables.observation_topic.stream())
-    assert tables.accepted_events.read().count() == len(published)
+    assert tables.consumed_events.read().count() == len(published)
 
 
 def test_a_job_with_an_interval_keeps_running(warehouse_with):

@@ -8,7 +8,7 @@ from itertools import dropwhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanecast.functions.times import HOUR, midnight, slot, utc_date
+from vanecast.functions.times import HOUR, midnight, on_days, slot, utc_date
 from vanecast.jobs.features import refresh_features
 from vanecast.jobs.intake import Load, days_fetched, fetched_payloads, land_payloads, read_payloads, store_entries
 from vanecast.operators.features import affected_features
@@ -102,11 +102,11 @@ def catch_up(warehouse: Warehouse, on_observations: Callable[[datetime], None] |
     return [start_of(number) for number in pending]
 
 
-def upsert_polls(warehouse: Warehouse, kinds: tuple[str, ...] = (RECENT, CURRENT)) -> DataFrame:
-    """Merge the fetched polls into the observations. Returns each submitted key with its `outcome`."""
+def upsert_polls(warehouse: Warehouse, kinds: tuple[str, ...] = (RECENT, CURRENT)) -> Load:
+    """Merge the fetched polls into the observations. The rows that are returned carry their `outcome`."""
     before = warehouse.observations.read()
-    submitted = store_observations(warehouse, read_payloads(warehouse, fetched_payloads(warehouse, kinds)))
-    return upsert_outcomes(submitted, before).select(*OBSERVATIONS.key, "outcome")
+    loaded = store_observations(warehouse, read_payloads(warehouse, fetched_payloads(warehouse, kinds)))
+    return Load(upsert_outcomes(loaded.rows, before.where(on_days("time", loaded.per_day))), loaded.per_day)
 
 
 def backfill(warehouse: Warehouse, end: date, start: date | None = None, days: int = BACKFILL_DAYS) -> Load:
@@ -144,9 +144,9 @@ def repair_features(warehouse: Warehouse, since: datetime | None = None) -> Data
     return repaired
 
 
-def store_observations(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
-    """Upsert the entries of parsed polls. Returns the winning rows."""
-    return store_entries(warehouse.observations, observation_rows(parsed)).rows
+def store_observations(warehouse: Warehouse, parsed: DataFrame) -> Load:
+    """Upsert the entries of parsed polls."""
+    return store_entries(warehouse.observations, observation_rows(parsed))
 
 
 def _append_baseline(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:

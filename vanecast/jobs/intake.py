@@ -18,10 +18,15 @@ UNREADABLE = "unreadable"
 
 @dataclass(frozen=True)
 class Load:
-    """The rows that a load wrote, and how many it had been given, repeats included."""
+    """The rows that a load wrote, and how many it had been given for each day, repeats included."""
 
     rows: DataFrame
-    n_submitted: int
+    per_day: dict[date, int]
+
+    @property
+    def n_submitted(self) -> int:
+        """How many rows the load had been given in all."""
+        return sum(self.per_day.values())
 
 
 def fetched_payloads(warehouse: Warehouse, kinds: Collection[str], since: datetime | None = None) -> DataFrame:
@@ -71,4 +76,4 @@ def store_entries(table: KeyedTable, entries: DataFrame) -> Load:
     """
     per_day, winners = table.count_by_day(entries), last_fetched(entries, table.spec)
     table.upsert_days(per_day, winners)
-    return Load(winners, sum(per_day.values()))
+    return Load(winners, per_day)

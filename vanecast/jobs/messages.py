@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from vanecast.functions.times import utc_date
 from vanecast.runtime import concurrently
 from vanecast.sources.events import ACCEPTED, encode_alerts
+from vanecast.sources.tables import LogTable
 from vanecast.sources.topics import Topic
 from vanecast.warehouse import Warehouse
 
 
-def record_messages(warehouse: Warehouse, checked: DataFrame) -> dict[str, int]:
-    """Keep the accepted of `check_messages` as typed rows and quarantine the rest with their bodies.
+def record_messages(warehouse: Warehouse, checked: DataFrame, events: LogTable) -> dict[str, int]:
+    """Keep the accepted of `check_messages` as typed rows of `events`, and quarantine the rest with their bodies.
 
     Returns the numbers of accepted `events`, of their `observations`, and of `refused` messages.
     """
@@ -25,7 +26,7 @@ def record_messages(warehouse: Warehouse, checked: DataFrame) -> dict[str, int]:
     refused = [row for row in tally if not row.accepted]
     concurrently(
         warehouse.spark,
-        lambda: warehouse.accepted_events.append(checked.where(is_accepted), [row.day for row in accepted]),
+        lambda: events.append(checked.where(is_accepted), [row.day for row in accepted]),
         lambda: warehouse.quarantined_messages.append(checked.where(~is_accepted), [row.day for row in refused]),
     )
     return {

@@ -53,54 +53,63 @@ def current_by_model(predictions: DataFrame) -> DataFrame:
     return served_rows(predictions).withColumn("from_newest_batch", F.col("created_at") == newest_batch)
 
 
-def champion_values(champions: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Per location, variable and valid time, the `value` that its champion currently serves.
+def best_available(champions: DataFrame, predictions: DataFrame) -> DataFrame:
+    """One row per location and valid time, each variable from its own champion and from no other model.
 
-    Where several served rows share a time, the value is the longest horizon's and `horizon_hours` is
-    the shortest.
+    Where several of a champion's served rows share a time, the value is the longest horizon's.
+    `horizon_hours` is the shortest horizon of the alphabetically first variable that is covered.
     """
-    values = _served_values(predictions).join(champions, list(_LINE), "left_semi")
-    return values.groupBy(*_LINE, "valid_time").agg(
-        F.max_by("value", "horizon_hours").alias("value"), F.min("horizon_hours").alias("horizon_hours")
-    )
+    picks = champions.groupBy("location_id").pivot("variable", list(VARIABLES)).agg(F.max("model_version"))
+    sources = [F.col(name) for name in SOURCE_COLUMNS.values()]
 
+    def horizon(variable: str) -> Column:
+        return F.when(F.col("model_version") == F.col(SOURCE_COLUMNS[variable]), F.col("horizon_hours"))
 
-def best_available(champions: DataFrame, predictions: DataFrame) -> DataFrame:
-    """One row per location and valid time, each variable from its own champion and from no other model."""
-
-    def of(variable: str, column: str) -> Column:
-        return F.max(F.when(F.col("variable") == variable, F.col(column)))
+    def source(variable: str) -> Column:
+        name = SOURCE_COLUMNS[variable]
+        return F.when(F.count(horizon(variable)) > 0, F.col(name)).alias(name)
 
+    merged = F.struct(
+        F.coalesce(*(F.min(horizon(variable)) for variable in sorted(VARIABLES))).alias("horizon_hours"),
+        *(F.max_by(variable, horizon(variable)).alias(variable) for variable in VARIABLES),
+        *map(source, VARIABLES),
+    )
     return (
-        champion_values(champions, predictions)
-        .groupBy("location_id", "valid_time")
-        .agg(
-            F.min_by("horizon_hours", "variable").alias("horizon_hours"),
-            *(of(variable, "value").alias(variable) for variable in VARIABLES),
-            *(of(variable, "model_version").alias(name) for variable, name in SOURCE_COLUMNS.items()),
-        )
+        served_rows(predictions)
+        .join(picks.withColumnsRenamed(SOURCE_COLUMNS), "location_id")
+        .where(F.col("model_version").isin(sources))
+        .groupBy("location_id", "valid_time", *sources)
+        .agg(merged.alias("merged"))
+        .select("location_id", "valid_time", "merged.*")
+    )
+
+
+def champion_values(champions: DataFrame, predictions: DataFrame) -> DataFrame:
+    """`best_available` as one row per variable, with its `value` and the `model_version` that serves it."""
+    best = best_available(champions, predictions)
+    return by_variable(
+        best, ["location_id", "valid_time"], value=F.col, model_version=lambda name: F.col(SOURCE_COLUMNS[name])
     )
 
 
 def raw_beside_corrected(predictions: DataFrame) -> DataFrame:
     """The served raw and corrected grid forecasts by horizon, and where the correction changes a value."""
     sides = {"raw": RAW_VERSION, "corrected": CORRECTED_VERSION}
-    row = F.struct("valid_time", F.struct(*VARIABLES).alias("forecast"))
-    paired = (
-        served_rows(predictions.where(F.col("model_version").isin(*sides.values())))
-        .groupBy("location_id", "horizon_hours")
-        .agg(*(F.max(F.when(F.col("model_version") == name, row)).alias(side) for side, name in sides.items()))
-    )
 
-    def columns_of(side: str) -> list[Column]:
-        values = [F.col(f"{side}.forecast.{variable}").alias(f"{side}_{variable}") for variable in VARIABLES]
-        return [F.col(f"{side}.valid_time").alias(f"{side}_valid_time"), *values]
+    def served(side: str, column: str) -> Column:
+        issued_at = F.when(F.col("model_version") == sides[side], F.col("created_at"))
+        return F.max_by(column, issued_at).alias(f"{side}_{column}")
+
+    def values(side: str) -> Column:
+        return F.when(F.col(f"{side}_valid_time").isNotNull(), F.array(*(f"{side}_{name}" for name in VARIABLES)))
 
-    differs = F.col("corrected").isNotNull() & ~F.col("corrected.forecast").eqNullSafe(F.col("raw.forecast"))
-    compared = paired.select(
-        "location_id", "horizon_hours", *columns_of("raw"), *columns_of("corrected"), differs.alias("differs")
+    return (
+        predictions.where(F.col("model_version").isin(*sides.values()))
+        .groupBy("location_id", "horizon_hours")
+        .agg(*(served(side, column) for side in sides for column in ("valid_time", *VARIABLES)))
+        .withColumn("differs", values("corrected").isNotNull() & ~values("corrected").eqNullSafe(values("raw")))
+        .withColumn("correction_active", F.max("differs").over(Window.partitionBy("location_id")))
     )
-    return compared.withColumn("correction_active", F.max("differs").over(Window.partitionBy("location_id")))
 
 
 def comparison_series(
@@ -108,7 +117,8 @@ def comparison_series(
 ) -> DataFrame:
     """The future points of each plotted version, with the champion marked and times on the local clock."""
     version = F.col("model_version")
-    candidates = _served_values(predictions.where(version.isin(*ALWAYS_PLOTTED, *PLOTTED_AS_CHAMPION)))
+    served = served_rows(predictions.where(version.isin(*ALWAYS_PLOTTED, *PLOTTED_AS_CHAMPION)))
+    candidates = by_variable(served, ["location_id", "model_version", "horizon_hours", "valid_time"], value=F.col)
     points = (
         candidates.where(F.col("value").isNotNull() & (F.col("valid_time") > now))
         .join(champions.select(*_LINE, F.lit(True).alias("is_champion")), list(_LINE), "left")
@@ -159,8 +169,3 @@ def nearest_points(series: DataFrame) -> DataFrame:
     )
     offset = seconds_between("target_time", "valid_time").cast("bigint").alias("offset_seconds")
     return targets.select("location_id", "variable", "target_time", "model_version", "valid_time", "value", offset)
-
-
-def _served_values(predictions: DataFrame) -> DataFrame:
-    keep = ["location_id", "model_version", "horizon_hours", "valid_time"]
-    return by_variable(served_rows(predictions), keep, value=F.col)

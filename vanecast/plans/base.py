@@ -2,9 +2,12 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vanecast.functions.times import on_days
+from vanecast.jobs.intake import Load
+from vanecast.sources.tables import Table
 from vanecast.warehouse import Warehouse
 
 Data = str | Warehouse
@@ -28,7 +31,12 @@ def scoring_window(tables: Warehouse, hours: int, now: datetime) -> tuple[DataFr
     return tables.predictions.read().where(F.col("valid_time") >= start), tables.observations.read(since=start)
 
 
-def with_flag(rows: DataFrame, name: str, matching: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """`rows` with a last column `name` that says whether their `key` is among the unique `matching`."""
-    marks = matching.select(*key, F.lit(True).alias(name))
-    return rows.join(marks, list(key), "left").select(*rows.columns, F.col(name).isNotNull().alias(name))
+def after_load(table: Table, loaded: Load, name: str, mark: Column, otherwise: str | bool) -> DataFrame:
+    """All of `table` with a last column `name`: `mark` on the rows that were `loaded`, `otherwise` on the rest.
+
+    Only the days that the load touched are joined with it.
+    """
+    key = list(table.spec.key)
+    touched = table.read_days(loaded.per_day).join(loaded.rows.select(*key, mark.alias(name)), key, "left")
+    others = table.read().where(~on_days(table.spec.time, loaded.per_day))
+    return others.unionByName(touched, allowMissingColumns=True).fillna({name: otherwise})

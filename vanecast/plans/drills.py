@@ -74,7 +74,7 @@ def _consumer_totals(tables: Warehouse, fired: DataFrame) -> DataFrame:
 
     observations = tables.observations.read()
     parts = [
-        counted(tables.accepted_events.read(), "n_messages"),
+        counted(tables.consumed_events.read(), "n_messages"),
         counted(observations, "n_observations"),
         current_conditions(observations).select("location_id", F.col("time").alias("newest_time"), TEMPERATURE),
         counted(fired, "n_alerts", F.max("triggered_at").alias("last_alert_at")),

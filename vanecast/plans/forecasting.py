@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from vanecast.jobs import forecasting
 from vanecast.operators.quality import missing_horizons
-from vanecast.plans.base import SNAPSHOT_TIME, Data, open_tables, with_flag
-from vanecast.schemas import NWP_FORECASTS
+from vanecast.plans.base import SNAPSHOT_TIME, Data, after_load, open_tables
 from vanecast.sources import grid
 
 
@@ -35,7 +34,7 @@ def backfill_grid_forecasts(spark: SparkSession, data: Data, now: datetime = SNA
     """Load the past days' midnight grid runs, and show the forecast table with the rows they supplied."""
     tables = open_tables(spark, data)
     loaded = forecasting.backfill_grid(tables, now.astimezone(UTC).date())
-    return with_flag(tables.nwp_forecasts.read(), "backfilled", loaded.rows, NWP_FORECASTS.key)
+    return after_load(tables.nwp_forecasts, loaded, "backfilled", F.lit(True), False)
 
 
 def grid_forecast_cycle(spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -46,13 +45,8 @@ def grid_forecast_cycle(spark: SparkSession, data: Data, now: datetime = SNAPSHO
 def forecast_upsert(spark: SparkSession, data: Data) -> DataFrame:
     """Merge the point models' answers into the forecast table, and show it with what changed."""
     tables = open_tables(spark, data)
-    key = NWP_FORECASTS.key
-    before = tables.nwp_forecasts.read()
-    submitted = forecasting.store_forecasts(tables, forecasting.fetched_forecasts(tables))
-    marks = with_flag(submitted.select(*key), "existed", before, key)
-    outcome = F.when(F.col("existed"), "replaced").when(~F.col("existed"), "inserted").otherwise("untouched")
-    merged = tables.nwp_forecasts.read().join(marks, list(key), "left")
-    return merged.select(*NWP_FORECASTS.columns, outcome.alias("outcome"))
+    loaded = forecasting.upsert_forecasts(tables)
+    return after_load(tables.nwp_forecasts, loaded, "outcome", F.col("outcome"), "untouched")
 
 
 def point_model_cycle(spark: SparkSession, data: Data) -> DataFrame:

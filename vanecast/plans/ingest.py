@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from vanecast.functions.times import utc_date
 from vanecast.jobs import ingest, intake
-from vanecast.plans.base import SNAPSHOT_TIME, Data, open_tables, with_flag
-from vanecast.schemas import FEATURES, OBSERVATION_COLUMNS, OBSERVATIONS
+from vanecast.plans.base import SNAPSHOT_TIME, Data, after_load, open_tables
+from vanecast.schemas import FEATURES, OBSERVATION_COLUMNS
 from vanecast.sources.payloads import ARCHIVE, CURRENT, RECENT, observation_rows
 
 
@@ -47,17 +47,16 @@ def current_payload_rows(spark: SparkSession, data: Data) -> DataFrame:
 def observation_upsert(spark: SparkSession, data: Data) -> DataFrame:
     """Merge the polls of both services into the observations, and show the table with what changed."""
     tables = open_tables(spark, data)
-    outcomes = ingest.upsert_polls(tables)
-    merged = tables.observations.read().join(outcomes, list(OBSERVATIONS.key), "left")
-    return merged.select(*OBSERVATION_COLUMNS, F.coalesce("outcome", F.lit("untouched")).alias("outcome"))
+    merged = after_load(tables.observations, ingest.upsert_polls(tables), "outcome", F.col("outcome"), "untouched")
+    return merged.select(*OBSERVATION_COLUMNS, "outcome")
 
 
 def backfill_observations(spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Load the archived history, and show the observations table with the rows that it supplied."""
     tables = open_tables(spark, data)
     loaded = ingest.backfill(tables, now.astimezone(UTC).date())
-    stored = tables.observations.read().select(*OBSERVATION_COLUMNS)
-    return with_flag(stored, "backfilled", loaded.rows, OBSERVATIONS.key)
+    merged = after_load(tables.observations, loaded, "backfilled", F.lit(True), False)
+    return merged.select(*OBSERVATION_COLUMNS, "backfilled")
 
 
 def baseline_nowcast(spark: SparkSession, data: Data) -> DataFrame:

@@ -38,7 +38,7 @@ def event_validation(spark: SparkSession, data: Data) -> DataFrame:
     """Sort the topic's messages into accepted events and quarantine, and show the status of each."""
     tables = open_tables(spark, data)
     checked = materialize(check_messages(decode_events(tables.topic_messages.read()), tables.locations.read()))
-    record_messages(tables, checked)
+    record_messages(tables, checked, tables.accepted_events)
     return checked.select(
         "message_id", "n_deliveries", "status", "event_id", "location_id", "ingested_at", "n_observations"
     )

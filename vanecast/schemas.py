@@ -295,6 +295,7 @@ ACCEPTED_EVENTS = TableSpec(
     time="arrived_at",
     sort_by=("location_id",),
 )
+CONSUMED_EVENTS = TableSpec("consumed_events", _EVENT_HEADER, key=("message_id",), time="arrived_at")
 UNIQUE_EVENTS = TableSpec("unique_events", _EVENT_HEADER, key=("event_id",), time="arrived_at")
 COUNTED_EVENTS = TableSpec(
     "counted_events",

@@ -1,7 +1,6 @@
 """Consuming the observation topic into the observations and features tables."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vanecast.jobs.features import observation_tails
 from vanecast.jobs.messages import record_messages
@@ -9,7 +8,7 @@ from vanecast.operators.features import newest_features
 from vanecast.operators.observations import SERIES, primary
 from vanecast.runtime import cached, concurrently
 from vanecast.schemas import ARRIVAL_ORDER
-from vanecast.sources.events import ACCEPTED, check_messages, event_observations
+from vanecast.sources.events import accepted_events, check_messages, event_observations
 from vanecast.streaming.base import EventConsumer
 
 
@@ -23,11 +22,12 @@ class ObservationConsumer(EventConsumer):
     name = "observation_consumer"
 
     def process(self, batch: DataFrame, batch_id: int) -> dict[str, int]:
-        with cached(check_messages(batch, self.warehouse.locations.read())) as checked:
+        tables, locations = self.warehouse, self.warehouse.locations.read()
+        with cached(batch), cached(check_messages(batch.drop("observations"), locations)) as headers:
             counts, _ = concurrently(
-                self.warehouse.spark,
-                lambda: record_messages(self.warehouse, checked),
-                lambda: self.store(event_observations(checked.where(F.col("status") == ACCEPTED))),
+                tables.spark,
+                lambda: record_messages(tables, headers, tables.consumed_events),
+                lambda: self.store(event_observations(accepted_events(batch, locations))),
             )
         return counts
 

@@ -61,6 +61,7 @@ class Warehouse:
         self.alert_episodes = self._keyed(schemas.ALERT_EPISODES)
 
         self.accepted_events = self._log(schemas.ACCEPTED_EVENTS)
+        self.consumed_events = self._log(schemas.CONSUMED_EVENTS)
         self.unique_events = self._log(schemas.UNIQUE_EVENTS)
         self.counted_events = self._log(schemas.COUNTED_EVENTS)
         self.hourly_rollup = self._keyed(schemas.HOURLY_ROLLUP)
