@@ -5,7 +5,7 @@ arithmetic instead, so a job gives the same result on a cluster in any zone.
 """
 
 from collections.abc import Collection
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,15 +16,30 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 MICROS_PER_SECOND = 1_000_000
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_EPOCH_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+# Spark hands filters to Parquet in Java's old calendar, which lacks the ten days before this one.
+_GREGORIAN_START = date(1582, 10, 15)
+
 # ISO 8601 to the minute, with optional seconds, fraction and zone. The first group is the clock reading.
 _TIME_TEXT = r"^(?!0000)(\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
-_EPOCH_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MINUTE_TEXT_LENGTH = len("YYYY-MM-DDTHH:MM")
 
 # IANA names that Spark accepts although java.time.ZoneId does not list them.
 _SHORT_ZONE_NAMES = ("EST", "HST", "MST")
 
 
+def instant(time: datetime) -> Column:
+    """`time` as a literal. `lit` goes through Java's old calendar, which moves or refuses early dates."""
+    return F.timestamp_micros(F.lit((time - _EPOCH) // timedelta(microseconds=1)))
+
+
+def is_calendar_time(time: Column) -> Column:
+    """Whether `time` lies in the years 1 through 9999, so that a table has a day to keep it in."""
+    return time.between(*(instant(limit.replace(tzinfo=UTC)) for limit in (datetime.min, datetime.max)))
+
+
 def slot(time: Column | str, seconds: Column | int) -> Column:
     """The number of the `seconds`-long period that holds `time`, counted from the epoch."""
     return F.floor(F.unix_seconds(time) / seconds)
@@ -69,8 +84,11 @@ def on_days(time: str, days: Collection[date]) -> Column:
     """Whether `time` falls on one of the UTC `days`. Includes a plain range that Parquet can skip by."""
     if not days:
         return F.lit(False)
-    end = datetime.combine(max(days), datetime.max.time(), UTC)
-    return F.col(time).between(midnight(min(days)), end) & utc_date(time).isin(*days)
+    is_listed = slot(time, DAY).isin([(day - _EPOCH.date()).days for day in days])
+    if min(days) < _GREGORIAN_START:
+        return is_listed
+    start, end = midnight(min(days)), datetime.combine(max(days), datetime.max.time(), UTC)
+    return F.col(time).between(instant(start), instant(end)) & is_listed
 
 
 def utc_hour(time: Column | str) -> Column:

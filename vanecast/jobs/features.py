@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from vanecast.functions.times import utc_date
+from vanecast.functions.times import on_days
 from vanecast.operators.features import HISTORY_ROWS, all_features, newest_features
 from vanecast.operators.observations import newest_rows, primary
 from vanecast.warehouse import Warehouse
@@ -20,7 +20,7 @@ def observation_tails(warehouse: Warehouse) -> DataFrame:
         rows = observations.read()
     else:
         days = observations.days_written_after(int(reflected))
-        rows = observations.read_days(days).unionByName(tails.read().where(~utc_date("time").isin(*days)))
+        rows = observations.read_days(days).unionByName(tails.read().where(~on_days("time", days)))
     if reflected != str(version):
         tails.replace(newest_rows(rows, HISTORY_ROWS), label=str(version))
     return tails.read()

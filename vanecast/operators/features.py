@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from vanecast.functions.times import instant
 from vanecast.operators.keyed import top_per_key
 from vanecast.operators.observations import SERIES, newest_rows
 from vanecast.operators.series import with_trailing
@@ -46,7 +47,7 @@ def affected_features(stored: DataFrame, changes: DataFrame, since: datetime) ->
         inputs = in_order.rowsBetween(1 - HISTORY_ROWS, Window.currentRow)
         return {**_window_features(in_order), "_is_affected": F.max("directly_changed").over(inputs)}
 
-    is_older = F.col("time") < since
+    is_older = F.col("time") < instant(since)
     lead_in = top_per_key(stored.where(is_older), SERIES, [F.desc("time")], HISTORY_ROWS - 1, "_age")
     unrevised = stored.where(~is_older).join(changes, list(OBSERVATIONS.key), "left_anti")
     merged = (

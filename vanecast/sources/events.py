@@ -7,7 +7,7 @@ from vanecast.domain import MEASURES, PRIMARY
 from vanecast.functions.identifiers import stable_id
 from vanecast.functions.json_text import is_object, json_text, parse_object, string_value, with_raw_field
 from vanecast.functions.limits import any_impossible
-from vanecast.functions.times import parse_time_text
+from vanecast.functions.times import is_calendar_time, parse_time_text
 from vanecast.operators.keyed import first_per_key
 from vanecast.operators.locations import configured_only, location_ids
 from vanecast.operators.reshape import with_column_once
@@ -163,9 +163,11 @@ def _typed_event(event: Column) -> Column:
 
 
 def _fault(body: Column, event: Column) -> Column:
-    well_formed = _has_all(event, _EVENT_FIELDS) & F.forall(
-        event["observations"], lambda observation: _has_all(observation, OBSERVATIONS.key)
-    )
+    def is_complete(observation: Column) -> Column:
+        return _has_all(observation, OBSERVATIONS.key) & is_calendar_time(observation["time"])
+
+    has_header = _has_all(event, _EVENT_FIELDS) & is_calendar_time(event["ingested_at"])
+    well_formed = has_header & F.forall(event["observations"], is_complete)
     return (
         F.when(well_formed, F.when(any_impossible(event["observations"]), OUT_OF_RANGE))
         .when(is_object(body), BAD_SHAPE)

@@ -94,8 +94,7 @@ class Table(ABC):
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of the given UTC days."""
-        is_wanted = on_days(self.spec.time, days) if self.spec.time else F.lit(_TIMELESS in days)
-        return self._scan(lambda day: day in days).where(is_wanted)
+        return self._scan(lambda day: day in days).where(self._falls_on(days))
 
     def empty(self) -> DataFrame:
         """The table's columns without any row."""
@@ -113,6 +112,9 @@ class Table(ABC):
     def _day(self) -> Column:
         return utc_date(self.spec.time) if self.spec.time else F.lit(_TIMELESS)
 
+    def _falls_on(self, days: Collection[date]) -> Column:
+        return on_days(self.spec.time, days) if self.spec.time else F.lit(_TIMELESS in days)
+
     def _commit_folder(self, number: int) -> Folder:
         return self.folder / f"{number:010d}"
 
@@ -270,7 +272,7 @@ class KeyedTable(Table):
         """`upsert` for a caller that knows all the `days` that its rows fall on. Saves a pass over them."""
         # A row of another day would be written as the whole content of that day.
         refusal = F.raise_error(f"a row for {self.spec.name} lies outside the days given")
-        batch = self.spec.conform(rows).withColumn("_is_new", F.when(self._day.isin(*days), True).otherwise(refusal))
+        batch = self.spec.conform(rows).withColumn("_is_new", F.when(self._falls_on(days), True).otherwise(refusal))
 
         def merged() -> DataFrame:
             rivals = self.read_days(days).withColumn("_is_new", F.lit(False)).unionByName(batch)
@@ -298,4 +300,4 @@ class KeyedTable(Table):
 
     def _scan(self, is_wanted: Callable[[date], bool]) -> DataFrame:
         newest = {day: paths[-1] for day, paths in self._partitions().items() if is_wanted(day)}
-        return self._with_seed(list(newest.values()), ~self._day.isin(*newest))
+        return self._with_seed(list(newest.values()), ~self._falls_on(newest))
