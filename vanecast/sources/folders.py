@@ -32,6 +32,16 @@ class Folder:
         """Make the folder and its parents."""
         self._file_system.mkdirs(self._hadoop_path)
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Write a new small file into the folder and return its path."""
+        target = self / name
+        stream = self._file_system.create(target._hadoop_path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return target.path
+
     def rename_to(self, target: Folder) -> bool:
         """Rename the folder in one step, so that readers see all of it or nothing. False if `target` is taken."""
         renamed = not target.exists() and self._file_system.rename(self._hadoop_path, target._hadoop_path)
