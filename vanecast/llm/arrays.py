@@ -85,6 +85,11 @@ def reduce_rows(
     return result
 
 
+def string_hashes(strings: pa.BinaryArray) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.to_numpy(zero_copy_only=False)), np.uint64, len(strings))
+
+
 def mix(hashes: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit hashes."""
     mixed = hashes * np.uint64(0x9E3779B97F4A7C15)
@@ -137,6 +142,4 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         encoded = self.strings().dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes.take(encoded.indices.to_numpy())
+        return string_hashes(encoded.dictionary).take(encoded.indices.to_numpy())

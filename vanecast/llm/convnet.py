@@ -1,8 +1,8 @@
 """A small convolutional text classifier, after Kim, "Convolutional Neural Networks for Sentence
 Classification" (2014): hashed word embeddings, filters of several widths, max pooling and a logistic output.
 
-One component of each embedding is not learned by descent but counted: how much more often the word's
-hash buckets occur in positive texts. Without it, a filter's maximum over thousands of words lands on
+As in that paper's two-channel model, part of each embedding is fitted beforehand and then held fixed: the
+`Evidence` for the word and for its stem. Without it, a filter's maximum over thousands of words lands on
 chance words, and a few hundred examples are memorised instead of understood.
 """
 
@@ -14,18 +14,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from vanecast.llm.arrays import LETTERS, Words, owners, reduce_rows, text_slices
+from vanecast.llm.arrays import LETTERS, Words, mix, owners, reduce_rows, string_hashes, text_slices
+from vanecast.llm.evidence import Evidence
 
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
-DIMENSIONS = 8
-EMBEDDING_BITS = 16
-EVIDENCE_BITS = 21
-
-# Imagined texts, labelled at the base rate, that every word is taken to occur in.
-PRIOR_TEXTS = 8.0
-STEPS = 12_000
-LEARNING_RATE = 0.03
+# The first dimensions hold the evidence for a word and for its stem; the others are learned by descent.
+DIMENSIONS, FIXED_DIMENSIONS = 8, 2
+EMBEDDING_BITS, EVIDENCE_BITS = 16, 19
+# The inflected forms of a word mostly share this many first bytes.
+STEM_BYTES = 6
+# Brings strengths from 0 to 1 to about the range of a logit.
+EVIDENCE_SCALE = 4.0
+
+LEAST_STEPS = 8_000
+LEARNING_RATE = 0.02
 EMBEDDING_RATE = 0.1
 # Each text is set off by this many empty words, so that no filter sees two texts.
 MARGIN = max(WIDTHS) - 1
@@ -54,34 +57,33 @@ class ConvNet:
             net.output[:], net.output_bias = 0, float(np.log((positives + 1) / (len(labels) - positives + 1)))
             return net
 
-        examples = [hashes for rows in text_slices(texts) for hashes in _each_text(*_word_hashes(texts[rows]))]
-        counts = np.zeros((2, 1 << EVIDENCE_BITS), np.float32)
-        for hashes, label in zip(examples, labels):
-            counts[label, _evidence_buckets(hashes)] += 1
-        rate = positives / len(labels)
-        net.evidence = _log_ratio(counts[1], counts[0], rate)
+        vocabularies, sequences = zip(*(text for rows in text_slices(texts) for text in _each_text(texts[rows])))
+        evidence = Evidence.fit(vocabularies, labels)
+        for buckets in _evidence_buckets(evidence.features):
+            np.maximum.at(net.evidence, buckets, evidence.strengths.astype(np.float32))
 
         # A text is trained on with the evidence of all other texts, as an unseen one will be scored.
-        unseen = []
-        for hashes, label in zip(examples, labels):
-            negative, positive = counts[:, _evidence_buckets(hashes)]
-            unseen.append(_log_ratio(positive - label, negative - (1 - label), rate).min(axis=0))
-        steps = max(STEPS, len(labels))
-        for step, index in enumerate(random.permutation(steps) % len(labels)):
-            net._descend(examples[index], unseen[index], labels[index], LEARNING_RATE * (1 - step / steps))
+        unseen = list(map(evidence.strengths_without, vocabularies, labels))
+        steps = max(LEAST_STEPS, len(labels))
+        for step, text in enumerate(random.permutation(steps) % len(labels)):
+            words = sequences[text]
+            step_size = LEARNING_RATE * (1 - step / steps)
+            net._descend(vocabularies[text][words], unseen[text][words], labels[text], step_size)
         return net
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability of label 1 for each whole text. Null is empty."""
-        hashes, offsets = _word_hashes(texts)
-        inputs = np.zeros((len(hashes) + MARGIN * len(offsets), DIMENSIONS), np.float32)
-        places = np.arange(len(hashes)) + MARGIN * (owners(offsets) + 1)
-        inputs[places] = self._embedded(hashes, self.evidence.take(_evidence_buckets(hashes)).min(axis=0))
-        windows = _windows(inputs)
+        vocabulary, words, offsets = _encoded(texts)
+        vectors = self._embedded(vocabulary, self.evidence.take(_evidence_buckets(vocabulary)).min(axis=0))
+        vectors = np.vstack([vectors, np.zeros((1, DIMENSIONS), np.float32)])
+        padded = np.full(len(words) + MARGIN * len(offsets), len(vocabulary), np.int32)
+        padded[np.arange(len(words)) + MARGIN * (owners(offsets) + 1)] = words
+
+        def responses(start: int, end: int) -> np.ndarray:
+            return self.filters.T @ _windows(vectors.take(padded[start : end + MARGIN], axis=0)).T
 
         pooled = np.full((len(texts), len(self.output)), -np.inf, np.float32)
-        window_offsets = offsets + MARGIN * np.arange(len(offsets))
-        reduce_rows(np.maximum, pooled, window_offsets, lambda start, end: self.filters.T @ windows[start:end].copy().T)
+        reduce_rows(np.maximum, pooled, offsets + MARGIN * np.arange(len(offsets)), responses)
         features = np.maximum(pooled + self.filter_bias, 0).astype(np.float64)
         return pa.array(_sigmoid(features @ self.output + self.output_bias))
 
@@ -90,33 +92,32 @@ class ConvNet:
         """Each filter starts out as a test of its words' mean evidence, against a level of its own."""
         widths = np.repeat(WIDTHS, FILTERS_PER_WIDTH)
         filters = random.normal(0, 0.05, (max(WIDTHS), DIMENSIONS, len(widths)))
-        filters[:, 0] += 1 / widths
+        filters[:, :FIXED_DIMENSIONS] += 1 / widths
         return cls(
             evidence=np.zeros(1 << EVIDENCE_BITS, np.float32),
-            embeddings=random.normal(0, 0.01, (1 << EMBEDDING_BITS, DIMENSIONS)).astype(np.float32),
+            embeddings=random.normal(0, 0.01, (1 << EMBEDDING_BITS, DIMENSIONS - FIXED_DIMENSIONS)).astype(np.float32),
             filters=(filters.reshape(-1, len(widths)) * _WITHIN_WIDTH).astype(np.float32),
             filter_bias=np.tile(np.linspace(0, -2, FILTERS_PER_WIDTH, dtype=np.float32), len(WIDTHS)),
             output=np.full(len(widths), 0.1, np.float32),
             output_bias=-2.0,
         )
 
-    def _embedded(self, hashes: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-        vectors = self.embeddings.take(_embedding_buckets(hashes), axis=0)
-        vectors[:, 0] = evidence
-        return vectors
+    def _embedded(self, hashes: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+        learned = self.embeddings.take(_embedding_buckets(hashes), axis=0)
+        return np.hstack([EVIDENCE_SCALE * np.sqrt(strengths), learned])
 
-    def _descend(self, hashes: np.ndarray, evidence: np.ndarray, label: int, step_size: float) -> None:
+    def _descend(self, hashes: np.ndarray, strengths: np.ndarray, label: int, step_size: float) -> None:
         """One step on the log loss of one text. Only the window that wins a filter's maximum has a gradient."""
         inputs = np.zeros((len(hashes) + 2 * MARGIN, DIMENSIONS), np.float32)
-        inputs[MARGIN:-MARGIN] = self._embedded(hashes, evidence)
-        windows = _windows(inputs).copy()
+        inputs[MARGIN:-MARGIN] = self._embedded(hashes, strengths)
+        windows = _windows(inputs)
         responses = self.filters.T @ windows.T
         winners = responses.argmax(axis=1)
         features = np.maximum(responses[np.arange(len(winners)), winners] + self.filter_bias, 0)
 
         error = step_size * float(_sigmoid(features @ self.output + self.output_bias) - label)
         filter_errors = error * self.output * (features > 0)
-        word_errors = (self.filters * filter_errors).T.reshape(-1, DIMENSIONS)
+        word_errors = (self.filters * filter_errors).T.reshape(-1, DIMENSIONS)[:, FIXED_DIMENSIONS:]
         words = (winners[:, None] + np.arange(max(WIDTHS)) - MARGIN).ravel()
         real = (words >= 0) & (words < len(hashes))
 
@@ -127,32 +128,34 @@ class ConvNet:
         self.output_bias -= error
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _encoded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of each distinct word and of its stem, the words as numbers into these, and their offsets."""
     words = Words.of(pc.utf8_lower(texts), LETTERS)
-    return words.hashes(), words.offsets
+    encoded = words.strings().dictionary_encode()
+    stems = pc.binary_slice(encoded.dictionary, 0, STEM_BYTES)
+    vocabulary = np.column_stack([string_hashes(encoded.dictionary), mix(string_hashes(stems))])
+    return vocabulary, encoded.indices.to_numpy(), words.offsets
 
 
-def _each_text(hashes: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    return [hashes[start:end] for start, end in pairwise(offsets)]
+def _each_text(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """`_encoded` with a vocabulary for each text."""
+    vocabulary, words, offsets = _encoded(texts)
+    own = (np.unique(words[start:end], return_inverse=True) for start, end in pairwise(offsets))
+    return [(vocabulary[distinct], numbers.astype(np.int32)) for distinct, numbers in own]
 
 
 def _embedding_buckets(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - EMBEDDING_BITS)).view(np.int64)
+    return (hashes[:, 0] >> np.uint64(64 - EMBEDDING_BITS)).view(np.int64)
 
 
 def _evidence_buckets(hashes: np.ndarray) -> np.ndarray:
-    """Two buckets a word. It takes the lower evidence, so sharing one with an insult does it no harm."""
+    """Two buckets a hash. It takes the lower evidence, so sharing one with an insult does a word no harm."""
     signed = hashes.view(np.int64)
     return np.stack([signed, signed >> EVIDENCE_BITS]) & (1 << EVIDENCE_BITS) - 1
 
 
-def _log_ratio(positive: np.ndarray, negative: np.ndarray, rate: float) -> np.ndarray:
-    """Only evidence for label 1 counts: harmless words do not make up for the others."""
-    return np.maximum(np.log1p(positive / (PRIOR_TEXTS * rate)) - np.log1p(negative / (PRIOR_TEXTS * (1 - rate))), 0)
-
-
 def _windows(inputs: np.ndarray) -> np.ndarray:
-    return sliding_window_view(inputs.ravel(), max(WIDTHS) * DIMENSIONS)[::DIMENSIONS]
+    return sliding_window_view(inputs.ravel(), max(WIDTHS) * DIMENSIONS)[::DIMENSIONS].copy()
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
