@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanecast.llm.execution import checkpointed
+from vanecast.llm.execution import checkpointed, join_back
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -37,12 +37,12 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to its smallest one."""
-    joined = edges.join(_smallest_neighbours(edges).withColumnRenamed("high", "low"), "low", "left")
+    joined = join_back(edges, _smallest_neighbours(edges).withColumnRenamed("high", "low"), "low", "left")
     return joined.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node ties itself and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(_smallest_neighbours(edges), "high")
+    joined = join_back(edges, _smallest_neighbours(edges), "high")
     return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()

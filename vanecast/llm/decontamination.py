@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanecast.llm.execution import checkpointed, packed, text_key, unpacked
+from vanecast.llm.execution import checkpointed, join_back, packed, text_key, unpacked
 from vanecast.runtime import is_small
 
 TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+"
@@ -62,7 +62,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     """
     leaks = _leaks(docs, benchmark, overlap).groupBy("text_key")
     leaks = leaks.agg(F.count("*").alias("n_items"), F.max("matched_tokens").alias("matched_tokens"))
-    rows = docs.select("doc_id", text_key()).join(leaks, "text_key", "left").fillna(0, ["n_items", "matched_tokens"])
+    rows = join_back(docs.select("doc_id", text_key()), leaks, "text_key", "left")
+    rows = rows.fillna(0, ["n_items", "matched_tokens"])
     return rows.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "matched_tokens")
 
 

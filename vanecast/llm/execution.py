@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanecast.llm.arrays import text_slices
+from vanecast.operators.reshape import with_column_once
 from vanecast.runtime import materialize, scratch_folder
 from vanecast.sources.folders import Folder
 
@@ -82,6 +83,15 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return materialize(releasing)
 
 
+def join_back(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `rows` with an aggregate `per_key` in such a way that Spark can split a hot key.
+
+    Spark splits a join only if both sides come straight from a shuffle, and an aggregate by the join key
+    would need none. Deriving its key anew has it shuffled once more.
+    """
+    return rows.join(with_column_once(per_key, key, F.col(key)), key, how)
+
+
 def constant(value: Any, data_type: str) -> Column:
     """A nested literal, sent to the JVM in one call however many entries it has."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

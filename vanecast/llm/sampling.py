@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vanecast.llm.execution import checkpointed, text_key
+from vanecast.llm.execution import checkpointed, join_back, text_key
 
 
 def calibration_fold(folds: int) -> Column:
@@ -27,7 +27,8 @@ def balanced_sample(docs: DataFrame, labelled: DataFrame, max_rows: int, max_byt
     usable = labelled.where(F.col("label").isNotNull() & (F.col("size") <= max_bytes))
     choices = checkpointed(usable.select("text_key", "size", "label").distinct())
     turn = F.pmod(F.xxhash64("text_key"), F.lit(1 << 40)).cast("double") * F.col("count")
-    drawn = choices.join(choices.groupBy("label").count(), "label").orderBy(turn, "text_key", "label").limit(max_rows)
+    counted = join_back(choices, choices.groupBy("label").count(), "label")
+    drawn = counted.orderBy(turn, "text_key", "label").limit(max_rows)
 
     chosen, bytes_left = [], max_bytes
     for row in drawn.collect():

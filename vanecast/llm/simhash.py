@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vanecast.llm.arrays import NOT_WHITE_SPACE, Words, list_array, offsets_of, ranges, reduce_rows
 from vanecast.llm.buckets import Pairs, link_buckets
 from vanecast.llm.components import connected_components
-from vanecast.llm.execution import checkpointed, constant, packed, row_key, text_function, unpacked
+from vanecast.llm.execution import checkpointed, constant, join_back, packed, row_key, text_function, unpacked
 from vanecast.runtime import broadcast_if_small
 
 BITS = 64
@@ -111,7 +111,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_size:
     placed = prints.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     placed = placed.withColumn("component", F.coalesce("component", "fingerprint"))
     names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return rows.join(placed.join(names, "component").drop("first_id"), "fingerprint")
+    return rows.join(join_back(placed, names, "component").drop("first_id"), "fingerprint")
 
 
 def _segments(max_distance: int) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanecast.llm.components import connected_components
-from vanecast.llm.execution import checkpointed
+from vanecast.llm.execution import checkpointed, join_back
 from vanecast.runtime import broadcast_if_small
 
 ALLOW, BLOCK = "allow", "block"
@@ -51,10 +51,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     located = rows.select("page_id", address(F.col("url")).alias("address"))
     ruled = checkpointed(_best_rules(located.select("address").union(aliases.select("address")), rules))
     blocked = aliases.join(ruled.where(F.col("verdict") == BLOCK), "address")
-    causes = aliases.join(blocked.groupBy("component").agg(F.min("address").alias("cause")), "component")
+    causes = join_back(aliases, blocked.groupBy("component").agg(F.min("address").alias("cause")), "component")
 
     inherited = F.when(F.isnull("rule"), F.substr(F.col("cause"), F.lit(len("://") + 1)))
-    return located.join(ruled.join(causes, "address", "full"), "address", "left").select(
+    return join_back(located, ruled.join(causes, "address", "full"), "address", "left").select(
         "page_id",
         host(F.col("address")).alias("host"),
         path(F.col("address")).alias("path"),
