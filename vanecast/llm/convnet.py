@@ -29,7 +29,7 @@ EVIDENCE_SCALE = 4.0
 
 LEAST_STEPS = 8_000
 LEARNING_RATE = 0.02
-EMBEDDING_RATE = 0.1
+INITIAL_SPREAD = 0.2
 # Each text is set off by this many empty words, so that no filter sees two texts.
 MARGIN = max(WIDTHS) - 1
 
@@ -91,11 +91,12 @@ class ConvNet:
     def _initial(cls, random: np.random.Generator) -> "ConvNet":
         """Each filter starts out as a test of its words' mean evidence, against a level of its own."""
         widths = np.repeat(WIDTHS, FILTERS_PER_WIDTH)
-        filters = random.normal(0, 0.05, (max(WIDTHS), DIMENSIONS, len(widths)))
+        filters = random.normal(0, INITIAL_SPREAD, (max(WIDTHS), DIMENSIONS, len(widths)))
         filters[:, :FIXED_DIMENSIONS] += 1 / widths
+        embeddings = random.normal(0, INITIAL_SPREAD, (1 << EMBEDDING_BITS, DIMENSIONS - FIXED_DIMENSIONS))
         return cls(
             evidence=np.zeros(1 << EVIDENCE_BITS, np.float32),
-            embeddings=random.normal(0, 0.01, (1 << EMBEDDING_BITS, DIMENSIONS - FIXED_DIMENSIONS)).astype(np.float32),
+            embeddings=embeddings.astype(np.float32),
             filters=(filters.reshape(-1, len(widths)) * _WITHIN_WIDTH).astype(np.float32),
             filter_bias=np.tile(np.linspace(0, -2, FILTERS_PER_WIDTH, dtype=np.float32), len(WIDTHS)),
             output=np.full(len(widths), 0.1, np.float32),
@@ -121,7 +122,7 @@ class ConvNet:
         words = (winners[:, None] + np.arange(max(WIDTHS)) - MARGIN).ravel()
         real = (words >= 0) & (words < len(hashes))
 
-        np.subtract.at(self.embeddings, _embedding_buckets(hashes[words[real]]), EMBEDDING_RATE * word_errors[real])
+        np.subtract.at(self.embeddings, _embedding_buckets(hashes[words[real]]), word_errors[real])
         self.filters -= windows[winners].T * filter_errors * _WITHIN_WIDTH
         self.filter_bias -= filter_errors
         self.output -= error * features

@@ -92,7 +92,7 @@ def calibrate_thresholds(scored: DataFrame, default_threshold: float = DEFAULT_T
     return (
         histograms.where(F.least(toxic, clean) >= MIN_CALIBRATION_ROWS)
         .withColumn("tried", F.explode(F.sequence(F.lit(1), F.lit(THRESHOLD_STEPS - 1))))
-        .where(found >= MIN_PRECISION * rejected)
+        .where((found > 0) & (found >= MIN_PRECISION * rejected))
         .groupBy("lang")
         .agg(F.max_by(threshold, merit).alias("threshold"))
     )
