@@ -159,6 +159,19 @@ def test_anything_but_one_whole_object_is_refused(evaluate, written):
     assert evaluate(parse_object(text(written), "x: double")) is None
 
 
+# Made up to break out of any list or object that the text is parsed in.
+@pytest.mark.parametrize(
+    "ending",
+    ['],"x":[1', '],"closed":true} junk', '],"values":[{},{"x":2}', ',{"_seal":""}]} junk', ',{"y":"', ",null"],
+)
+def test_a_text_cannot_close_its_envelope(evaluate, ending):
+    written = text('{"x":1}' + ending)
+    assert evaluate(F.struct(is_object(written).alias("whole"), parse_object(written, "x: double").alias("read"))) == {
+        "whole": False,
+        "read": None,
+    }
+
+
 @pytest.mark.parametrize("written", ['{"x":"1"}', '{"x":"NaN"}', '{"x":true}', '{"x":[1]}'])
 def test_a_mistyped_field_spoils_the_object(evaluate, written):
     assert evaluate(is_object(text(written))) is True

@@ -13,29 +13,17 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "ignoreNullFields": "false",
 }
+_SEAL = "_seal"
 
 
 def parse_object(text: Column, fields: str) -> Column:
-    """`text` as a struct of the DDL `fields`; null unless it is one JSON object with those types.
-
-    `from_json` alone stops reading after the first object and turns a mistyped field into null.
-    Parsing the text inside an envelope exposes anything that trails it, and the corrupt-record
-    column exposes mistyped fields.
-    """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<struct<{fields}>>, closed boolean, corrupt string",
-        _READ_OPTIONS,
-    )
-    intact = F.filter(
-        F.array(envelope), lambda it: it["closed"] & it["corrupt"].isNull() & (F.size(it["values"]) == 1)
-    )
-    return F.get(F.get(intact, 0)["values"], 0)
+    """`text` as a struct of the DDL `fields`; null unless it is one JSON object with those types."""
+    return _sealed_object(text, f"{fields}, {_SEAL}: string").dropFields(_SEAL)
 
 
 def is_object(text: Column) -> Column:
     """Whether `text` is one complete JSON object, whatever its fields."""
-    return parse_object(text, "").isNotNull()
+    return _sealed_object(text, f"{_SEAL}: string").isNotNull()
 
 
 def optional_object(variant: Column, fields: str) -> Column:
@@ -58,3 +46,28 @@ def with_raw_field(json_object: Column, name: str, raw_json: Column) -> Column:
     """A non-empty JSON object with one more field, whose value is `raw_json` exactly as written."""
     unclosed = F.regexp_replace(json_object, r"\}\z", "")
     return F.concat(unclosed, F.lit(f',"{name}":'), raw_json, F.lit("}"))
+
+
+def _sealed_object(text: Column, fields: str) -> Column:
+    """`from_json` alone stops reading after the first object and turns a mistyped field into null.
+
+    So the text is parsed in a list, between two seals that hold its hash. No text contains its own hash,
+    so one that closes the list, or adds to it, cannot leave exactly one value between both seals. The
+    corrupt-record column exposes mistyped fields.
+    """
+
+    def parse(digest: Column) -> Column:
+        seal = F.concat(F.lit(f'{{"{_SEAL}":"'), digest, F.lit('"}'))
+        envelope = F.from_json(
+            F.concat(F.lit('{"values":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}")),
+            f"values array<struct<{fields}>>, corrupt string",
+            _READ_OPTIONS,
+        )
+
+        def is_intact(parsed: Column) -> Column:
+            first, last = (F.get(parsed["values"], index)[_SEAL] == digest for index in (0, 2))
+            return first & last & parsed["corrupt"].isNull()
+
+        return F.get(F.get(F.filter(F.array(envelope), is_intact), 0)["values"], 1)
+
+    return F.transform(F.array(F.sha2(text, 256)), parse)[0]

@@ -97,12 +97,15 @@ def accepted_events(decoded: DataFrame, locations: DataFrame) -> DataFrame:
 
 def check_messages(decoded: DataFrame, locations: DataFrame) -> DataFrame:
     """`decode_events` as one row per message, with `n_deliveries` and `status`. Only refused ones keep a body."""
-    known = location_ids(locations).withColumn("_verdict", F.lit(ACCEPTED))
+    known = location_ids(locations).toDF("_site").withColumn("_verdict", F.lit(ACCEPTED))
+    # Faulty messages have no location. Any key will do for them, as long as it is not the same for all.
+    site = F.coalesce("location_id", F.col("message_id").cast("string"))
     checked = (
-        decoded.join(known, "location_id", "left")
+        decoded.withColumn("_site", site)
+        .join(known, "_site", "left")
         .withColumn("status", F.coalesce("fault", "_verdict", F.lit(UNKNOWN_LOCATION)))
         .withColumn("body", F.when(F.col("status") != ACCEPTED, F.col("body")))
-        .drop("fault", "_verdict")
+        .drop("fault", "_verdict", "_site")
     )
     copied = (F.first(name).alias(name) for name in checked.columns if name != "message_id")
     return checked.groupBy("message_id").agg(F.count("*").alias("n_deliveries"), *copied)
