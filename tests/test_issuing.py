@@ -15,7 +15,7 @@ from vanecast.operators.forecasts import with_truth
 from vanecast.operators.locations import configured_only
 from vanecast.operators.observations import current_conditions
 from vanecast.plans.training import nowcast_cycle, tree_correction_cycle
-from vanecast.schemas import NOWCAST_MODELS
+from vanecast.schemas import NOWCAST_MODELS, OBSERVATIONS
 from vanecast.sources.folders import Folder
 from vanecast.warehouse import Warehouse
 
@@ -62,9 +62,18 @@ def test_nowcasts_cover_the_coming_hours_of_configured_locations_with_features(s
         ]
 
 
+def test_a_nowcast_that_lost_to_persistence_gives_the_current_value(spark):
+    scores = [{"mae_model": mae, "mae_persistence": 1.0} for mae in (0.9, 1.0, 1.1)]
+    models = [trend_model("temperature_c", hours) | score for hours, score in enumerate(scores, 1)]
+    readings = frame(spark, OBSERVATIONS, [reading(at(-1), temperature_c=1.0), reading(at(0), temperature_c=3.0)])
+    issued = nowcast.predict(readings, frame(spark, NOWCAST_MODELS, models), NOW)
+    assert values_of(issued, "horizon_hours", "temperature_c") == [(1, 5.5), (2, 3.0), (3, 3.0)]
+
+
 def test_nowcasts_issued_in_the_held_out_period_beat_persistence(spark, sample_tables):
-    tables = Warehouse.copy_of(spark, sample_tables)
-    models, pairs = train_nowcasts(tables, NOW), []
+    tables, earlier = Warehouse.copy_of(spark, sample_tables), Warehouse.copy_of(spark, sample_tables)
+    earlier.observations.replace(tables.observations.read(until=at(-48)))
+    models, pairs = train_nowcasts(earlier, at(-48)), []
     for then in map(at, range(-48, -12, 9)):
         known = tables.observations.read(until=then)
         unchanged = current_conditions(known).select("location_id", F.col("temperature_c").alias("unchanged"))

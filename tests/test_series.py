@@ -46,9 +46,11 @@ def test_trailing_windows(spark, slice_seconds):
     assert_same_rows(with_trailing(rows, ["key"], "time", 4, columns, slice_seconds), plain)
 
 
-def test_positions(spark, slice_seconds):
+@pytest.mark.parametrize("sized_by_other_rows", [False, True])
+def test_positions(spark, slice_seconds, sized_by_other_rows):
     series = make_series(2)
-    numbered = with_position(as_frame(spark, series), ["key"], ["time"], slice_seconds)
+    larger = as_frame(spark, series).union(as_frame(spark, make_series(3))) if sized_by_other_rows else None
+    numbered = with_position(as_frame(spark, series), ["key"], ["time"], slice_seconds, larger)
     assert values_of(numbered, "key", "second", "position", "total") == sorted(
         (key, second, position, len(seconds))
         for key, seconds in series.items()
@@ -78,7 +80,8 @@ def test_a_dense_series_is_cut_into_even_slices_shorter_than_asked(spark):
     assert values_of(sizes, "key", "count") == [("dense", 640)] * 20 + [("quiet", 128)]
 
 
-def test_a_series_is_split_even_if_it_comes_partitioned_by_its_key(spark):
+def test_a_series_is_split_even_if_it_comes_partitioned_by_its_key(spark, monkeypatch):
+    monkeypatch.setattr("vanecast.operators.series.BUSY_ROWS", 100)
     rows = as_frame(spark, make_series(1)).repartition("key")
     numbered = with_position(rows, ["key"], ["time"], 50)
     plan = numbered._jdf.queryExecution().executedPlan().toString()
@@ -113,6 +116,11 @@ def test_of_simultaneous_events_the_least_fires(spark, fold_limit):
     assert values_of(fired, "second", "number") == [(0, 1), (40, 1)]
 
 
+def test_a_series_in_which_everything_fires_is_folded_whole(spark):
+    seconds = list(range(0, 30 * 10_000, 30))
+    assert values_of(firing_events(as_frame(spark, {"k": seconds}), ["key"], "time", 30), "second") == seconds
+
+
 def test_a_cooldown_must_be_positive(spark):
     with pytest.raises(ValueError, match="positive"):
         firing_events(as_frame(spark, {"k": [0]}), ["key"], "time", 0)
@@ -152,3 +160,9 @@ def test_only_busy_keys_are_sliced_and_no_row_is_lost(spark):
     sliced = with_slice(rows, ["key"], "time", 50, busy_rows=40)
     assert values_of(sliced.where("_slice IS NOT NULL").select("key").distinct(), "key") == ["dense", "early"]
     assert_same_rows(sliced.drop("_slice"), rows)
+
+
+def test_among_very_many_long_series_only_those_that_stand_out_are_busy(spark):
+    rows = as_frame(spark, {"hot": list(range(400))} | {str(key): [1, 2, 3] for key in range(500)})
+    sliced = with_slice(rows, ["key"], "time", 50, busy_rows=2)
+    assert values_of(sliced.where("_slice IS NOT NULL").select("key").distinct(), "key") == ["hot"]

@@ -12,8 +12,8 @@ from vanecast.models import store
 from vanecast.models.holdout import MIN_HOLDOUT_SAMPLES, MODEL_KEY, held_out, split_by_time
 from vanecast.models.ridge import fit_ridge, position_block
 from vanecast.operators.forecasts import member_value, members_side_by_side, observed, with_truth
+from vanecast.operators.observations import primary
 from vanecast.operators.reshape import by_variable
-from vanecast.runtime import materialize
 
 INPUTS = store.INPUT_NAMES[store.ENSEMBLE]
 MIN_SAMPLES = 100
@@ -30,10 +30,11 @@ def stacked_forecasts(predictions: DataFrame, observations: DataFrame) -> DataFr
 def training_samples(predictions: DataFrame, observations: DataFrame) -> DataFrame:
     """`stacked_forecasts` with all `INPUTS`, split by time within each location and variable.
 
-    The split reads its input more than once, so the prediction log is reduced once beforehand.
+    Every sample has an observation of its own, so these show the busy locations without reading the log.
     """
-    stacked = materialize(stacked_forecasts(predictions, observations))
-    return split_by_time(stacked, MODEL_KEY, ["valid_time"], WEEK).withColumns(hour_cycle("valid_time"))
+    observed_hours = by_variable(primary(observations), ["location_id", F.col("time").alias("valid_time")])
+    split = split_by_time(stacked_forecasts(predictions, observations), MODEL_KEY, ["valid_time"], WEEK, observed_hours)
+    return split.withColumns(hour_cycle("valid_time"))
 
 
 def best_members(samples: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vanecast.functions.times import DAY
 from vanecast.operators.series import with_position
 
-TRAIN_PERCENT = 80
+HOLDOUT_PERCENT = 20
 
 # Fewer held-out samples than this say nothing about a model's skill.
 MIN_HOLDOUT_SAMPLES = 20
@@ -18,11 +18,20 @@ MODEL_KEY = ("location_id", "variable")
 
 
 def split_by_time(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_seconds: int = DAY
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_seconds: int = DAY,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """`with_position`, and `is_train`: the oldest rows of each key train, the newest are held out."""
-    is_train = F.col("position") * 100 <= F.col("total") * TRAIN_PERCENT
-    return with_position(rows, keys, order, slice_seconds).withColumn("is_train", is_train)
+    numbered = with_position(rows, keys, order, slice_seconds, sized_by)
+    return numbered.withColumn("is_train", among_oldest(100 - HOLDOUT_PERCENT))
+
+
+def among_oldest(percent: Column | int) -> Column:
+    """Whether a row of `with_position` lies in the first `percent` of its series, rounded down."""
+    return F.col("position") * 100 <= F.col("total") * percent
 
 
 def held_out(value: Column) -> Column:

@@ -71,11 +71,14 @@ def training_samples(observations: DataFrame) -> DataFrame:
 
 
 def fit_nowcasts(samples: DataFrame) -> DataFrame:
-    """One pooled ridge model per variable and horizon, scored on the holdout against persistence."""
+    """One pooled ridge model per variable and horizon, scored on the holdout against persistence.
+
+    The scores are those of a fit on the older samples. The weights are then fitted again on all.
+    """
     changes = {hours: F.col("changes")[index] for index, hours in enumerate(HORIZONS)}
     names = {"label": "horizon_hours", "holdout_mae": "mae_model", "label_mae": "mae_persistence"}
     return (
-        fit_ridge(samples, ["variable"], INPUTS, changes, F.col("block"), refit=False)
+        fit_ridge(samples, ["variable"], INPUTS, changes, F.col("block"))
         .withColumnsRenamed(names)
         .where(F.col("mae_model").isNotNull())
         .withColumn("input_names", F.lit(list(INPUTS)))
@@ -85,14 +88,16 @@ def fit_nowcasts(samples: DataFrame) -> DataFrame:
 def predict(observations: DataFrame, models: DataFrame, now: datetime) -> DataFrame:
     """Predictions from each location's newest feature row, for those horizons that lie after `now`.
 
+    Where a model did not beat persistence on the holdout, the current value is issued instead.
     A variable without a current value or without a model is null, and an hour without any is left out.
     """
     inputs = model_inputs(newest_features(primary(observations), keep=VARIABLES), ["location_id", "time"])
-    linear = models.select(*MODEL_KEY, F.struct("weights", "fill_values", "intercept").alias("model"))
+    lost = (F.col("mae_model") >= F.col("mae_persistence")).alias("lost")
+    linear = models.select(*MODEL_KEY, lost, F.struct("weights", "fill_values", "intercept").alias("model"))
     changes = with_output(inputs.join(broadcast_if_small(linear), "variable"), "change", F.col("model"), INPUTS)
 
     def nowcast(variable: str) -> Column:
-        expected = physically_bounded(variable, F.col("value") + F.col("change"))
+        expected = physically_bounded(variable, F.col("value") + F.when(F.col("lost"), 0.0).otherwise(F.col("change")))
         return F.max(F.when(F.col("variable") == variable, expected)).alias(variable)
 
     return (

@@ -35,6 +35,7 @@ def fit_ridge(
     block: Column,
     totals: Mapping[str, Column] | None = None,
     refit: bool = True,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """One linear model per key and label, validated on the samples whose `is_train` is false.
 
@@ -45,7 +46,8 @@ def fit_ridge(
     Returns the keys, the `totals`, the name of the `label`, `n_samples`, `n_train` and `n_holdout`.
     `holdout_mae` is the error of a fit on the training samples and `label_mae` that of predicting
     zero; both are null if either part is empty. `alpha`, `weights`, `fill_values` and `intercept`, in
-    original units, are refitted on all samples unless `refit` is false.
+    original units, are refitted on all samples unless `refit` is false. A label without samples has
+    a row only with `keep_empty`.
     """
     layout, totals = Layout(len(inputs), len(labels), refit), totals or {}
     columns = [*map(F.col, inputs), *labels.values(), F.col("is_train")]
@@ -65,7 +67,8 @@ def fit_ridge(
 
     named = F.inline(F.arrays_zip(F.lit(list(labels)), "models")).alias("label", "_fit")
     models = fits.select(*keys, *totals, named).select(*keys, *totals, "label", "_fit.*")
-    return models.withColumn("n_samples", F.col("n_train") + F.col("n_holdout")).where("n_samples > 0")
+    counted = models.withColumn("n_samples", F.col("n_train") + F.col("n_holdout"))
+    return counted if keep_empty else counted.where("n_samples > 0")
 
 
 def position_block() -> Column:

@@ -29,12 +29,13 @@ _LARGEST_INT = 2**31 - 1
 
 def as_artifacts(fits: DataFrame, kind: str, now: datetime) -> DataFrame:
     """Per-location fits in the form of the model table."""
+    overflow = F.raise_error("a model has more samples than the model table can count")
     return fits.withColumns(
         {
             "model_key": _model_key(F.lit(kind)),
             "members": F.lit(list(MEMBERS) if kind == ENSEMBLE else None),
             "input_names": F.lit(list(INPUT_NAMES[kind])),
-            "n_samples": F.least("n_samples", F.lit(_LARGEST_INT)),
+            "n_samples": F.when(F.col("n_samples") <= _LARGEST_INT, F.col("n_samples")).otherwise(overflow),
             "updated_at": F.lit(now),
         }
     )

@@ -3,7 +3,7 @@
 A window partitioned by location alone would sort all rows of a busy location in a single task. Each
 operator here cuts such a series into time slices, works inside the slices in parallel, and passes only
 a few rows per slice between them. Results are exact and do not depend on where the cuts fall. When no
-series is busy, adaptive execution drops the steps between slices, and a plain window is left.
+series is busy, the optimiser drops the steps between slices, and a plain window is left.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vanecast.functions.times import DAY, MICROS_PER_SECOND, WEEK, add_seconds
-from vanecast.runtime import BROADCAST_ROW_LIMIT
+from vanecast.runtime import materialize
 
-# A series with this many rows is cut into slices.
+# A series is cut into slices if it has this many rows, and a sixteenth of one task's share of all.
 BUSY_ROWS = 10_000
+_BUSY_PER_TASK = 16
 
 # About how many rows a slice passes to the other slices of its series.
 _EDGE_ROWS = 32
@@ -31,23 +32,29 @@ def time_span(rows: DataFrame, time: str) -> tuple[datetime, datetime] | None:
 def with_slice(
     rows: DataFrame, keys: Sequence[str], time: str, slice_seconds: int, busy_rows: int | None = None
 ) -> DataFrame:
-    """Add `_slice`, which numbers the time slices of a busy series in order and is null in any other series.
+    """Add `_slice`, which numbers the time slices of a busy series in order and is null in any other series."""
+    return _sliced(rows, keys, time, busy_series(rows, keys, time, slice_seconds, busy_rows))
+
+
+def busy_series(
+    rows: DataFrame, keys: Sequence[str], time: str, slice_seconds: int, busy_rows: int | None = None
+) -> DataFrame | None:
+    """The `keys` and slice `_length` of every busy series, or None if there is none. Runs a Spark job.
+
+    A series is busy if it has `busy_rows` and also a good part of a task's share of all rows. So there are
+    only a few per task, however large the table is, and they can be broadcast.
 
     Slices last `slice_seconds` at most. A dense series gets shorter ones, as many as makes a slice about
-    as large as the edges of all slices together. Only the busiest series are broadcast; one that misses
-    that list has less than a `BROADCAST_ROW_LIMIT`-th of the rows and stays in one piece.
+    as large as the edges of all slices together.
     """
     instant, size = F.unix_micros(time), F.count("*")
     even_length = F.ceil((F.max(instant) - F.min(instant) + 1) / F.sqrt(size / _EDGE_ROWS))
-    busiest = (
-        rows.groupBy(*keys)
-        .agg(size.alias("_size"), F.least(even_length, F.lit(slice_seconds * MICROS_PER_SECOND)).alias("_length"))
-        .where(F.col("_size") >= (busy_rows or BUSY_ROWS))
-        .orderBy(F.desc("_size"), *keys)
-        .limit(BROADCAST_ROW_LIMIT)
-    )
-    measured = rows.join(F.broadcast(busiest), list(keys), "left")
-    return measured.select(*rows.columns, F.floor(instant / F.col("_length")).alias("_slice"))
+    length = F.least(even_length, F.lit(slice_seconds * MICROS_PER_SECOND))
+    series = rows.groupBy(*keys).agg(size.alias("_size"), length.alias("_length"))
+    total, largest = series.agg(F.zeroifnull(F.sum("_size")), F.zeroifnull(F.max("_size"))).first()
+    most_busy = _BUSY_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least = max(busy_rows or BUSY_ROWS, total / most_busy)
+    return materialize(series.where(F.col("_size") >= least)) if largest >= least else None
 
 
 def by_slice(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -84,14 +91,24 @@ def with_trailing(
 
 
 def with_position(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_seconds: int = DAY
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_seconds: int = DAY,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add `position`, a row's place in its series from 1, and `total`, the length of the series.
 
     `order` starts with the time column. A position is the place inside the slice plus the sizes of
-    the earlier slices.
+    the earlier slices. If `rows` are costly, `sized_by` names a cheaper table that has a row for each of
+    them. Busy series are then looked for there, and `rows` are computed only once.
     """
-    sliced = with_slice(rows, keys, order[0], slice_seconds)
+    busy = busy_series(rows if sized_by is None else sized_by, keys, order[0], slice_seconds)
+    if busy is None:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        position = F.row_number().over(whole).cast("bigint")
+        return rows.withColumns({"position": position, "total": F.count("*").over(_whole(whole))})
+    sliced = _sliced(rows if sized_by is None else materialize(rows), keys, order[0], busy)
     series = Window.partitionBy(*keys).orderBy("_slice")
     sizes = _busy(sliced).groupBy(*keys, "_slice").count()
     offsets = sizes.select(
@@ -163,6 +180,13 @@ def with_island(spans: DataFrame, keys: Sequence[str], start: str, end: str, gap
     )
 
 
+def _sliced(rows: DataFrame, keys: Sequence[str], time: str, busy: DataFrame | None) -> DataFrame:
+    if busy is None:
+        return rows.withColumn("_slice", F.lit(None).cast("bigint"))
+    measured = rows.join(F.broadcast(busy), list(keys), "left")
+    return measured.select(*rows.columns, F.floor(F.unix_micros(time) / F.col("_length")).alias("_slice"))
+
+
 def _busy(sliced: DataFrame) -> DataFrame:
     return sliced.where(F.col("_slice").isNotNull())
 
