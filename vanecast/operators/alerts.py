@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from vanecast.domain import MEASURES
 from vanecast.functions.identifiers import stable_id
 from vanecast.functions.limits import breaches, is_upper_limit
-from vanecast.functions.times import MINUTE, slot
+from vanecast.functions.times import MICROS_PER_SECOND, MINUTE, slot
 from vanecast.operators.cooldown import firing_events, has_cooled_down
 from vanecast.operators.series import with_island, with_neighbours
 from vanecast.operators.serving import champion_values
-from vanecast.runtime import broadcast_if_small, materialize
+from vanecast.runtime import BROADCAST_ROW_LIMIT, is_small, materialize
 from vanecast.schemas import ALERTS
 from vanecast.sources.events import with_newest_observation
 
@@ -25,10 +25,14 @@ DEFAULT_SEVERITY = "warning"
 ALERT_KEY = ("location_id", "rule_id")
 
 
-def with_rules(values: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row of `values` beside every rule on its `metric`. The name must match exactly."""
+def with_rules(values: DataFrame, rules: DataFrame, n_rules: int | None = None) -> DataFrame:
+    """Each row of `values` beside every rule on its `metric`. The name must match exactly.
+
+    A caller that has counted the rules passes `n_rules` and saves a job.
+    """
     usable = rules.withColumnRenamed("id", "rule_id").fillna({"severity": DEFAULT_SEVERITY})
-    return values.join(broadcast_if_small(usable), "metric")
+    few = is_small(usable) if n_rules is None else n_rules <= BROADCAST_ROW_LIMIT
+    return values.join(F.broadcast(usable) if few else usable, "metric")
 
 
 def is_breach(value: str = "value") -> Column:
@@ -42,8 +46,10 @@ def reading_breaches(readings: DataFrame, rules: DataFrame) -> DataFrame:
     Most readings are unremarkable, so only values beyond some threshold are joined to the rules.
     """
     kept = [name for name in readings.columns if name not in MEASURES]
-    suspects = readings.withColumns(_suspect_values(rules)).unpivot(kept, list(MEASURES), "metric", "value")
-    return with_rules(suspects.where(F.col("value").isNotNull()), rules).where(is_breach())
+    rules = rules.where(F.col("metric").isin(*MEASURES))
+    values, n_rules = _suspect_values(rules)
+    suspects = readings.withColumns(values).unpivot(kept, list(MEASURES), "metric", "value")
+    return with_rules(suspects.where(F.col("value").isNotNull()), rules, n_rules).where(is_breach())
 
 
 def event_breaches(events: DataFrame, rules: DataFrame) -> DataFrame:
@@ -70,11 +76,18 @@ def with_cooldown_state(
 
 
 def fire_alerts(breached: DataFrame, alerts: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS) -> DataFrame:
-    """The new alerts that `event_breaches` raise in arrival order, given the `alerts` fired before."""
+    """The new alerts that `event_breaches` raise in arrival order, given the `alerts` fired before.
+
+    A breach that is read late is also silenced by an alert that this function raised less than a cooldown
+    after it. So its alerts are a cooldown apart in whatever order the messages come.
+    """
     details = [name for name in ALERTS.columns if name != "id"]
-    events = breached.withColumnRenamed("arrived_at", "triggered_at").select("message_id", *details)
-    fired = firing_events(events, ALERT_KEY, "triggered_at", cooldown_seconds, already_fired=alerts)
     alert_id = stable_id(F.col("location_id"), F.col("rule_id"), F.unix_micros("triggered_at"))
+    shadow_start = F.timestamp_micros(F.unix_micros("triggered_at") - cooldown_seconds * MICROS_PER_SECOND + 1)
+    silences = F.array_compact(F.array("triggered_at", F.when(F.col("id") == alert_id, shadow_start)))
+    earlier = alerts.select(*ALERT_KEY, F.explode(silences).alias("triggered_at"))
+    events = breached.withColumnRenamed("arrived_at", "triggered_at").select("message_id", *details)
+    fired = firing_events(events, ALERT_KEY, "triggered_at", cooldown_seconds, already_fired=earlier)
     return fired.select(alert_id.alias("id"), *details)
 
 
@@ -145,14 +158,18 @@ def episodes(
     )
 
 
-def _suspect_values(rules: DataFrame) -> dict[str, Column]:
-    """Each measure, null where it is clear of all its thresholds. One row per measure is collected."""
+def _suspect_values(rules: DataFrame) -> tuple[dict[str, Column], int]:
+    """Each measure, null where it is clear of all its thresholds, and the number of rules.
+
+    One row per measure is collected.
+    """
     is_upper, threshold = is_upper_limit(F.col("operator")), F.col("threshold")
     mildest = F.struct(F.max(F.when(~is_upper, threshold)), F.min(F.when(is_upper, threshold)))
-    limits = dict(rules.where(F.col("metric").isin(*MEASURES)).groupBy("metric").agg(mildest).collect())
+    summary = rules.groupBy("metric").agg(mildest.alias("limits"), F.count("*").alias("n_rules")).collect()
+    limits = {row.metric: row.limits for row in summary}
 
     def suspect(measure: str) -> Column:
         value, (lower, upper) = F.col(measure), limits.get(measure, (None, None))
         return F.when((value <= lower) | (value >= upper), value)
 
-    return {measure: suspect(measure) for measure in MEASURES}
+    return {measure: suspect(measure) for measure in MEASURES}, sum(row.n_rules for row in summary)

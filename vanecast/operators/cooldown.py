@@ -16,6 +16,7 @@ from vanecast.runtime import broadcast_if_small, materialize
 
 # Series up to this length are folded as one array; it covers a year of hourly breaches.
 FOLD_LIMIT = 10_000
+_STRETCH = 64
 
 
 def has_cooled_down(time: Column, last_fired: Column, cooldown_seconds: Column | int) -> Column:
@@ -58,14 +59,24 @@ def firing_events(
 
 
 def _fold(timeline: DataFrame, keys: list[str], cooldown_seconds: Column | int) -> DataFrame:
-    """Walk each series in order. Earlier firings have no event, so they sort first at their instant."""
+    """Walk each series in order. Earlier firings have no event, so they sort first at their instant.
+
+    Appending to an array copies it, so firings are gathered in one short array per stretch of the series.
+    Each of these starts with the last firing before the stretch.
+    """
 
     def admit(fired: Column, entry: Column) -> Column:
         is_due = has_cooled_down(entry["_at"], F.element_at(fired, -1)["_at"], cooldown_seconds)
         return F.when(is_due | entry["_event"].isNull(), F.concat(fired, F.array(entry))).otherwise(fired)
 
+    def walk(stretches: Column, start: Column) -> Column:
+        last_fired = F.slice(F.element_at(stretches, -1), -1, 1)
+        return F.concat(stretches, F.array(F.aggregate(F.slice("_all", start, _STRETCH), last_fired, admit)))
+
     series = timeline.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_at", "_event"))).alias("_all"))
-    fired = F.aggregate("_all", F.slice("_all", 1, 1), admit)
+    first = F.slice("_all", 1, 1)
+    stretches = F.aggregate(F.sequence(F.lit(1), F.size("_all"), F.lit(_STRETCH)), F.array(first), walk)
+    fired = F.concat(first, F.flatten(F.transform(stretches, lambda stretch: F.slice(stretch, 2, _STRETCH))))
     return series.select(*keys, F.inline(fired)).where("_event IS NOT NULL")
 
 

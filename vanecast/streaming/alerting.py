@@ -20,6 +20,7 @@ class Alerter(EventConsumer):
 
     The alerts table is the cooldown state, so the state survives restarts and takes in alerts that
     were stored by other means. The clock is the message's arrival, so a replay fires the same alerts.
+    A message that is read out of order fires only if it is a cooldown away from the alerts on both sides.
     """
 
     name = "alerter"
@@ -42,8 +43,8 @@ class Alerter(EventConsumer):
             return {"alerts": self._fire(breached, *span) if span else 0}
 
     def _fire(self, breached: DataFrame, first: datetime, last: datetime) -> int:
-        table = self.warehouse.alerts
-        recent = table.read(first - timedelta(seconds=self.cooldown_seconds), last)
+        table, cooldown = self.warehouse.alerts, timedelta(seconds=self.cooldown_seconds)
+        recent = table.read(first - cooldown, last + cooldown)
         with cached(alerts.fire_alerts(breached, recent, self.cooldown_seconds)) as fired:
             per_day = table.count_by_day(fired)
             # The topic comes first: once the alerts are stored, they silence a replay of this batch.

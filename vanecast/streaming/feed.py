@@ -1,30 +1,47 @@
 """Watching the observation feed itself: each event once, and an hourly roll-up of the events."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanecast.domain import TEMPERATURE, WIND_SPEED
-from vanecast.functions.times import HOUR, floor_time, seconds_between
+from vanecast.functions.times import HOUR, floor_time, seconds_between, utc_date
 from vanecast.operators.locations import configured_on_stream
 from vanecast.runtime import cached
 from vanecast.schemas import ARRIVAL_ORDER, EVENT_HEADER_COLUMNS
 from vanecast.sources.events import decode_events, valid_events, with_newest_observation
+from vanecast.sources.tables import LogTable
 from vanecast.streaming.base import StreamingJob
 
 # An event should be on the topic within this long of its poll.
 DELAY_TARGET_SECONDS = 900
 
 
-def first_copies(events: DataFrame, locations: DataFrame) -> DataFrame:
+def first_copies(events: DataFrame, locations: DataFrame, time: str) -> DataFrame:
     """The first arrival of every `event_id` at a configured location. Spark's state store remembers the ids.
 
     `dropDuplicates` would keep an arbitrary copy within a batch. There is no watermark, because a copy
     has to be recognised however late it comes. In update mode a later copy emits the first one again.
+    `copy_days` holds the days of the `time` of all copies so far, one of which may be stored already.
     """
     rest = [name for name in events.columns if name not in ("event_id", *ARRIVAL_ORDER)]
     accepted = configured_on_stream(events, locations, "message_id")
-    firsts = accepted.groupBy("event_id").agg(F.min(F.struct(*ARRIVAL_ORDER, *rest)).alias("first"))
-    return firsts.select("event_id", "first.*")
+    firsts = accepted.groupBy("event_id").agg(
+        F.min(F.struct(*ARRIVAL_ORDER, *rest)).alias("first"), F.collect_set(utc_date(time)).alias("copy_days")
+    )
+    return firsts.select("event_id", "first.*", "copy_days")
+
+
+def append_first_copies(table: LogTable, firsts: DataFrame) -> dict[date, int]:
+    """Append those of `first_copies` of which no copy is stored. Returns how many there were on each day.
+
+    So if a later copy was read before the first, it stays the one that is stored.
+    """
+    days = firsts.select(F.explode("copy_days").alias("day"), utc_date(table.spec.time).alias("own_day"))
+    per_day = dict(days.groupBy("day").agg(F.count_if(F.col("day") == F.col("own_day"))).collect())
+    table.append(firsts, per_day)
+    return per_day
 
 
 def hourly_totals(events: DataFrame) -> DataFrame:
@@ -47,13 +64,11 @@ class EventDeduplicator(StreamingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         headers = valid_events(decode_events(stream)).select(*EVENT_HEADER_COLUMNS)
-        return first_copies(headers, self.warehouse.locations.read())
+        return first_copies(headers, self.warehouse.locations.read(), "arrived_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> dict[str, int]:
-        table = self.warehouse.unique_events
         with cached(batch):
-            per_day = table.count_by_day(batch)
-            table.append(batch, per_day)
+            per_day = append_first_copies(self.warehouse.unique_events, batch)
         return {"events": sum(per_day.values())}
 
 
@@ -70,14 +85,13 @@ class HourlyRollup(StreamingJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         events = with_newest_observation(valid_events(decode_events(stream)))
         readings = events.select(*EVENT_HEADER_COLUMNS, f"newest.{TEMPERATURE}", f"newest.{WIND_SPEED}")
-        return first_copies(readings, self.warehouse.locations.read())
+        return first_copies(readings, self.warehouse.locations.read(), "ingested_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> dict[str, int]:
         table = self.warehouse.counted_events
         hour = {"window_start": floor_time("ingested_at", HOUR)}
         with cached(batch):
-            per_day = table.count_by_day(batch)
-            table.append(batch, per_day)
+            per_day = append_first_copies(table, batch)
             hours = batch.withColumns(hour).select("location_id", "window_start").distinct()
             touched = table.read_days(per_day).withColumns(hour).join(hours, hours.columns, "left_semi")
             self.warehouse.hourly_rollup.upsert_days(per_day, hourly_totals(touched))
