@@ -59,6 +59,16 @@ def reading(time: datetime, location_id: str = "a", source: str = "primary", **m
     return {"time": time, "location_id": location_id, "source": source, **measures}
 
 
+def prediction(version: str, issued: float, valid: float, horizon: int, location_id: str = "a", **values) -> dict:
+    """A row of the prediction log, with both times in hours from `now`."""
+    times = {"created_at": at(issued), "valid_time": at(valid), "horizon_hours": horizon}
+    return {"location_id": location_id, "model_version": version, **times, **values}
+
+
+def champion(variable: str, version: str, location_id: str = "a") -> dict:
+    return {"location_id": location_id, "variable": variable, "model_version": version}
+
+
 def event_body(*readings: dict, event_id: str = "e", location_id: str = "a", **fields) -> str:
     header = {"event_id": event_id, "location_id": location_id, "source": "primary", "ingested_at": at(-1)}
     return json.dumps({**header, "observations": readings, **fields}, default=datetime.isoformat)

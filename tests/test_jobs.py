@@ -4,6 +4,7 @@ import json
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import NOW, assert_same_rows, at, frame, payload, reading, rows_of, site, sql_result, values_of
 from vanecast.jobs import features, forecasting, ingest, messages, runbook, training
@@ -136,14 +137,19 @@ def test_exported_alerts_decode_without_loss_and_are_sent_once(spark, tables):
         assert fields | times == row
 
 
-def test_the_runbook_serves_fresh_forecasts_from_fresh_champions(spark, small_tables):
-    tables = Warehouse.copy_of(spark, small_tables)
+def test_the_runbook_serves_fresh_forecasts_from_fresh_champions(spark, sample_tables):
+    tables = Warehouse.copy_of(spark, sample_tables)
     best = rows_of(runbook.bootstrap(tables, NOW))
     champions = rows_of(tables.model_champions.read().where("variable = 'temperature_c'"))
     assert any(row["evaluated_at"] == NOW for row in champions)
     picks = {row["location_id"]: row["model_version"] for row in champions}
     assert all(row["temperature_source"] in (None, picks.get(row["location_id"])) for row in best)
     assert any(row["valid_time"] > at(24) and row["temperature_c"] is not None for row in best)
+    served = {(row["location_id"], row["temperature_source"], row["valid_time"]) for row in best}
+    new = tables.predictions.added_after(0).where(F.col("created_at") == NOW)
+    hours = values_of(new, "location_id", "model_version", "valid_time")
+    due = {(place, version, time) for place, version, time in hours if picks.get(place) == version}
+    assert any(version == "ensemble" for _, version, _ in due) and due <= served
     issued = set(values_of(tables.predictions.added_after(0), "model_version"))
     assert {"gfs_raw", "gfs_corrected", "aifs_raw", "primary_baseline_v0", "ensemble"} <= issued
 

@@ -21,6 +21,8 @@ PLANS_THAT_SPLIT_KEYS = (
     "observation_gaps",
     "source_agreement",
     "correction_training_set",
+    "ensemble_training_set",
+    "features_with_grid_forecast",
     "forecast_revisions",
     "stream_alerts_cooldown",
     "stream_dedup_events",
@@ -38,8 +40,8 @@ def without_automatic_broadcasts(spark):
 
 @pytest.fixture
 def physical_plan(spark, small_tables, capsys):
-    def explain(name: str) -> str:
-        all_plans()[name](spark, small_tables).explain("formatted")
+    def explain(name: str, **arguments) -> str:
+        all_plans()[name](spark, small_tables, **arguments).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -72,6 +74,25 @@ def test_the_leaderboard_filters_and_prunes_in_the_scans(physical_plan):
     assert "humidity_pct" not in plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["best_forecast", "raw_vs_corrected", "forecast_comparison_series", "model_leaderboard", "served_predictions"],
+)
+def test_a_request_for_one_location_reaches_every_scan(physical_plan, name):
+    pushed = [line for line in physical_plan(name, location_id="a").splitlines() if line.startswith("PushedFilters")]
+    assert pushed and all(re.search(r"EqualTo\((location_)?id,a\)", line) for line in pushed)
+
+
+def test_a_request_for_one_version_reaches_the_scan(physical_plan):
+    plan = physical_plan("served_predictions_by_model", model_version="gfs_raw")
+    assert plan.count("PushedFilters") == plan.count("EqualTo(model_version,gfs_raw)") == 1
+
+
+@pytest.mark.parametrize("name", ["correction_training_set", "ensemble_training_set"])
+def test_a_training_set_joins_the_truth_once(physical_plan, name):
+    assert physical_plan(name).count("Join type") == 1
+
+
 @pytest.mark.parametrize(("model", "forecasts"), [(correction, "nwp_forecasts"), (ensemble, "predictions")])
 def test_the_code_generated_for_predicting_is_short_enough_to_be_compiled(
     spark, small_tables, capsys, model, forecasts

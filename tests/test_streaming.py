@@ -12,6 +12,8 @@ from tests.support import (
     event_body,
     frame,
     message,
+    payload,
+    prediction,
     reading,
     rows_of,
     rule,
@@ -22,13 +24,13 @@ from tests.support import (
 from vanecast.plans import streams, streams_sql
 from vanecast.plans.base_sql import IS_CONFIGURED, PAYLOADS
 from vanecast.plans.drills import StopOnce, run_through_stop
-from vanecast.schemas import ALERTS, OBSERVATION_COLUMNS, OBSERVATIONS, TOPIC_MESSAGES
+from vanecast.schemas import ALERTS, OBSERVATION_COLUMNS, OBSERVATIONS, PREDICTIONS, TOPIC_MESSAGES
 from vanecast.streaming.alerting import Alerter, EpisodeTracker
 from vanecast.streaming.feed import EventDeduplicator, HourlyRollup
 from vanecast.streaming.ingest import FeatureConsumer, ObservationConsumer
 from vanecast.streaming.producer import EventProducer
 from vanecast.streaming.replay import deliveries, replay
-from vanecast.streaming.scoring import ForecastScorer
+from vanecast.streaming.scoring import ForecastScorer, live_leaderboard
 from vanecast.warehouse import Warehouse
 
 FROST = rule("frost", "temperature_c", "lt", 0.0)
@@ -43,7 +45,7 @@ OUTCOMES = {
     EpisodeTracker: (lambda tables: tables.alert_episodes.read(), streams_sql.STREAM_ALERT_EPISODES),
     EventDeduplicator: (lambda tables: tables.unique_events.read(), streams_sql.STREAM_DEDUP_EVENTS),
     HourlyRollup: (lambda tables: tables.hourly_rollup.read(), streams_sql.STREAM_HOURLY_ROLLUP),
-    ForecastScorer: (lambda tables: tables.live_scores.read(), streams_sql.STREAM_FORECAST_SCORING),
+    ForecastScorer: (live_leaderboard, streams_sql.STREAM_FORECAST_SCORING),
 }
 
 
@@ -97,6 +99,51 @@ def test_the_later_arrival_wins_even_if_it_is_read_first(spark, warehouse_with):
     assert values_of(tables.observations.read(), "temperature_c", "message_id") == [(-2.0, 2)]
 
 
+def test_a_message_that_is_read_late_fires_only_a_cooldown_before_the_next_alert(spark, warehouse_with):
+    tables = warehouse_with(locations=[site("a")], alert_rules=[FROST])
+    for batch in ([frost_message(3, 1800)], [frost_message(2, 1790), frost_message(1, 1), frost_message(0, 0)]):
+        tables.observation_topic.publish(frame(spark, TOPIC_MESSAGES, batch))
+        Alerter(tables).run(tables.observation_topic.stream())
+    tables.observation_topic.publish(frame(spark, TOPIC_MESSAGES, [frost_message(4, -10)]))
+    Alerter(tables).run(tables.observation_topic.stream())
+    assert values_of(tables.alerts.read(), "triggered_at") == [at(0), at(0, 1800)]
+
+
+def test_copies_that_are_read_out_of_order_across_midnight_are_stored_once(spark, warehouse_with):
+    tables = warehouse_with(locations=[site("a")])
+    for message_id, hours in [(2, -11), (1, -13)]:
+        tables.observation_topic.publish(frame(spark, TOPIC_MESSAGES, [message(message_id, at(hours), event_body())]))
+        EventDeduplicator(tables).run(tables.observation_topic.stream())
+    assert values_of(tables.unique_events.read(), "event_id", "message_id") == [("e", 2)]
+
+
+def test_the_scorer_reads_only_new_predictions_and_compacts_what_it_writes(spark, warehouse_with, monkeypatch):
+    monkeypatch.setattr("vanecast.jobs.upkeep.WRITES_PER_COMPACTION", 2)
+    tables = warehouse_with(locations=[site("a")], predictions=[prediction("v", -3, 0, 3, temperature_c=4.0)])
+
+    def scored_after(message_id: int, temperature: float | None) -> list[tuple]:
+        tables.observation_topic.publish(frame(spark, TOPIC_MESSAGES, [frost_message(message_id, 0, temperature)]))
+        ForecastScorer(tables).run(tables.observation_topic.stream())
+        return values_of(live_leaderboard(tables), "n", "bias")
+
+    assert scored_after(1, 1.0) == [(1, 3.0)]
+    appended = [prediction("v", -2, 0, 2, temperature_c=2.5), prediction("v", -9, 0, 9, temperature_c=9.0)]
+    tables.predictions.append(frame(spark, PREDICTIONS, appended))
+    monkeypatch.setattr(tables.predictions, "read", None)
+    assert scored_after(2, 2.0) == [(1, 0.5)]
+    assert tables.live_truth.fragmented_days() == []
+    assert scored_after(3, None) == []
+
+
+def test_a_body_that_breaks_out_of_its_object_is_quarantined_and_never_published(warehouse_with):
+    # Corrupted on purpose.
+    broken = [payload(number, '{"hourly":{"time":[]}}' + end) for number, end in enumerate(['],"x":[1', "]} junk"])]
+    tables = warehouse_with(locations=[site("a")], api_payloads=broken)
+    EventProducer(tables).run(tables.api_payloads.stream())
+    assert tables.observation_topic.read().isEmpty()
+    assert values_of(tables.quarantined_payloads.read(), "reason") == ["unreadable"] * 2
+
+
 def test_live_features_see_what_a_batch_job_wrote_between_two_batches(spark, warehouse_with):
     tables = warehouse_with(locations=[site("a")], observations=[reading(at(-100), temperature_c=5.0)])
     consumer = FeatureConsumer(tables)

@@ -4,12 +4,16 @@ import shutil
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, message, reading, values_of
+from tests.support import NOW, at, frame, message, reading, values_of
+from vanecast.jobs.upkeep import compact_table
 from vanecast.runtime import concurrently
-from vanecast.schemas import ARRIVAL_ORDER, MODEL_CHAMPIONS, OBSERVATIONS, TOPIC_MESSAGES
+from vanecast.schemas import MODEL_CHAMPIONS, OBSERVATIONS, TOPIC_MESSAGES
+from vanecast.sources.folders import Folder
+from vanecast.sources.tables import KeyedTable, LogTable
 from vanecast.warehouse import Warehouse
 
 DAY_1, DAY_2, DAY_3 = at(-48), at(-24), at(0)
@@ -34,22 +38,50 @@ def content(table) -> list[tuple]:
     return values_of(table.read(), "time", "location_id", "temperature_c")
 
 
+def rows_by_piece(table) -> dict[str, int]:
+    root = Path(table.folder.path)
+    return {str(piece.relative_to(root)): pq.read_table(piece).num_rows for piece in root.glob("*/*=*")}
+
+
 def test_upsert_replaces_whole_rows_and_keeps_the_others(spark, table):
     submitted = table.upsert(frame(spark, OBSERVATIONS, [reading(DAY_2), reading(DAY_3, temperature_c=4.0)]))
     assert submitted == {DAY_2.date(): 1, DAY_3.date(): 1}
     assert content(table) == [(DAY_1, "a", 1.0), (DAY_2, "a", None), (DAY_2, "b", 3.0), (DAY_3, "a", 4.0)]
 
 
-def test_upsert_writes_only_the_days_that_it_touches(spark, table):
+def test_an_upsert_writes_its_own_rows_and_no_others(spark, table):
     table.upsert(frame(spark, OBSERVATIONS, [reading(DAY_2), reading(DAY_3)]))
     table.upsert(frame(spark, OBSERVATIONS, [reading(DAY_3, "b")]))
-    root = Path(table.folder.path)
-    assert sorted(str(path.relative_to(root)) for path in root.glob("*/day=*")) == [
-        "0000000001/day=2024-10-25",
-        "0000000001/day=2024-10-26",
-        "0000000002/day=2024-10-26",
-    ]
-    assert table.superseded_paths() == [f"{root}/0000000001/day=2024-10-26"]
+    assert rows_by_piece(table) == {
+        "0000000001/changes=2024-10-25": 1,
+        "0000000001/changes=2024-10-26": 1,
+        "0000000002/changes=2024-10-26": 1,
+    }
+    assert table.superseded_paths() == []
+
+
+@pytest.mark.parametrize("write", ["upsert", "append", "append_once"])
+def test_stray_dates_leave_the_busy_day_spread_over_several_tasks(spark, tmp_path, write):
+    rows = [reading(at(0, second)) for second in range(4000)] + [reading(at(-24 * day)) for day in range(1, 21)]
+    table = (KeyedTable if write == "upsert" else LogTable)(OBSERVATIONS, Folder(spark, str(tmp_path)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        getattr(table, write)(frame(spark, OBSERVATIONS, rows))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert table.read().count() == len(rows)
+    assert table.count_files(DAY_3.date()) > 1 or spark.sparkContext.defaultParallelism < 3
+
+
+def test_compacting_changes_no_row_and_keeps_the_label(spark, table):
+    table.upsert(frame(spark, OBSERVATIONS, [reading(DAY_2), reading(DAY_3)]))
+    table.upsert(frame(spark, OBSERVATIONS, [reading(DAY_3, temperature_c=7.0)]), label="progress")
+    before, pieces = content(table), set(rows_by_piece(table))
+    assert [(day.day, day.files_before) for day in compact_table(table, NOW)] == [(DAY_2.date(), 1), (DAY_3.date(), 2)]
+    assert (content(table), table.last_label()) == (before, "progress")
+    assert table.superseded_paths() == [f"{table.folder.path}/{piece}" for piece in sorted(pieces)]
+    assert (compact_table(table, NOW), table.version) == ([], 3)
+    assert values_of(table.changes_after(1), "temperature_c") == [7.0]
 
 
 def test_a_table_stays_whole_after_a_superseded_commit_has_expired(spark, tmp_path):
@@ -58,12 +90,42 @@ def test_a_table_stays_whole_after_a_superseded_commit_has_expired(spark, tmp_pa
         table.upsert(frame(spark, OBSERVATIONS, [reading(DAY_1, location_id)]))
         return table
 
-    upsert("a")
+    compact_table(upsert("a"), NOW)
     (expired,) = upsert("b").superseded_paths()
     shutil.rmtree(Path(expired).parent)
     assert values_of(upsert("c").read(), "location_id") == ["a", "b", "c"]
 
 
+def test_a_compacted_log_is_opened_and_read_without_its_small_appends(spark, tmp_path, monkeypatch):
+    log = Warehouse(spark, str(tmp_path)).topic_messages
+    for number in range(3):
+        log.append(frame(spark, TOPIC_MESSAGES, [message(number, DAY_2, "closed"), message(number, DAY_3, "open")]))
+    assert [day[1:] for day in compact_table(log, NOW)] == [(DAY_2.date(), 3, 1)]
+
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(Path(folder.path).name) or names(folder))
+    rows = Warehouse(spark, str(tmp_path)).topic_messages.read()
+    assert listed == ["topic_messages", "0000000004"]
+    assert values_of(rows, "body") == ["closed"] * 3 + ["open"] * 3 and len(rows.inputFiles()) == 4
+
+
+def test_a_compaction_that_fails_or_is_overtaken_loses_and_repeats_nothing(spark, log, monkeypatch):
+    log.append(frame(spark, TOPIC_MESSAGES, [message(2, DAY_1, "early")]))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="could not commit"):
+        patch.setattr(Folder, "rename_to", lambda *_: False)
+        compact_table(log, NOW)
+    assert values_of(log.read(), "body") == ["early", "seeded"]
+
+    def overtake() -> None:
+        monkeypatch.undo()
+        log.append(frame(spark, TOPIC_MESSAGES, [message(3, DAY_1, "late")]))
+
+    # The label is looked up once the compacted rows are written, just before they would be committed.
+    monkeypatch.setattr(log, "last_label", overtake)
+    compact_table(log, NOW)
+    assert values_of(log.read(), "body") == ["early", "late", "seeded"] and log.fragmented_days() == []
+
+
 def test_a_frame_keeps_showing_the_table_as_it_was_read(spark, table):
     table.upsert(frame(spark, OBSERVATIONS, [reading(DAY_1, temperature_c=5.0)]))
     earlier = table.read()
@@ -74,10 +136,17 @@ def test_a_frame_keeps_showing_the_table_as_it_was_read(spark, table):
 def test_the_greatest_version_wins_in_any_order(spark, table):
     for message_id in (2, 3, 1):
         row = reading(DAY_1, temperature_c=10.0 * message_id, arrived_at=DAY_3, message_id=message_id)
-        table.upsert(frame(spark, OBSERVATIONS, [row]), newest_by=ARRIVAL_ORDER)
+        table.upsert(frame(spark, OBSERVATIONS, [row]))
     assert content(table)[0] == (DAY_1, "a", 30.0)
 
 
+def test_a_row_without_a_version_replaces_any_and_is_replaced_by_any(spark, table):
+    for value, message_id in [(5.0, 5), (0.0, None), (1.0, 1)]:
+        version = {"arrived_at": DAY_3, "message_id": message_id} if message_id else {}
+        table.upsert(frame(spark, OBSERVATIONS, [reading(DAY_1, temperature_c=value, **version)]))
+        assert content(table)[0] == (DAY_1, "a", value)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     before = content(table)
     failure = F.when(F.col("location_id") == "b", F.raise_error("disk full")).otherwise(0.0)
@@ -180,5 +249,6 @@ def test_a_log_streams_its_seed_and_then_each_commit_once(spark, log, tmp_path):
 
     assert drain() == ["seeded"]
     log.append(frame(spark, TOPIC_MESSAGES, [message(2, DAY_2, "x"), message(3, DAY_3, "y")]))
+    assert compact_table(log, NOW)
     assert drain() == ["x", "y"]
     assert drain() == []

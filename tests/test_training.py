@@ -14,13 +14,14 @@ from tests.brute_force import samples_by_model
 from tests.support import NOW, arrow_table, assert_same_rows, at, reading, rows_of, site, sql_result, values_of
 from vanecast.domain import MEMBERS, VARIABLES
 from vanecast.jobs import training as jobs
-from vanecast.models import correction, ensemble, nowcast
-from vanecast.models.trees import PooledTrees
+from vanecast.models import correction, ensemble, nowcast, store
+from vanecast.models.trees import Boosting, PooledTrees
 from vanecast.plans import forecasting_sql, training, training_sql, verification_sql
 from vanecast.plans.base_sql import EACH_VARIABLE, value_of
 from vanecast.plans.observations_sql import FEATURE_HISTORY
 from vanecast.runtime import materialize
 from vanecast.schemas import MODEL_ARTIFACTS, PREDICTIONS
+from vanecast.sources.folders import Folder
 from vanecast.warehouse import Warehouse
 
 CORRECTION_INPUTS = [f"nwp_{name}" for name in correction.INPUTS[:5]] + list(correction.INPUTS[5:])
@@ -110,8 +111,44 @@ def test_linear_correction_fit(spark, folder):
     assert_same_rows(training.linear_correction_fit(spark, folder), project(expected_corrections(folder), *columns))
 
 
-def test_linear_corrections_cut_the_temperature_error(sample_tables):
-    assert temperature_gain(expected_corrections(sample_tables)) >= 0.15
+def test_linear_corrections_cut_the_temperature_error(spark, sample_tables):
+    assert temperature_gain(rows_of(training.correction_train(spark, sample_tables))) >= 0.15
+
+
+def test_correction_gate_report(spark, folder):
+    truth = "JOIN observations o ON o.location_id = f.location_id AND time = valid_time AND source = 'primary'"
+    positions = f"""
+        SELECT f.location_id, run_time, valid_time, count(*) OVER (PARTITION BY f.location_id) AS n_pairs,
+               row_number() OVER (PARTITION BY f.location_id ORDER BY valid_time, run_time) AS position
+        FROM nwp_forecasts f {truth} WHERE model = 'gfs'"""
+    n_pairs = {row["location_id"]: row["n_pairs"] for row in sql_result(folder, positions).to_pylist()}
+    expected = []
+    for minimum, percent in training.TRIAL_SETTINGS:
+        split = f"""
+            SELECT * REPLACE (position <= n_pairs * {100 - percent} // 100 AS is_train)
+            FROM ({training_sql.CORRECTION_TRAINING_SET})
+            JOIN ({positions}) USING (location_id, run_time, valid_time)"""
+        found = samples_by_model(folder, split, CORRECTION_INPUTS, "residual", 1)
+        for key in by_model(sql_result(folder, f"SELECT id AS location_id, variable FROM locations, {EACH_VARIABLE}")):
+            samples, pairs, raw, corrected = found.get(key), n_pairs.get(key[0], 0), None, None
+            size, held = (len(samples.labels), samples.n_holdout) if samples else (0, 0)
+            outcome = "cold_start" if pairs < minimum else "few_samples" if size < minimum else "unvalidated"
+            if outcome == "unvalidated" and 20 <= held < size:
+                raw, corrected = float(np.abs(samples.labels[~samples.is_train]).mean()), samples.holdout_mae()
+                outcome = "passed" if round(corrected + 1e-10, 3) < round(raw + 1e-10, 3) else "not_better"
+            deploys = outcome in ("unvalidated", "passed")
+            expected.append((minimum, percent, *key, pairs, size, held, outcome, raw, corrected, deploys))
+
+    tables = Warehouse.copy_of(spark, folder)
+    report = training.correction_gate_report(spark, tables)
+    assert_same_rows(report, [dict(zip(report.columns, row)) for row in expected])
+    assert tables.model_artifacts.version == 0
+
+
+def test_a_sample_count_that_the_model_table_cannot_hold_is_refused(spark):
+    fits = spark.createDataFrame([("a", "temperature_c", 2**31)], "location_id string, variable string, n_samples long")
+    with pytest.raises(Exception, match="more samples"):
+        store.as_artifacts(fits, store.CORRECTION, NOW).collect()
 
 
 def test_ensemble_train(spark, folder):
@@ -218,6 +255,14 @@ def test_a_correction_without_enough_holdout_is_deployed_on_trust(spark, warehou
     assert training.linear_correction_fit(spark, strict).isEmpty()
     assert strict.model_artifacts.read().isEmpty()
 
+    skipped = spark.read.parquet(f"{tables.folder.path}/reports/correction_skips/*")
+    assert values_of(skipped, "variable", "n_pairs", "n_samples", "outcome") == [
+        ("precipitation_mm", 400, 0, "few_samples"),
+        ("wind_speed_ms", 400, 299, "few_samples"),
+    ]
+    lenient = jobs.train_corrections(strict, NOW, settings=correction.Settings(min_samples=200, holdout_percent=30))
+    assert values_of(lenient, "n_holdout", "outcome") == [(40, "passed"), (120, "passed")]
+
 
 def test_pooled_trees_are_gated_on_the_same_samples(spark, folder):
     rows = rows_of(training.pooled_correction_trees(spark, folder))
@@ -243,6 +288,34 @@ def test_pooled_trees_survive_saving_and_ignore_the_holdout(spark, small_tables)
     assert_same_rows(PooledTrees.fit(spoiled).transform(samples), trees.transform(samples))
 
 
+def test_boosting_goes_on_while_it_helps_and_the_served_trees_know_the_newest_samples(warehouse_with):
+    """The residual is a parabola of the humidity, and grows by 5 in the held-out fifth, where pressure tells."""
+    hours = range(-1000, 0)
+    runs = [
+        {"location_id": "a", "model": "gfs", "run_time": at(hour - 1), "valid_time": at(hour), "horizon_hours": 1}
+        | {"temperature_c": 0.0, "humidity_pct": hour % 7, "pressure_hpa": float(hour >= -200)}
+        for hour in hours
+    ]
+    truth = [reading(at(hour), temperature_c=(hour % 7 - 3) ** 2 + 5 * (hour >= -200)) for hour in hours]
+    tables = warehouse_with(locations=[site("a")], nwp_forecasts=runs, observations=truth)
+    (gate,) = rows_of(jobs.train_pooled_trees(tables, NOW, Boosting(max_depth=2, learning_rate=0.3, tolerance=0.1)))
+    served = PooledTrees.load(Folder(tables.spark, gate["model_path"]))
+    assert 8 < served.rounds["temperature_c"] < Boosting.max_rounds
+
+    samples = correction.training_samples(tables.nwp_forecasts.read(), tables.observations.read())
+    misses = values_of(served.transform(samples).where("NOT is_train"), "abs(residual - learned_residual)")
+    assert mean(misses) < 1 and gate["mae_corrected"] > 4
+
+
+def test_saved_nowcasts_know_the_newest_samples_and_their_scores_do_not(warehouse_with):
+    """Temperature is constant, until it rises by a degree an hour in the held-out fifth."""
+    readings = [reading(at(hour), temperature_c=max(hour + 40, 0)) for hour in range(-200, 0)]
+    tables = warehouse_with(observations=readings)
+    (model,) = rows_of(jobs.train_nowcasts(tables, NOW).where("horizon_hours = 1"))
+    assert (model["mae_model"], model["mae_persistence"]) == (1.0, 1.0)
+    assert any(model["weights"])
+
+
 NOWCAST_SAMPLES = f"""
 WITH readings AS (FROM observations WHERE source = 'primary'),
 cut AS (

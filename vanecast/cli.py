@@ -5,12 +5,17 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanecast.jobs import features, forecasting, ingest, intake, messages, runbook, training
+from vanecast.functions.times import midnight
+from vanecast.jobs import features, forecasting, ingest, intake, messages, runbook, schedule, serving, training, upkeep
+from vanecast.models.correction import Settings
+from vanecast.models.trees import Boosting
 from vanecast.operators.alerts import COOLDOWN_SECONDS
 from vanecast.operators.champions import SCORING_WINDOW_HOURS
 from vanecast.plans.catalog import all_plans
@@ -23,6 +28,7 @@ from vanecast.streaming.feed import EventDeduplicator, HourlyRollup
 from vanecast.streaming.ingest import FeatureConsumer, ObservationConsumer
 from vanecast.streaming.producer import POLL_INTERVAL_SECONDS, EventProducer
 from vanecast.streaming.scoring import ForecastScorer
+from vanecast.streaming.serving import ServedRowsKeeper
 from vanecast.warehouse import Warehouse
 
 CONSUMER_INTERVAL_SECONDS = 60
@@ -42,14 +48,12 @@ SCHEDULED_JOBS = {
     "correct-with-trees": forecasting.issue_tree_corrections,
     "blend": forecasting.issue_ensemble,
     "nowcast": forecasting.issue_nowcasts,
-    "train-corrections": training.train_corrections,
-    "train-trees": training.train_pooled_trees,
     "train-blends": training.train_ensembles,
     "train-nowcasts": training.train_nowcasts,
-    "correction-cycle": training.run_correction_cycle,
     "ensemble-cycle": training.run_ensemble_cycle,
     "retrain": training.retrain_everything,
     "bootstrap": runbook.bootstrap,
+    "compact": upkeep.compact_tables,
 }
 
 Action = Callable[[Warehouse, Namespace], object]
@@ -92,6 +96,8 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("show", _show, _show)
     command.add_argument("plan", choices=sorted(all_plans()), metavar="plan", help="one of: %(choices)s")
     command.add_argument("--location", help="only the rows of this location")
+    command.add_argument("--model-version", help="only this version, for plans that serve several")
+    command.add_argument("--source", help="the observations to score against, for plans that score")
     command.add_argument("--hours", type=int, help="the scoring window, for plans that have one")
     command.add_argument("--limit", type=int, help="the list length, for plans that have one")
     return parser
@@ -118,11 +124,30 @@ def _add_batch_commands(add: AddCommand) -> None:
     }
     for name, job in loads.items():
         command = add(name, job, lambda tables, options, job=job: job(tables, options.since))
-        command.add_argument("--since", type=_instant, help="only what was fetched from this time on")
+        command.add_argument("--since", type=_instant, help="load again all that was fetched from this time on")
     for name, job in SCHEDULED_JOBS.items():
         add(name, job, lambda tables, options, job=job: job(tables, options.now))
     add("catch-up", ingest.catch_up, lambda tables, _: ingest.catch_up(tables))
     add("rebuild-features", features.rebuild_features, lambda tables, _: features.rebuild_features(tables))
+    add("audit-features", features.audit_stored_features, lambda tables, _: features.audit_stored_features(tables))
+    add("refresh-served", serving.refresh_served, lambda tables, _: serving.refresh_served(tables))
+
+    command = add("run-schedule", schedule.run_due_jobs, _run_schedule)
+    command.add_argument("--since", type=_instant, help="the start of the period; by default today's midnight")
+
+    command = add("look-up", serving.look_up, _look_up)
+    command.add_argument("location")
+    command.add_argument("--model-version", help="by default the newest of any version")
+
+    corrections = {"train-corrections": training.train_corrections, "correction-cycle": training.run_correction_cycle}
+    for name, job in corrections.items():
+        command = add(name, job, partial(_train_corrections, job))
+        command.add_argument("--min-samples", type=int, default=Settings().min_samples)
+        command.add_argument("--holdout-percent", type=int, default=Settings().holdout_percent)
+
+    command = add("train-trees", training.train_pooled_trees, _train_trees)
+    for setting in fields(Boosting):
+        command.add_argument(f"--{setting.name.replace('_', '-')}", type=type(setting.default), default=setting.default)
 
     command = add("backfill-observations", ingest.backfill, _backfill_observations)
     command.add_argument("--start", type=date.fromisoformat)
@@ -160,6 +185,7 @@ def _add_streaming_commands(add: AddCommand) -> None:
     command.add_argument("--cooldown", type=int, default=COOLDOWN_SECONDS, help="in seconds")
 
     add_stream("track-episodes", EpisodeTracker, _track_episodes, CONSUMER_INTERVAL_SECONDS)
+    add_stream("keep-served", ServedRowsKeeper, _keep_served, CONSUMER_INTERVAL_SECONDS)
     add("export-alerts", messages.export_alerts, _export_alerts).add_argument("--alert-topic", help=topic_help)
 
 
@@ -188,6 +214,23 @@ def _backfill_grid(tables: Warehouse, options: Namespace) -> None:
     forecasting.backfill_grid(tables, options.now.date(), options.days, options.cycle_hour, options.horizons)
 
 
+def _run_schedule(tables: Warehouse, options: Namespace) -> DataFrame:
+    return schedule.run_due_jobs(tables, options.since or midnight(options.now.date()), options.now)
+
+
+def _look_up(tables: Warehouse, options: Namespace) -> DataFrame:
+    return serving.look_up(tables, options.location, options.model_version)
+
+
+def _train_corrections(job: Callable[..., object], tables: Warehouse, options: Namespace) -> object:
+    return job(tables, options.now, settings=Settings(options.min_samples, options.holdout_percent))
+
+
+def _train_trees(tables: Warehouse, options: Namespace) -> DataFrame:
+    boosting = Boosting(**{setting.name: getattr(options, setting.name) for setting in fields(Boosting)})
+    return training.train_pooled_trees(tables, options.now, boosting)
+
+
 def _select_champions(tables: Warehouse, options: Namespace) -> DataFrame:
     return training.select_champions(tables, options.now, options.hours)
 
@@ -213,6 +256,10 @@ def _track_episodes(tables: Warehouse, options: Namespace) -> None:
     EpisodeTracker(tables).run(tables.alerts.stream(), _interval(options))
 
 
+def _keep_served(tables: Warehouse, options: Namespace) -> None:
+    ServedRowsKeeper(tables).run(tables.predictions.stream(), _interval(options))
+
+
 def _export_alerts(tables: Warehouse, options: Namespace) -> None:
     messages.export_alerts(tables, open_topic(tables, options.alert_topic, tables.alert_topic))
 
@@ -221,9 +268,10 @@ def _show(tables: Warehouse, options: Namespace) -> DataFrame:
     """Run a plan on the warehouse and print its result."""
     plan = all_plans()[options.plan]
     accepted = inspect.signature(plan).parameters
-    given = {name: value for name in ("hours", "limit") if (value := getattr(options, name)) is not None}
+    optional = ("hours", "limit", "model_version", "source")
+    given = {name: value for name in optional if (value := getattr(options, name)) is not None}
     if unusable := given.keys() - accepted.keys():
-        raise SystemExit(f"{options.plan} takes no --{unusable.pop()}")
+        raise SystemExit(f"{options.plan} takes no --{unusable.pop().replace('_', '-')}")
     context = {"now": options.now, "location_id": options.location}
     result = plan(tables.spark, tables, **given, **{name: context[name] for name in context.keys() & accepted.keys()})
     if options.location is None:

@@ -1,28 +1,32 @@
 """Keeping the feature tables in step with the observations."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vanecast.functions.times import on_days
+from vanecast.operators.feature_audit import audit_features
 from vanecast.operators.features import HISTORY_ROWS, all_features, newest_features
-from vanecast.operators.observations import newest_rows, primary
+from vanecast.operators.grid_features import with_grid_forecast
+from vanecast.operators.keyed import top_per_key
+from vanecast.operators.observations import SERIES, primary
 from vanecast.warehouse import Warehouse
 
+# The stored tails are renewed once this many upserts have to be applied to them.
+TAIL_COMMITS = 16
+
 
 def observation_tails(warehouse: Warehouse) -> DataFrame:
-    """The last rows of every series, which is all that its newest feature row depends on.
+    """At least the last rows of every series, which is all that its newest feature row depends on.
 
     They are kept in a table labelled with the version of the observations that it reflects. Only the
-    first call reads the whole history; later ones read the days that any job has rewritten since.
+    first call reads the whole history; later ones read just what any job has upserted since.
     """
     observations, tails = warehouse.observations, warehouse.observation_tails
     version, reflected = observations.version, tails.last_label()
-    if reflected is None:
-        rows = observations.read()
-    else:
-        days = observations.days_written_after(int(reflected))
-        rows = observations.read_days(days).unionByName(tails.read().where(~on_days("time", days)))
-    if reflected != str(version):
-        tails.replace(newest_rows(rows, HISTORY_ROWS), label=str(version))
+    rows = None if reflected is None else observations.changes_after(int(reflected), tails.read())
+    if rows is not None and version - int(reflected) < TAIL_COMMITS:
+        return rows
+    rows = observations.read() if rows is None else rows
+    tails.replace(top_per_key(rows, SERIES, [F.desc("time")], HISTORY_ROWS, "age"), label=str(version))
     return tails.read()
 
 
@@ -33,7 +37,19 @@ def refresh_features(warehouse: Warehouse, sites: DataFrame) -> DataFrame:
     return features
 
 
+def audit_stored_features(warehouse: Warehouse) -> DataFrame:
+    """Show where the stored features are missing, behind or outdated. No table changes."""
+    return audit_features(warehouse.features.read(), warehouse.observations.read(), warehouse.locations.read())
+
+
 def rebuild_features(warehouse: Warehouse) -> DataFrame:
     """Recompute the features table from all primary observations, and return it."""
     warehouse.features.replace(all_features(primary(warehouse.observations.read())))
     return warehouse.features.read()
+
+
+def rebuild_grid_features(warehouse: Warehouse) -> DataFrame:
+    """Recompute the table of features extended by the grid model's next hours, and return it."""
+    features = all_features(primary(warehouse.observations.read()))
+    warehouse.grid_features.replace(with_grid_forecast(features, warehouse.nwp_forecasts.read()))
+    return warehouse.grid_features.read()

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from vanecast.functions.times import HOUR, midnight, on_days, slot, utc_date
 from vanecast.jobs.features import refresh_features
-from vanecast.jobs.intake import Load, days_fetched, fetched_payloads, land_payloads, read_payloads, store_entries
+from vanecast.jobs.intake import (
+    Load,
+    days_fetched,
+    fetched_payloads,
+    land_payloads,
+    new_payloads,
+    read_payloads,
+    store_entries,
+)
 from vanecast.operators.features import affected_features
 from vanecast.operators.locations import location_ids
 from vanecast.operators.observations import primary, upsert_outcomes
@@ -34,25 +42,26 @@ CYCLE_SECONDS = 6 * HOUR
 BACKFILL_DAYS = 60
 
 
-def run_cycle(warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
+def run_cycle(warehouse: Warehouse, since: datetime | None = None, before: datetime | None = None) -> DataFrame:
     """One ingest cycle for all locations: land the polls, upsert observations and features, add the baseline.
 
+    It takes only `new_payloads`, so it never undoes what a stream has revised since an earlier cycle.
     Returns one report row per configured location.
     """
-    payloads = fetched_payloads(warehouse, [RECENT, CURRENT, FORECAST], since)
-    parsed = read_payloads(warehouse, land_payloads(warehouse, payloads))
     sites = location_ids(warehouse.locations.read())
     is_poll = F.col("kind") != FORECAST
 
-    def observations_then_features() -> DataFrame:
-        store_observations(warehouse, parsed.where(is_poll))
+    def observations_then_features(polls: DataFrame) -> DataFrame:
+        store_observations(warehouse, polls)
         return refresh_features(warehouse, sites)
 
-    features, baseline = concurrently(
-        warehouse.spark,
-        observations_then_features,
-        lambda: _append_baseline(warehouse, parsed.where(~is_poll)),
-    )
+    with new_payloads(warehouse, [RECENT, CURRENT, FORECAST], since, before) as payloads:
+        parsed = read_payloads(warehouse, land_payloads(warehouse, payloads))
+        features, baseline = concurrently(
+            warehouse.spark,
+            lambda: observations_then_features(parsed.where(is_poll)),
+            lambda: _append_baseline(warehouse, parsed.where(~is_poll)),
+        )
     intake = parsed.groupBy("location_id").agg(
         F.sum(F.when(is_poll, F.array_size("entries"))).alias("n_submitted"),
         F.count_if(~is_readable()).alias("n_rejected"),
@@ -87,12 +96,9 @@ def catch_up(warehouse: Warehouse, on_observations: Callable[[datetime], None] |
 
     finished = set(record.names())
     pending = list(dropwhile(lambda number: entry(number) in finished, sorted(sizes)))
-    if not pending:
-        return []
-
-    parsed = read_payloads(warehouse, payloads.where(F.col("fetched_at") >= start_of(pending[0])))
     for number in pending:
-        polls = parsed.where(is_readable() & (cycle == number))
+        in_cycle = (F.col("fetched_at") >= start_of(number)) & (F.col("fetched_at") < start_of(number + 1))
+        polls = read_payloads(warehouse, payloads.where(in_cycle)).where(is_readable())
         store_observations(warehouse, polls)
         if on_observations:
             on_observations(start_of(number))
@@ -103,9 +109,10 @@ def catch_up(warehouse: Warehouse, on_observations: Callable[[datetime], None] |
 
 
 def upsert_polls(warehouse: Warehouse, kinds: tuple[str, ...] = (RECENT, CURRENT)) -> Load:
-    """Merge the fetched polls into the observations. The rows that are returned carry their `outcome`."""
+    """Merge the new polls into the observations. The rows that are returned carry their `outcome`."""
     before = warehouse.observations.read()
-    loaded = store_observations(warehouse, read_payloads(warehouse, fetched_payloads(warehouse, kinds)))
+    with new_payloads(warehouse, kinds) as payloads:
+        loaded = store_observations(warehouse, read_payloads(warehouse, payloads))
     return Load(upsert_outcomes(loaded.rows, before.where(on_days("time", loaded.per_day))), loaded.per_day)
 
 
@@ -122,25 +129,27 @@ def backfill(warehouse: Warehouse, end: date, start: date | None = None, days: i
 
 
 def issue_baseline(warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
-    """Append the baseline nowcasts of the fetched forecasts, and return those that were new."""
-    return _append_baseline(warehouse, read_payloads(warehouse, fetched_payloads(warehouse, [FORECAST], since)))
+    """Append the baseline nowcasts of the newly fetched forecasts, and return those that were appended."""
+    with new_payloads(warehouse, [FORECAST], since) as payloads:
+        return _append_baseline(warehouse, read_payloads(warehouse, payloads))
 
 
 def repair_features(warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
-    """Upsert the recent polls and exactly the feature rows that they change. Returns those feature rows.
+    """Upsert the new recent polls and exactly the feature rows that they change. Returns those feature rows.
 
     The features are written first. Had the observations been, a restart would see no change in them
     and leave the features stale.
     """
     table = warehouse.observations
-    entries = observation_rows(read_payloads(warehouse, fetched_payloads(warehouse, [RECENT], since)))
-    days = table.count_by_day(entries)
-    polled = upsert_outcomes(OBSERVATIONS.conform(last_fetched(entries, OBSERVATIONS)), table.read_days(days))
-    changes = materialize(polled.where(F.col("outcome") != "same").drop("outcome"))
-    first_polled = midnight(min(days, default=date.max))
-    repaired = materialize(affected_features(primary(table.read()), changes, first_polled))
-    warehouse.features.upsert_days(warehouse.features.count_by_day(repaired), repaired)
-    table.upsert_days(days, changes)
+    with new_payloads(warehouse, [RECENT], since) as payloads:
+        entries = observation_rows(read_payloads(warehouse, payloads))
+        days = table.count_by_day(entries)
+        polled = upsert_outcomes(OBSERVATIONS.conform(last_fetched(entries, OBSERVATIONS)), table.read_days(days))
+        changes = materialize(polled.where(F.col("outcome") != "same").drop("outcome"))
+        first_polled = midnight(min(days, default=date.max))
+        repaired = materialize(affected_features(primary(table.read()), changes, first_polled))
+        warehouse.features.upsert_days(warehouse.features.count_by_day(repaired), repaired)
+        table.upsert_days(days, changes)
     return repaired
 
 

@@ -1,20 +1,24 @@
 """The first step of every load: landing what was fetched, reading it, and setting aside what is bad."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vanecast.functions.times import instant
 from vanecast.operators.locations import configured_only
 from vanecast.runtime import materialize
 from vanecast.sources.payloads import FORECAST, is_readable, last_fetched, parse_payloads
-from vanecast.sources.tables import KeyedTable
+from vanecast.sources.tables import KeyedTable, LogTable
 from vanecast.warehouse import Warehouse
 
 UNREADABLE = "unreadable"
 
+_END_OF_TIME = datetime.max.replace(tzinfo=UTC)
+
 
 @dataclass(frozen=True)
 class Load:
@@ -31,8 +35,37 @@ class Load:
 
 def fetched_payloads(warehouse: Warehouse, kinds: Collection[str], since: datetime | None = None) -> DataFrame:
     """The payloads of `kinds` that were fetched for configured locations, from `since` on if given."""
-    payloads = warehouse.api_payloads.read(since).where(F.col("kind").isin(*kinds))
-    return configured_only(payloads, warehouse.locations.read())
+    return _wanted(warehouse, warehouse.api_payloads.read(since), kinds)
+
+
+@contextmanager
+def new_payloads(
+    warehouse: Warehouse, kinds: Collection[str], since: datetime | None = None, before: datetime | None = None
+) -> Iterator[DataFrame]:
+    """The `fetched_payloads` that no job has taken yet; they count as taken once the block ends without error.
+
+    Those fetched at or after `before` are left for a later job. With `since`, all from that time on are
+    given again and nothing is recorded, which is how to reload them.
+
+    For each kind, the record is a version of the payload log and a time: what was in the log then and was
+    fetched before that time is taken. So a payload that turns up late is found by its commit, however old
+    it is, and no earlier one is read.
+    """
+    if since is not None:
+        yield fetched_payloads(warehouse, kinds, since).where(F.col("fetched_at") < instant(before or _END_OF_TIME))
+        return
+    log, marks = warehouse.api_payloads, {kind: _taken(warehouse, kind) for kind in kinds}
+    limit = max([(before or _END_OF_TIME).astimezone(UTC), *(mark[1] for mark in marks.values() if mark)])
+    version = None
+    # A commit that came while the files were being listed would be taken now and again next time.
+    while version != log.version:
+        version, pending = log.version, log.empty()
+        for mark in set(marks.values()):
+            alike = [kind for kind in kinds if marks[kind] == mark]
+            pending = pending.unionByName(_not_taken(log, mark).where(F.col("kind").isin(alike)))
+    yield _wanted(warehouse, pending.where(F.col("fetched_at") < instant(limit)), kinds)
+    for kind in kinds:
+        (warehouse.progress_folder(f"{kind}_payloads") / f"{version:010d}-{limit:%Y%m%dT%H%M%S.%fZ}").create()
 
 
 def land_payloads(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
@@ -77,3 +110,23 @@ def store_entries(table: KeyedTable, entries: DataFrame) -> Load:
     per_day, winners = table.count_by_day(entries), last_fetched(entries, table.spec)
     table.upsert_days(per_day, winners)
     return Load(winners, per_day)
+
+
+def _wanted(warehouse: Warehouse, payloads: DataFrame, kinds: Collection[str]) -> DataFrame:
+    return configured_only(payloads.where(F.col("kind").isin(*kinds)), warehouse.locations.read())
+
+
+def _taken(warehouse: Warehouse, kind: str) -> tuple[int, datetime] | None:
+    entries = warehouse.progress_folder(f"{kind}_payloads").names()
+    if not entries:
+        return None
+    version, _, limit = entries[-1].partition("-")
+    return int(version), datetime.fromisoformat(limit)
+
+
+def _not_taken(log: LogTable, mark: tuple[int, datetime] | None) -> DataFrame:
+    if mark is None:
+        return log.read()
+    version, limit = mark
+    late = log.added_after(version).where(F.col("fetched_at") < instant(limit))
+    return late if limit == _END_OF_TIME else late.unionByName(log.read(since=limit))

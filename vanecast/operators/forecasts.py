@@ -6,8 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vanecast.domain import GRID_MODEL, MEMBERS, VARIABLES
-from vanecast.operators.observations import primary
+from vanecast.domain import ENSEMBLE_VERSION, GRID_MODEL, MEMBERS, PRIMARY, VARIABLES
 from vanecast.operators.reshape import PerVariable
 
 # One model's word on one hour at one place.
@@ -43,15 +42,21 @@ def latest_forecasts(predictions: DataFrame, per: Sequence[str] = (), order: Col
     return ranked.groupBy(*key).agg(*latest, F.count("*").alias("n_issued")).select(*predictions.columns, "n_issued")
 
 
-def served_rows(predictions: DataFrame) -> DataFrame:
+def served_rows(predictions: DataFrame, every_hour: bool = False) -> DataFrame:
     """Each version's current forecast: its newest row at every horizon, however old.
 
-    All columns are picked by the same order, and so from the same row. That makes this a hash
+    The ensemble borrows each hour's horizon from a member, so one issue can have several hours at a horizon.
+    A result that is keyed by time takes `every_hour` of these; otherwise the earliest stands for them.
+
+    Other versions cannot tie, so all their columns can be picked by the same order. That is a hash
     aggregation, which unlike a window never sorts the log.
     """
-    key = ("location_id", "model_version", "horizon_hours")
+    key, is_ensemble = ("location_id", "model_version", "horizon_hours"), F.col("model_version") == ENSEMBLE_VERSION
     newest = (F.max_by(name, "created_at").alias(name) for name in predictions.columns if name not in key)
-    return predictions.groupBy(*key).agg(*newest).select(*predictions.columns)
+    newest_first = Window.partitionBy(*key).orderBy(F.desc("created_at"), *([] if every_hour else ["valid_time"]))
+    age = (F.rank() if every_hour else F.row_number()).over(newest_first)
+    blended = predictions.where(is_ensemble).withColumn("_age", age).where("_age = 1").drop("_age")
+    return blended.unionByName(predictions.where(~is_ensemble).groupBy(*key).agg(*newest))
 
 
 def newest_runs(nwp_forecasts: DataFrame) -> DataFrame:
@@ -89,12 +94,12 @@ def member_value(member: str) -> PerVariable:
     return lambda variable: F.col(member)[variable]
 
 
-def with_truth(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
-    """The forecasts whose hour was observed, each with the `observed` value of every variable.
+def with_truth(forecasts: DataFrame, observations: DataFrame, source: str = PRIMARY) -> DataFrame:
+    """The forecasts whose hour `source` observed, each with the `observed` value of every variable.
 
     The join key includes the hour, which spreads a busy location over many tasks.
     """
-    truth = primary(observations).select(
+    truth = observations.where(F.col("source") == source).select(
         "location_id",
         F.col("time").alias("valid_time"),
         *(F.col(variable).alias(f"observed_{variable}") for variable in VARIABLES),

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from vanecast.functions.numeric import clearly_lower
 
 
+def only(rows: DataFrame, **wanted: object) -> DataFrame:
+    """The rows that have the `wanted` value in each named column. None wants any."""
+    for name, value in wanted.items():
+        rows = rows if value is None else rows.where(F.col(name) == value)
+    return rows
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, position: str
 ) -> DataFrame:

@@ -36,6 +36,9 @@ SOURCE_COLUMNS = {
 ALWAYS_PLOTTED = (domain.ENSEMBLE_VERSION, CORRECTED_VERSION, domain.AIFS_VERSION, RAW_VERSION)
 PLOTTED_AS_CHAMPION = (domain.ICON_VERSION, domain.BASELINE_VERSION)
 
+# Asks for the newest prediction of whichever version.
+ANY_VERSION = ""
+
 _LINE = ("location_id", "variable", "model_version")
 
 
@@ -53,6 +56,22 @@ def current_by_model(predictions: DataFrame) -> DataFrame:
     return served_rows(predictions).withColumn("from_newest_batch", F.col("created_at") == newest_batch)
 
 
+def answer_requests(requests: DataFrame, served: DataFrame) -> DataFrame:
+    """Add `found` and `forecast` to each request (`location_id`, `requested_version`), from `served` rows.
+
+    The forecast lists the newest row of every horizon in order, and is empty if there is none. For
+    `ANY_VERSION` all versions compete, and a tie goes to the first by name.
+    """
+    key, newest_first = ["location_id", "requested_version"], [F.desc("created_at"), "model_version", "valid_time"]
+    offers = served.withColumn("requested_version", F.explode(F.array("model_version", F.lit(ANY_VERSION))))
+    newest = first_per_key(offers.repartition(*key), [*key, "horizon_hours"], newest_first)
+    element = F.struct("horizon_hours", "valid_time", *VARIABLES, "model_version", "created_at")
+    answers = newest.groupBy(*key).agg(F.sort_array(F.collect_list(element)).alias("forecast"))
+    return requests.join(answers, key, "left").select(
+        *key, F.col("forecast").isNotNull().alias("found"), F.coalesce("forecast", F.array()).alias("forecast")
+    )
+
+
 def best_available(champions: DataFrame, predictions: DataFrame) -> DataFrame:
     """One row per location and valid time, each variable from its own champion and from no other model.
 
@@ -75,7 +94,7 @@ def best_available(champions: DataFrame, predictions: DataFrame) -> DataFrame:
         *map(source, VARIABLES),
     )
     return (
-        served_rows(predictions)
+        served_rows(predictions, every_hour=True)
         .join(picks.withColumnsRenamed(SOURCE_COLUMNS), "location_id")
         .where(F.col("model_version").isin(sources))
         .groupBy("location_id", "valid_time", *sources)
@@ -113,24 +132,30 @@ def raw_beside_corrected(predictions: DataFrame) -> DataFrame:
 
 
 def comparison_series(
-    predictions: DataFrame, champions: DataFrame, locations: DataFrame, now: datetime
+    predictions: DataFrame, champions: DataFrame, locations: DataFrame, now: datetime, every_hour: bool = False
 ) -> DataFrame:
-    """The future points of each plotted version, with the champion marked and times on the local clock."""
+    """The future points of each plotted version, with the champion marked and times on the local clock.
+
+    A line has one point per horizon, unless it takes `every_hour` of `served_rows`.
+    """
     version = F.col("model_version")
-    served = served_rows(predictions.where(version.isin(*ALWAYS_PLOTTED, *PLOTTED_AS_CHAMPION)))
-    candidates = by_variable(served, ["location_id", "model_version", "horizon_hours", "valid_time"], value=F.col)
+    served = served_rows(predictions.where(version.isin(*ALWAYS_PLOTTED, *PLOTTED_AS_CHAMPION)), every_hour)
+    coming = with_zone(served.where(F.col("valid_time") > now), locations)
+    coming = coming.withColumn("local_time", local_minute_text("valid_time", F.col("zone")))
+    hour = ["location_id", "model_version", "horizon_hours", "valid_time", "local_time"]
     points = (
-        candidates.where(F.col("value").isNotNull() & (F.col("valid_time") > now))
+        by_variable(coming, hour, value=F.col)
+        .where(F.col("value").isNotNull())
         .join(champions.select(*_LINE, F.lit(True).alias("is_champion")), list(_LINE), "left")
         .fillna({"is_champion": False})
         .where(F.col("is_champion") | version.isin(*ALWAYS_PLOTTED))
     )
     along_line = Window.partitionBy(*_LINE).orderBy("valid_time", "horizon_hours")
-    return with_zone(points, locations).select(
+    return points.select(
         *_LINE,
         "horizon_hours",
         "valid_time",
-        local_minute_text("valid_time", F.col("zone")).alias("local_time"),
+        "local_time",
         "value",
         F.row_number().over(along_line).alias("point_no"),
         "is_champion",

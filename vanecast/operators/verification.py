@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vanecast.domain import PRECIPITATION, TEMPERATURE, WIND_SPEED
-from vanecast.functions.numeric import stable_round
+from vanecast.domain import PRECIPITATION, PRIMARY, TEMPERATURE, VARIABLES, WIND_SPEED
+from vanecast.functions.numeric import clearly_lower, stable_round
 from vanecast.operators.forecasts import error, latest_forecasts, with_truth
 from vanecast.operators.keyed import with_tie_rank
+from vanecast.operators.observations import primary
 from vanecast.operators.reshape import aggregate_by_variable
 
 LEADERBOARD_WINDOW_HOURS = 168
@@ -35,9 +36,9 @@ def bias(variable: str) -> Column:
     return F.avg(error(variable))
 
 
-def scored_pairs(predictions: DataFrame, observations: DataFrame) -> DataFrame:
-    """Each version's latest forecast of every observed hour, with the truth."""
-    return with_truth(latest_forecasts(predictions), observations)
+def scored_pairs(predictions: DataFrame, observations: DataFrame, source: str = PRIMARY) -> DataFrame:
+    """Each version's latest forecast of every hour that `source` observed, with that truth."""
+    return with_truth(latest_forecasts(predictions), observations, source)
 
 
 def variable_scores(pairs: DataFrame, keys: Sequence[str] = ("location_id", "model_version")) -> DataFrame:
@@ -45,10 +46,10 @@ def variable_scores(pairs: DataFrame, keys: Sequence[str] = ("location_id", "mod
     return aggregate_by_variable(pairs, keys, n=pair_count, mae=mae, temperature_mae=lambda _: mae(TEMPERATURE))
 
 
-def leaderboard(predictions: DataFrame, observations: DataFrame) -> DataFrame:
-    """One row of unrounded scores per location and version."""
+def leaderboard(predictions: DataFrame, observations: DataFrame, source: str = PRIMARY) -> DataFrame:
+    """One row of unrounded scores per location and version, against the observations of `source`."""
     return (
-        scored_pairs(predictions, observations)
+        scored_pairs(predictions, observations, source)
         .groupBy("location_id", "model_version")
         .agg(
             F.count("*").alias("scored"),
@@ -64,6 +65,37 @@ def leaderboard(predictions: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
+def scores_by_source(predictions: DataFrame, observations: DataFrame) -> DataFrame:
+    """Each version's error against every source, beside its error against the primary one at the same times.
+
+    `is_best` marks one version per location, source and variable: the first by name of those that tie.
+    """
+    hour, group = ["location_id", "valid_time"], ["location_id", "source", "variable"]
+    readings = observations.withColumnRenamed("time", "valid_time")
+    truths = readings.select(*hour, "source", *(F.col(name).alias(f"observed_{name}") for name in VARIABLES))
+    truths = truths.join(primary(readings).select(*hour, F.struct(*VARIABLES).alias("primary")), hour, "left")
+
+    def primary_miss(variable: str) -> Column:
+        return F.when(error(variable).isNotNull(), F.abs(F.col(variable) - F.col("primary")[variable]))
+
+    scores = aggregate_by_variable(
+        latest_forecasts(predictions).join(truths, hour),
+        ["location_id", "source", "model_version"],
+        n=pair_count,
+        mae=mae,
+        bias=bias,
+        n_primary=lambda variable: F.count(primary_miss(variable)),
+        mae_primary=lambda variable: F.avg(primary_miss(variable)),
+    ).where(F.col("n") > 0)
+    rivals = Window.partitionBy(*group)
+    tied = F.when(~clearly_lower(F.min("mae").over(rivals), F.col("mae")), F.col("model_version"))
+    return scores.withColumn("tied", tied).select(
+        *group,
+        *("model_version", "n", "mae", "bias", "n_primary", "mae_primary"),
+        (F.col("model_version") == F.min("tied").over(rivals)).alias("is_best"),
+    )
+
+
 def nested_report(board: DataFrame, window_hours: int) -> DataFrame:
     """A `leaderboard` as one record per location, its models ordered by temperature error."""
 

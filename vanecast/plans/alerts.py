@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vanecast.jobs.messages import export_alerts
+from vanecast.jobs.serving import servable_predictions
 from vanecast.operators import alerts, monitoring
+from vanecast.operators.keyed import only
 from vanecast.operators.locations import configured_only
 from vanecast.operators.monitoring import ALERT_LIST_LENGTH
 from vanecast.operators.observations import primary
@@ -23,10 +24,7 @@ def recent_alerts(
     spark: SparkSession, data: Data, limit: int = ALERT_LIST_LENGTH, location_id: str | None = None
 ) -> DataFrame:
     """The newest alerts across all locations, or of one."""
-    stored = open_tables(spark, data).alerts.read()
-    if location_id is not None:
-        stored = stored.where(F.col("location_id") == location_id)
-    return monitoring.newest_alerts(stored, limit)
+    return monitoring.newest_alerts(only(open_tables(spark, data).alerts.read(), location_id=location_id), limit)
 
 
 def location_alert_panel(
@@ -65,7 +63,7 @@ def alert_cooldown_backtest(
 def forecast_alert_outlook(spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Early warnings: the rules that each location's best available forecast is going to breach."""
     tables = open_tables(spark, data)
-    return alerts.outlook(tables.model_champions.read(), tables.predictions.read(), tables.alert_rules.read(), now)
+    return alerts.outlook(tables.model_champions.read(), servable_predictions(tables), tables.alert_rules.read(), now)
 
 
 def alert_topic_export(spark: SparkSession, data: Data) -> DataFrame:

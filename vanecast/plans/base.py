@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vanecast.functions.times import on_days
 from vanecast.jobs.intake import Load
+from vanecast.operators.keyed import only
 from vanecast.sources.tables import Table
 from vanecast.warehouse import Warehouse
 
@@ -25,10 +26,13 @@ def open_tables(spark: SparkSession, data: Data) -> Warehouse:
     return data if isinstance(data, Warehouse) else Warehouse.copy_of(spark, str(data))
 
 
-def scoring_window(tables: Warehouse, hours: int, now: datetime) -> tuple[DataFrame, DataFrame]:
+def scoring_window(
+    tables: Warehouse, hours: int, now: datetime, location_id: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The predictions, whenever issued, and the observations of the `hours` before `now` and of any later time."""
     start = now - timedelta(hours=hours)
-    return tables.predictions.read().where(F.col("valid_time") >= start), tables.observations.read(since=start)
+    predictions = only(tables.predictions.read(), location_id=location_id).where(F.col("valid_time") >= start)
+    return predictions, only(tables.observations.read(since=start), location_id=location_id)
 
 
 def after_load(table: Table, loaded: Load, name: str, mark: Column, otherwise: str | bool) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanecast.domain import TEMPERATURE
-from vanecast.jobs import ingest
+from vanecast.jobs import features, ingest
 from vanecast.operators.locations import location_ids
 from vanecast.operators.observations import current_conditions
 from vanecast.plans.base import Data, open_tables
@@ -16,7 +16,7 @@ from vanecast.runtime import concurrently
 from vanecast.streaming.alerting import Alerter
 from vanecast.streaming.base import StreamingJob
 from vanecast.streaming.ingest import ObservationConsumer
-from vanecast.streaming.replay import deliveries
+from vanecast.streaming.replay import deliveries, replay
 from vanecast.warehouse import Warehouse
 
 
@@ -45,6 +45,14 @@ def ingest_resume_after_stop(spark: SparkSession, data: Data) -> DataFrame:
     return tables.features.read()
 
 
+def feature_store_audit(spark: SparkSession, data: Data) -> DataFrame:
+    """Catch up on the ingest, consume the topic with the feature job stalled, and audit the stored features."""
+    tables = open_tables(spark, data)
+    ingest.catch_up(tables)
+    replay(tables.topic_messages, ObservationConsumer(tables))
+    return features.audit_stored_features(tables)
+
+
 def stream_consumers_restart(spark: SparkSession, data: Data) -> DataFrame:
     """Run the ingest consumer and the alerter side by side, stopping each after a different batch's writes.
 

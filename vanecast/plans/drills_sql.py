@@ -2,6 +2,7 @@
 
 from vanecast.plans.base_sql import FEATURE_LIST, IS_CONFIGURED, PAYLOADS, featured
 from vanecast.plans.streams_sql import EVENT_VALIDATION, STREAM_ALERTS_COOLDOWN, STREAM_INGEST_OBSERVATIONS
+from vanecast.schemas import FEATURE_COLUMNS
 
 INGEST_RESUME_AFTER_STOP = f"""
 WITH {PAYLOADS},
@@ -19,6 +20,27 @@ FROM {featured("after_each_cycle", "cycle_end, location_id")}
 WHERE is_newest AND row_no > 1
 QUALIFY cycle_end = max(cycle_end) OVER (PARTITION BY location_id, time)"""
 
+_DIFFERS = " OR ".join(
+    f"(s.{name} IS NULL) <> (f.{name} IS NULL) OR abs(s.{name} - f.{name}) > 1e-9" for name in FEATURE_COLUMNS
+)
+
+FEATURE_STORE_AUDIT = f"""
+WITH final AS (FROM ({STREAM_INGEST_OBSERVATIONS}) WHERE source = 'primary'),
+checked AS (
+    SELECT location_id, time, coalesce({_DIFFERS}, false) AS outdated
+    FROM ({INGEST_RESUME_AFTER_STOP}) s LEFT JOIN {featured("final")} f USING (location_id, time))
+SELECT location_id, features_as_of, newest_time, date_sub('second', features_as_of, newest_time) AS lag_seconds,
+    coalesce(n_stored, 0) AS n_stored, coalesce(n_outdated, 0) AS n_outdated,
+    CASE WHEN coalesce(n_readings, 0) < 2 THEN 'cold_start' WHEN features_as_of IS NULL THEN 'missing'
+         WHEN newest_time > features_as_of THEN 'behind' WHEN newest_is_outdated THEN 'outdated'
+         ELSE 'current' END AS status
+FROM (SELECT id AS location_id FROM locations)
+LEFT JOIN (SELECT location_id, max(time) AS features_as_of, count(*) AS n_stored,
+                  count(*) FILTER (outdated) AS n_outdated, arg_max(outdated, time) AS newest_is_outdated
+           FROM checked GROUP BY ALL) USING (location_id)
+LEFT JOIN (SELECT location_id, max(time) AS newest_time, count(*) AS n_readings FROM final GROUP BY ALL)
+    USING (location_id)"""
+
 STREAM_CONSUMERS_RESTART = f"""
 WITH fired AS ({STREAM_ALERTS_COOLDOWN})
 SELECT location_id, coalesce(n_messages, 0) AS n_messages, coalesce(n_observations, 0) AS n_observations,

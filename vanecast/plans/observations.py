@@ -4,15 +4,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vanecast.jobs.features import rebuild_features
+from vanecast.jobs.features import rebuild_features, rebuild_grid_features
 from vanecast.operators import features, locations, observations, quality
+from vanecast.operators.keyed import only
 from vanecast.plans.base import PANEL_RANGE, SNAPSHOT_TIME, Data, open_tables
 from vanecast.schemas import FEATURES
 
 
-def latest_observation(spark: SparkSession, data: Data) -> DataFrame:
+def latest_observation(spark: SparkSession, data: Data, location_id: str | None = None) -> DataFrame:
     """Current conditions: each location's newest primary observation."""
-    return observations.current_conditions(open_tables(spark, data).observations.read())
+    return observations.current_conditions(only(open_tables(spark, data).observations.read(), location_id=location_id))
 
 
 def recent_observation_history(spark: SparkSession, data: Data, limit: int = 72) -> DataFrame:
@@ -42,6 +43,11 @@ def feature_history(spark: SparkSession, data: Data) -> DataFrame:
     return rebuild_features(open_tables(spark, data))
 
 
+def features_with_grid_forecast(spark: SparkSession, data: Data) -> DataFrame:
+    """Rebuild the features with the grid model's next six hours as known at their time, and show them."""
+    return rebuild_grid_features(open_tables(spark, data))
+
+
 def current_features(spark: SparkSession, data: Data) -> DataFrame:
     """The feature row of each location's newest hour, which a nowcast is served from."""
     history = observations.primary(open_tables(spark, data).observations.read())

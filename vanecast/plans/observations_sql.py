@@ -1,5 +1,6 @@
 """What the observation plans return, as DuckDB SQL."""
 
+from vanecast.domain import VARIABLES
 from vanecast.plans.base_sql import (
     EACH_VARIABLE,
     FEATURE_LIST,
@@ -83,3 +84,17 @@ SELECT location_id, variable, count(*) AS n_backup, count(matched_time) AS n_mat
        count(difference) AS n_compared, avg(difference) AS bias, avg(abs(difference)) AS mae
 FROM (SELECT *, {value_of("b")} - {value_of("p")} AS difference FROM matches, {EACH_VARIABLE})
 GROUP BY ALL"""
+
+_NEXT_HOURS = ", ".join(f"list(n.{name} ORDER BY step) AS gfs_{name}" for name in VARIABLES)
+
+FEATURES_WITH_GRID_FORECAST = f"""
+WITH grid AS (FROM nwp_forecasts WHERE model = 'gfs'),
+known AS (
+    SELECT *, (SELECT max(run_time) FROM grid g
+               WHERE g.location_id = f.location_id AND run_time + INTERVAL 5 HOUR <= f.time) AS gfs_run_time
+    FROM ({FEATURE_HISTORY}) f)
+SELECT k.*, {_NEXT_HOURS}, count(n.valid_time)::INT AS n_covered
+FROM known k CROSS JOIN range(1, 7) steps(step)
+LEFT JOIN grid n
+    ON n.location_id = k.location_id AND n.run_time = gfs_run_time AND n.valid_time = k.time + to_hours(step)
+GROUP BY ALL"""

@@ -3,46 +3,74 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vanecast.domain import ENSEMBLE_VERSION, MEMBERS
+from vanecast.jobs.serving import answer, servable_predictions
 from vanecast.operators import forecasts, serving
+from vanecast.operators.keyed import only
+from vanecast.operators.locations import location_ids
 from vanecast.plans.base import SNAPSHOT_TIME, Data, open_tables
+from vanecast.streaming.serving import ServedRowsKeeper
+from vanecast.warehouse import Warehouse
 
 
-def best_forecast(spark: SparkSession, data: Data) -> DataFrame:
+def best_forecast(spark: SparkSession, data: Data, location_id: str | None = None) -> DataFrame:
     """The best available forecast: every variable from its champion, merged by valid time."""
     tables = open_tables(spark, data)
-    return serving.best_available(tables.model_champions.read(), tables.predictions.read())
+    champions = only(tables.model_champions.read(), location_id=location_id)
+    return serving.best_available(champions, servable_predictions(tables, location_id))
 
 
-def raw_vs_corrected(spark: SparkSession, data: Data) -> DataFrame:
+def raw_vs_corrected(spark: SparkSession, data: Data, location_id: str | None = None) -> DataFrame:
     """The grid forecast before and after its bias correction, and where the two differ."""
-    return serving.raw_beside_corrected(open_tables(spark, data).predictions.read())
+    return serving.raw_beside_corrected(servable_predictions(open_tables(spark, data), location_id))
 
 
-def served_predictions(spark: SparkSession, data: Data) -> DataFrame:
-    """Each location's newest prediction per horizon, from whichever model, with the age of its features."""
+def served_predictions(
+    spark: SparkSession, data: Data, location_id: str | None = None, model_version: str | None = None
+) -> DataFrame:
+    """Each location's newest prediction per horizon, from one model or whichever, with the age of its features."""
     tables = open_tables(spark, data)
-    return serving.newest_per_horizon(tables.predictions.read(), tables.observations.read())
+    observations = only(tables.observations.read(), location_id=location_id)
+    return serving.newest_per_horizon(servable_predictions(tables, location_id, model_version), observations)
 
 
-def served_predictions_by_model(spark: SparkSession, data: Data) -> DataFrame:
+def served_predictions_by_model(
+    spark: SparkSession, data: Data, location_id: str | None = None, model_version: str | None = None
+) -> DataFrame:
     """Every model's current forecast for every location."""
-    return serving.current_by_model(open_tables(spark, data).predictions.read())
+    return serving.current_by_model(servable_predictions(open_tables(spark, data), location_id, model_version))
 
 
-def latest_model_run(spark: SparkSession, data: Data) -> DataFrame:
+def prediction_lookup(spark: SparkSession, data: Data) -> DataFrame:
+    """Follow the prediction log to its end, then answer every location's request for each version and for any."""
+    tables = open_tables(spark, data)
+    ServedRowsKeeper(tables).run(tables.predictions.stream())
+    versions = F.explode(F.lit([*MEMBERS, ENSEMBLE_VERSION, serving.ANY_VERSION]))
+    return answer(tables, location_ids(tables.locations.read()).withColumn("requested_version", versions))
+
+
+def latest_model_run(spark: SparkSession, data: Data, location_id: str | None = None) -> DataFrame:
     """All horizons of the newest stored run of each model at each location."""
-    return forecasts.newest_runs(open_tables(spark, data).nwp_forecasts.read())
+    return forecasts.newest_runs(only(open_tables(spark, data).nwp_forecasts.read(), location_id=location_id))
 
 
-def forecast_comparison_series(spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def forecast_comparison_series(
+    spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME, location_id: str | None = None
+) -> DataFrame:
     """The points of the chart that compares the models' coming hours, on the location's own clock."""
-    tables = open_tables(spark, data)
-    return serving.comparison_series(
-        tables.predictions.read(), tables.model_champions.read(), tables.locations.read(), now
-    )
+    return _chart(open_tables(spark, data), now, location_id, every_hour=False)
 
 
-def nearest_forecast_point(spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def nearest_forecast_point(
+    spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME, location_id: str | None = None
+) -> DataFrame:
     """The comparison chart read off hour by hour: each model's nearest point to every hour."""
-    return serving.nearest_points(forecast_comparison_series(spark, data, now))
+    return serving.nearest_points(_chart(open_tables(spark, data), now, location_id, every_hour=True))
+
+
+def _chart(tables: Warehouse, now: datetime, location_id: str | None, every_hour: bool) -> DataFrame:
+    champions = only(tables.model_champions.read(), location_id=location_id)
+    locations = only(tables.locations.read(), id=location_id)
+    return serving.comparison_series(servable_predictions(tables, location_id), champions, locations, now, every_hour)

@@ -1,5 +1,6 @@
 """What the serving plans return, as DuckDB SQL."""
 
+from vanecast.domain import MEMBERS
 from vanecast.plans.base_sql import EACH_VARIABLE, NOW, SERVED, ZONE, value_of
 
 CHAMPION_VALUES = f"""(
@@ -77,3 +78,15 @@ WHERE target_time >= chart_start
 QUALIFY row_number() OVER (
     PARTITION BY location_id, variable, target_time, model_version
     ORDER BY abs(epoch_us(valid_time) - epoch_us(target_time)), valid_time, horizon_hours) = 1"""
+
+PREDICTION_LOOKUP = f"""
+WITH requests AS (SELECT id AS location_id, unnest({[*MEMBERS, "ensemble", ""]}) AS requested_version FROM locations),
+newest AS (
+    FROM requests JOIN predictions USING (location_id) WHERE requested_version IN (model_version, '')
+    QUALIFY row_number() OVER (PARTITION BY location_id, requested_version, horizon_hours
+                               ORDER BY created_at DESC, model_version) = 1)
+SELECT location_id, requested_version, count(horizon_hours) > 0 AS found,
+    coalesce(list(struct_pack(horizon_hours, valid_time, temperature_c, precipitation_mm, wind_speed_ms, model_version,
+                              created_at) ORDER BY horizon_hours) FILTER (horizon_hours IS NOT NULL), []) AS forecast
+FROM requests LEFT JOIN newest USING (location_id, requested_version)
+GROUP BY ALL"""

@@ -13,7 +13,7 @@ from vanecast.streaming.feed import EventDeduplicator, HourlyRollup
 from vanecast.streaming.ingest import FeatureConsumer, ObservationConsumer
 from vanecast.streaming.producer import EventProducer
 from vanecast.streaming.replay import replay
-from vanecast.streaming.scoring import ForecastScorer
+from vanecast.streaming.scoring import ForecastScorer, live_leaderboard
 
 
 def publish_observation_events(spark: SparkSession, data: Data) -> DataFrame:
@@ -91,4 +91,4 @@ def stream_forecast_scoring(spark: SparkSession, data: Data) -> DataFrame:
     """Score the stored forecasts against the topic's observations, and show the live leaderboard."""
     tables = open_tables(spark, data)
     replay(tables.topic_messages, ForecastScorer(tables))
-    return tables.live_scores.read()
+    return live_leaderboard(tables)

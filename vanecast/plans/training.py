@@ -1,18 +1,24 @@
 """Training sets, fitted models with their gates, and the daily retraining cycles."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanecast.domain import CORRECTED_VERSION, RAW_VERSION
-from vanecast.jobs import forecasting, ingest, runbook, training
+from vanecast.functions.times import midnight
+from vanecast.jobs import forecasting, ingest, runbook, schedule, training
 from vanecast.models import correction, ensemble, nowcast, readiness, store
+from vanecast.models.correction import Settings
 from vanecast.models.holdout import MODEL_KEY
 from vanecast.operators.locations import location_variables
 from vanecast.operators.reshape import PerVariable, aggregate_by_variable
 from vanecast.plans.base import SNAPSHOT_TIME, Data, open_tables
 
+# The default, a lenient and a strict way to train the corrections.
+TRIAL_SETTINGS = (Settings(), Settings(100, 10), Settings(500, 30))
+
 _CORRECTION_SCORES = {"benchmark_mae": "mae_raw", "holdout_mae": "mae_corrected"}
 _BLEND_SCORES = {"holdout_mae": "ensemble_mae", "benchmark": "best_member", "benchmark_mae": "best_member_mae"}
 
@@ -67,6 +73,11 @@ def linear_correction_fit(spark: SparkSession, data: Data, now: datetime = SNAPS
     return fits.select(*MODEL_KEY, "n_train", "n_holdout", *_CORRECTION_SCORES.values(), passes_gate)
 
 
+def correction_gate_report(spark: SparkSession, data: Data, settings: Sequence[Settings] = TRIAL_SETTINGS) -> DataFrame:
+    """Why each location and variable would be deployed or skipped, under each of several training settings."""
+    return training.try_correction_settings(open_tables(spark, data), settings)
+
+
 def pooled_correction_trees(spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Train one boosted-tree correction per variable, and show at which locations it beats the raw forecast."""
     return training.train_pooled_trees(open_tables(spark, data), now).drop("model_path", "updated_at")
@@ -160,5 +171,10 @@ def bootstrap_to_best_forecast(spark: SparkSession, data: Data, now: datetime =
     return runbook.bootstrap(open_tables(spark, data), now)
 
 
+def scheduled_day_replay(spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Run the standing schedule from midnight up to `now`, and show the predictions that each job appended."""
+    return schedule.run_due_jobs(open_tables(spark, data), midnight(now.astimezone(UTC).date()), now)
+
+
 def _shown_corrections(fits: DataFrame) -> DataFrame:
     return fits.where(F.col("n_samples") >= correction.MIN_SAMPLES).withColumnsRenamed(_CORRECTION_SCORES)

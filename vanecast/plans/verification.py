@@ -3,10 +3,13 @@
 from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vanecast.domain import PRIMARY
 from vanecast.jobs.training import select_champions
 from vanecast.operators import champions, forecasts, verification
 from vanecast.operators.champions import SCORING_WINDOW_HOURS
+from vanecast.operators.keyed import only
 from vanecast.operators.verification import LEADERBOARD_WINDOW_HOURS
 from vanecast.plans.base import SNAPSHOT_TIME, Data, open_tables, scoring_window
 
@@ -20,24 +23,53 @@ def latest_forecast_per_hour(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def model_leaderboard(
-    spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME, hours: int = LEADERBOARD_WINDOW_HOURS
+    spark: SparkSession,
+    data: Data,
+    now: datetime = SNAPSHOT_TIME,
+    hours: int = LEADERBOARD_WINDOW_HOURS,
+    location_id: str | None = None,
+    source: str = PRIMARY,
 ) -> DataFrame:
     """Every model's errors at every location over the last `hours`, each hour counted once."""
-    return verification.leaderboard(*scoring_window(open_tables(spark, data), hours, now))
+    return verification.leaderboard(*scoring_window(open_tables(spark, data), hours, now, location_id), source)
 
 
 def leaderboard_report(
-    spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME, hours: int = LEADERBOARD_WINDOW_HOURS
+    spark: SparkSession,
+    data: Data,
+    now: datetime = SNAPSHOT_TIME,
+    hours: int = LEADERBOARD_WINDOW_HOURS,
+    location_id: str | None = None,
+    source: str = PRIMARY,
 ) -> DataFrame:
     """The leaderboard as one nested record per location, naming the best model for temperature."""
-    return verification.nested_report(model_leaderboard(spark, data, now, hours), hours)
+    return verification.nested_report(model_leaderboard(spark, data, now, hours, location_id, source), hours)
+
+
+def leaderboard_by_source(
+    spark: SparkSession,
+    data: Data,
+    now: datetime = SNAPSHOT_TIME,
+    hours: int = LEADERBOARD_WINDOW_HOURS,
+    location_id: str | None = None,
+    source: str | None = None,
+) -> DataFrame:
+    """Every model's errors against each observation source, which shows how much the choice of truth matters."""
+    predictions, observations = scoring_window(open_tables(spark, data), hours, now, location_id)
+    if source is not None:
+        observations = observations.where(F.col("source").isin(source, PRIMARY))
+    return only(verification.scores_by_source(predictions, observations), source=source)
 
 
 def variable_ranking(
-    spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME, hours: int = SCORING_WINDOW_HOURS
+    spark: SparkSession,
+    data: Data,
+    now: datetime = SNAPSHOT_TIME,
+    hours: int = SCORING_WINDOW_HOURS,
+    location_id: str | None = None,
 ) -> DataFrame:
     """The models of each location in order of accuracy, separately for every variable."""
-    return verification.ranking_by_variable(*scoring_window(open_tables(spark, data), hours, now))
+    return verification.ranking_by_variable(*scoring_window(open_tables(spark, data), hours, now, location_id))
 
 
 def horizon_coverage(spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME) -> DataFrame:

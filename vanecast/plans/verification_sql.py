@@ -1,6 +1,6 @@
 """What the verification plans return, as DuckDB SQL."""
 
-from vanecast.plans.base_sql import IS_CONFIGURED, LATEST, NOW, paired, rounded
+from vanecast.plans.base_sql import EACH_VARIABLE, IS_CONFIGURED, LATEST, NOW, paired, rounded, value_of
 
 LATEST_FORECAST_PER_HOUR = f"""
 SELECT l.*, n_issued
@@ -22,6 +22,23 @@ FROM {paired(LATEST)}
 WHERE valid_time >= {NOW} - INTERVAL 168 HOUR
 GROUP BY ALL"""
 
+LEADERBOARD_BY_SOURCE = f"""
+WITH pairs AS (
+    SELECT f.location_id, o.source, variable, model_version, {value_of("f")} - {value_of("o")} AS error,
+           {value_of("f")} - {value_of("p")} AS primary_error
+    FROM {LATEST} f
+    JOIN observations o ON o.location_id = f.location_id AND o.time = valid_time
+    LEFT JOIN observations p ON p.location_id = f.location_id AND p.time = valid_time AND p.source = 'primary',
+    {EACH_VARIABLE}
+    WHERE valid_time >= {NOW} - INTERVAL 168 HOUR),
+scores AS (
+    SELECT location_id, source, variable, model_version, count(*) AS n, avg(abs(error)) AS mae, avg(error) AS bias,
+           count(primary_error) AS n_primary, avg(abs(primary_error)) AS mae_primary
+    FROM pairs WHERE error IS NOT NULL GROUP BY ALL)
+SELECT * EXCLUDE least_mae, model_version = min(model_version) FILTER (mae <= least_mae + 1e-9) OVER w AS is_best
+FROM (SELECT *, min(mae) OVER (PARTITION BY location_id, source, variable) AS least_mae FROM scores)
+WINDOW w AS (PARTITION BY location_id, source, variable)"""
+
 LEADERBOARD_REPORT = f"""
 SELECT location_id, 168 AS window_hours,
     first(model_version ORDER BY round(temp_mae, 9), model_version) FILTER (temp_n > 0) AS best_model,

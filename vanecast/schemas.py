@@ -121,6 +121,7 @@ OBSERVATIONS = TableSpec(
     key=("location_id", "source", "time"),
     time="time",
     sort_by=("source", "location_id", "time"),
+    newest_by=ARRIVAL_ORDER,
 )
 
 # The newest rows of every series, so that refreshing features does not read the whole history.
@@ -144,6 +145,18 @@ FEATURES = TableSpec(
     time="time",
     sort_by=("location_id", "time"),
 )
+GRID_FEATURES = TableSpec(
+    "grid_features",
+    {
+        **FEATURES.columns,
+        "gfs_run_time": "timestamp",
+        **{f"gfs_{variable}": "array<double>" for variable in VARIABLES},
+        "n_covered": "int",
+    },
+    FEATURES.key,
+    FEATURES.time,
+    FEATURES.sort_by,
+)
 
 # Forecasts and models
 
@@ -161,6 +174,9 @@ NWP_FORECASTS = TableSpec(
     time="run_time",
     sort_by=("model", "location_id", "run_time"),
 )
+
+# The key names an issue at a horizon, which is appended once. That is one row, except for the ensemble:
+# it borrows each hour's horizon from a member, so only `valid_time` may tell its rows apart.
 PREDICTIONS = TableSpec(
     "predictions",
     {
@@ -175,6 +191,31 @@ PREDICTIONS = TableSpec(
     time="created_at",
     sort_by=("model_version", "location_id", "valid_time"),
 )
+
+# What serving and live scoring need of the prediction log, kept so that they do not have to read it.
+_HOUR_STRUCT = f"struct<valid_time: timestamp, {', '.join(f'{name}: double' for name in VARIABLES)}>"
+SERVED_ISSUES = TableSpec(
+    "served_issues",
+    {
+        "location_id": "string",
+        "model_version": "string",
+        "horizon_hours": "int",
+        "created_at": "timestamp",
+        "hours": f"array<{_HOUR_STRUCT}>",
+    },
+    key=("location_id", "model_version", "horizon_hours"),
+    sort_by=("location_id", "model_version"),
+    newest_by=("created_at", "size(hours)"),
+)
+LATEST_FORECASTS = TableSpec(
+    "latest_forecasts",
+    PREDICTIONS.columns,
+    key=("location_id", "model_version", "valid_time"),
+    time="valid_time",
+    sort_by=("location_id", "valid_time"),
+    newest_by=("created_at", "-bigint(horizon_hours)"),
+)
+
 MODEL_CHAMPIONS = TableSpec(
     "model_champions",
     {
@@ -323,7 +364,9 @@ LIVE_FEATURES = TableSpec(
     key=("location_id", "source"),
     sort_by=("location_id",),
 )
-LIVE_TRUTH = TableSpec("live_truth", OBSERVATIONS.columns, OBSERVATIONS.key, "time", ("location_id", "time"))
+LIVE_TRUTH = TableSpec(
+    "live_truth", OBSERVATIONS.columns, OBSERVATIONS.key, "time", ("location_id", "time"), OBSERVATIONS.newest_by
+)
 DAILY_ERRORS = TableSpec(
     "daily_errors",
     {

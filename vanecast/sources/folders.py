@@ -26,22 +26,34 @@ class Folder:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
+        # Asking each entry for its name would be several calls into the JVM, for every commit of a table.
+        entries = self._file_system.listStatus(self._hadoop_path)
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def create(self) -> None:
         """Make the folder and its parents."""
         self._file_system.mkdirs(self._hadoop_path)
 
     def write_file(self, name: str, content: bytes) -> str:
-        """Write a new small file into the folder and return its path."""
+        """Write a small file into the folder and return its path."""
         target = self / name
-        stream = self._file_system.create(target._hadoop_path, False)
+        stream = self._file_system.create(target._hadoop_path)
         try:
             stream.write(content)
         finally:
             stream.close()
         return target.path
 
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file in the folder."""
+        stream = self._file_system.open((self / name)._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def rename_to(self, target: Folder) -> bool:
         """Rename the folder in one step, so that readers see all of it or nothing. False if `target` is taken."""
         renamed = not target.exists() and self._file_system.rename(self._hadoop_path, target._hadoop_path)

@@ -3,22 +3,25 @@
 Parquet has neither keys nor MERGE, and overwriting a folder in place would show readers half a
 table. So every write goes to a new numbered folder, which appears by one rename:
 
-    observations/0000000001/day=2024-10-25/part-...parquet
-    observations/0000000002/day=2024-10-25/...
-    observations/0000000002/day=2024-10-26/...
+    observations/0000000001/day=2024-10-25/part-...parquet      all rows of that day
+    observations/0000000002/changes=2024-10-25/...              only the rows of one upsert
+    observations/0000000002/changes=2024-10-26/...
 
-A write reads and rewrites only the days that it touches. Nothing is changed or deleted afterwards,
+A day is its newest whole piece and the pieces added after it. So a write costs what its batch holds,
+and a compaction now and then makes each day one piece again. Nothing is changed or deleted afterwards,
 so a DataFrame keeps showing the table as it was when it was read. A table may start from a *seed*,
 existing Parquet data that is read where it lies and never written.
 """
 
+import json
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from typing import ClassVar, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanecast.functions.times import on_days, utc_date
@@ -26,14 +29,16 @@ from vanecast.operators.keyed import first_per_key
 from vanecast.runtime import cached
 from vanecast.sources.folders import Folder
 
-_DAY_PREFIX = "day="
 _LABEL_PREFIX = "_label-"
 
+# A compaction lists the pieces that count in this file, so that opening a table looks no further back.
+_INDEX = "_pieces.json"
+
 # The one partition of a table that has no time axis.
 _TIMELESS = date(1970, 1, 1)
 
-# How often a write starts over when other writers keep committing first.
-_COMMIT_ATTEMPTS = 5
+# How often a write tries again when other writers keep committing first.
+_COMMIT_ATTEMPTS = 10
 
 # Hashing fills tasks unevenly unless each gets several buckets.
 _BUCKETS_PER_TASK = 4
@@ -44,13 +49,18 @@ _MANY_COPIES = 100
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's declared columns, its key, the time that partitions it and the order inside its files."""
+    """A table's declared columns, its key, the time that partitions it and the order inside its files.
+
+    `newest_by` holds SQL expressions that order the versions of a key, in a table whose writes may come
+    out of order.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
     time: str | None = None
     sort_by: tuple[str, ...] = ()
+    newest_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -66,26 +76,47 @@ class TableSpec:
         return rows.selectExpr(*(f"CAST({values[n]} AS {kind}) AS {n}" for n, kind in self.columns.items()))
 
 
+class _Piece(NamedTuple):
+    """What one commit wrote for one day."""
+
+    commit: int
+    kind: str
+    day: date
+
+
+class _State(NamedTuple):
+    """A table's newest commit, and for each day the pieces that count, oldest first."""
+
+    version: int
+    days: dict[date, tuple[_Piece, ...]]
+
+
 class Table(ABC):
-    """Reading and committing, as both kinds of table do it."""
+    """Reading, committing and compacting, as both kinds of table do it."""
+
+    # The folder names of a piece that holds a whole day, and of one that adds to it.
+    _WHOLE: ClassVar[str]
+    _ADDED: ClassVar[str]
 
     def __init__(self, spec: TableSpec, folder: Folder, seed: Folder | None = None):
         self.spec = spec
         self.folder = folder
+        # The commits made through this object since it last compacted the table.
+        self.uncompacted_writes = 0
         self._seed = seed
         self._spark = folder.spark
-        self._known_commits: dict[int, list[date]] = {}
+        self._known: _State | None = None
 
     @property
     def version(self) -> int:
         """The number of the newest commit; 0 before the first."""
-        return max(self._commits(), default=0)
+        return self._state().version
 
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """The table, or its rows from `since` through `until`. Other days are not even listed."""
         first = since.astimezone(UTC).date() if since else date.min
         last = until.astimezone(UTC).date() if until else date.max
-        rows = self._scan(lambda day: first <= day <= last)
+        rows = self._scan(self._pieces(lambda day: first <= day <= last))
         if since:
             rows = rows.where(F.col(self.spec.time) >= since)
         if until:
@@ -94,7 +125,7 @@ class Table(ABC):
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of the given UTC days."""
-        return self._scan(lambda day: day in days).where(self._falls_on(days))
+        return self._scan(self._pieces(lambda day: day in days)).where(self._falls_on(days))
 
     def empty(self) -> DataFrame:
         """The table's columns without any row."""
@@ -104,9 +135,44 @@ class Table(ABC):
         """How many of `rows` fall into each of the table's partitions. One row per day is collected."""
         return dict(rows.groupBy(self._day).count().collect())
 
-    def days_written_after(self, version: int) -> set[date]:
-        """The days that commits newer than `version` have touched."""
-        return {day for number, days in self._commits().items() if number > version for day in days}
+    def last_label(self) -> str | None:
+        """The label of the newest write. It appeared together with the rows, so it can record progress."""
+        names = self._commit_folder(self.version).names()
+        return next((name.removeprefix(_LABEL_PREFIX) for name in names if name.startswith(_LABEL_PREFIX)), None)
+
+    def fragmented_days(self, before: date = date.max) -> list[date]:
+        """The days before `before` that have been added to since they were last written whole."""
+        return sorted({piece.day for piece in self._pieces(lambda day: day < before) if piece.kind == self._ADDED})
+
+    def count_files(self, day: date) -> int:
+        """How many written files a read of `day` opens."""
+        folders = map(self._folder_of, self._state().days.get(day, ()))
+        return sum(name.endswith(".parquet") for folder in folders for name in folder.names())
+
+    def compact(self, days: Collection[date]) -> None:
+        """Rewrite each of `days` as one piece. No row changes, and nothing that follows the table notices."""
+
+        def markers() -> list[str]:
+            return [_INDEX, *_labelled(self.last_label())]
+
+        if days:
+            self._commit(self._WHOLE, lambda: self._balanced(self._written_rows(days), 1), markers, days)
+        self.uncompacted_writes = 0
+
+    def superseded_paths(self) -> list[str]:
+        """Pieces that no read needs any more. They may expire once every follower of the table is past them."""
+        state = self._state()
+        numbers = (number for number in self._commit_numbers() if number <= state.version)
+        pieces = (piece for number in numbers for piece in self._pieces_of(number))
+        return [self._folder_of(piece).path for piece in pieces if piece not in state.days[piece.day]]
+
+    @abstractmethod
+    def _scan(self, pieces: Sequence[_Piece]) -> DataFrame:
+        """The rows of the days that `pieces` make up, and all rows of the seed that still count."""
+
+    @abstractmethod
+    def _written_rows(self, days: Collection[date]) -> DataFrame:
+        """What whole pieces of `days` have to hold."""
 
     @property
     def _day(self) -> Column:
@@ -118,100 +184,129 @@ class Table(ABC):
     def _commit_folder(self, number: int) -> Folder:
         return self.folder / f"{number:010d}"
 
-    def _entries(self, number: int, prefix: str) -> list[str]:
-        names = self._commit_folder(number).names()
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-
-    def _commits(self) -> dict[int, list[date]]:
-        """The days of every commit, oldest commit first.
-
-        Commits never change and each takes the next number, so after one listing only that is looked for.
-        """
-        commits = dict(self._known_commits) or {
-            number: self._days_of(number) for number in map(int, filter(str.isdigit, self.folder.names()))
+    def _folder_of(self, piece: _Piece) -> Folder:
+        return self._commit_folder(piece.commit) / f"{piece.kind}={piece.day}"
+
+    def _commit_numbers(self) -> list[int]:
+        return [int(name) for name in self.folder.names() if name.isdigit()]
+
+    def _pieces_of(self, number: int) -> list[_Piece]:
+        names = (name.partition("=") for name in self._commit_folder(number).names())
+        kinds = (self._WHOLE, self._ADDED)
+        return [_Piece(number, kind, date.fromisoformat(day)) for kind, _, day in names if kind in kinds]
+
+    def _is_compaction(self, number: int) -> bool:
+        return (self._commit_folder(number) / _INDEX).exists()
+
+    def _pieces(self, is_wanted: Callable[[date], bool]) -> list[_Piece]:
+        return [piece for day, pieces in self._state().days.items() if is_wanted(day) for piece in pieces]
+
+    def _pieces_after(self, version: int) -> list[_Piece]:
+        return [piece for number in range(version + 1, self.version + 1) for piece in self._pieces_of(number)]
+
+    def _state(self) -> _State:
+        """Commits never change and each takes the next number, so after one listing only that is looked for."""
+        state = self._known or self._listed_state()
+        while self._commit_folder(state.version + 1).exists():
+            state = self._with_commit(state, state.version + 1)
+        self._known = state
+        return state
+
+    def _listed_state(self) -> _State:
+        numbers, state = self._commit_numbers(), _State(0, {})
+        if compaction := next(filter(self._is_compaction, reversed(numbers)), 0):
+            for commit, kind, day in json.loads(self._commit_folder(compaction).read_file(_INDEX)):
+                piece = _Piece(commit, kind, date.fromisoformat(day))
+                state.days[piece.day] = (*state.days.get(piece.day, ()), piece)
+        for number in numbers:
+            if number >= compaction:
+                state = self._with_commit(state, number)
+        return state
+
+    def _with_commit(self, state: _State, number: int) -> _State:
+        touched = {
+            piece.day: (piece,) if piece.kind == self._WHOLE else (*state.days.get(piece.day, ()), piece)
+            for piece in self._pieces_of(number)
         }
-        while self._commit_folder(number := max(commits, default=0) + 1).exists():
-            commits[number] = self._days_of(number)
-        self._known_commits = commits
-        return commits
-
-    def _days_of(self, number: int) -> list[date]:
-        return list(map(date.fromisoformat, self._entries(number, _DAY_PREFIX)))
-
-    def _partitions(self, after: int = 0) -> dict[date, list[str]]:
-        """Per day, the paths that the commits newer than `after` wrote for it, oldest first."""
-        paths: dict[date, list[str]] = {}
-        for number, days in self._commits().items():
-            for day in days if number > after else ():
-                paths.setdefault(day, []).append(self._partition_path(number, day))
-        return paths
-
-    def _partition_path(self, number: int, day: date) -> str:
-        return (self._commit_folder(number) / f"{_DAY_PREFIX}{day}").path
-
-    def _load(self, paths: Sequence[str]) -> DataFrame:
-        rows = self._spark.read.schema(self.spec.schema).parquet(*paths)
-        # Saying that there are no rows lets the optimiser drop the joins against them.
-        return rows if paths else rows.where(F.lit(False))
+        return _State(number, state.days | touched)
 
-    @abstractmethod
-    def _scan(self, is_wanted: Callable[[date], bool]) -> DataFrame:
-        """The written rows of the wanted days, and all rows of the seed that still count."""
+    def _load(self, pieces: Sequence[_Piece]) -> DataFrame:
+        rows = self._spark.read.schema(self.spec.schema).parquet(*(self._folder_of(piece).path for piece in pieces))
+        # Saying that there are no rows lets the optimiser drop the joins against them.
+        return rows if pieces else rows.where(F.lit(False))
 
-    def _with_seed(self, paths: Sequence[str], still_counts: Column) -> DataFrame:
+    def _with_seed(self, pieces: Sequence[_Piece], still_counts: Column) -> DataFrame:
         if self._seed is None:
-            return self._load(paths)
-        seed = self._load([self._seed.path])
-        return seed.where(still_counts).unionByName(self._load(paths)) if paths else seed
+            return self._load(pieces)
+        seed = self._spark.read.schema(self.spec.schema).parquet(self._seed.path).where(still_counts)
+        return seed.unionByName(self._load(pieces)) if pieces else seed
 
-    def _placed(self, rows: DataFrame, n_buckets: int) -> DataFrame:
+    def _placed(self, rows: DataFrame, n_buckets: float) -> DataFrame:
         """`rows` with the `day` and the `_bucket` that they are shuffled by. Buckets are even in size."""
-        bucket = F.pmod(F.xxhash64(*self.spec.key), F.lit(max(n_buckets, 1)))
-        return rows.withColumns({"day": self._day, "_bucket": bucket})
+        bucket = F.pmod(F.xxhash64(*self.spec.key), F.lit(max(round(n_buckets), 1)))
+        return self.spec.conform(rows).withColumns({"day": self._day, "_bucket": bucket})
 
-    def _balanced(self, rows: DataFrame, n_days: int) -> DataFrame:
+    def _balanced(self, rows: DataFrame, n_buckets: float) -> DataFrame:
         """`rows` ready to be written. Spark splits large days by size; buckets share out a few small ones."""
-        n_buckets = self._spark.sparkContext.defaultParallelism // n_days if n_days else 1
-        return self._placed(self.spec.conform(rows), n_buckets).hint("rebalance", "day", "_bucket")
-
-    def _one_per_key(self, rows: DataFrame, n_days: int, order: Sequence[Column]) -> DataFrame:
-        """Each key's first row in `order`, ready to be written. One shuffle and one sort serve both ends."""
-        n_buckets = _BUCKETS_PER_TASK * int(self._spark.conf.get("spark.sql.shuffle.partitions")) // n_days
-        key = list(dict.fromkeys(["day", *self.spec.sort_by, *self.spec.key, "_bucket"]))
-        return first_per_key(self._placed(rows, n_buckets).repartition("day", "_bucket"), key, order)
-
-    def _commit(self, make_rows: Callable[[], DataFrame], markers: Collection[str] = ()) -> int:
-        """Write the next commit and return its number. It has all `markers`, even those without rows.
-
-        Only one writer can rename its folder to a given number. One that loses starts over, and calls
-        `make_rows` again so that it builds on what the winner wrote.
+        return self._placed(rows, n_buckets).hint("rebalance", "day", "_bucket")
+
+    def _cores_per_day(self, days: Collection[date]) -> float:
+        return self._spark.sparkContext.defaultParallelism * _largest_share(days)
+
+    def _commit(
+        self,
+        kind: str,
+        make_rows: Callable[[], DataFrame],
+        make_markers: Callable[[], Collection[str]] = tuple,
+        built_on: Collection[date] = (),
+    ) -> int:
+        """Write the next commit and return its number. It has all markers, even those without rows.
+
+        Only one writer can rename its folder to a given number. One that loses takes the next, and first
+        calls `make_rows` again if the winner touched a day that its rows are `built_on`.
         """
+        staging, seen = None, 0
         for _ in range(_COMMIT_ATTEMPTS):
-            number, staging = self.version + 1, self.folder / f"staging-{uuid.uuid4().hex}"
-            in_order = make_rows().sortWithinPartitions("day", *self.spec.sort_by)
-            in_order.select(*self.spec.columns, "day").write.partitionBy("day").parquet(staging.path)
-            for name in set(markers).difference(staging.names()):
-                (staging / name).create()
-            if staging.rename_to(self._commit_folder(number)):
-                return number
+            # A rename that lost by a hair has moved the folder into the winner's, where nothing reads it.
+            if staging is None or not staging.exists():
+                seen, staging = self.version, self.folder / f"staging-{uuid.uuid4().hex}"
+                in_order = make_rows().sortWithinPartitions("day", *self.spec.sort_by)
+                in_order.select(*self.spec.columns, F.col("day").alias(kind)).write.parquet(staging.path, None, kind)
+                markers = set(make_markers())
+                for name in markers.difference(staging.names(), [_INDEX]):
+                    (staging / name).create()
+            state = self._state()
+            if any(piece.day in built_on for piece in self._pieces_after(seen)):
+                staging = None
+                continue
+            if _INDEX in markers:
+                index = [piece for pieces in state.days.values() for piece in pieces]
+                staging.write_file(_INDEX, json.dumps(index, default=str).encode())
+            if staging.rename_to(self._commit_folder(state.version + 1)):
+                self.uncompacted_writes += 1
+                return state.version + 1
         raise OSError(f"could not commit to {self.folder.path} in {_COMMIT_ATTEMPTS} attempts")
 
 
 class LogTable(Table):
     """An append-only table that never stores a key twice, however often a write is retried."""
 
+    _WHOLE, _ADDED = "compacted", "day"
+
     def append(self, rows: DataFrame, days: Collection[date] | None = None) -> DataFrame:
         """Add the rows whose key is not stored yet, and return these as they were written.
 
         A caller that knows on which days its rows can fall passes `days` and saves a pass over them.
+        Keys are looked for on all of these days.
         """
         if days is None:
             with cached(self.spec.conform(rows)) as batch:
                 return self.append(batch, self.count_by_day(batch))
         if not days:
             return self.empty()
-        number = self._commit(lambda: self._balanced(self.unseen(rows, days), len(days)))
-        return self._load([self._partition_path(number, day) for day in self._commits()[number]])
+        n_buckets = self._cores_per_day(days)
+        number = self._commit(self._ADDED, lambda: self._balanced(self.unseen(rows, days), n_buckets), built_on=days)
+        return self._load(self._pieces_of(number))
 
     def append_once(self, rows: DataFrame) -> set[date]:
         """`append` for `rows` among which a row may be repeated. Returns the days that they fall on.
@@ -220,84 +315,128 @@ class LogTable(Table):
         """
         batch, newest_first = self.spec.conform(rows), [F.desc(self.spec.time)]
         copies = batch.groupBy(self._day.alias("day"), *self.spec.key).count()
-        most_copies = dict(copies.groupBy("day").max("count").collect())
-        if any(count > _MANY_COPIES for count in most_copies.values()):
+        counts = copies.groupBy("day").agg(F.count("*").alias("n_keys"), F.max("count").alias("most_copies")).collect()
+        if any(row.most_copies > _MANY_COPIES for row in counts):
             batch = first_per_key(batch, self.spec.key, newest_first)
-        if days := set(most_copies):
-            self._commit(lambda: self._one_per_key(self.unseen(batch, days), len(days), newest_first))
-        return days
+        days = {row.day: row.n_keys for row in counts}
+
+        def one_per_key() -> DataFrame:
+            tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+            placed = self._placed(self.unseen(batch, days), _BUCKETS_PER_TASK * tasks * _largest_share(days))
+            key = list(dict.fromkeys(["day", *self.spec.sort_by, *self.spec.key, "_bucket"]))
+            return first_per_key(placed.repartition("day", "_bucket"), key, newest_first)
+
+        if days:
+            self._commit(self._ADDED, one_per_key, built_on=days)
+        return set(days)
 
     def unseen(self, rows: DataFrame, days: Collection[date]) -> DataFrame:
         """Those of `rows`, all from `days`, whose key is not stored."""
         return rows.join(self.read_days(days), list(self.spec.key), "left_anti")
 
     def added_after(self, version: int) -> DataFrame:
-        """The rows of the commits newer than `version`."""
-        return self._load([path for paths in self._partitions(version).values() for path in paths])
+        """The rows that the commits newer than `version` appended."""
+        return self._load([piece for piece in self._pieces_after(version) if piece.kind == self._ADDED])
 
     def stream(self) -> DataFrame:
-        """The table as a stream: everything stored so far, then each commit as it appears."""
+        """The table as a stream: everything appended so far, then each append as it appears."""
         reader = self._spark.readStream.schema(self.spec.schema)
-        written = reader.parquet(f"{self.folder.path}/[0-9]*/{_DAY_PREFIX}*/*.parquet")
+        written = reader.parquet(f"{self.folder.path}/[0-9]*/{self._ADDED}=*/*.parquet")
         if self._seed is None:
             return written
         # The file source wants a folder or a pattern, and a seed may be a single file.
         parent, _, name = self._seed.path.rpartition("/")
         return reader.parquet(f"{parent}/{{{name}}}").unionByName(written)
 
-    def _scan(self, is_wanted: Callable[[date], bool]) -> DataFrame:
-        wanted = [path for day, paths in self._partitions().items() if is_wanted(day) for path in paths]
-        return self._with_seed(wanted, F.lit(True))
+    def _scan(self, pieces: Sequence[_Piece]) -> DataFrame:
+        return self._with_seed(pieces, F.lit(True))
+
+    def _written_rows(self, days: Collection[date]) -> DataFrame:
+        return self._load(self._pieces(lambda day: day in days))
 
 
 class KeyedTable(Table):
-    """A table with one row per key, where the newest commit of a day holds all rows of that day."""
+    """A table with one row per key. Upserts are stored as they come, and a read settles them day by day."""
 
-    def upsert(self, rows: DataFrame, newest_by: Sequence[str] = ()) -> dict[date, int]:
-        """Insert `rows` or replace the stored rows of their keys.
+    _WHOLE, _ADDED = "day", "changes"
 
-        `rows` must be unique by key, unless `newest_by` names version columns. Then the greatest
-        version of each key survives, whether submitted or stored, so writes may come in any order.
+    def upsert(self, rows: DataFrame, label: str | None = None) -> dict[date, int]:
+        """Insert `rows` or replace the stored rows of their keys. No stored row is read or rewritten.
+
+        `rows` must be unique by key, unless the table has `newest_by`. Then the greatest version of each
+        key survives, so writes may come in any order; a row without a version replaces whatever came before.
         Returns the rows submitted per day; a table without a time axis has no days to count.
         """
         if not self.spec.time:
-            self.upsert_days([_TIMELESS], rows, newest_by)
+            self.upsert_days([_TIMELESS], rows, label)
             return {}
         with cached(rows) as batch:
             per_day = self.count_by_day(batch)
-            self.upsert_days(per_day, batch, newest_by)
+            self.upsert_days(per_day, batch, label)
         return per_day
 
-    def upsert_days(self, days: Collection[date], rows: DataFrame, newest_by: Sequence[str] = ()) -> None:
+    def upsert_days(self, days: Collection[date], rows: DataFrame, label: str | None = None) -> None:
         """`upsert` for a caller that knows all the `days` that its rows fall on. Saves a pass over them."""
-        # A row of another day would be written as the whole content of that day.
         refusal = F.raise_error(f"a row for {self.spec.name} lies outside the days given")
-        batch = self.spec.conform(rows).withColumn("_is_new", F.when(self._falls_on(days), True).otherwise(refusal))
-
-        def merged() -> DataFrame:
-            rivals = self.read_days(days).withColumn("_is_new", F.lit(False)).unionByName(batch)
-            return self._one_per_key(rivals, len(days), [F.desc(name) for name in (*newest_by, "_is_new")])
-
-        if days:
-            self._commit(merged)
+        placed = self._placed(rows, self._cores_per_day(days))
+        batch = placed.withColumn("day", F.when(self._falls_on(days), F.col("day")).otherwise(refusal))
+        if days or label:
+            self._commit(self._ADDED, lambda: batch.hint("rebalance", "day", "_bucket"), lambda: _labelled(label))
 
     def replace_days(self, days: Collection[date], rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole content of `days`, and of any other day that they fall on."""
-        markers = [f"{_DAY_PREFIX}{day}" for day in days] + ([_LABEL_PREFIX + label] if label else [])
-        self._commit(lambda: self._balanced(rows, len(days)), markers)
+        markers = [f"{self._WHOLE}={day}" for day in days] + _labelled(label)
+        self._commit(self._WHOLE, lambda: self._balanced(rows, self._cores_per_day(days)), lambda: markers)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole content of the table."""
-        self.replace_days(self.count_by_day(self.read()) if self.spec.time else [_TIMELESS], rows, label)
+        seeded = self.count_by_day(self._with_seed([], F.lit(True))) if self.spec.time else [_TIMELESS]
+        self.replace_days({*seeded, *self._state().days}, rows, label)
 
-    def last_label(self) -> str | None:
-        """The label of the newest commit. It appeared together with the rows, so it can record progress."""
-        return next(iter(self._entries(self.version, _LABEL_PREFIX)), None)
+    def changes_after(self, version: int, earlier: DataFrame | None = None) -> DataFrame | None:
+        """`earlier`, some of the rows at `version`, with all later upserts applied; by default just those.
 
-    def superseded_paths(self) -> list[str]:
-        """Partitions that newer commits have replaced, for a retention job to expire."""
-        return [path for paths in self._partitions().values() for path in paths[:-1]]
-
-    def _scan(self, is_wanted: Callable[[date], bool]) -> DataFrame:
-        newest = {day: paths[-1] for day, paths in self._partitions().items() if is_wanted(day)}
-        return self._with_seed(list(newest.values()), ~self._falls_on(newest))
+        None if days have been replaced since, which may have removed rows.
+        """
+        pieces = self._pieces_after(version)
+        if not all(map(self._is_compaction, {piece.commit for piece in pieces if piece.kind == self._WHOLE})):
+            return None
+        base = self.empty() if earlier is None else earlier
+        return self._settled(base, [piece for piece in pieces if piece.kind == self._ADDED])
+
+    def _scan(self, pieces: Sequence[_Piece]) -> DataFrame:
+        """Only the days that have changes are shuffled. Filters on the key still reach the files."""
+        changes = [piece for piece in pieces if piece.kind == self._ADDED]
+        whole = {piece.day: piece for piece in pieces if piece.kind == self._WHOLE}
+        changed = {piece.day for piece in changes}
+        calm = self._with_seed([whole[day] for day in whole.keys() - changed], ~self._falls_on(whole.keys() | changed))
+        if not changed:
+            return calm
+        base = self._with_seed([whole[day] for day in whole.keys() & changed], self._falls_on(changed - whole.keys()))
+        return calm.unionByName(self._settled(base, changes))
+
+    def _written_rows(self, days: Collection[date]) -> DataFrame:
+        return self.read_days(days)
+
+    def _settled(self, base: DataFrame, changes: Sequence[_Piece]) -> DataFrame:
+        if not changes:
+            return base
+        commit = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1).cast("bigint")
+        rivals = base.withColumn("_commit", F.lit(0)).unionByName(self._load(changes).withColumn("_commit", commit))
+        versions = list(map(F.expr, self.spec.newest_by))
+        if versions:
+            last_unversioned = F.max(F.when(versions[0].isNull(), F.col("_commit")).otherwise(0))
+            rivals = rivals.withColumn("_floor", last_unversioned.over(Window.partitionBy(*self.spec.key)))
+            rivals = rivals.where("_commit >= _floor")
+        newest_first = [*(version.desc() for version in versions), F.desc("_commit")]
+        return first_per_key(rivals, self.spec.key, newest_first).select(*self.spec.columns)
+
+
+def _labelled(label: str | None) -> list[str]:
+    return [_LABEL_PREFIX + label] if label else []
+
+
+def _largest_share(days: Collection[date]) -> float:
+    """The busiest day's share of the rows if `days` counts them, so that stray dates do not shrink it."""
+    sizes = list(days.values()) if isinstance(days, Mapping) else [1] * len(days)
+    return max(sizes) / sum(sizes) if any(sizes) else 0.0

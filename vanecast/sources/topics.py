@@ -37,19 +37,19 @@ class FolderTopic:
     """A topic kept as an append-only table. Each message is published exactly once."""
 
     def __init__(self, folder: Folder):
-        self._log = LogTable(TOPIC_MESSAGES, folder)
+        self.log = LogTable(TOPIC_MESSAGES, folder)
 
     def stream(self) -> DataFrame:
         """All messages from the earliest on, as a stream."""
-        return self._log.stream()
+        return self.log.stream()
 
     def publish(self, messages: DataFrame, days: Collection[date] | None = None) -> None:
         """Add those of `messages` that are not on the topic yet."""
-        self._log.append(messages, days)
+        self.log.append(messages, days)
 
     def read(self) -> DataFrame:
         """The messages published so far."""
-        return self._log.read()
+        return self.log.read()
 
 
 class KafkaTopic:

@@ -8,6 +8,7 @@ from typing import ClassVar, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from vanecast.jobs.upkeep import compact_own_writes
 from vanecast.sources.events import decode_events
 from vanecast.warehouse import Warehouse
 
@@ -65,6 +66,7 @@ class StreamingJob(ABC):
         logger.info("%s batch %d: %s", *report)
         if self.on_batch:
             self.on_batch(report)
+        compact_own_writes(self.warehouse)
 
 
 class EventConsumer(StreamingJob):

@@ -7,7 +7,6 @@ from vanecast.jobs.messages import record_messages
 from vanecast.operators.features import newest_features
 from vanecast.operators.observations import SERIES, primary
 from vanecast.runtime import cached, concurrently
-from vanecast.schemas import ARRIVAL_ORDER
 from vanecast.sources.events import accepted_events, check_messages, event_observations
 from vanecast.streaming.base import EventConsumer
 
@@ -33,7 +32,7 @@ class ObservationConsumer(EventConsumer):
 
     def store(self, observations: DataFrame) -> None:
         """Write the observations of one batch."""
-        self.warehouse.observations.upsert(observations, newest_by=ARRIVAL_ORDER)
+        self.warehouse.observations.upsert(observations)
 
 
 class FeatureConsumer(ObservationConsumer):

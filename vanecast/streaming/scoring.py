@@ -6,22 +6,30 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vanecast.functions.times import DAY, floor_time, on_days
-from vanecast.operators.forecasts import error, latest_forecasts, recency, with_truth
+from vanecast.functions.times import DAY, floor_time
+from vanecast.jobs.serving import refresh_latest_forecasts
+from vanecast.operators.forecasts import error, with_truth
 from vanecast.operators.observations import primary
 from vanecast.operators.reshape import aggregate_by_variable
 from vanecast.operators.verification import pair_count
 from vanecast.runtime import cached
-from vanecast.schemas import ARRIVAL_ORDER, LIVE_SCORES
+from vanecast.schemas import LIVE_SCORES
 from vanecast.sources.events import accepted_events, event_observations
 from vanecast.streaming.base import EventConsumer
+from vanecast.warehouse import Warehouse
+
+
+def live_leaderboard(warehouse: Warehouse) -> DataFrame:
+    """The live scores, without those whose pairs have all been revised away."""
+    return warehouse.live_scores.read().where(F.col("n") > 0)
 
 
 class ForecastScorer(EventConsumer):
     """Keeps `live_scores` up to date from the primary observations on the topic.
 
     Errors are kept as sums per location and day. A batch scores again those that it touches, which
-    takes back whatever a revised hour had contributed.
+    takes back whatever a revised hour had contributed. Forecasts come from `latest_forecasts`, which is
+    partitioned by the hour forecast, so of the prediction log a batch reads only what is new.
     """
 
     name = "forecast_scorer"
@@ -29,10 +37,11 @@ class ForecastScorer(EventConsumer):
     def process(self, batch: DataFrame, batch_id: int) -> dict[str, int]:
         tables = self.warehouse
         with cached(primary(event_observations(accepted_events(batch, tables.locations.read())))) as readings:
-            per_day = tables.live_truth.upsert(readings, newest_by=ARRIVAL_ORDER)
+            per_day = tables.live_truth.upsert(readings)
             if per_day:
+                refresh_latest_forecasts(tables)
                 tables.daily_errors.upsert_days(per_day, self._daily_errors(readings, per_day))
-                tables.live_scores.replace(_scores(tables.daily_errors.read()))
+                tables.live_scores.upsert(_scores(tables.daily_errors.read().join(readings, "location_id", "semi")))
         return {"observations": sum(per_day.values())}
 
     def _daily_errors(self, readings: DataFrame, days: Collection[date]) -> DataFrame:
@@ -40,9 +49,7 @@ class ForecastScorer(EventConsumer):
         day = {"day_start": floor_time("time", DAY)}
         stored = self.warehouse.live_truth.read_days(days).withColumns(day)
         truth = stored.join(readings.withColumns(day), ["location_id", "day_start"], "left_semi")
-        # Few of these days' forecasts are for the streamed hours, so the join comes before the reduction.
-        forecasts = self.warehouse.predictions.read().where(on_days("valid_time", days))
-        pairs = latest_forecasts(with_truth(forecasts, truth), order=recency(forecasts))
+        pairs = with_truth(self.warehouse.latest_forecasts.read_days(days), truth)
         return aggregate_by_variable(
             pairs.withColumn("day_start", floor_time("valid_time", DAY)),
             ["day_start", "location_id", "model_version"],
@@ -53,12 +60,8 @@ class ForecastScorer(EventConsumer):
 
 
 def _scores(daily_errors: DataFrame) -> DataFrame:
-    return (
-        daily_errors.where(F.col("n") > 0)
-        .groupBy(*LIVE_SCORES.key)
-        .agg(
-            F.sum("n").alias("n"),
-            (F.sum("absolute_error_sum") / F.sum("n")).alias("mae"),
-            (F.sum("error_sum") / F.sum("n")).alias("bias"),
-        )
+    return daily_errors.groupBy(*LIVE_SCORES.key).agg(
+        F.sum("n").alias("n"),
+        F.try_divide(F.sum("absolute_error_sum"), F.sum("n")).alias("mae"),
+        F.try_divide(F.sum("error_sum"), F.sum("n")).alias("bias"),
     )

@@ -48,8 +48,11 @@ class Warehouse:
         self.observations = self._keyed(schemas.OBSERVATIONS)
         self.observation_tails = self._keyed(schemas.OBSERVATION_TAILS)
         self.features = self._keyed(schemas.FEATURES)
+        self.grid_features = self._keyed(schemas.GRID_FEATURES)
         self.nwp_forecasts = self._keyed(schemas.NWP_FORECASTS)
         self.predictions = self._log(schemas.PREDICTIONS)
+        self.served_issues = self._keyed(schemas.SERVED_ISSUES)
+        self.latest_forecasts = self._keyed(schemas.LATEST_FORECASTS)
 
         self.model_champions = self._keyed(schemas.MODEL_CHAMPIONS)
         self.model_artifacts = self._keyed(schemas.MODEL_ARTIFACTS)
@@ -72,6 +75,7 @@ class Warehouse:
 
         self.observation_topic = FolderTopic(self.folder / "observation_topic")
         self.alert_topic = FolderTopic(self.folder / "alert_topic")
+        self.tables |= {"observation_topic": self.observation_topic.log, "alert_topic": self.alert_topic.log}
 
     @classmethod
     def copy_of(cls, spark: SparkSession, seed_path: str) -> Warehouse:
