@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from vanecast.llm.arrays import list_array, offsets_of, owners, row_slices, text_bytes
 from vanecast.llm.chunks import SPLIT_PATTERN, ChunkCache
-from vanecast.llm.execution import packed, ship_library, text_function, unpacked
+from vanecast.llm.execution import packed, prepare_workers, text_function, unpacked
 
 # The query takes a step for every merge of its longest word, and each step passes over the whole word.
 # Longer words get the same merges from a heap, which keeps a megabyte without spaces from taking hours.
@@ -83,7 +83,7 @@ def decode_tokens(docs: DataFrame, ranks_path: str) -> DataFrame:
     A null or empty list gives no bytes. A list with a null or unknown id gives null.
     """
     ranks = _shared_ranks(docs, ranks_path)
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def decode(ids: pa.Array) -> pa.Array:
         return _codec(ranks.value).decode(ids)

@@ -18,12 +18,16 @@ from vanecast.sources.folders import Folder
 
 WORKER_ARCHIVE = "vanecast-workers.zip"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A column function holds a whole batch with its results, which for token ids are several times as large.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable in the executors' Python workers, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep the Python workers' batches small, unless the session says otherwise, and let them import the library."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     context = spark.sparkContext
     if any(path.endswith(WORKER_ARCHIVE) for path in context.listFiles):
         return
@@ -40,7 +44,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` with a function of this library."""
-    ship_library(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     return frame.mapInArrow(function, schema)
 
 
@@ -59,7 +63,7 @@ def text_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A column function that gives `function` about a megabyte of whole texts at a time."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
