@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vanecast.llm.arrays import mix, offsets_of, owners
 from vanecast.llm.buckets import Pairs, link_buckets
 from vanecast.llm.components import connected_components
-from vanecast.llm.execution import checkpointed
+from vanecast.llm.execution import checkpointed, join_back
 
 BLOCK_SETS = 512
 # In a block, a set counts once for each this many of its shingles.
@@ -69,8 +69,8 @@ def similar_set_components(sets: DataFrame, similarity: float, block_size: int =
     buckets = members.groupBy("bucket").agg(
         F.max(F.struct("copies", "node"))["node"].alias("leader"), F.count("*").alias("size")
     )
-    followers = members.join(buckets.where(F.col("size") > 1), "bucket").where(F.col("node") != F.col("leader"))
-    followers = checkpointed(followers.drop("copies"))
+    followers = join_back(members, buckets.where(F.col("size") > 1), "bucket")
+    followers = checkpointed(followers.where(F.col("node") != F.col("leader")).drop("copies"))
 
     shingles = sets.select("node", "shingles")
     pairs = followers.select("node", "leader").distinct().join(shingles, "node")
@@ -92,7 +92,7 @@ def _in_blocks(followers: DataFrame, block_size: int) -> DataFrame:
         F.ceil(F.sum(F.when(settled, F.col("weight")).otherwise(0)) / block_size).alias("n_settled"),
     )
     n_open, n_settled, lot = F.col("n_open"), F.col("n_settled"), F.xxhash64("node")
-    return followers.join(counts.where(n_open > 0), "bucket").select(
+    return join_back(followers, counts.where(n_open > 0), "bucket").select(
         "bucket",
         "node",
         F.when(settled, n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open)).alias("block"),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanecast.llm.arrays import NOT_WHITE_SPACE, Words, list_array, offsets_of, owners, ranges, sliding, sliding_hashes
-from vanecast.llm.execution import checkpointed, map_text_rows, packed, row_key, unpacked
+from vanecast.llm.execution import checkpointed, join_back, map_text_rows, packed, row_key, unpacked
 from vanecast.llm.minhash import BLOCK_SETS, Banding, similar_set_components
 
 SPAN = ["doc_id", "row_key", "start", "end"]
@@ -74,8 +74,8 @@ def _suspects(docs: DataFrame, repeats: Repeats) -> DataFrame:
     own_keys = F.array_union("paragraph_keys", "window_keys").alias("keys")
     keys = checkpointed(banded.select("row_key", own_keys)).select("row_key", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").count().where(F.col("count") > 1).select("key")
-    collisions = checkpointed(keys.join(shared, "key").groupBy("row_key").agg(F.collect_set("key").alias("keys")))
-    return checkpointed(texts.join(collisions, "row_key"))
+    collisions = join_back(keys, shared, "key").groupBy("row_key").agg(F.collect_set("key").alias("keys"))
+    return checkpointed(texts.join(checkpointed(collisions), "row_key"))
 
 
 def _repeated_paragraphs(suspects: DataFrame, repeats: Repeats) -> DataFrame:
@@ -95,14 +95,15 @@ def _repeated_paragraphs(suspects: DataFrame, repeats: Repeats) -> DataFrame:
     components = similar_set_components(sets, repeats.similarity, repeats.block_size)
     nodes = sets.select("node", "first_id").join(components, "node", "left")
     nodes = nodes.withColumn("component", F.coalesce("component", "node"))
-    keepers = nodes.join(nodes.groupBy("component").agg(F.min("first_id").alias("keeper")), "component")
+    keepers = join_back(nodes, nodes.groupBy("component").agg(F.min("first_id").alias("keeper")), "component")
     placed = paragraphs.join(keepers.select("node", "keeper"), "node")
     return checkpointed(placed.where(F.col("doc_id") > F.col("keeper")).select(*SPAN))
 
 
 def _repeated_windows(suspects: DataFrame, repeats: Repeats) -> DataFrame:
     windows = map_text_rows(suspects, partial(_colliding_windows, repeats=repeats), f"{SPAN_SCHEMA}, words long")
-    keepers = windows.groupBy("words").agg(F.min("doc_id").alias("keeper"))
+    holders = windows.groupBy("words").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
+    keepers = checkpointed(holders.where(F.col("keeper") < F.col("last")).drop("last"))
     return windows.join(keepers, "words").where(F.col("doc_id") > F.col("keeper")).select(*SPAN)
 
 
