@@ -16,6 +16,7 @@ from vanecast.plans.base_sql import (
 )
 
 _FORECAST_KEY = "run_time, valid_time, location_id, model"
+_ISSUE = "created_at, location_id, horizon_hours, model_version"
 _PREDICTION = f"created_at, valid_time, location_id, horizon_hours, {VARIABLE_LIST}, model_version"
 _VARIABLES_AS_COLUMNS = ", ".join(f"max(value) FILTER (variable = '{name}') AS {name}" for name in VARIABLES)
 _MEMBERS_AS_COLUMNS = ", ".join(f"max(value) FILTER (model_version = '{name}') AS {name}" for name in MEMBERS)
@@ -115,7 +116,7 @@ SELECT * EXCLUDE (outcome), outcome <> 'untouched' AS backfilled FROM merged"""
 GRID_FORECAST_CYCLE = f"""
 WITH submitted AS (FROM ({GRID_POINT_EXTRACTION}) WHERE run_time = {_resolved(f"({NOW} - INTERVAL 6 HOUR)")}),
 {_MERGED}, {_corrections("merged")}
-SELECT {_PREDICTION}, run_time FROM issued"""
+SELECT {_PREDICTION}, run_time FROM issued ANTI JOIN predictions USING ({_ISSUE})"""
 
 _POINT_MODELS = f"""
 {PAYLOADS},
@@ -142,7 +143,10 @@ POINT_MODEL_CYCLE = f"WITH {_POINT_MODELS} SELECT * FROM appended"
 
 FETCH_AND_CORRECT_CYCLE = f"""
 WITH {_POINT_MODELS}, {_corrections("merged")}
-SELECT 'fetch' AS stage, * FROM appended UNION ALL SELECT 'correct', {_PREDICTION}, run_time FROM issued"""
+SELECT 'fetch' AS stage, * FROM appended
+UNION ALL
+SELECT 'correct', {_PREDICTION}, run_time
+FROM issued ANTI JOIN predictions USING ({_ISSUE}) ANTI JOIN appended USING ({_ISSUE})"""
 
 CORRECTION_PREDICT = f"WITH {_corrections('nwp_forecasts')} SELECT {_PREDICTION}, correction_active FROM issued"
 
