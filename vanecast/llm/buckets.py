@@ -28,7 +28,9 @@ def link_buckets(members: DataFrame, similar_pairs: Callable[[pa.RecordBatch], P
     others = F.array_remove(F.sequence(F.lit(0), F.col("partners") - 1), F.col("block"))
     tile = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
     tiled = members.withColumn("other", F.explode_outer(others)).withColumn("tile", tile)
-    tiled = tiled.drop("bucket", "block", "partners", "other").repartition("tile").sortWithinPartitions("tile")
+    tiled = tiled.drop("bucket", "block", "partners", "other").repartition("tile")
+    # In a total order, a task that is run again cuts the same batches and so returns the same links.
+    tiled = tiled.sortWithinPartitions("tile", "node")
 
     def link(batches: Batches) -> Batches:
         for rows in _whole_tiles(batches):
