@@ -15,7 +15,9 @@ from vanecast.runtime import is_small
 
 TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 # Seeds and text keys are a few dozen bytes each.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
+# The 64-bit words of the Bloom filter that stands in for more seeds than that, and the bits that a seed sets.
+FILTER_WORDS, FILTER_BITS = 1 << 21, 3
 
 
 def _ones(mask: str) -> list[int]:
@@ -85,10 +87,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
     texts = docs.select(text_key(), "text")
     items = benchmark.select(text_key().alias("item_key"), "text").dropna().distinct()
     items = checkpointed(items.select("item_key", _tokens()))
-    item_seeds = _small_side(_seeds(items, "item_key", overlap).withColumnRenamed("position", "item_position"))
+    item_seeds = checkpointed(_seeds(items, "item_key", overlap).withColumnRenamed("position", "item_position"))
 
     # Hits with the same shift between document and item belong to one alignment.
-    hits = _seeds(texts.select("text_key", _tokens()), "text_key", overlap).join(item_seeds, "seed")
+    hits = _hits(_seeds(texts.select("text_key", _tokens()), "text_key", overlap), item_seeds)
     hits = hits.groupBy("text_key", "item_key", (F.col("position") - F.col("item_position")).alias("shift"))
     hits = checkpointed(hits.agg(F.min("item_position").alias("first"), F.max("item_position").alias("last")))
 
@@ -130,6 +132,18 @@ def _seeds(tokenized: DataFrame, key: str, overlap: Overlap) -> DataFrame:
     return positions.select(key, "position", seeds.alias("seed")).where(F.col("seed").isNotNull())
 
 
+def _hits(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """The join on `seed`. If the benchmark is too large to broadcast, only seeds that may be in it are shuffled."""
+    if is_small(item_seeds, BROADCAST_ROWS):
+        return seeds.join(F.broadcast(item_seeds), "seed")
+    word = F.pmod(F.shiftright("seed", 6 * FILTER_BITS), F.lit(FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(seed >> {6 * index} & 63))" for index in range(FILTER_BITS)))
+    bloom_filter = item_seeds.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
+    probed = seeds.withColumn("word", word).join(F.broadcast(bloom_filter), "word")
+    probable = probed.where(bits.bitwiseAND(F.col("set_bits")) == bits).select(*seeds.columns)
+    return probable.join(item_seeds.hint("merge"), "seed")
+
+
 def _small_side(frame: DataFrame) -> DataFrame:
     """`frame`, computed once and marked for broadcast if its count allows. Otherwise the join shuffles."""
     frame = checkpointed(frame)
