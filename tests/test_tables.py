@@ -116,12 +116,12 @@ def test_a_compaction_that_fails_or_is_overtaken_loses_and_repeats_nothing(spark
         compact_table(log, NOW)
     assert values_of(log.read(), "body") == ["early", "seeded"]
 
-    def overtake() -> None:
+    def overtake(*_) -> None:
         monkeypatch.undo()
         log.append(frame(spark, TOPIC_MESSAGES, [message(3, DAY_1, "late")]))
 
-    # The label is looked up once the compacted rows are written, just before they would be committed.
-    monkeypatch.setattr(log, "last_label", overtake)
+    # The index is written after the compacted rows, just before they would be committed.
+    monkeypatch.setattr(Folder, "write_file", overtake)
     compact_table(log, NOW)
     assert values_of(log.read(), "body") == ["early", "late", "seeded"] and log.fragmented_days() == []
 

@@ -80,15 +80,19 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, datetime.min.time(), UTC)
 
 
+def within(time: str, start: datetime, end: datetime) -> Column:
+    """Whether `time` lies from `start` through `end`, in a form that Parquet can skip by where its calendar allows."""
+    if start.date() < _GREGORIAN_START:
+        return F.unix_micros(time).between(F.unix_micros(instant(start)), F.unix_micros(instant(end)))
+    return F.col(time).between(instant(start), instant(end))
+
+
 def on_days(time: str, days: Collection[date]) -> Column:
     """Whether `time` falls on one of the UTC `days`. Includes a plain range that Parquet can skip by."""
     if not days:
         return F.lit(False)
     is_listed = slot(time, DAY).isin([(day - _EPOCH.date()).days for day in days])
-    if min(days) < _GREGORIAN_START:
-        return is_listed
-    start, end = midnight(min(days)), datetime.combine(max(days), datetime.max.time(), UTC)
-    return F.col(time).between(instant(start), instant(end)) & is_listed
+    return within(time, midnight(min(days)), datetime.combine(max(days), datetime.max.time(), UTC)) & is_listed
 
 
 def utc_hour(time: Column | str) -> Column:

@@ -108,11 +108,16 @@ def catch_up(warehouse: Warehouse, on_observations: Callable[[datetime], None] |
     return [start_of(number) for number in pending]
 
 
+def take_new_polls(warehouse: Warehouse) -> Load:
+    """Land the polls that no job has taken yet and merge them into the observations."""
+    with new_payloads(warehouse, [RECENT, CURRENT]) as payloads:
+        return store_observations(warehouse, read_payloads(warehouse, land_payloads(warehouse, payloads)))
+
+
 def upsert_polls(warehouse: Warehouse, kinds: tuple[str, ...] = (RECENT, CURRENT)) -> Load:
-    """Merge the new polls into the observations. The rows that are returned carry their `outcome`."""
+    """Merge all fetched polls into the observations. The rows that are returned carry their `outcome`."""
     before = warehouse.observations.read()
-    with new_payloads(warehouse, kinds) as payloads:
-        loaded = store_observations(warehouse, read_payloads(warehouse, payloads))
+    loaded = store_observations(warehouse, read_payloads(warehouse, fetched_payloads(warehouse, kinds)))
     return Load(upsert_outcomes(loaded.rows, before.where(on_days("time", loaded.per_day))), loaded.per_day)
 
 

@@ -114,7 +114,7 @@ def nowcast_train(spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME
 def nowcast_cycle(spark: SparkSession, data: Data, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Take in the newest polls, train the nowcasts, and show what the saved models issue for the coming hours."""
     tables = open_tables(spark, data)
-    ingest.upsert_polls(tables)
+    ingest.take_new_polls(tables)
     training.train_nowcasts(tables, now)
     return forecasting.issue_nowcasts(tables, now)
 

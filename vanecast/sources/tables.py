@@ -19,6 +19,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from itertools import filterfalse
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -137,7 +138,8 @@ class Table(ABC):
 
     def last_label(self) -> str | None:
         """The label of the newest write. It appeared together with the rows, so it can record progress."""
-        names = self._commit_folder(self.version).names()
+        newest_write = next(filterfalse(self._is_compaction, range(self.version, 0, -1)), 0)
+        names = self._commit_folder(newest_write).names()
         return next((name.removeprefix(_LABEL_PREFIX) for name in names if name.startswith(_LABEL_PREFIX)), None)
 
     def fragmented_days(self, before: date = date.max) -> list[date]:
@@ -151,12 +153,8 @@ class Table(ABC):
 
     def compact(self, days: Collection[date]) -> None:
         """Rewrite each of `days` as one piece. No row changes, and nothing that follows the table notices."""
-
-        def markers() -> list[str]:
-            return [_INDEX, *_labelled(self.last_label())]
-
         if days:
-            self._commit(self._WHOLE, lambda: self._balanced(self._written_rows(days), 1), markers, days)
+            self._commit(self._WHOLE, lambda: self._balanced(self._written_rows(days), 1), [_INDEX], days)
         self.uncompacted_writes = 0
 
     def superseded_paths(self) -> list[str]:
@@ -257,7 +255,7 @@ class Table(ABC):
         self,
         kind: str,
         make_rows: Callable[[], DataFrame],
-        make_markers: Callable[[], Collection[str]] = tuple,
+        markers: Collection[str] = (),
         built_on: Collection[date] = (),
     ) -> int:
         """Write the next commit and return its number. It has all markers, even those without rows.
@@ -271,9 +269,9 @@ class Table(ABC):
             if staging is None or not staging.exists():
                 seen, staging = self.version, self.folder / f"staging-{uuid.uuid4().hex}"
                 in_order = make_rows().sortWithinPartitions("day", *self.spec.sort_by)
-                in_order.select(*self.spec.columns, F.col("day").alias(kind)).write.parquet(staging.path, None, kind)
-                markers = set(make_markers())
-                for name in markers.difference(staging.names(), [_INDEX]):
+                pieces = in_order.select(*self.spec.columns, F.col("day").alias(kind))
+                pieces.write.partitionBy(kind).parquet(staging.path)
+                for name in set(markers).difference(staging.names(), [_INDEX]):
                     (staging / name).create()
             state = self._state()
             if any(piece.day in built_on for piece in self._pieces_after(seen)):
@@ -381,12 +379,12 @@ class KeyedTable(Table):
         placed = self._placed(rows, self._cores_per_day(days))
         batch = placed.withColumn("day", F.when(self._falls_on(days), F.col("day")).otherwise(refusal))
         if days or label:
-            self._commit(self._ADDED, lambda: batch.hint("rebalance", "day", "_bucket"), lambda: _labelled(label))
+            self._commit(self._ADDED, lambda: batch.hint("rebalance", "day", "_bucket"), _labelled(label))
 
     def replace_days(self, days: Collection[date], rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole content of `days`, and of any other day that they fall on."""
         markers = [f"{self._WHOLE}={day}" for day in days] + _labelled(label)
-        self._commit(self._WHOLE, lambda: self._balanced(rows, self._cores_per_day(days)), lambda: markers)
+        self._commit(self._WHOLE, lambda: self._balanced(rows, self._cores_per_day(days)), markers)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole content of the table."""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vanecast.domain import TEMPERATURE, WIND_SPEED
-from vanecast.functions.times import HOUR, floor_time, seconds_between, utc_date
+from vanecast.functions.times import HOUR, floor_time, seconds_between, utc_date, within
 from vanecast.operators.locations import configured_on_stream
+from vanecast.operators.series import time_span
 from vanecast.runtime import cached
 from vanecast.schemas import ARRIVAL_ORDER, EVENT_HEADER_COLUMNS
 from vanecast.sources.events import decode_events, valid_events, with_newest_observation
@@ -92,7 +93,10 @@ class HourlyRollup(StreamingJob):
         hour = {"window_start": floor_time("ingested_at", HOUR)}
         with cached(batch):
             per_day = append_first_copies(table, batch)
-            hours = batch.withColumns(hour).select("location_id", "window_start").distinct()
-            touched = table.read_days(per_day).withColumns(hour).join(hours, hours.columns, "left_semi")
-            self.warehouse.hourly_rollup.upsert_days(per_day, hourly_totals(touched))
+            hours = batch.withColumns(hour).select("location_id", "window_start")
+            if span := time_span(hours, "window_start"):
+                # Events are stored in the order of their polls, so the scan skips the rest of their days.
+                is_near = within("ingested_at", span[0], span[1].replace(minute=59, second=59, microsecond=999_999))
+                touched = table.read_days(per_day).where(is_near).withColumns(hour).join(hours, hours.columns, "semi")
+                self.warehouse.hourly_rollup.upsert_days(per_day, hourly_totals(touched))
         return {"events": sum(per_day.values())}
