@@ -1,6 +1,7 @@
 """What the recovery drills must end up with, as DuckDB SQL for a run that is never stopped."""
 
 from vanecast.plans.base_sql import FEATURE_LIST, IS_CONFIGURED, PAYLOADS, featured
+from vanecast.plans.ingest_sql import OBSERVATIONS_AFTER_RECENT_POLLS
 from vanecast.plans.streams_sql import EVENT_VALIDATION, STREAM_ALERTS_COOLDOWN, STREAM_INGEST_OBSERVATIONS
 from vanecast.schemas import FEATURE_COLUMNS
 
@@ -25,7 +26,8 @@ _DIFFERS = " OR ".join(
 )
 
 FEATURE_STORE_AUDIT = f"""
-WITH final AS (FROM ({STREAM_INGEST_OBSERVATIONS}) WHERE source = 'primary'),
+WITH polled AS ({OBSERVATIONS_AFTER_RECENT_POLLS}),
+final AS (WITH observations AS (FROM polled) FROM ({STREAM_INGEST_OBSERVATIONS}) WHERE source = 'primary'),
 checked AS (
     SELECT location_id, time, coalesce({_DIFFERS}, false) AS outdated
     FROM ({INGEST_RESUME_AFTER_STOP}) s LEFT JOIN {featured("final")} f USING (location_id, time))

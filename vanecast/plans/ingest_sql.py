@@ -73,6 +73,8 @@ SELECT id AS location_id,
 FROM locations
 LEFT JOIN {featured("merged")} f ON f.location_id = id AND source = 'primary' AND is_newest AND row_no > 1"""
 
+OBSERVATIONS_AFTER_RECENT_POLLS = f"""WITH {PAYLOADS}, {_merged("kind = 'recent'")} SELECT {_OBSERVATION} FROM merged"""
+
 FEATURE_REPAIR = f"""
 WITH {PAYLOADS}, {_merged("kind = 'recent'")}
 SELECT time, location_id, {FEATURE_LIST}, outcome IN ('inserted', 'updated') AS directly_changed
