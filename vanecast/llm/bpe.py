@@ -27,8 +27,10 @@ from vanecast.llm.execution import packed, prepare_workers, text_function, unpac
 # Longer words get the same merges from a heap, which keeps a megabyte without spaces from taking hours.
 MAX_QUERY_WORD_BYTES = 256
 # Rows that one query may make: a word of n bytes leaves up to n * (n + 1) / 2 over all steps.
-MERGE_ROWS = 1 << 20
-DECODE_ROWS = 1 << 17
+MERGE_ROWS = 1 << 19
+DECODE_ROWS = 1 << 15
+# A third of the usual cache, because the worker also has to hold the database.
+CACHE_BYTES = 32 << 20
 
 # `merge` orders a word's pairs by rank, then by position. The left row of the chosen pair goes, the
 # right one becomes the merged token, and the row before them learns of its new neighbour.
@@ -113,7 +115,7 @@ class BytePairCodec:
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self._byte_ranks = np.array([self._ranks[bytes([byte])] for byte in range(256)])
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._cache = ChunkCache(self._encode_chunks)
+        self._cache = ChunkCache(self._encode_chunks, CACHE_BYTES)
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
 
         # Two tokens can merge if their bytes together are a token, whose rank is then that of the pair.

@@ -19,7 +19,7 @@ from vanecast.sources.folders import Folder
 WORKER_ARCHIVE = "vanecast-workers.zip"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A column function holds a whole batch with its results, which for token ids are several times as large.
-ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "1m"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -53,8 +53,7 @@ def map_text_rows(frame: DataFrame, function: Callable[[pa.RecordBatch], pa.Reco
 
     def apply(batches: Batches) -> Batches:
         for batch in batches:
-            for rows in text_slices(batch["text"]):
-                yield function(batch[rows])
+            yield from _by_slice(function, batch, batch["text"])
 
     return map_batches(frame, apply, schema)
 
@@ -66,7 +65,7 @@ def text_function(
     prepare_workers(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
+        return pa.concat_arrays(list(_by_slice(function, texts, texts)))
 
     return F.arrow_udf(apply, result_type)
 
@@ -122,3 +121,10 @@ def unpacked(frame: DataFrame, **columns: Column) -> DataFrame:
     for name, value in columns.items():
         row = row.withField(name, value)
     return frame.select(row.alias("row")).select("row.*")
+
+
+def _by_slice(function: Callable, rows: pa.Array | pa.RecordBatch, texts: pa.Array) -> Iterator:
+    for some in text_slices(texts):
+        yield function(rows[some])
+        # Arrow would otherwise hold on to all that it ever used, for as long as Spark keeps the worker.
+        pa.default_memory_pool().release_unused()
