@@ -13,6 +13,7 @@ from vanecast.llm.arrays import binary_array, list_array, text_bytes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 CACHE_BYTES = 96 << 20
+KEPT_SHARE = 0.75
 # What a dictionary slot and two bytes objects take beside their content.
 ENTRY_BYTES = 120
 ID_BYTES = 4
@@ -24,7 +25,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 def chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut texts before each space or line feed that follows something other than white space.
+    """Cut texts before a space or line feed that follows no white space, and before a word's comma or full stop.
 
     No match of `SPLIT_PATTERN` spans or looks across such a place, so chunks can be encoded one by one.
     """
@@ -33,6 +34,8 @@ def chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     # White space beyond ASCII has two bytes that start with C2, or three that start with E1 to E3.
     cut[2:-1] &= data[:-2] != 0xC2
     cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    lowered = data[:-1] | 0x20
+    cut[1:-1] |= ((data[1:] == ord(",")) | (data[1:] == ord("."))) & (lowered >= ord("a")) & (lowered <= ord("z"))
     cut[text_offsets] = True
     return np.flatnonzero(cut)
 
@@ -56,7 +59,7 @@ class ChunkCache:
 
     def _packed_ids(self, distinct: pa.BinaryArray) -> pa.LargeBinaryArray:
         if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
+            self._forget()
         chunks = distinct.to_numpy(zero_copy_only=False)
         packed = np.fromiter(map(self._known.get, chunks), object, len(chunks))
         new = np.flatnonzero(~packed.astype(np.bool_))
@@ -67,5 +70,11 @@ class ChunkCache:
             spans = pairwise((encoded.offsets.to_numpy().astype(np.int64) * ID_BYTES).tolist())
             packed[new] = np.fromiter((ids[start:end] for start, end in spans), object, len(new))
             self._known.update(zip(chunks[new], packed[new]))
-            self._bytes += unknown.nbytes + len(ids) + ENTRY_BYTES * len(new)
+            self._bytes += len(text_bytes(unknown)[0]) + len(ids) + ENTRY_BYTES * len(new)
         return pa.array(packed, pa.large_binary())
+
+    def _forget(self) -> None:
+        """Drop the chunks that were learned last. Frequent ones tend to be met early, and so stay."""
+        while self._bytes > KEPT_SHARE * self._max_bytes:
+            chunk, ids = self._known.popitem()
+            self._bytes -= len(chunk) + len(ids) + ENTRY_BYTES

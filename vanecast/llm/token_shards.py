@@ -142,7 +142,7 @@ def _splits_into_chunks(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
-            all("!" <= character <= "~" for character in token["content"])
+            all("!" <= character <= "~" and character not in ",." for character in token["content"])
             and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
             for token in definition["added_tokens"]
         )
