@@ -64,6 +64,10 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     assert model.judge(documents(spark, [])).isEmpty()
 
 
+def test_dropping_scores_each_text_once(spark, model, all_plans_of):
+    assert all_plans_of(model.drop_toxic(documents(spark, [(1, "text", "en")]))).count("ArrowEvalPython") == 1
+
+
 def test_each_language_gets_the_threshold_that_parts_its_own_scores(spark):
     ranges = {"low": (0.1, 0.305), "high": (0.855, 0.95), "wide": (0.1, 0.9), "hopeless": (0.5, 0.5), None: (0.1, 0.3)}
     rows = [(lang, scores[label], label) for lang, scores in ranges.items() for label in (0, 1) for _ in range(10)]

@@ -99,4 +99,6 @@ def calibrate_thresholds(scored: DataFrame, default_threshold: float = DEFAULT_T
 
 
 def _score(docs: DataFrame, net: Broadcast) -> Column:
-    return text_function(docs.sparkSession, lambda texts: net.value.scores(texts), "double")("text").alias("score")
+    score = text_function(docs.sparkSession, lambda texts: net.value.scores(texts), "double")
+    # It is deterministic, but Spark would then copy it into a later filter and score each text twice.
+    return score.asNondeterministic()("text").alias("score")
