@@ -28,6 +28,9 @@ BEYOND_ALL = 1 << VALUE_BITS + TEXT_BITS + ROW_BITS
 # The histograms of one pass have 2^13 bins in all, or 2^4 a node if that is more.
 HISTOGRAM_BITS, LEAST_BIN_BITS = 13, 4
 
+# The hash that orders the rows of a shard.
+LOT_BITS = 40
+
 
 def stored_size() -> Column:
     """What a document weighs in a shard: the UTF-8 bytes of its text and a fixed overhead."""
@@ -73,14 +76,22 @@ def assign_shards(
         child = _child(_find_splits(points, nodes, axes, limits), len(nodes))
         points, rows = points.withColumn("node", child), rows.withColumn("node", child)
         nodes = [half for node in nodes for half in _halves(node)]
-    return unpacked(rows, shard=constant([node.start for node in nodes], "array<int>")[F.col("node")])
+    sharded = unpacked(rows, shard=constant([node.start for node in nodes], "array<int>")[F.col("node")])
+    return sharded.withMetadata("shard", {"shards": shards})
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write each shard as a Parquet folder in the order of `doc_id`. Several tasks share a large shard."""
-    order = ["shard", "doc_id", F.xxhash64("text")]
-    ordered = sharded.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.write.partitionBy("shard").parquet(path, compression="zstd")
+    """Write each shard of `assign_shards` as a Parquet folder, its rows in the order of a hash of id and text.
+
+    Shards have equal bytes, so equal ranges of that hash do too. If there are fewer shards than shuffle
+    partitions, each such range goes to a task of its own.
+    """
+    shards = sharded.schema["shard"].metadata["shards"]
+    tasks_per_shard = math.ceil(int(sharded.sparkSession.conf.get("spark.sql.shuffle.partitions")) / shards)
+    lot = F.pmod(row_key(), F.lit(1 << LOT_BITS))
+    task = F.col("shard") * tasks_per_shard + F.shiftright(lot * tasks_per_shard, LOT_BITS)
+    dealt = sharded.repartitionById(shards * tasks_per_shard, task.cast("int"))
+    dealt.sortWithinPartitions("shard", lot, "doc_id").write.partitionBy("shard").parquet(path, compression="zstd")
 
 
 def read_shards(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
