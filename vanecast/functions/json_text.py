@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vanecast.functions.binding import computed_once
+
 _READ_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -18,7 +20,8 @@ _SEAL = "_seal"
 
 def parse_object(text: Column, fields: str) -> Column:
     """`text` as a struct of the DDL `fields`; null unless it is one JSON object with those types."""
-    return _sealed_object(text, f"{fields}, {_SEAL}: string").dropFields(_SEAL)
+    # Spark drops a field by reading each of the others, and would parse the text anew for every one.
+    return computed_once(_sealed_object(text, f"{fields}, {_SEAL}: string"), lambda parsed: parsed.dropFields(_SEAL))
 
 
 def is_object(text: Column) -> Column:
@@ -28,8 +31,11 @@ def is_object(text: Column) -> Column:
 
 def optional_object(variant: Column, fields: str) -> Column:
     """`parse_object` for a value that need not be an object; any other value reads as an empty one."""
-    text = F.to_json(variant)
-    return parse_object(F.when(text.startswith("{"), text).otherwise("{}"), fields)
+
+    def parse(text: Column) -> Column:
+        return parse_object(F.when(text.startswith("{"), text).otherwise("{}"), fields)
+
+    return computed_once(F.to_json(variant), parse)
 
 
 def string_value(variant: Column) -> Column:
@@ -70,4 +76,4 @@ def _sealed_object(text: Column, fields: str) -> Column:
 
         return F.get(F.get(F.filter(F.array(envelope), is_intact), 0)["values"], 1)
 
-    return F.transform(F.array(F.sha2(text, 256)), parse)[0]
+    return computed_once(F.sha2(text, 256), parse)

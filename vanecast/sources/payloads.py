@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vanecast.domain import BACKUP, BASELINE_VERSION, MEASURES, PRIMARY
+from vanecast.functions.binding import computed_once
 from vanecast.functions.json_text import optional_object, parse_object
 from vanecast.functions.times import HOUR, parse_time_text, seconds_between
 from vanecast.functions.units import hourly_rain
@@ -137,9 +138,15 @@ def _hourly_entries(hourly: Column) -> Column:
 
 
 def _current_entries(answer: Column) -> Column:
+    optional = F.struct(
+        optional_object(answer["clouds"], CLOUDS_SCHEMA).alias("clouds"),
+        optional_object(answer["rain"], RAIN_SCHEMA).alias("rain"),
+    )
+    return computed_once(optional, lambda sections: _only_entry(answer, sections["clouds"], sections["rain"]))
+
+
+def _only_entry(answer: Column, clouds: Column, rain: Column) -> Column:
     seconds, main, wind = answer["dt"], answer["main"], answer["wind"]
-    clouds = optional_object(answer["clouds"], CLOUDS_SCHEMA)
-    rain = optional_object(answer["rain"], RAIN_SCHEMA)
     is_instant = seconds.between(*_EPOCH_SECONDS_RANGE) & (seconds == F.rint(seconds))
     entry = F.struct(
         F.timestamp_seconds(seconds.cast("bigint")).alias("time"),
