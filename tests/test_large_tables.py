@@ -10,6 +10,8 @@ from tests.support import NOW, assert_same_rows, sql_result
 from vanecast.models import correction, ensemble
 from vanecast.operators import cooldown, diagnostics
 from vanecast.plans.catalog import all_plans
+from vanecast.sources.events import decode_events
+from vanecast.sources.payloads import parse_payloads
 from vanecast.warehouse import Warehouse
 
 # The JVM only interprets a method with more bytes of code than this.
@@ -88,6 +90,21 @@ def test_a_request_for_one_version_reaches_the_scan(physical_plan):
     assert plan.count("PushedFilters") == plan.count("EqualTo(model_version,gfs_raw)") == 1
 
 
+@pytest.mark.parametrize("name", ["best_forecast", "served_predictions", "forecast_comparison_series"])
+def test_a_request_scans_the_prediction_log_once(physical_plan, name):
+    assert physical_plan(name).count("/predictions.parquet") == 1
+
+
+@pytest.mark.parametrize(
+    ("read", "table", "fields"),
+    [(decode_events, "topic_messages", ["event_id"]), (parse_payloads, "api_payloads", ["hourly", "dt", "all", "1h"])],
+)
+def test_a_body_is_parsed_once_however_many_of_its_fields_are_used(spark, small_tables, capsys, read, table, fields):
+    read(spark.read.parquet(f"{small_tables}/{table}.parquet")).explain()
+    first_fields = re.findall(r"from_json\(.*?StructType\(StructField\((\w+)", capsys.readouterr().out)
+    assert [first_fields.count(field) for field in fields] == [1] * len(fields)
+
+
 @pytest.mark.parametrize("name", ["correction_training_set", "ensemble_training_set"])
 def test_a_training_set_joins_the_truth_once(physical_plan, name):
     assert physical_plan(name).count("Join type") == 1

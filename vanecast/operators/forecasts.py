@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanecast.domain import ENSEMBLE_VERSION, GRID_MODEL, MEMBERS, PRIMARY, VARIABLES
+from vanecast.functions.times import HOUR, floor_time
 from vanecast.operators.reshape import PerVariable
 
 # One model's word on one hour at one place.
@@ -48,15 +49,18 @@ def served_rows(predictions: DataFrame, every_hour: bool = False) -> DataFrame:
     The ensemble borrows each hour's horizon from a member, so one issue can have several hours at a horizon.
     A result that is keyed by time takes `every_hour` of these; otherwise the earliest stands for them.
 
-    Other versions cannot tie, so all their columns can be picked by the same order. That is a hash
-    aggregation, which unlike a window never sorts the log.
+    Those hours lie at different distances from their issue, and other versions cannot tie. So one hash
+    aggregation reduces the log to the newest row at each distance, without sorting it. The few rows that
+    a location has left are then brought together, and stay so for whatever a request does with them.
     """
-    key, is_ensemble = ("location_id", "model_version", "horizon_hours"), F.col("model_version") == ENSEMBLE_VERSION
+    key = ("location_id", "model_version", "horizon_hours")
+    lead = F.unix_micros("valid_time") - F.unix_micros(floor_time("created_at", HOUR))
+    tied_by = F.when(F.col("model_version") == ENSEMBLE_VERSION, lead).alias("_lead")
     newest = (F.max_by(name, "created_at").alias(name) for name in predictions.columns if name not in key)
+    candidates = predictions.groupBy(*key, tied_by).agg(*newest).select(*predictions.columns)
     newest_first = Window.partitionBy(*key).orderBy(F.desc("created_at"), *([] if every_hour else ["valid_time"]))
-    age = (F.rank() if every_hour else F.row_number()).over(newest_first)
-    blended = predictions.where(is_ensemble).withColumn("_age", age).where("_age = 1").drop("_age")
-    return blended.unionByName(predictions.where(~is_ensemble).groupBy(*key).agg(*newest))
+    aged = candidates.repartition("location_id").withColumn("_age", F.rank().over(newest_first))
+    return aged.where("_age = 1").drop("_age")
 
 
 def newest_runs(nwp_forecasts: DataFrame) -> DataFrame:
