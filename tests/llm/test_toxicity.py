@@ -64,6 +64,13 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     assert model.judge(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("written", ["“{}”", "«\N{NO-BREAK SPACE}{}\N{NO-BREAK SPACE}»", "¡{}…", "—{}\N{ANGRY FACE}"])
+def test_typography_does_not_hide_an_insult(model, written):
+    texts = pa.array([text_with(1000, "zrump"), text_with(1000, written.format("zrump"))])
+    plain, adorned = model.net.value.scores(texts).to_pylist()
+    assert adorned == pytest.approx(plain) and plain > model.default_threshold
+
+
 def test_dropping_scores_each_text_once(spark, model, all_plans_of):
     assert all_plans_of(model.drop_toxic(documents(spark, [(1, "text", "en")]))).count("ArrowEvalPython") == 1
 

@@ -24,6 +24,8 @@ DIMENSIONS, FIXED_DIMENSIONS = 8, 2
 EMBEDDING_BITS, EVIDENCE_BITS = 16, 19
 # The inflected forms of a word mostly share this many first bytes.
 STEM_BYTES = 6
+# What parts words beyond ASCII, such as curly quotes, dashes, no-break spaces and emoji.
+WIDE_SEPARATORS = r"[^\x00-\x7F\p{L}\p{M}]+"
 # Brings strengths from 0 to 1 to about the range of a logit.
 EVIDENCE_SCALE = 4.0
 
@@ -131,7 +133,7 @@ class ConvNet:
 
 def _encoded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of each distinct word and of its stem, the words as numbers into these, and their offsets."""
-    words = Words.of(pc.utf8_lower(texts), LETTERS)
+    words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_SEPARATORS, " "), LETTERS)
     encoded = words.strings().dictionary_encode()
     stems = pc.binary_slice(encoded.dictionary, 0, STEM_BYTES)
     vocabulary = np.column_stack([string_hashes(encoded.dictionary), mix(string_hashes(stems))])
