@@ -5,13 +5,20 @@ Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the
 rows give no rows, and texts of any length are read whole.
 """
 
+import argparse
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vanecast.llm import bpe, decontamination, passages, plans, simhash
 from vanecast.llm.chunks import vocabulary_path
 from vanecast.llm.execution import packed, unpacked
-from vanecast.runtime import prepare_session, scratch_folder, spread
+from vanecast.runtime import build_session, prepare_session, scratch_folder, spread
+from vanecast.sources.folders import Folder
+
+# The file that Spark adds to a folder once all of it is written.
+FINISHED = "_SUCCESS"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,11 +83,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each is written to the shared folder and read back by the next."""
-    docs, folder = plans.read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each is written below `folder` and read back by the next.
+
+    By default that is a new folder in the shared one. Given the folder of a run that stopped, this takes
+    the finished stages as they are and goes on from there, so a folder must be used for one input only.
+    Nothing is overwritten: a stage that stopped halfway is written anew beside what it left.
+    """
+    docs, parent = plans.read_table(spark, sf_dir, "documents"), Folder(spark, folder or scratch_folder(spark))
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        output = _stage_folder(parent, name)
+        if not output.exists():
+            stage(spark, docs, sf_dir).write.parquet(output.path)
+        docs = spark.read.parquet(output.path)
     return docs
+
+
+def _stage_folder(parent: Folder, name: str) -> Folder:
+    """Where the stage was finished, or else the first place that no earlier attempt has touched."""
+    attempts = (parent / (f"{name}-retry-{number}" if number else name) for number in count())
+    return next(attempt for attempt in attempts if not attempt.exists() or (attempt / FINISHED).exists())
+
+
+def main() -> None:
+    """Run the pipeline from a scheduler, which may simply repeat the command after a failure."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the stages' results; those finished in it are not run again")
+    options = parser.parse_args()
+    spark = build_session()
+    run(spark, options.data, options.output)
+    last_stage, _ = STAGES[-1]
+    print(_stage_folder(Folder(spark, options.output), last_stage).path)
+
+
+if __name__ == "__main__":
+    main()

@@ -2,6 +2,9 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import (
@@ -64,3 +67,27 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, mon
 
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], {}, [])).isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    data, output, started = write_corpus(tmp_path, [(1, "a"), (2, "b"), (3, "c")], {}, []), str(tmp_path / "stages"), []
+
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, sf_dir):
+        started.append("second")
+        text = F.upper("text") if started.count("second") > 1 else F.raise_error("stopped").cast("string")
+        return docs.withColumn("text", text)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        corpus_pipeline.run(spark, data, output)
+    assert tuples(corpus_pipeline.run(spark, data, output), "text") == [("B",), ("C",)]
+
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", data, output])
+    corpus_pipeline.main()
+    assert capsys.readouterr().out == f"{output}/second-retry-1\n"
+    assert started == ["first", "second", "second"]
