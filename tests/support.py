@@ -2,6 +2,8 @@
 
 import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -118,6 +120,21 @@ def sql_result(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """Gives a list that, after the block, holds the metrics of the stages that ran in it."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        stages.append(context.statusStore().lastStageAttempt(number))
+
+
+def rows_shuffled(stages: list) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def rows_of(result: DataFrame | pa.Table | list[dict]) -> list[dict]:
     """The rows of a result as dicts with UTC times, in an order that does not depend on the engine."""
     if isinstance(result, DataFrame):

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from vanecast.functions.numeric import clearly_lower
 
+# The most 64-bit words that `narrowed_to` broadcasts, however many keys are wanted.
+_FILTER_WORDS = 2**20
+
 
 def only(rows: DataFrame, **wanted: object) -> DataFrame:
     """The rows that have the `wanted` value in each named column. None wants any."""
@@ -15,6 +18,20 @@ def only(rows: DataFrame, **wanted: object) -> DataFrame:
     return rows
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All `rows` whose key is among `wanted`, and by chance some others, without shuffling `rows`.
+
+    It goes before an exact join or selection. Each wanted key sets one bit of a bitmap of bounded size,
+    so more keys only let more rows through. The keys must have the same types on both sides.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, position: str
 ) -> DataFrame:

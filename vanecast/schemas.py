@@ -190,6 +190,7 @@ PREDICTIONS = TableSpec(
     key=("location_id", "model_version", "created_at", "horizon_hours"),
     time="created_at",
     sort_by=("model_version", "location_id", "valid_time"),
+    issue=("location_id", "model_version", "created_at"),
 )
 
 # What serving and live scoring need of the prediction log, kept so that they do not have to read it.

@@ -14,11 +14,13 @@ existing Parquet data that is read where it lies and never written.
 """
 
 import json
+import math
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import reduce
 from itertools import filterfalse
 from typing import ClassVar, NamedTuple
 
@@ -26,8 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vanecast.functions.times import on_days, utc_date
-from vanecast.operators.keyed import first_per_key
-from vanecast.runtime import cached
+from vanecast.operators.keyed import first_per_key, narrowed_to
+from vanecast.runtime import cached, materialize
 from vanecast.sources.folders import Folder
 
 _LABEL_PREFIX = "_label-"
@@ -47,13 +49,17 @@ _BUCKETS_PER_TASK = 4
 # More copies of one row than this are not sent to a single task.
 _MANY_COPIES = 100
 
+# A day of a log with this many rows is compacted without a shuffle, into files of about the second size.
+_LARGE_DAY_ROWS = 100_000
+_COMPACTED_FILE_ROWS = 3_000_000
+
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's declared columns, its key, the time that partitions it and the order inside its files.
 
     `newest_by` holds SQL expressions that order the versions of a key, in a table whose writes may come
-    out of order.
+    out of order. `issue` is the part of a log's key that the many small rows of one delivery share.
     """
 
     name: str
@@ -62,6 +68,7 @@ class TableSpec:
     time: str | None = None
     sort_by: tuple[str, ...] = ()
     newest_by: tuple[str, ...] = ()
+    issue: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -154,7 +161,7 @@ class Table(ABC):
     def compact(self, days: Collection[date]) -> None:
         """Rewrite each of `days` as one piece. No row changes, and nothing that follows the table notices."""
         if days:
-            self._commit(self._WHOLE, lambda: self._balanced(self._written_rows(days), 1), [_INDEX], days)
+            self._commit(self._WHOLE, lambda: self._merged(days), [_INDEX], days)
         self.uncompacted_writes = 0
 
     def superseded_paths(self) -> list[str]:
@@ -172,6 +179,10 @@ class Table(ABC):
     def _written_rows(self, days: Collection[date]) -> DataFrame:
         """What whole pieces of `days` have to hold."""
 
+    def _merged(self, days: Collection[date]) -> DataFrame:
+        """The `_written_rows`, ready to be written into few files."""
+        return self._balanced(self._written_rows(days), 1)
+
     @property
     def _day(self) -> Column:
         return utc_date(self.spec.time) if self.spec.time else F.lit(_TIMELESS)
@@ -329,8 +340,18 @@ class LogTable(Table):
         return set(days)
 
     def unseen(self, rows: DataFrame, days: Collection[date]) -> DataFrame:
-        """Those of `rows`, all from `days`, whose key is not stored."""
-        return rows.join(self.read_days(days), list(self.spec.key), "left_anti")
+        """Those of `rows`, all from `days`, whose key is not stored.
+
+        A log with issues compares these first, in a Spark job. Single rows are then compared only for
+        issues that both sides have, so an append does not shuffle all that was appended before it.
+        """
+        stored, issue = self.read_days(days), list(self.spec.issue)
+        if issue:
+            shared = materialize(stored.select(issue).distinct().join(rows.select(issue).distinct(), issue))
+            if shared.isEmpty():
+                return rows
+            stored = narrowed_to(stored, shared, issue)
+        return rows.join(stored, list(self.spec.key), "left_anti")
 
     def added_after(self, version: int) -> DataFrame:
         """The rows that the commits newer than `version` appended."""
@@ -352,6 +373,13 @@ class LogTable(Table):
     def _written_rows(self, days: Collection[date]) -> DataFrame:
         return self._load(self._pieces(lambda day: day in days))
 
+    def _merged(self, days: Collection[date]) -> DataFrame:
+        """Appends are already parted by day, so where rows are small, a task can merge a day's files as they lie."""
+        sizes = self.count_by_day(self._written_rows(days)) if self.spec.issue else {}
+        n_files = {day: math.ceil(n / _COMPACTED_FILE_ROWS) for day, n in sizes.items() if n >= _LARGE_DAY_ROWS}
+        large = (self._placed(self._written_rows([day]).coalesce(count), 1) for day, count in n_files.items())
+        return reduce(DataFrame.union, large, super()._merged(set(days) - n_files.keys()))
+
 
 class KeyedTable(Table):
     """A table with one row per key. Upserts are stored as they come, and a read settles them day by day."""
