@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from vanecast.jobs import forecasting, ingest, training
+from vanecast.jobs import forecasting, ingest, training, upkeep
 from vanecast.operators.serving import best_available
 from vanecast.runtime import concurrently
 from vanecast.warehouse import Warehouse
@@ -16,6 +16,8 @@ def bootstrap(warehouse: Warehouse, now: datetime) -> DataFrame:
 
     def load_observations() -> None:
         ingest.backfill(warehouse, today)
+        # A backfill touches most days, and each later step would have to settle all of them anew.
+        upkeep.compact_table(warehouse.observations, now)
         ingest.run_cycle(warehouse)
 
     def load_forecasts() -> None:
