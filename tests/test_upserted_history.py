@@ -1,7 +1,7 @@
 """Jobs that follow a backfill do not settle its upserts again and again."""
 
 from tests.support import NOW, at, frame, payload, reading, rows_shuffled, site, stages_run, values_of
-from vanecast.jobs import runbook
+from vanecast.jobs import forecasting, runbook
 from vanecast.schemas import NWP_FORECASTS
 
 
@@ -27,3 +27,14 @@ def test_the_runbook_trains_on_a_history_that_is_already_settled(warehouse_with)
     runbook.bootstrap(tables, NOW)
     assert values_of(tables.observations.read(), "temperature_c") == [2.0, 7.0]
     assert tables.observations.fragmented_days() == []
+
+
+def test_correcting_the_newest_run_does_not_shuffle_the_older_ones(spark, warehouse_with):
+    history = [row for started in range(-300, 0) for row in run(started)]
+    tables = warehouse_with(locations=[site("a")], nwp_forecasts=history)
+    revised = [row for started in range(-1, -300, -24) for row in run(started, 5.0)]
+    tables.nwp_forecasts.upsert(frame(spark, NWP_FORECASTS, revised))
+    with stages_run(spark) as stages:
+        issued = forecasting.issue_corrections(tables, NOW)
+    assert values_of(issued, "run_time", "temperature_c") == [(at(-1), 5.0)] * 20
+    assert rows_shuffled(stages) < len(history) / 10
