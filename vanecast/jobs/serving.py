@@ -37,7 +37,9 @@ def refresh_latest_forecasts(warehouse: Warehouse) -> None:
     version, reflected = warehouse.predictions.version, warehouse.latest_forecasts.last_label()
     if reflected != str(version):
         rows, table = _appended_since(warehouse, reflected), warehouse.latest_forecasts
-        table.upsert_days(table.count_by_day(rows), latest_forecasts(rows), str(version))
+        # The whole log gives whole days, which a read does not have to settle.
+        write = table.replace_days if reflected is None else table.upsert_days
+        write(table.count_by_day(rows), latest_forecasts(rows), str(version))
 
 
 def servable_predictions(warehouse: Warehouse, location_id: str | None = None, version: str | None = None) -> DataFrame:

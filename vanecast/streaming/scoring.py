@@ -49,7 +49,8 @@ class ForecastScorer(EventConsumer):
         day = {"day_start": floor_time("time", DAY)}
         stored = self.warehouse.live_truth.read_days(days).withColumns(day)
         truth = stored.join(readings.withColumns(day), ["location_id", "day_start"], "left_semi")
-        pairs = with_truth(self.warehouse.latest_forecasts.read_days(days), truth)
+        hours = truth.select("location_id", F.col("time").alias("valid_time"))
+        pairs = with_truth(self.warehouse.latest_forecasts.read_among(hours, days), truth)
         return aggregate_by_variable(
             pairs.withColumn("day_start", floor_time("valid_time", DAY)),
             ["day_start", "location_id", "model_version"],
