@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, Stru
 
 from vanecast.models import ridge_math
 from vanecast.models.ridge_math import Layout
-from vanecast.runtime import broadcast_if_small, materialize
+from vanecast.runtime import bound_arrow_batches, broadcast_if_small, materialize
 
 # Tasks receive the numeric helpers by value, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(ridge_math)
@@ -49,6 +49,8 @@ def fit_ridge(
     original units, are refitted on all samples unless `refit` is false. A label without samples has
     a row only with `keep_empty`.
     """
+    # A row is a whole block here, so a batch of the usual number of rows would hold millions of samples.
+    bound_arrow_batches(samples.sparkSession)
     layout, totals = Layout(len(inputs), len(labels), refit), totals or {}
     columns = [*map(F.col, inputs), *labels.values(), F.col("is_train")]
     blocks = materialize(

@@ -51,6 +51,8 @@ SESSION_SETTINGS = {
 
 BROADCAST_ROW_LIMIT = 10_000
 
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "1m"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, spark-submit decides where it runs."""
@@ -67,6 +69,12 @@ def prepare_session(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Hand Python workers few bytes at a time, however large a row is, unless the session's owner chose a size."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder that every executor can reach.
 
