@@ -1,8 +1,11 @@
 """Jobs that follow a backfill do not settle its upserts again and again."""
 
+import pytest
+
 from tests.support import NOW, at, frame, payload, reading, rows_shuffled, site, stages_run, values_of
 from vanecast.jobs import forecasting, runbook
-from vanecast.schemas import NWP_FORECASTS
+from vanecast.models.trees import PooledTrees
+from vanecast.schemas import NWP_FORECASTS, TREE_GATES
 
 
 def run(started: int, temperature: float = 1.0) -> list[dict]:
@@ -29,12 +32,31 @@ def test_the_runbook_trains_on_a_history_that_is_already_settled(warehouse_with)
     assert tables.observations.fragmented_days() == []
 
 
-def test_correcting_the_newest_run_does_not_shuffle_the_older_ones(spark, warehouse_with):
+@pytest.fixture
+def revised_history(spark, warehouse_with):
+    """3,000 stored forecasts, of which one run a day, the newest included, has been revised to 5 degrees."""
     history = [row for started in range(-300, 0) for row in run(started)]
     tables = warehouse_with(locations=[site("a")], nwp_forecasts=history)
     revised = [row for started in range(-1, -300, -24) for row in run(started, 5.0)]
     tables.nwp_forecasts.upsert(frame(spark, NWP_FORECASTS, revised))
+    return tables
+
+
+def test_correcting_the_newest_run_does_not_shuffle_the_older_ones(spark, revised_history):
     with stages_run(spark) as stages:
-        issued = forecasting.issue_corrections(tables, NOW)
+        issued = forecasting.issue_corrections(revised_history, NOW)
     assert values_of(issued, "run_time", "temperature_c") == [(at(-1), 5.0)] * 20
-    assert rows_shuffled(stages) < len(history) / 10
+    assert rows_shuffled(stages) < 300
+
+
+def test_issuing_from_the_trees_does_not_shuffle_the_older_runs(spark, revised_history):
+    trends = (f"{name}_{kind} double" for name in ("raw_value", "hour_sin", "hour_cos") for kind in ("mean", "slope"))
+    profiles = spark.createDataFrame([], f"location_id string, variable string, site_bias double, {', '.join(trends)}")
+    folder = revised_history.new_run_folder("tree_models")
+    PooledTrees(profiles, {}).save(folder)
+    gate = {"location_id": "a", "variable": "temperature_c", "deployed": False, "model_path": folder.path}
+    revised_history.tree_gates.replace(frame(spark, TREE_GATES, [gate]))
+    with stages_run(spark) as stages:
+        issued = forecasting.issue_tree_corrections(revised_history, NOW)
+    assert values_of(issued, "valid_time", "temperature_c") == [(at(hour), 5.0) for hour in range(10)]
+    assert rows_shuffled(stages) < 300
