@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import (
+    assert_same_rows,
     at,
     event_body,
     frame,
@@ -14,7 +15,9 @@ from tests.support import (
     stages_run,
     values_of,
 )
-from vanecast.schemas import TOPIC_MESSAGES
+from vanecast.operators import champions
+from vanecast.operators.forecasts import latest_forecasts, latest_with_truth, with_truth
+from vanecast.schemas import LOCATIONS, OBSERVATIONS, PREDICTIONS, TOPIC_MESSAGES
 from vanecast.streaming.scoring import ForecastScorer, live_leaderboard
 
 
@@ -41,3 +44,37 @@ def test_a_live_batch_shuffles_only_the_forecasts_of_observed_hours(spark, wareh
     assert values_of(live_leaderboard(tables), "n", "bias") == [(1, 1.5)]
     assert rows_shuffled(stages) < len(log) / 10
     assert tables.latest_forecasts.fragmented_days() == []
+
+
+@pytest.fixture
+def hourly_history(spark):
+    """Predictions, observations and locations: five places with one forecast and one reading for 300 hours."""
+    hours = [(place, hour) for place in "abcde" for hour in range(-300, 0)]
+    log = [prediction("v", hour - 24, hour, 24, place, temperature_c=3.0) for place, hour in hours]
+    truth = [reading(at(hour), place, temperature_c=1.0) for place, hour in hours]
+    sites = list(map(site, "abcde"))
+    return frame(spark, PREDICTIONS, log), frame(spark, OBSERVATIONS, truth), frame(spark, LOCATIONS, sites)
+
+
+def test_a_backtest_shuffles_forecasts_and_readings_once(spark, hourly_history):
+    with stages_run(spark) as stages:
+        errors = values_of(champions.backtest(*hourly_history, at(-100), 3), "past_mae")
+    assert errors == [2.0] * 15
+    assert rows_shuffled(stages) < 3600
+
+
+@pytest.mark.parametrize("busy_rows", [2, 10_000])
+def test_readings_that_travel_with_the_forecasts_pair_up_as_in_a_join(spark, monkeypatch, busy_rows):
+    monkeypatch.setattr("vanecast.operators.series.BUSY_ROWS", busy_rows)
+    log = [
+        prediction(version, issued, hour, hour - issued, place, temperature_c=issued + hour)
+        for place in ("a", "unobserved", None)
+        for version in ("v", None)
+        for issued in (-9, -8)
+        for hour in range(4)
+    ]
+    truth = [reading(at(0), temperature_c=value) for value in (1.0, 1.0, 2.0)]
+    truth += [reading(at(1)), reading(at(2), source="backup"), reading(at(3), None), reading(at(9)), reading(None)]
+    predictions, observations = frame(spark, PREDICTIONS, log), frame(spark, OBSERVATIONS, truth)
+    joined = with_truth(latest_forecasts(predictions), observations)
+    assert_same_rows(latest_with_truth(predictions, observations).drop("_part"), joined)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vanecast.domain import TEMPERATURE
 from vanecast.functions.numeric import stable_round
 from vanecast.functions.times import DAY, HOUR, add_seconds, seconds_between
-from vanecast.operators.forecasts import FORECAST_HOUR, error, latest_forecasts, with_truth
+from vanecast.operators.forecasts import error, latest_with_truth
 from vanecast.operators.keyed import first_per_key, near_minimum
 from vanecast.operators.locations import configured_only
 from vanecast.operators.reshape import aggregate_by_variable
@@ -89,9 +89,10 @@ def backtest(
     scored_hours = F.col("valid_time").between(
         first_decision - timedelta(hours=SCORING_WINDOW_HOURS), last_decision + timedelta(days=1)
     )
-    revisions = latest_forecasts(known.where(scored_hours), per=["first_day"])
-    superseded_on = F.lead("first_day").over(Window.partitionBy(*FORECAST_HOUR).orderBy("first_day"))
-    pairs = for_decisions(with_truth(revisions, observations), superseded_on - 1)
+    revisions = latest_with_truth(known.where(scored_hours), observations, per=["first_day"])
+    same_hour = Window.partitionBy("_part", "location_id", "valid_time", "model_version")
+    superseded_on = F.lead("first_day").over(same_hour.orderBy("first_day"))
+    pairs = for_decisions(revisions, superseded_on - 1)
 
     winners = _winners(_past_and_next(pairs), configured_only(eligible, locations), ["decided_at", "location_id"])
     in_order = Window.partitionBy("location_id", "variable").orderBy("decided_at")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from vanecast.domain import ENSEMBLE_VERSION, GRID_MODEL, MEMBERS, PRIMARY, VARIABLES
 from vanecast.functions.times import HOUR, floor_time
 from vanecast.operators.reshape import PerVariable
+from vanecast.operators.series import in_parts
 
 # One model's word on one hour at one place.
 FORECAST_HOUR = ("location_id", "model_version", "valid_time")
@@ -111,6 +112,34 @@ def with_truth(forecasts: DataFrame, observations: DataFrame, source: str = PRIM
     return forecasts.join(truth, ["location_id", "valid_time"])
 
 
+def latest_with_truth(
+    predictions: DataFrame, observations: DataFrame, source: str = PRIMARY, per: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of `with_truth` for the `latest_forecasts`, from one shuffle that leaves them `in_parts` by location.
+
+    A join would scatter a location's hours over all tasks. The more tasks there are, the less could each
+    then add up before a score per location is shuffled. So the readings travel with the forecasts instead.
+    """
+    readings = observations.where(F.col("source") == source).select(
+        "location_id",
+        F.col("time").alias("valid_time"),
+        *VARIABLES,
+        F.timestamp_seconds(F.lit(0)).alias("created_at"),
+        F.lit(0).alias("horizon_hours"),
+        F.monotonically_increasing_id().alias("_reading"),
+    )
+    hour = ["location_id", "valid_time"]
+    both = predictions.unionByName(readings, allowMissingColumns=True).dropna(subset=hour)
+    parts = in_parts(both.withColumn("_order", recency(predictions)), ["location_id"], "valid_time")
+    latest = latest_forecasts(parts, [*per, "_reading", "_part"], F.col("_order"))
+
+    is_reading = F.col("_reading").isNotNull()
+    values = F.struct(*(F.col(variable).alias(f"observed_{variable}") for variable in VARIABLES))
+    truth = F.collect_list(F.when(is_reading, values)).over(Window.partitionBy("_part", *hour))
+    paired = latest.withColumn("_truth", truth).where(~is_reading)
+    return paired.select(*predictions.columns, "n_issued", "_part", F.inline("_truth"))
+
+
 def observed(variable: str) -> Column:
     """The observed value on a row of `with_truth`."""
     return F.col(f"observed_{variable}")

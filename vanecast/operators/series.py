@@ -66,6 +66,15 @@ def by_slice(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(*keys, "_slice")
 
 
+def in_parts(rows: DataFrame, keys: Sequence[str], time: str, slice_seconds: int = DAY) -> DataFrame:
+    """`rows` partitioned by a new column `_part`, which a whole series shares, or one slice of a busy series.
+
+    Aggregations and windows that have `_part` among their keys need no further shuffle.
+    """
+    sliced = with_slice(rows, keys, time, slice_seconds)
+    return sliced.select(*rows.columns, F.xxhash64(*keys, "_slice").alias("_part")).repartition("_part")
+
+
 def with_trailing(
     rows: DataFrame,
     keys: Sequence[str],
