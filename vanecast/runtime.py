@@ -25,7 +25,11 @@ PLANNER_DEFAULTS = {
     # Forecasts compress to about three bytes a row, so the default smallest split of 4 MB would give
     # one core more than a million rows while the others idle.
     "spark.sql.files.openCostInBytes": "512k",
-    # For the same reason, going by file size alone would broadcast tables of several million rows.
+    # The default largest split of 128 MB would put forty million of them into one task's hash table.
+    "spark.sql.files.maxPartitionBytes": "8m",
+    # Shuffled forecasts, too, take several times their size in the task that aggregates and sorts them.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    # As they compress so well, going by file size alone would broadcast tables of several million rows.
     "spark.sql.sources.fileCompressionFactor": "4",
 }
 
