@@ -43,3 +43,7 @@ def largest_share(spark, long_log):
 
 def test_the_best_member_is_found_from_bounded_pieces_of_the_log(largest_share):
     assert largest_share(training.best_member_holdout) < 0.5
+
+
+def test_the_stacked_samples_are_made_from_bounded_pieces_of_the_log(largest_share):
+    assert largest_share(training.ensemble_training_set) < 0.5
