@@ -78,3 +78,10 @@ def test_readings_that_travel_with_the_forecasts_pair_up_as_in_a_join(spark, mon
     predictions, observations = frame(spark, PREDICTIONS, log), frame(spark, OBSERVATIONS, truth)
     joined = with_truth(latest_forecasts(predictions), observations)
     assert_same_rows(latest_with_truth(predictions, observations).drop("_part"), joined)
+
+
+def test_picking_champions_shuffles_forecasts_and_readings_once(spark, hourly_history):
+    with stages_run(spark) as stages:
+        picks = values_of(champions.pick_champions(*hourly_history, at(0)), "mae", "n_scored")
+    assert picks == [(2.0, 300)] * 5
+    assert rows_shuffled(stages) < 3600

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vanecast.domain import PRECIPITATION, PRIMARY, TEMPERATURE, VARIABLES, WIND_SPEED
 from vanecast.functions.numeric import clearly_lower, stable_round
-from vanecast.operators.forecasts import error, latest_forecasts, with_truth
+from vanecast.operators.forecasts import error, latest_forecasts, latest_with_truth
 from vanecast.operators.keyed import with_tie_rank
 from vanecast.operators.observations import primary
 from vanecast.operators.reshape import aggregate_by_variable
@@ -38,7 +38,7 @@ def bias(variable: str) -> Column:
 
 def scored_pairs(predictions: DataFrame, observations: DataFrame, source: str = PRIMARY) -> DataFrame:
     """Each version's latest forecast of every hour that `source` observed, with that truth."""
-    return with_truth(latest_forecasts(predictions), observations, source)
+    return latest_with_truth(predictions, observations, source).drop("_part")
 
 
 def variable_scores(pairs: DataFrame, keys: Sequence[str] = ("location_id", "model_version")) -> DataFrame:
