@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import at, frame, reading, stages_run
-from vanecast.plans import training
+from vanecast.plans import training, verification
 from vanecast.schemas import OBSERVATIONS
 
 LOG_ROWS = 800_000
@@ -47,3 +47,7 @@ def test_the_best_member_is_found_from_bounded_pieces_of_the_log(largest_share):
 
 def test_the_stacked_samples_are_made_from_bounded_pieces_of_the_log(largest_share):
     assert largest_share(training.ensemble_training_set) < 0.5
+
+
+def test_the_latest_forecasts_are_found_from_bounded_pieces_of_the_log(largest_share):
+    assert largest_share(verification.latest_forecast_per_hour) < 0.5
