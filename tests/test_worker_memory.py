@@ -3,11 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import at, prediction, reading, site, values_of
+from vanecast.domain import VARIABLES
 from vanecast.models import ridge_math
 from vanecast.models.ridge import fit_ridge
+from vanecast.plans import training
+from vanecast.runtime import ARROW_BATCH_SETTING
 
 LARGEST_BATCH_BYTES = 2**21
 
+SITES, HOURS = [f"site-{number}" for number in range(30)], range(-1000, 0)
+MODELS = len(SITES) * len(VARIABLES)
+
 
 @pytest.fixture(autouse=True)
 def refusing_large_batches(spark, monkeypatch):
@@ -27,3 +34,36 @@ def test_many_models_in_one_task_reach_the_worker_in_small_batches(spark):
     samples = spark.range(300_000, numPartitions=1).selectExpr("id % 100 AS model", "id AS x", "true AS is_train")
     fits = fit_ridge(samples.coalesce(1), ["model"], ["x"], {"y": F.col("x") * 2}, F.lit(None).cast("int")).collect()
     assert [fit.n_samples for fit in fits] == [3000] * 100
+
+
+@pytest.fixture
+def history_in_one_task(spark, warehouse_with):
+    """Forecasts that are always 2 too low, in a session that asks for large batches and has one shuffle partition."""
+    truth, runs, log = [], [], []
+    for name in SITES:
+        for hour in HOURS:
+            values = dict.fromkeys(VARIABLES, float(hour % 7))
+            times = {"run_time": at(hour - 1), "valid_time": at(hour), "horizon_hours": 1}
+            truth.append(reading(at(hour), name, **dict.fromkeys(VARIABLES, hour % 7 + 2.0)))
+            runs.append({"location_id": name, "model": "gfs", **times, **values})
+            log.append(prediction("gfs_raw", hour - 1, hour, 1, name, **values))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    spark.conf.set(ARROW_BATCH_SETTING, "256m")
+    yield warehouse_with(locations=list(map(site, SITES)), observations=truth, nwp_forecasts=runs, predictions=log)
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.unset(ARROW_BATCH_SETTING)
+
+
+@pytest.mark.parametrize("chosen", [None, "256m"])
+def test_a_fit_leaves_the_batch_size_of_the_session_as_it_was(spark, chosen):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(ARROW_BATCH_SETTING, chosen)
+    samples = session.range(10).selectExpr("0 AS model", "id AS x", "true AS is_train")
+    assert fit_ridge(samples, ["model"], ["x"], {"y": F.col("x") * 2}, F.lit(None).cast("int")).count() == 1
+    assert session.conf.get(ARROW_BATCH_SETTING, None) == chosen
+
+
+def test_the_daily_ensemble_cycle_trains_from_small_batches_in_any_session(spark, history_in_one_task):
+    assert values_of(training.ensemble_daily_cycle(spark, history_in_one_task), "model_used") == ["new"] * MODELS

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, Stru
 
 from vanecast.models import ridge_math
 from vanecast.models.ridge_math import Layout
-from vanecast.runtime import bound_arrow_batches, broadcast_if_small, materialize
+from vanecast.runtime import broadcast_if_small, materialize, small_arrow_batches
 
 # Tasks receive the numeric helpers by value, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(ridge_math)
@@ -49,8 +49,6 @@ def fit_ridge(
     original units, are refitted on all samples unless `refit` is false. A label without samples has
     a row only with `keep_empty`.
     """
-    # A row is a whole block here, so a batch of the usual number of rows would hold millions of samples.
-    bound_arrow_batches(samples.sparkSession)
     layout, totals = Layout(len(inputs), len(labels), refit), totals or {}
     columns = [*map(F.col, inputs), *labels.values(), F.col("is_train")]
     blocks = materialize(
@@ -62,10 +60,13 @@ def fit_ridge(
     schema = _with_array(blocks.select(*keys, *totals), "models", from_arrow_type(ridge_math.MODEL_TYPE))
     whole, cut = blocks.where("_block IS NULL").drop("_block"), blocks.where("_block IS NOT NULL")
 
-    fits = whole.mapInArrow(partial(ridge_math.fit_whole_blocks, layout), schema)
-    if not cut.isEmpty():
-        summed = _sum_passes(cut, list(keys), list(totals), layout)
-        fits = fits.unionByName(summed.mapInArrow(partial(ridge_math.fit_from_sums, layout), schema))
+    # A row is a whole block here, so a batch of the usual number of rows would hold millions of samples.
+    with small_arrow_batches(samples.sparkSession):
+        fits = whole.mapInArrow(partial(ridge_math.fit_whole_blocks, layout), schema)
+        if not cut.isEmpty():
+            summed = _sum_passes(cut, list(keys), list(totals), layout)
+            fits = fits.unionByName(summed.mapInArrow(partial(ridge_math.fit_from_sums, layout), schema))
+        fits = materialize(fits)
 
     named = F.inline(F.arrays_zip(F.lit(list(labels)), "models")).alias("label", "_fit")
     models = fits.select(*keys, *totals, named).select(*keys, *totals, "label", "_fit.*")

@@ -73,10 +73,21 @@ def prepare_session(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
-def bound_arrow_batches(spark: SparkSession) -> None:
-    """Hand Python workers few bytes at a time, however large a row is, unless the session's owner chose a size."""
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """The jobs run in this block hand Python workers few bytes at a time, however large a row is.
+
+    Whatever size the session's owner chose for other work is back in force afterwards.
+    """
+    chosen = spark.conf.get(ARROW_BATCH_SETTING, None)
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(ARROW_BATCH_SETTING)
+        else:
+            spark.conf.set(ARROW_BATCH_SETTING, chosen)
 
 
 def shared_folder(spark: SparkSession) -> str:
