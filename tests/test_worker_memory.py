@@ -67,3 +67,8 @@ def test_a_fit_leaves_the_batch_size_of_the_session_as_it_was(spark, chosen):
 
 def test_the_daily_ensemble_cycle_trains_from_small_batches_in_any_session(spark, history_in_one_task):
     assert values_of(training.ensemble_daily_cycle(spark, history_in_one_task), "model_used") == ["new"] * MODELS
+
+
+def test_the_daily_correction_cycle_trains_from_small_batches_in_any_session(spark, history_in_one_task):
+    issued = training.correction_retrain_cycle(spark, history_in_one_task)
+    assert values_of(issued, "model_used", "round(corrected_value - raw_value, 6)") == [("new", 2.0)] * MODELS
