@@ -72,3 +72,8 @@ def test_the_daily_ensemble_cycle_trains_from_small_batches_in_any_session(spark
 def test_the_daily_correction_cycle_trains_from_small_batches_in_any_session(spark, history_in_one_task):
     issued = training.correction_retrain_cycle(spark, history_in_one_task)
     assert values_of(issued, "model_used", "round(corrected_value - raw_value, 6)") == [("new", 2.0)] * MODELS
+
+
+def test_corrections_are_trained_from_small_batches_in_any_session(spark, history_in_one_task):
+    fits = training.correction_train(spark, history_in_one_task)
+    assert values_of(fits, "n_samples", "mae_raw", "round(mae_corrected, 6)") == [(len(HOURS), 2.0, 0.0)] * MODELS
