@@ -77,3 +77,9 @@ def test_the_daily_correction_cycle_trains_from_small_batches_in_any_session(spa
 def test_corrections_are_trained_from_small_batches_in_any_session(spark, history_in_one_task):
     fits = training.correction_train(spark, history_in_one_task)
     assert values_of(fits, "n_samples", "mae_raw", "round(mae_corrected, 6)") == [(len(HOURS), 2.0, 0.0)] * MODELS
+
+
+def test_blend_weights_are_fitted_from_small_batches_in_any_session(spark, history_in_one_task):
+    weights = training.ensemble_weights(spark, history_in_one_task).where("input_name = 'gfs_raw'")
+    terms = values_of(weights, "n_samples", "round(weight, 2)", "round(intercept, 2)")
+    assert terms == [(len(HOURS), 1.0, 2.0)] * MODELS
