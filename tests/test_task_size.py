@@ -4,10 +4,14 @@ import pytest
 
 from tests.support import at, frame, reading, stages_run
 from vanecast.plans import training, verification
+from vanecast.runtime import INITIAL_PARTITIONS_SETTING, widen_shuffles_for
 from vanecast.schemas import OBSERVATIONS
 
 LOG_ROWS = 800_000
 
+# A bound that small tables reach.
+PARTITION_ROWS = 5_000
+
 
 @pytest.fixture(scope="module")
 def long_log(spark, tmp_path_factory) -> str:
@@ -51,3 +55,42 @@ def test_the_stacked_samples_are_made_from_bounded_pieces_of_the_log(largest_sha
 
 def test_the_latest_forecasts_are_found_from_bounded_pieces_of_the_log(largest_share):
     assert largest_share(verification.latest_forecast_per_hour) < 0.5
+
+
+@pytest.fixture
+def narrow_session(spark, monkeypatch):
+    """A session of its own with two shuffle partitions."""
+    monkeypatch.setattr("vanecast.runtime.ROWS_PER_PARTITION", PARTITION_ROWS)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    return session
+
+
+@pytest.fixture(params=[50_000, 200_000])
+def rows_per_reducer(request, narrow_session, tmp_path):
+    """The shuffled rows that a task of a plan reads on average, on a log that forecasts every hour once."""
+    hours = narrow_session.range(request.param).selectExpr(
+        "timestamp_seconds(id % 100 * 3600) AS time", "string(id div 100) AS location_id", "rand(1) AS temperature_c"
+    )
+    issue = ("time AS created_at", "time AS valid_time", "0 AS horizon_hours", "'gfs_raw' AS model_version")
+    hours.selectExpr("location_id", "temperature_c", *issue).write.parquet(f"{tmp_path}/predictions.parquet")
+    hours.selectExpr("*", "'primary' AS source").write.parquet(f"{tmp_path}/observations.parquet")
+
+    def measure(plan) -> float:
+        with stages_run(narrow_session) as stages:
+            assert plan(narrow_session, str(tmp_path)).toArrow().num_rows == request.param
+        return max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages)
+
+    return measure
+
+
+def test_a_longer_log_is_stacked_in_more_tasks_not_in_larger_ones(rows_per_reducer):
+    assert rows_per_reducer(training.ensemble_training_set) <= 2 * PARTITION_ROWS
+
+
+def test_shuffles_are_widened_only_as_needed_and_never_narrowed(narrow_session):
+    for partitions, expected in [(0, None), (2, None), (5, "5"), (3, "5")]:
+        widen_shuffles_for(narrow_session.range(partitions * PARTITION_ROWS))
+        assert narrow_session.conf.get(INITIAL_PARTITIONS_SETTING, None) == expected

@@ -10,6 +10,7 @@ from vanecast.domain import ENSEMBLE_VERSION, GRID_MODEL, MEMBERS, PRIMARY, VARI
 from vanecast.functions.times import HOUR, floor_time
 from vanecast.operators.reshape import PerVariable
 from vanecast.operators.series import in_parts
+from vanecast.runtime import widen_shuffles_for
 
 # One model's word on one hour at one place.
 FORECAST_HOUR = ("location_id", "model_version", "valid_time")
@@ -84,6 +85,7 @@ def members_side_by_side(predictions: DataFrame, members: Sequence[str] = MEMBER
     def latest(member: str) -> Column:
         return F.struct(*(F.max_by(name, member).alias(name) for name in ("horizon_hours", *VARIABLES))).alias(member)
 
+    widen_shuffles_for(predictions)
     version, order = F.col("model_version"), recency(predictions)
     wide = (
         predictions.where(version.isin(*members))

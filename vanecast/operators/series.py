@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vanecast.functions.times import DAY, MICROS_PER_SECOND, WEEK, add_seconds
-from vanecast.runtime import materialize
+from vanecast.runtime import materialize, shuffle_partitions
 
 # A series is cut into slices if it has this many rows, and a sixteenth of one task's share of all.
 BUSY_ROWS = 10_000
@@ -52,7 +52,7 @@ def busy_series(
     length = F.least(even_length, F.lit(slice_seconds * MICROS_PER_SECOND))
     series = rows.groupBy(*keys).agg(size.alias("_size"), length.alias("_length"))
     total, largest = series.agg(F.zeroifnull(F.sum("_size")), F.zeroifnull(F.max("_size"))).first()
-    most_busy = _BUSY_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_busy = _BUSY_PER_TASK * shuffle_partitions(rows.sparkSession)
     least = max(busy_rows or BUSY_ROWS, total / most_busy)
     return materialize(series.where(F.col("_size") >= least)) if largest >= least else None
 

@@ -1,5 +1,6 @@
 """The Spark session and the few execution helpers that the jobs share."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -55,6 +56,10 @@ SESSION_SETTINGS = {
 
 BROADCAST_ROW_LIMIT = 10_000
 
+# So many forecasts take a few hundred MB in the task that aggregates and sorts them.
+ROWS_PER_PARTITION = 1_000_000
+INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "1m"
 
 
@@ -73,6 +78,23 @@ def prepare_session(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges the small ones."""
+    return int(spark.conf.get(INITIAL_PARTITIONS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def widen_shuffles_for(frame: DataFrame) -> None:
+    """Let the session's shuffles start with enough partitions for the rows of `frame`. Runs a Spark job.
+
+    Adaptive execution merges small partitions but never splits one of an aggregation or a window, so with a
+    fixed number their tasks grow with the table. A result is only planned when it is used, so the number
+    stays in force. It is never lowered.
+    """
+    needed = math.ceil(frame.count() / ROWS_PER_PARTITION)
+    if needed > shuffle_partitions(frame.sparkSession):
+        frame.sparkSession.conf.set(INITIAL_PARTITIONS_SETTING, needed)
+
+
 @contextmanager
 def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
     """The jobs run in this block hand Python workers few bytes at a time, however large a row is.
