@@ -3,9 +3,11 @@
 import pytest
 
 from tests.support import at, frame, reading, stages_run
+from vanecast.operators.forecasts import latest_with_truth
 from vanecast.plans import training, verification
 from vanecast.runtime import INITIAL_PARTITIONS_SETTING, widen_shuffles_for
 from vanecast.schemas import OBSERVATIONS
+from vanecast.warehouse import Warehouse
 
 LOG_ROWS = 800_000
 
@@ -94,3 +96,15 @@ def test_shuffles_are_widened_only_as_needed_and_never_narrowed(narrow_session):
     for partitions, expected in [(0, None), (2, None), (5, "5"), (3, "5")]:
         widen_shuffles_for(narrow_session.range(partitions * PARTITION_ROWS))
         assert narrow_session.conf.get(INITIAL_PARTITIONS_SETTING, None) == expected
+
+
+def test_the_latest_forecasts_of_a_longer_log_are_found_in_more_tasks_not_in_larger_ones(rows_per_reducer):
+    assert rows_per_reducer(verification.latest_forecast_per_hour) <= PARTITION_ROWS
+
+
+def test_a_longer_log_is_paired_with_the_truth_in_more_tasks_not_in_larger_ones(rows_per_reducer):
+    def paired(spark, folder: str):
+        tables = Warehouse.copy_of(spark, folder)
+        return latest_with_truth(tables.predictions.read(), tables.observations.read())
+
+    assert rows_per_reducer(paired) <= 2 * PARTITION_ROWS

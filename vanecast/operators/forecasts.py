@@ -37,10 +37,14 @@ def latest_forecasts(predictions: DataFrame, per: Sequence[str] = (), order: Col
     """Each version's latest word on every hour, with `n_issued` counting the forecasts that it stands for.
 
     Scoring and blending start from this, so that a model which is run more often does not count more.
-    A caller that has already joined the log to something passes the log's own `recency` as `order`.
+    A caller that has already joined the log to something passes the log's own `recency` as `order`, and
+    widens the shuffles for the log itself.
     """
+    if order is None:
+        widen_shuffles_for(predictions)
+        order = recency(predictions)
     key = [*FORECAST_HOUR, *per]
-    ranked = predictions.withColumn("_recency", recency(predictions) if order is None else order)
+    ranked = predictions.withColumn("_recency", order)
     latest = (F.max_by(name, "_recency").alias(name) for name in predictions.columns if name not in key)
     return ranked.groupBy(*key).agg(*latest, F.count("*").alias("n_issued")).select(*predictions.columns, "n_issued")
 
@@ -122,6 +126,7 @@ def latest_with_truth(
     A join would scatter a location's hours over all tasks. The more tasks there are, the less could each
     then add up before a score per location is shuffled. So the readings travel with the forecasts instead.
     """
+    widen_shuffles_for(predictions)
     readings = observations.where(F.col("source") == source).select(
         "location_id",
         F.col("time").alias("valid_time"),
