@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from vanecast import schemas
@@ -123,13 +124,22 @@ def sql_result(folder: str, statement: str) -> pa.Table:
 
 @contextmanager
 def stages_run(spark: SparkSession) -> Iterator[list]:
-    """Gives a list that, after the block, holds the metrics of the stages that ran in it."""
+    """Gives a list that, after the block, holds the metrics of the stages that ran in it.
+
+    Beyond a thousand stages Spark forgets some: first the skipped ones, however new, and then the oldest.
+    """
     context, stages = spark.sparkContext._jsc.sc(), []
     first = context.dagScheduler().nextStageId()
     yield stages
     context.listenerBus().waitUntilEmpty()
-    for number in range(first, context.dagScheduler().nextStageId()):
-        stages.append(context.statusStore().lastStageAttempt(number))
+    numbers = range(first, context.dagScheduler().nextStageId())
+    assert len(numbers) < 800, "stages that ran may have been forgotten"
+    for number in numbers:
+        try:
+            stages.append(context.statusStore().lastStageAttempt(number))
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() != "java.util.NoSuchElementException":
+                raise
 
 
 def rows_shuffled(stages: list) -> int:
