@@ -307,6 +307,27 @@ def test_boosting_goes_on_while_it_helps_and_the_served_trees_know_the_newest_sa
     assert mean(misses) < 1 and gate["mae_corrected"] > 4
 
 
+def test_the_gate_counts_all_samples_but_passes_only_the_holdout_through_the_trees(warehouse_with, monkeypatch):
+    hours = range(-400, 0)
+    runs = [
+        {"location_id": "a", "model": "gfs", "run_time": at(hour - 1), "valid_time": at(hour), "horizon_hours": 1}
+        | {"temperature_c": 0.0}
+        for hour in hours
+    ]
+    truth = [reading(at(hour), temperature_c=2.0) for hour in hours]
+    tables = warehouse_with(locations=[site("a")], nwp_forecasts=runs, observations=truth)
+    transform, scored = PooledTrees.transform, []
+
+    def counted(trees, samples):
+        scored.append(samples.count())
+        return transform(trees, samples)
+
+    monkeypatch.setattr(PooledTrees, "transform", counted)
+    gates = jobs.train_pooled_trees(tables, NOW)
+    assert values_of(gates, "n_samples", "n_holdout", "mae_raw", "mae_corrected") == [(400, 80, 2.0, 0.0)]
+    assert scored == [80]
+
+
 def test_saved_nowcasts_know_the_newest_samples_and_their_scores_do_not(warehouse_with):
     """Temperature is constant, until it rises by a degree an hour in the held-out fifth."""
     readings = [reading(at(hour), temperature_c=max(hour + 40, 0)) for hour in range(-200, 0)]
