@@ -146,6 +146,10 @@ def rows_shuffled(stages: list) -> int:
     return sum(stage.shuffleWriteRecords() for stage in stages)
 
 
+def rows_read(stages: list) -> int:
+    return sum(stage.inputRecords() for stage in stages)
+
+
 def rows_of(result: DataFrame | pa.Table | list[dict]) -> list[dict]:
     """The rows of a result as dicts with UTC times, in an order that does not depend on the engine."""
     if isinstance(result, DataFrame):

@@ -60,9 +60,9 @@ def fit_blends(samples: DataFrame) -> DataFrame:
     return _with_best_member(fits).withColumns({"skip_reason": reason, "deployed": reason.isNull()})
 
 
-def predict(predictions: DataFrame, artifacts: DataFrame, now: datetime) -> DataFrame:
+def predict(predictions: DataFrame, artifacts: DataFrame, now: datetime, widen: bool = True) -> DataFrame:
     """The blended forecast of every hour after `now` for which a usable blend has a member's value."""
-    coming = members_side_by_side(predictions.where(F.col("valid_time") > now))
+    coming = members_side_by_side(predictions.where(F.col("valid_time") > now), widen=widen)
     hours = coming.join(store.models_by_location(artifacts, store.ENSEMBLE), "location_id")
     time_inputs = [F.col("horizon_hours"), *hour_cycle("valid_time").values()]
     members = {variable: [member_value(member)(variable) for member in MEMBERS] for variable in VARIABLES}
