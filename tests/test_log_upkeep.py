@@ -1,10 +1,13 @@
 """Appending to the prediction log and compacting it do not shuffle what is already stored."""
 
+from functools import partial
+
 import pytest
 
-from tests.support import NOW, at, frame, prediction, rows_shuffled, stages_run, values_of
+from tests.support import NOW, at, frame, prediction, rows_read, rows_shuffled, stages_run, values_of
 from vanecast.jobs.upkeep import compact_table
 from vanecast.operators.keyed import narrowed_to
+from vanecast.runtime import concurrently
 from vanecast.schemas import PREDICTIONS
 
 YESTERDAY = [at(-24).date()]
@@ -27,6 +30,38 @@ def test_an_append_does_not_shuffle_the_rows_of_other_issues(spark, warehouse_wi
     assert rows_shuffled(stages) < 50
 
 
+def test_stored_keys_are_skipped_but_null_keys_and_copies_of_new_rows_are_not(warehouse_with):
+    def row(location_id: str | None, horizon: int | None) -> dict:
+        return prediction("x", -24, 0, horizon, location_id)
+
+    stored = [row("", 1), row("ü", 1), row("ü", None), row(None, 1)]
+    log = warehouse_with(predictions=stored).predictions
+    batch = warehouse_with(predictions=[*stored, row("", 1), row("ü", 2), row("ü", 2)]).predictions.read()
+    appended = log.append(batch, YESTERDAY)
+    assert values_of(appended, "location_id", "horizon_hours") == [(None, 1), ("ü", None), ("ü", 2), ("ü", 2)]
+    assert log.append(batch.limit(0), YESTERDAY).isEmpty()
+    assert log.read().count() == 8
+
+
+def test_an_append_reads_the_source_of_its_rows_once(spark, warehouse_with):
+    source = warehouse_with(predictions=issue("new", range(2000))).predictions.read()
+    log = warehouse_with(predictions=issue("other", range(2))).predictions
+    with stages_run(spark) as stages:
+        appended = log.append(source.where("horizon_hours % 1000 = 0"), YESTERDAY)
+    assert values_of(appended, "horizon_hours") == [0, 1000]
+    assert rows_read(stages) < 2100
+    assert log.folder.names() == ["0000000001"]
+
+
+def test_a_follower_gets_an_issue_once_when_writers_race_to_append_it(spark, warehouse_with, tmp_path):
+    log, followed = warehouse_with(predictions=issue("x", range(1))).predictions, []
+    append = partial(log.append, warehouse_with(predictions=issue("x", range(3))).predictions.read(), YESTERDAY)
+    assert sorted(rows.count() for rows in concurrently(spark, append, append)) == [0, 2]
+    writer = log.stream().writeStream.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True)
+    writer.foreachBatch(lambda batch, _: followed.extend(values_of(batch, "horizon_hours"))).start().awaitTermination()
+    assert followed == values_of(log.read(), "horizon_hours") == [0, 1, 2]
+
+
 def test_a_large_day_is_compacted_without_a_shuffle(spark, monkeypatch, warehouse_with):
     monkeypatch.setattr("vanecast.sources.tables._LARGE_DAY_ROWS", 100)
     log = warehouse_with().predictions

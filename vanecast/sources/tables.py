Scan the source of appended predictions only once

Symptom: prediction_log_compaction scanned its source table 20 times to make ten appends.
Evidence: An append computed its rows once to look for issues that are already stored, and again to write them. These first passes read 102.7 million source rows.
Fix: Rows that come from files are staged first, and stored issues are looked for in what was staged. Only a batch that repeats a stored issue is written a second time, without the stored rows. Checkpointed batches are appended as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3975 -> 3093 s, shuffle 3.96 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 6.97 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 19014 -> 13488 s, shuffle 24.70 -> 24.99 GB, spill 0.00 -> 0.00 GB, read 45.95 -> 41.60 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 3985 -> 3373 s, shuffle 3.96 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 6.97 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -269,26 +269,36 @@ class Table(ABC):
     def _cores_per_day(self, days: Collection[date]) -> float:
         return self._spark.sparkContext.defaultParallelism * _largest_share(days)
 
+    def _stage(self, kind: str, rows: DataFrame) -> Folder:
+        """Write `rows`, which have their `day`, into a new folder that no reader of the table sees."""
+        staging = self.folder / f"staging-{uuid.uuid4().hex}"
+        in_order = rows.sortWithinPartitions("day", *self.spec.sort_by)
+        in_order.select(*self.spec.columns, F.col("day").alias(kind)).write.partitionBy(kind).parquet(staging.path)
+        return staging
+
     def _commit(
         self,
         kind: str,
         make_rows: Callable[[], DataFrame],
         markers: Collection[str] = (),
         built_on: Collection[date] = (),
+        revise: Callable[[Folder], Folder] | None = None,
     ) -> int:
         """Write the next commit and return its number. It has all markers, even those without rows.
 
         Only one writer can rename its folder to a given number. One that loses takes the next, and first
         calls `make_rows` again if the winner touched a day that its rows are `built_on`.
+
+        `revise` is given the folder as written, and returns it or another one to commit in its place.
         """
         staging, seen = None, 0
         for _ in range(_COMMIT_ATTEMPTS):
             # A rename that lost by a hair has moved the folder into the winner's, where nothing reads it.
             if staging is None or not staging.exists():
-                seen, staging = self.version, self.folder / f"staging-{uuid.uuid4().hex}"
-                in_order = make_rows().sortWithinPartitions("day", *self.spec.sort_by)
-                pieces = in_order.select(*self.spec.columns, F.col("day").alias(kind))
-                pieces.write.partitionBy(kind).parquet(staging.path)
+                seen = self.version
+                staging = self._stage(kind, make_rows())
+                if revise:
+                    staging = revise(staging)
                 for name in set(markers).difference(staging.names(), [_INDEX]):
                     (staging / name).create()
             state = self._state()
@@ -314,6 +324,10 @@ class LogTable(Table):
 
         A caller that knows on which days its rows can fall passes `days` and saves a pass over them.
         Keys are looked for on all of these days.
+
+        In a log with issues, looking for stored keys takes a pass of its own. Saved rows are simply read again.
+        Rows that would scan their input files again are written first, and that pass reads what was written.
+        Only if an issue is stored already, as after a retry, are the new ones then written once more.
         """
         if days is None:
             with cached(self.spec.conform(rows)) as batch:
@@ -321,7 +335,17 @@ class LogTable(Table):
         if not days:
             return self.empty()
         n_buckets = self._cores_per_day(days)
-        number = self._commit(self._ADDED, lambda: self._balanced(self.unseen(rows, days), n_buckets), built_on=days)
+        writes_first = bool(self.spec.issue and rows.inputFiles())
+
+        def make_rows() -> DataFrame:
+            return self._balanced(rows if writes_first else self.unseen(rows, days), n_buckets)
+
+        def without_stored(staging: Folder) -> Folder:
+            written = self._spark.read.schema(self.spec.schema).parquet(staging.path)
+            new = self.unseen(written, days)
+            return staging if new is written else self._stage(self._ADDED, self._balanced(new, n_buckets))
+
+        number = self._commit(self._ADDED, make_rows, built_on=days, revise=without_stored if writes_first else None)
         return self._load(self._pieces_of(number))
 
     def append_once(self, rows: DataFrame) -> set[date]:
@@ -351,6 +375,7 @@ class LogTable(Table):
 
         A log with issues compares these first, in a Spark job. Single rows are then compared only for
         issues that both sides have, so an append does not shuffle all that was appended before it.
+        If there is no such issue, `rows` itself is returned.
         """
         stored, issue = self.read_days(days), list(self.spec.issue)
         if issue:
