@@ -39,7 +39,8 @@ def refresh_features(warehouse: Warehouse, sites: DataFrame) -> DataFrame:
 
 def audit_stored_features(warehouse: Warehouse) -> DataFrame:
     """Show where the stored features are missing, behind or outdated. No table changes."""
-    return audit_features(warehouse.features.read(), warehouse.observations.read(), warehouse.locations.read())
+    stored, observations = warehouse.features.read(), warehouse.observations
+    return audit_features(stored, observations.read(), warehouse.locations.read(), observations.stored_keys())
 
 
 def rebuild_features(warehouse: Warehouse) -> DataFrame:

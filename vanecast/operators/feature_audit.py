@@ -12,35 +12,44 @@ from vanecast.schemas import FEATURE_COLUMNS, FEATURES
 TOLERANCE = 1e-9
 
 
-def audit_features(stored: DataFrame, observations: DataFrame, locations: DataFrame) -> DataFrame:
+def audit_features(
+    stored: DataFrame, observations: DataFrame, locations: DataFrame, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Per configured location: how old its `stored` features are, and how many revised readings have outdated.
 
     `status` is 'cold_start' with too few readings for any features, then 'missing' without a stored row,
     'behind' if there is a newer reading, 'outdated' if the newest row no longer holds, and else 'current'.
+
+    Every reading has a row among the recomputed features, so one pass gives both these and the newest reading.
+    `sized_by` may give the keys of the observations, where these are cheaper to read, to find busy locations in.
     """
     readings, key = primary(observations), list(FEATURES.key)
-    fresh = all_features(readings).select(*key, F.struct(*FEATURE_COLUMNS).alias("fresh"))
+    featured = all_features(readings, sized_by=readings if sized_by is None else primary(sized_by), with_first=True)
+    fresh = featured.select(*key, "is_first", *(F.col(name).alias(f"fresh_{name}") for name in FEATURE_COLUMNS))
 
     def differs(name: str) -> Column:
-        old, new = F.col(name), F.col("fresh")[name]
+        old, new = F.col(name), F.col(f"fresh_{name}")
         return F.coalesce(F.abs(old - new) > TOLERANCE, old.isNotNull() | new.isNotNull())
 
-    checked = stored.join(fresh, key, "left").withColumn("outdated", F.greatest(*map(differs, FEATURE_COLUMNS)))
-    kept = checked.groupBy("location_id").agg(
-        F.max("time").alias("features_as_of"),
-        F.count("*").alias("n_stored"),
+    is_stored, is_observed = F.col("is_stored"), F.col("is_first").isNotNull()
+    paired = stored.withColumn("is_stored", F.lit(True)).join(fresh, key, "full")
+    checked = paired.withColumn("outdated", F.when(is_stored, F.greatest(*map(differs, FEATURE_COLUMNS))))
+    totals = checked.groupBy("location_id").agg(
+        F.max(F.when(is_stored, F.col("time"))).alias("features_as_of"),
+        F.count(is_stored).alias("n_stored"),
         F.count_if("outdated").alias("n_outdated"),
-        F.max_by("outdated", "time").alias("newest_is_outdated"),
+        F.max_by("outdated", F.when(is_stored, F.col("time"))).alias("newest_is_outdated"),
+        F.max(F.when(is_observed, F.col("time"))).alias("newest_time"),
+        F.count_if(~F.col("is_first")).alias("n_later_readings"),
     )
-    observed = readings.groupBy("location_id").agg(F.max("time").alias("newest_time"), F.count("*").alias("n_readings"))
     status = (
-        F.when(F.zeroifnull("n_readings") < 2, "cold_start")
-        .when(F.col("n_stored").isNull(), "missing")
+        F.when(F.zeroifnull("n_later_readings") == 0, "cold_start")
+        .when(F.col("n_stored") == 0, "missing")
         .when(F.col("newest_time") > F.col("features_as_of"), "behind")
         .when(F.col("newest_is_outdated"), "outdated")
         .otherwise("current")
     )
-    sites = location_ids(locations).join(kept, "location_id", "left").join(observed, "location_id", "left")
+    sites = location_ids(locations).join(totals, "location_id", "left")
     return sites.select(
         "location_id",
         "features_as_of",

@@ -22,10 +22,20 @@ HISTORY_ROWS = max(
 )
 
 
-def all_features(observations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The feature row of every observation, followed by the observation's columns named in `keep`."""
-    featured = with_trailing(observations, SERIES, "time", HISTORY_ROWS - 1, _window_features)
-    return _feature_rows(featured, *keep)
+def all_features(
+    observations: DataFrame, keep: Sequence[str] = (), sized_by: DataFrame | None = None, with_first: bool = False
+) -> DataFrame:
+    """The feature row of every observation, followed by the observation's columns named in `keep`.
+
+    `sized_by` may give the keys of the observations, where these are cheaper to read, to find busy series in.
+    `with_first` also gives a row to the first observation of a series, marked `is_first` and with null features.
+    """
+
+    def columns(in_order: WindowSpec) -> dict[str, Column]:
+        return {**_window_features(in_order), "is_first": F.row_number().over(in_order) == 1}
+
+    featured = with_trailing(observations, SERIES, "time", HISTORY_ROWS - 1, columns, sized_by=sized_by)
+    return _feature_rows(featured, *keep, with_first=with_first)
 
 
 def newest_features(observations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -80,5 +90,8 @@ def _window_features(in_order: WindowSpec) -> dict[str, Column]:
     return {**features, "_has_history": F.lag("time").over(in_order).isNotNull()}
 
 
-def _feature_rows(featured: DataFrame, *extra: str) -> DataFrame:
+def _feature_rows(featured: DataFrame, *extra: str, with_first: bool = False) -> DataFrame:
+    if with_first:
+        features = (F.when(F.col("_has_history"), F.col(name)).alias(name) for name in FEATURE_COLUMNS)
+        return featured.select(*SERIES, "time", *features, *extra, "is_first")
     return featured.where("_has_history").select(*SERIES, "time", *FEATURE_COLUMNS, *extra)

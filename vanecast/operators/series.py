@@ -30,10 +30,19 @@ def time_span(rows: DataFrame, time: str) -> tuple[datetime, datetime] | None:
 
 
 def with_slice(
-    rows: DataFrame, keys: Sequence[str], time: str, slice_seconds: int, busy_rows: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    slice_seconds: int,
+    busy_rows: int | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `_slice`, which numbers the time slices of a busy series in order and is null in any other series."""
-    return _sliced(rows, keys, time, busy_series(rows, keys, time, slice_seconds, busy_rows))
+    """Add `_slice`, which numbers the time slices of a busy series in order and is null in any other series.
+
+    If `rows` are costly, busy series are looked for in `sized_by`, a cheaper table with a row for each of them.
+    """
+    busy = busy_series(rows if sized_by is None else sized_by, keys, time, slice_seconds, busy_rows)
+    return _sliced(rows, keys, time, busy)
 
 
 def busy_series(
@@ -85,6 +94,7 @@ def with_trailing(
     reach: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
     slice_seconds: int = WEEK,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add window `columns` that look at most `reach` rows back in a series with distinct times.
 
@@ -94,7 +104,7 @@ def with_trailing(
     """
     inside = Window.partitionBy(*keys, "_slice").orderBy(time)
     across = Window.partitionBy(*keys).orderBy(time)
-    sliced = by_slice(with_slice(rows, keys, time, slice_seconds), keys)
+    sliced = by_slice(with_slice(rows, keys, time, slice_seconds, sized_by=sized_by), keys)
     opens, closes = F.row_number().over(inside) <= reach, F.lead(time, reach).over(inside).isNull()
     settled = sliced.withColumns({**columns(inside), "_opens": opens}).where("_slice IS NULL OR NOT _opens")
     edges = _busy(sliced).withColumns({"_opens": opens, "_closes": closes}).where("_opens OR _closes")
